@@ -54,7 +54,8 @@ def month_id(day: Column) -> Column:
 def month_id_of_key(key: Column) -> Column:
     """The YYYYMM of a ``date_id``, or 0 if it names no month, so that broken keys share one partition."""
     month = F.floor(key / 100)
-    return F.when(key.between(1000_01_01, 9999_12_31) & (month % 100).between(1, 12), month).otherwise(0)
+    is_month = key.between(1000_01_01, 9999_12_31) & (month % 100).between(1, 12)
+    return F.when(is_month, month).otherwise(0).cast("int")
 
 
 def day_of_week(day: Column) -> Column:

@@ -1,10 +1,10 @@
 """JSON parsing that refuses what ``from_json`` would let through, without leaving the JVM."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions.evaluation import let
+
 _DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 # Read into a STRING field, a bare NaN or infinity gains quotes, while the word "NaN" loses them.
@@ -50,17 +50,3 @@ def token_numbers(tokens: Column) -> Column:
 def variant_text(value: Column) -> Column:
     """The text in a JSON value that was read as VARIANT; null for any other value."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, computing ``value`` once however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
-def evaluated_once(value: Column) -> Column:
-    """Pin a costly expression to one evaluation per row.
-
-    Filters are pushed through projections by copying the projected expressions, but not through a
-    generator. A ``select`` can hold only one of these.
-    """
-    return F.explode(F.array(value))

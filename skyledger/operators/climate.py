@@ -10,7 +10,14 @@ from skyledger.functions.numbers import descending
 from skyledger.operators import runs
 from skyledger.operators.star import Star
 from skyledger.schemas import SERIES
-from skyledger.variables import MAX_TEMPERATURE, MEAN_TEMPERATURE, MIN_TEMPERATURE, PRECIPITATION, WET_DAY_MM
+from skyledger.variables import (
+    MAX_TEMPERATURE,
+    MEAN_TEMPERATURE,
+    MIN_TEMPERATURE,
+    PRECIPITATION,
+    STANDARD_CODES,
+    WET_DAY_MM,
+)
 
 FROST_C = 0.0
 HOT_DAY_C = 30.0
@@ -141,24 +148,18 @@ def correlations(star: Star) -> DataFrame:
 
     A day's few readings are paired inside one row, and the pairs are aggregated before they are shuffled.
     """
-    codes = sorted(star.variable_ids)
-    place_in_order = F.array_position(F.lit([star.variable_ids[code] for code in codes]).cast("array<bigint>"), F.col("variable_id"))
-    a, b = F.col("a.value"), F.col("b.value")
-    both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-    pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-
-    def code_at(place: str) -> Column:
-        return F.element_at(F.lit(codes).cast("array<string>"), F.col(place))
-
+    codes = sorted({*star.variable_ids, *STANDARD_CODES})
+    columns = {f"value_{place}": code for place, code in enumerate(codes)}
+    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     return (
-        star.readings(codes=codes)
-        .groupBy("location_id", "date")
-        .agg(F.collect_list(F.struct(place_in_order.cast("int").alias("place"), "value")).alias("day"))
-        .withColumn("a", F.explode("day"))
-        .withColumn("b", F.explode("day"))
-        .where(F.col("a.place") < F.col("b.place"))
-        .groupBy("location_id", F.col("a.place").alias("variable_a"), F.col("b.place").alias("variable_b"))
+        star.side_by_side(star.readings(), columns)
+        .select("location_id", F.array(*columns).alias("day"))
+        .select("*", F.posexplode("day").alias("variable_a", "a"))
+        .select("*", F.posexplode("day").alias("variable_b", "b"))
+        .where((F.col("variable_a") < F.col("variable_b")) & F.col("a").isNotNull() & F.col("b").isNotNull())
+        .groupBy("location_id", "variable_a", "variable_b")
         .agg(F.count("*").alias("days"), F.when(both_vary, pearson).alias("correlation"))
         .where(F.col("days") >= MIN_CORRELATED_DAYS)
-        .withColumns({name: code_at(name) for name in ("variable_a", "variable_b")})
+        .withColumns({name: F.get(F.lit(codes), F.col(name)) for name in ("variable_a", "variable_b")})
     )

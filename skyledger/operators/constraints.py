@@ -47,7 +47,8 @@ class TableCheck:
         findings = [F.struct(F.lit(rule).alias("rule"), counts[rule].alias("violations")) for rule in self.rules]
         key = F.to_json(F.struct(*self.key))
         return (
-            keys.select(*self.key, F.inline(F.array(*findings)))
+            keys.where(reduce(or_, (counts[rule] > 0 for rule in self.rules)))
+            .select(*self.key, F.inline(F.array(*findings)))
             .where(F.col("violations") > 0)
             .select(F.lit(self.name).alias("table_name"), "rule", key.alias("key"), "violations")
         )

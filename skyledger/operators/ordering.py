@@ -13,6 +13,7 @@ HOT_KEY_ROWS = 100_000
 _KEY_SLOTS = 65_536
 _HOT_SLOT_FACTOR = 4
 _TIE_CHUNK_BITS = 16
+_WHOLE_GROUP = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
@@ -89,7 +90,7 @@ class KeyOrder:
         return rows.withColumns({new: F.lead(old, offset).over(self._window) for new, old in columns.items()})
 
     def count(self, rows: DataFrame, name: str) -> DataFrame:
-        return rows.withColumn(name, F.count("*").over(Window.partitionBy(*self.key)))
+        return rows.withColumn(name, F.count("*").over(self._window.rowsBetween(*_WHOLE_GROUP)))
 
     @property
     def _window(self):

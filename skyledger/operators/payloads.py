@@ -6,22 +6,14 @@ from the body. A bad body becomes a verdict, not an exception, so it cannot stop
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from skyledger.functions.dates import date_id
-from skyledger.functions.strict_json import (
-    evaluated_once,
-    let,
-    parse_document,
-    token_number,
-    token_numbers,
-    variant_text,
-)
+from skyledger.functions.evaluation import evaluated_once, let
+from skyledger.functions.strict_json import parse_document, token_number, token_numbers, variant_text
 from skyledger.functions.text import place_label
 from skyledger.operators.star import Dimensions
 from skyledger.variables import STANDARD_CODES
@@ -52,26 +44,30 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 def parse(payloads: DataFrame) -> DataFrame:
     """Add the body's typed fields and a ``verdict``.
 
-    The fields are ``latitude``, ``longitude``, ``timezone``, ``days`` and one array per standard code;
-    they mean something only if the verdict is valid. For a length mismatch, ``bad_variable``,
-    ``found_length`` and ``expected_length`` describe the first array that is not as long as ``days``.
+    The fields are ``latitude``, ``longitude``, ``timezone``, ``days`` and ``arrays``, the values of the
+    standard variables in their order. They mean something only if the verdict is valid. For a length
+    mismatch, ``bad_variable``, ``found_length`` and ``expected_length`` describe the first array that is
+    not as long as ``days``.
     """
-    typed = payloads.select("*", evaluated_once(_parse_body(F.col("body"))).alias("_body")).select(
-        *payloads.columns, "_body.*"
-    )
-    required = ["latitude", "longitude", "timezone", "days", *STANDARD_CODES]
-    well_formed = reduce(and_, (F.col(name).isNotNull() for name in required))
-    mismatch = F.coalesce(*(_length_mismatch(code) for code in STANDARD_CODES))
-    verdict = (
-        F.when(F.col("error").isNotNull(), FETCH_ERROR)
-        .when(~well_formed, MALFORMED)
-        .when(mismatch.isNotNull(), LENGTH_MISMATCH)
-        .otherwise(VALID)
-    )
+
+    def length_mismatch(values: Column, index: Column) -> Column:
+        details = F.struct(
+            F.get(F.lit(list(STANDARD_CODES)), index).alias("bad_variable"),
+            F.size(values).alias("found_length"),
+            F.size("days").alias("expected_length"),
+        )
+        return F.when(F.size(values) != F.size("days"), details)
+
+    incomplete = F.exists("arrays", lambda values: values.isNull())
+    for name in ("latitude", "longitude", "timezone", "days"):
+        incomplete |= F.col(name).isNull()
+    unusable = F.when(F.col("error").isNotNull(), FETCH_ERROR).when(incomplete, MALFORMED)
+    verdict = F.coalesce(unusable, F.when(F.col("_mismatch").isNull(), VALID).otherwise(LENGTH_MISMATCH))
     return (
-        typed.withColumn("verdict", verdict)
-        .withColumn("_mismatch", F.when(F.col("verdict") == LENGTH_MISMATCH, mismatch))
-        .select("*", "_mismatch.*")
+        payloads.withColumn("_body", evaluated_once(_parse_body(F.col("body"))))
+        .select(*payloads.columns, "_body.*")
+        .withColumn("_mismatch", F.when(unusable.isNull(), _first_found(F.transform("arrays", length_mismatch))))
+        .select("*", verdict.alias("verdict"), "_mismatch.*")
         .drop("_mismatch")
     )
 
@@ -80,10 +76,18 @@ def only_valid(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("verdict") == VALID)
 
 
+def variable_arrays() -> list[Column]:
+    """A parsed payload's ``arrays`` as one column per standard code."""
+    return [F.get("arrays", index).alias(code) for index, code in enumerate(STANDARD_CODES)]
+
+
 def to_days(parsed: DataFrame, *keep: str) -> DataFrame:
     """One row per array ``position`` (from 1), with its ``date`` and one column per standard code."""
-    days = F.arrays_zip(F.col("days").alias("date"), *STANDARD_CODES)
-    return parsed.select(*keep, F.posexplode(days)).select(*keep, (F.col("pos") + 1).alias("position"), "col.*")
+    return (
+        parsed.select(*keep, F.col("days").alias("date"), *variable_arrays())
+        .select(*keep, F.posexplode(F.arrays_zip("date", *STANDARD_CODES)))
+        .select(*keep, (F.col("pos") + 1).alias("position"), "col.*")
+    )
 
 
 def to_long(parsed: DataFrame, *keep: str) -> DataFrame:
@@ -98,19 +102,18 @@ def with_outcome(parsed: DataFrame, known: Dimensions) -> DataFrame:
     ``upserted`` (without). Only a non-null value needs a calendar day and a known variable. All of this is
     read off the arrays, so a payload is refused before it is exploded or shuffled.
     """
-    counts = {code: F.size(F.array_compact(code)).cast("long") for code in STANDARD_CODES}
+    unknown_codes = F.lit([None if code in known.variable_ids else code for code in STANDARD_CODES])
 
-    def is_stray(day: Column, index: Column) -> Column:
-        return ~known.calendar.contains(day) & F.coalesce(*(F.get(c, index) for c in STANDARD_CODES)).isNotNull()
+    def stray_day(day: Column, index: Column) -> Column:
+        has_value = F.exists("arrays", lambda values: F.get(values, index).isNotNull())
+        return F.when(~known.calendar.contains(day) & has_value, day)
+
+    def unknown_code(values: Column, index: Column) -> Column:
+        return F.when(F.exists(values, lambda value: value.isNotNull()), F.get(unknown_codes, index))
 
-    stray_day = F.get(F.filter("days", is_stray), 0).cast("string")
     refusal = F.coalesce(
-        F.concat(F.lit("day outside the calendar: "), stray_day),
-        *(
-            F.when(count > 0, f"unknown variable: {code}")
-            for code, count in counts.items()
-            if code not in known.variable_ids
-        ),
+        F.concat(F.lit("day outside the calendar: "), _first_found(F.transform("days", stray_day))),
+        F.concat(F.lit("unknown variable: "), _first_found(F.transform("arrays", unknown_code))),
     )
     verdict = F.col("verdict")
     reason = (
@@ -124,12 +127,12 @@ def with_outcome(parsed: DataFrame, known: Dimensions) -> DataFrame:
         .when(F.col("reason").isNotNull(), LOAD_FAILED)
         .otherwise(LOADED)
     )
-    loaded = F.col("reason").isNull()
+    values = F.when(F.col("reason").isNull(), F.flatten("arrays")).otherwise(F.array())
     return parsed.withColumn("reason", reason).withColumns(
         {
             "outcome": outcome,
-            "collected": F.when(loaded, F.size("days").cast("long") * len(STANDARD_CODES)).otherwise(0),
-            "upserted": F.when(loaded, reduce(add, counts.values())).otherwise(0),
+            "collected": F.size(values).cast("long"),
+            "upserted": F.size(F.array_compact(values)).cast("long"),
         }
     )
 
@@ -199,30 +202,34 @@ def _write(value: Column) -> Column:
     return F.struct(F.col("payload_id").alias("seq"), "position", value.alias("value"))
 
 
+def _first_found(findings: Column) -> Column:
+    return F.get(F.array_compact(findings), 0)
+
+
 def _parse_body(body: Column) -> Column:
     """Read numbers directly, and fall back to reading them as text only for the rare body that fails."""
-    plain = parse_document(body, _body_type("DOUBLE"))
-    tokens = parse_document(body, _body_type("STRING"), allow_nan=True)
-
-    def from_tokens(document: Column) -> Column:
-        arrays = (token_numbers(document["daily"][code]).alias(code) for code in STANDARD_CODES)
-        return F.struct(
-            token_number(document["latitude"]).alias("latitude"),
-            token_number(document["longitude"]).alias("longitude"),
-            document["timezone"].alias("timezone"),
-            F.struct(document["daily"]["time"].alias("time"), *arrays).alias("daily"),
-        )
 
     def flattened(document: Column) -> Column:
-        return F.struct(
+        daily = document["daily"]
+        fields = F.struct(
             document["latitude"].alias("latitude"),
             document["longitude"].alias("longitude"),
             variant_text(document["timezone"]).alias("timezone"),
-            _real_days(document["daily"]["time"]).alias("days"),
-            *(document["daily"][code].alias(code) for code in STANDARD_CODES),
+            _real_days(daily["time"]).alias("days"),
+            F.array(*(daily[code] for code in STANDARD_CODES)).alias("arrays"),
         )
+        return F.when(daily.isNotNull(), fields)
 
-    return let(F.coalesce(plain, let(tokens, from_tokens)), flattened)
+    def with_numbers(fields: Column) -> Column:
+        return (
+            fields.withField("latitude", token_number(fields["latitude"]))
+            .withField("longitude", token_number(fields["longitude"]))
+            .withField("arrays", F.transform(fields["arrays"], token_numbers))
+        )
+
+    direct = let(parse_document(body, _body_type("DOUBLE")), flattened)
+    as_text = let(parse_document(body, _body_type("STRING"), allow_nan=True), flattened)
+    return F.coalesce(direct, let(as_text, with_numbers))
 
 
 def _body_type(number: str) -> str:
@@ -237,12 +244,6 @@ def _real_days(texts: Column) -> Column:
     return let(days, lambda parsed: F.when(F.forall(parsed, lambda day: day.isNotNull()), parsed))
 
 
-def _length_mismatch(code: str) -> Column:
-    found, expected = F.size(code), F.size("days")
-    details = F.struct(F.lit(code).alias("bad_variable"), found.alias("found_length"), expected.alias("expected_length"))
-    return F.when(found != expected, details)
-
-
 def _further_arrays(body: Column, codes: Sequence[str]) -> Column:
     """The elements, as text, of the arrays named ``codes``.
 

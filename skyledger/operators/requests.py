@@ -11,8 +11,8 @@ Three things keep this cheap when many requests ask for the same few cities:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.evaluation import let
 from skyledger.functions.numbers import hash_bucket
-from skyledger.functions.strict_json import let
 from skyledger.operators import series, stats
 from skyledger.operators.star import Dimensions, Star
 from skyledger.schemas import PLACE, SERIES

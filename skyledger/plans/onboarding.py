@@ -18,8 +18,7 @@ def onboard_variables(warehouse: Warehouse, catalog: DataFrame, payloads: DataFr
     """Add the catalog's new codes, backfill them from landed payloads, and return them.
 
     The fact table first notes from which id on variables await their backfill, and the commit that adds
-    their facts clears the note, so a run that breaks off in between is completed by the next. A new
-    variable has no stored facts to merge with, so its facts are appended and no file is rewritten.
+    their facts clears the note, so a run that breaks off in between is completed by the next.
     """
     last_old_id = warehouse.facts.properties.get(_BACKFILL_ABOVE)
     if last_old_id is None:
@@ -33,9 +32,7 @@ def onboard_variables(warehouse: Warehouse, catalog: DataFrame, payloads: DataFr
         return codes
     located = payloads.join(known.locations.select("location_id", *PLACE), list(PLACE))
     facts = further_facts(only_valid(parse(distinct_payloads(located))), codes, known)
-    stored = warehouse.facts.read().where(known.is_variable(*codes))
-    absent = facts.join(stored, list(warehouse.facts.spec.key), "left_anti")
-    warehouse.facts.append(absent.withColumn("loaded_at", F.lit(datetime.now(UTC))), **{_BACKFILL_ABOVE: None})
+    warehouse.facts.upsert(facts.withColumn("loaded_at", F.lit(datetime.now(UTC))), **{_BACKFILL_ABOVE: None})
     return codes
 
 

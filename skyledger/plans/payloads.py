@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.payloads import VALID, distinct_payloads, only_valid, parse, to_long
+from skyledger.operators.payloads import VALID, distinct_payloads, only_valid, parse, to_long, variable_arrays
 from skyledger.schemas import PLACE
 from skyledger.scratch import new_folder
 from skyledger.sources.inputs import read_input
-from skyledger.variables import STANDARD_CODES
 
 _FINDINGS = ("verdict", "bad_variable", "found_length", "expected_length")
 
@@ -15,7 +14,7 @@ _FINDINGS = ("verdict", "bad_variable", "found_length", "expected_length")
 def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid payloads as typed records with one array per variable."""
     return only_valid(_parsed(spark, data_dir)).select(
-        "payload_id", *PLACE, "latitude", "longitude", "timezone", "days", *STANDARD_CODES
+        "payload_id", *PLACE, "latitude", "longitude", "timezone", "days", *variable_arrays()
     )
 
 

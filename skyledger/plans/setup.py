@@ -31,7 +31,7 @@ def extend_calendar(warehouse: Warehouse, span: DateRange) -> None:
         if span == stored:
             return
     absent = dimensions.calendar_days(warehouse.spark, span).join(warehouse.dates.read(), "date_id", "left_anti")
-    warehouse.dates.append(absent, span=[span.start.isoformat(), span.end.isoformat()])
+    warehouse.dates.upsert(absent, span=[span.start.isoformat(), span.end.isoformat()])
 
 
 def store_variables(warehouse: Warehouse, catalog: DataFrame) -> None:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.strict_json import evaluated_once, parse_document, token_number, variant_text
+from skyledger.functions.evaluation import evaluated_once
+from skyledger.functions.strict_json import parse_document, token_number, variant_text
 
 FIELDS = ("city", "country", "latitude", "longitude", "timezone")
 

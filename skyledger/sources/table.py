@@ -1,20 +1,23 @@
-"""Parquet tables whose changes are all or nothing.
+"""Upserts and all-or-nothing writes on plain Parquet.
 
-Spark's partition overwrite deletes before it renames, so a crash can lose stored rows. Here each write
+Spark has no ``MERGE`` for Parquet, and its partition overwrite can lose rows in a crash. So each write
 goes to a new folder, and a small commit file then lists the partition folders that make up the table::
 
     _commits/0000000007.json
-    write=5f0c.../month_id=202401/bucket=0/part-....parquet
+    write=7123456789/month_id=202401/bucket=0/part-....parquet
 
 An interrupted write leaves only a folder that no commit names, and readers keep the state they opened.
-Nothing is ever deleted; ``unused_folders`` tells a retention policy what may go.
+An upsert writes just its own rows. Where a partition has several such layers, a read picks each key's
+winner, until ``compact`` folds them into one. Nothing is ever deleted; ``unused_folders`` tells a retention
+policy what may go.
 """
 
 import json
+import secrets
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import Any
-from uuid import uuid4
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +25,10 @@ from pyspark.sql.types import StructType
 
 from skyledger.filesystem import FileSystem
 from skyledger.functions.numbers import hash_bucket
-from skyledger.scratch import cached, new_folder
+from skyledger.scratch import new_folder
+
+MAX_LAYERS = 8
+_WRITE_IDS_PER_COMMIT = 10**9
 
 Partition = tuple[int, ...]
 
@@ -35,21 +41,30 @@ class ConcurrentWriteError(RuntimeError):
 class TableSpec:
     """A table's name, columns and layout.
 
-    ``key`` identifies a row and orders the files; a table without one is written as its rows come.
+    ``key`` identifies a row and orders the files; a table without one keeps all rows as they come. Of two
+    rows with one key, that with the higher ``version`` wins, then the one written later.
     ``partition_by`` derives whole-number partition columns from a row, and ``bucket_by`` adds one that
-    hashes the named columns. In a table that is upserted, both must depend on the key alone.
+    hashes the named columns. Rows with equal keys must fall into the same partition.
     """
 
     name: str
     schema: str
     key: Sequence[str] = ()
+    version: str | None = None
     partition_by: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
     bucket_by: Sequence[str] = ()
 
 
+class Written(NamedTuple):
+    """What one write added: the partitions it touched, and a function that reads just its rows."""
+
+    partitions: set[Partition]
+    read: Callable[[], DataFrame]
+
+
 @dataclass(frozen=True)
 class _Commit:
-    version: int
+    number: int
     buckets: int
     folders: list[str]
     properties: dict[str, Any]
@@ -81,7 +96,7 @@ class Table:
 
     @property
     def exists(self) -> bool:
-        return self._latest().version > 0
+        return self._latest().number > 0
 
     @property
     def buckets(self) -> int:
@@ -92,7 +107,7 @@ class Table:
         return self._latest().properties
 
     def folders(self) -> list[str]:
-        """The folders of plain Parquet files that hold the table now."""
+        """The folders that hold the table now. After ``compact``, any Parquet reader can use them."""
         return [f"{self.path}/{folder}" for folder in self._latest().folders]
 
     def unused_folders(self) -> list[str]:
@@ -105,7 +120,7 @@ class Table:
 
     def scan(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """Like ``read``, but with the partition columns, so that filters on them skip folders."""
-        return self._scan(_within(self._latest().folders, partitions))
+        return self._current_rows(_within(self._latest().folders, partitions))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong in."""
@@ -114,74 +129,66 @@ class Table:
 
     def create(self) -> None:
         """Commit an empty table, unless the table exists."""
-        base = self._latest()
-        if base.version == 0:
-            self._commit(base, [], {})
+        if not self.exists:
+            self.set_properties()
 
     def set_properties(self, **properties: Any) -> None:
-        base = self._latest()
-        self._commit(base, base.folders, properties)
+        self._commit(self._latest(), [], [], properties)
 
-    def append(self, rows: DataFrame, **properties: Any) -> DataFrame:
-        """Add ``rows`` and return them as stored."""
+    def upsert(self, rows: DataFrame, **properties: Any) -> Written:
+        """Add ``rows``, at most one per key, at a cost that does not depend on what is stored.
+
+        A partition that gets too many layers in this way is compacted.
+        """
         base = self._latest()
-        added = self._write(self._arranged(rows, base))
-        self._commit(base, base.folders + added, properties)
-        return self._scan(added).drop(*self._partition_columns)
+        added = self._write(rows, base)
+        self._commit(base, [], added, properties)
+        if self.spec.key:
+            self.compact(MAX_LAYERS)
+        return Written(
+            {_partition_of(folder) for folder in added},
+            lambda: self._current_rows(added).drop(*self._partition_columns),
+        )
 
     def overwrite(self, rows: DataFrame, partitions: Collection[Partition] | None = None, **properties: Any) -> None:
         """Replace the whole table, or the given partitions, with ``rows``."""
         base = self._latest()
-        self._replace(base, _within(base.folders, partitions), self._arranged(rows, base), properties)
+        self._commit(base, _within(base.folders, partitions), self._write(rows, base), properties)
 
-    def update(
-        self, change: Callable[[DataFrame], DataFrame], partitions: Collection[Partition] | None = None
-    ) -> None:
+    def update(self, change: Callable[[DataFrame], DataFrame], partitions: Collection[Partition] | None = None) -> None:
         """Replace the whole table, or the given partitions, with what ``change`` makes of their rows."""
         base = self._latest()
         outdated = _within(base.folders, partitions)
-        rows = change(self._scan(outdated).drop(*self._partition_columns))
-        self._replace(base, outdated, self._arranged(rows, base), {})
+        rows = change(self._current_rows(outdated).drop(*self._partition_columns))
+        self._commit(base, outdated, self._write(rows, base), {})
 
-    def upsert(self, rows: DataFrame, version: str | None = None) -> set[Partition]:
-        """Insert or replace ``rows``, one per key, and return the partitions that were rewritten.
-
-        A stored row stays if its ``version`` is higher than the new row's, so replays are harmless.
-        One range shuffle and one sort serve both the merge and the order of the files, and a large
-        partition is spread over many tasks.
-        """
-        base = self._latest()
-        clustering = [*self._partition_columns, *self.spec.key]
-        precedence = [F.desc(column) for column in (version, "_incoming") if column]
-        with cached(rows):
-            touched = self.partitions_of(rows)
-            if not touched:
-                return touched
-            outdated = _within(base.folders, touched)
-            stored = self._scan(outdated).withColumn("_incoming", F.lit(False))
-            incoming = self._with_partition_columns(rows, base.buckets).withColumn("_incoming", F.lit(True))
-            merged = (
-                stored.unionByName(incoming)
-                .repartitionByRange(*clustering)
-                .withColumn("_rank", F.row_number().over(Window.partitionBy(*clustering).orderBy(*precedence)))
-                .where(F.col("_rank") == 1)
-                .sortWithinPartitions(*clustering)
-            )
-            self._replace(base, outdated, merged, {})
-        return touched
+    def compact(self, max_layers: int = 1) -> None:
+        """Rewrite the partitions that have more than ``max_layers`` layers, so that reads need no shuffle."""
+        if layered := _layered(self._latest().folders, max_layers):
+            self.update(lambda rows: rows, layered)
 
     def _latest(self) -> _Commit:
         path = self._files.last_match(f"{self.path}/_commits/*.json")
         if path is None:
-            return _Commit(version=0, buckets=self._initial_buckets, folders=[], properties={})
+            return _Commit(number=0, buckets=self._initial_buckets, folders=[], properties={})
         return _Commit(**json.loads(self._files.read_text(path)))
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = ", ".join([self.spec.schema, *(f"{name} INT" for name in self._partition_columns)])
+    def _current_rows(self, folders: list[str]) -> DataFrame:
+        layered = _within(folders, _layered(folders, 1)) if self.spec.key else []
+        rows = self._stored_rows(sorted(set(folders) - set(layered)))
+        if layered:
+            precedence = [F.desc(column) for column in (self.spec.version, "write") if column]
+            rank = F.row_number().over(Window.partitionBy(*self.spec.key, *self._partition_columns).orderBy(*precedence))
+            winners = self._stored_rows(layered).withColumn("_rank", rank).where(F.col("_rank") == 1)
+            rows = rows.unionByName(winners.drop("_rank"))
+        return rows.drop("write")
+
+    def _stored_rows(self, folders: list[str]) -> DataFrame:
+        schema = ", ".join([self.spec.schema, "write BIGINT", *(f"{name} INT" for name in self._partition_columns)])
         if not folders:
-            return self.spark.range(0).select(F.lit(None).cast(f"STRUCT<{schema}>").alias("row")).select("row.*")
-        reader = self.spark.read.schema(f"{schema}, write STRING").option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop("write")
+            return self.spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _with_partition_columns(self, rows: DataFrame, buckets: int) -> DataFrame:
         columns = {name: derive().cast("int") for name, derive in self.spec.partition_by.items()}
@@ -189,35 +196,29 @@ class Table:
             columns["bucket"] = hash_bucket(buckets, *self.spec.bucket_by)
         return rows.withColumns(columns)
 
-    def _arranged(self, rows: DataFrame, base: _Commit) -> DataFrame:
-        """Gather each partition into few, sorted files. A rebalance splits partitions that are too large."""
-        located = self._with_partition_columns(rows, base.buckets)
-        if not self.spec.key:
-            return located
-        balanced = located.hint("rebalance", *self._partition_columns)
-        return balanced.sortWithinPartitions(*self._partition_columns, *self.spec.key)
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"write={uuid4().hex}"
+    def _write(self, rows: DataFrame, base: _Commit) -> list[str]:
+        """Write ``rows`` to a folder whose id exceeds all in ``base``, and return its partition folders."""
+        folder = f"write={(base.number + 1) * _WRITE_IDS_PER_COMMIT + secrets.randbelow(_WRITE_IDS_PER_COMMIT)}"
         typed = [F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.spec.schema)]
-        writer = rows.select(*typed, *self._partition_columns).write.partitionBy(*self._partition_columns)
-        writer.parquet(f"{self.path}/{folder}")
+        rows = self._with_partition_columns(rows.select(*typed), base.buckets)
+        if self.spec.key:
+            # A rebalance gathers each partition into few files, yet splits one that is too large for a task.
+            rows = rows.hint("rebalance", *self._partition_columns)
+            rows = rows.sortWithinPartitions(*self._partition_columns, *self.spec.key)
+        rows.write.partitionBy(*self._partition_columns).parquet(f"{self.path}/{folder}")
         return [path.removeprefix(f"{self.path}/") for path in self._partition_folders(folder)]
 
     def _partition_folders(self, write_folder: str) -> list[str]:
         levels = [f"{name}=*" for name in self._partition_columns]
         return self._files.glob("/".join([self.path, write_folder, *levels]))
 
-    def _replace(self, base: _Commit, outdated: list[str], rows: DataFrame, properties: dict[str, Any]) -> None:
-        kept = sorted(set(base.folders) - set(outdated))
-        self._commit(base, kept + self._write(rows), properties)
-
-    def _commit(self, base: _Commit, folders: list[str], properties: dict[str, Any]) -> None:
+    def _commit(self, base: _Commit, removed: list[str], added: list[str], properties: dict[str, Any]) -> None:
         if self._before_commit:
             self._before_commit(self)
-        commit = _Commit(base.version + 1, base.buckets, folders, base.properties | properties)
+        folders = sorted(set(base.folders) - set(removed)) + added
+        commit = _Commit(base.number + 1, base.buckets, folders, base.properties | properties)
         try:
-            self._files.publish_text(f"{self.path}/_commits/{commit.version:010}.json", json.dumps(asdict(commit)))
+            self._files.publish_text(f"{self.path}/_commits/{commit.number:010}.json", json.dumps(asdict(commit)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} changed during the write") from error
 
@@ -237,5 +238,9 @@ def _within(folders: list[str], partitions: Collection[Partition] | None) -> lis
     return [folder for folder in folders if _partition_of(folder) in partitions]
 
 
+def _layered(folders: list[str], max_layers: int) -> set[Partition]:
+    return {partition for partition, layers in Counter(map(_partition_of, folders)).items() if layers > max_layers}
+
+
 def _partition_of(folder: str) -> Partition:
     return tuple(int(level.partition("=")[2]) for level in folder.split("/")[1:])

@@ -20,12 +20,13 @@ LOCATIONS = TableSpec("dim_location", schemas.DIM_LOCATION, key=["location_id"])
 DATES = TableSpec("dim_date", schemas.DIM_DATE)
 VARIABLES = TableSpec("dim_variable", schemas.DIM_VARIABLE)
 
-# ``seq`` is the write order of the value, null for facts that were taken over. A daily load rewrites only
+# ``seq`` is the write order of the value, null for facts that were taken over. A daily load touches only
 # its months and a load of a few cities only their buckets; the key order lets scans skip other variables.
 FACTS = TableSpec(
     "fact_weather_daily",
     f"{schemas.FACT_WEATHER_DAILY}, seq BIGINT",
     key=["variable_id", "location_id", "date_id"],
+    version="seq",
     partition_by={"month_id": lambda: month_id_of_key(F.col("date_id"))},
     bucket_by=["location_id"],
 )

@@ -25,6 +25,7 @@ CURRENT_VALUES = TableSpec(
     """city STRING, country STRING, date DATE, variable_code STRING, value DOUBLE, seq BIGINT,
     fetched_at TIMESTAMP""",
     key=MEASUREMENT,
+    version="seq",
     partition_by=_BY_MONTH,
     bucket_by=["city"],
 )
@@ -76,7 +77,7 @@ class CurrentValues(StreamJob):
         self._merge(drop_missing(batch))
 
     def _merge(self, writes: DataFrame) -> set[Partition]:
-        return self.current.upsert(latest_per_key(writes.drop("batch_id"), MEASUREMENT, "seq"), version="seq")
+        return self.current.upsert(latest_per_key(writes.drop("batch_id"), MEASUREMENT, "seq")).partitions
 
 
 class LiveCityStatistics(CurrentValues):
@@ -93,11 +94,12 @@ class LiveCityStatistics(CurrentValues):
 
     def process(self, batch: DataFrame) -> None:
         touched = self._merge(batch.where(is_finite(F.col("value"))))
-        buckets = self.tallies.upsert(
+        tallies = (
             self.current.read(touched)
             .groupBy("city", "variable_code", F.trunc("date", "month").alias("month"))
             .agg(*stats.tally(), F.max("date").alias("last_date"))
         )
+        buckets = self.tallies.upsert(tallies).partitions
         statistics = (
             self.tallies.read(buckets)
             .groupBy("city", "variable_code")
@@ -131,7 +133,7 @@ def stream_latest_measurements(spark: SparkSession, data_dir: str, output_dir: s
     """Stream the log into a table with the current value of every measurement."""
     log = read_input(spark, data_dir, "measurement_log")
     job = CurrentValues(spark, output_dir or new_folder(spark, "current-values"), buckets_for(log.count()))
-    job.replay(log, "batch_id")
+    job.replay(log, "fetched_at")
     return job.current.read()
 
 
@@ -139,7 +141,7 @@ def stream_city_stats(spark: SparkSession, data_dir: str, output_dir: str | None
     """Stream the log into per-city statistics that stay right while values are corrected."""
     log = read_input(spark, data_dir, "measurement_log")
     job = LiveCityStatistics(spark, output_dir or new_folder(spark, "city-statistics"), buckets_for(log.count()))
-    job.replay(log, "batch_id")
+    job.replay(log, "fetched_at")
     return job.statistics.read()
 
 
@@ -147,7 +149,7 @@ def stream_record_alerts(spark: SparkSession, data_dir: str, output_dir: str | N
     """Stream the log into a table of the values that currently beat their location's stored record."""
     log = read_input(spark, data_dir, "measurement_log")
     job = RecordAlerts(read_star(spark, data_dir), output_dir or new_folder(spark, "record-alerts"), buckets_for(log.count()))
-    job.replay(log, "batch_id")
+    job.replay(log, "fetched_at")
     return job.alerts.read().drop("city")
 
 

@@ -76,7 +76,7 @@ class PayloadSorter(StreamJob):
         with cached(parse(distinct_payloads(batch)).select(*batch.columns, verdict.alias("verdict"))) as judged:
             days = self.accepted.partitions_of(judged)
             for shelf, belongs in ((self.accepted, is_valid), (self.quarantine, ~is_valid)):
-                shelf.append(judged.where(belongs).join(shelf.read(days), "payload_id", "left_anti"))
+                shelf.upsert(judged.where(belongs).join(shelf.read(days), "payload_id", "left_anti"))
 
     def inventory(self) -> DataFrame:
         """The payloads, locations and bytes of body that were filed, per day of fetching and verdict."""
@@ -118,7 +118,7 @@ def ingest_stream(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Stream the payloads into a copy of the warehouse. Returns every fact with the payload that wrote it."""
     warehouse = copy_warehouse(spark, data_dir, output_dir)
     job = Ingestion(warehouse, read_input(spark, data_dir, "location_list"))
-    job.replay(read_input(spark, data_dir, "weather_payloads"), "payload_id")
+    job.replay(read_input(spark, data_dir, "weather_payloads"), "fetched_at")
     star = warehouse.star()
     return named_facts(star, star.dated_facts("seq"), "value", F.col("seq").alias("payload_id"))
 
@@ -126,7 +126,7 @@ def ingest_stream(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def stream_land_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the payloads into an accepted and a quarantine folder, each exactly once, and take stock."""
     job = PayloadSorter(spark, output_dir or new_folder(spark, "landed-payloads"))
-    job.replay(read_input(spark, data_dir, "weather_payloads"), "payload_id")
+    job.replay(read_input(spark, data_dir, "weather_payloads"), "fetched_at")
     return job.inventory()
 
 
@@ -134,7 +134,7 @@ def stream_failing_locations(spark: SparkSession, data_dir: str, output_dir: str
     """Stream the payloads to find the locations that fail fetch after fetch."""
     payloads = read_input(spark, data_dir, "weather_payloads")
     job = FailureTracker(spark, output_dir or new_folder(spark, "failing-locations"), buckets_for(payloads.count(), months=1))
-    job.replay(payloads, "payload_id")
+    job.replay(payloads, "fetched_at")
     return job.health.read()
 
 

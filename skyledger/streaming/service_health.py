@@ -63,5 +63,5 @@ class ServiceHealth(StreamJob):
 def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the recorded tries into ten-minute windows of refusals, other errors and response times."""
     job = ServiceHealth(spark, output_dir or new_folder(spark, "service-health"))
-    job.replay(read_input(spark, data_dir, "fetch_attempts"), "attempt_id")
+    job.replay(read_input(spark, data_dir, "fetch_attempts"), "sent_at")
     return job.windows.read()
