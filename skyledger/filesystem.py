@@ -36,15 +36,19 @@ class FileSystem:
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a file that readers see whole or not at all. Raises ``FileExistsError`` if it exists."""
-        draft = self._path(f"{path}.{uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{path}.{uuid4().hex}.draft"
+        stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
-            self._fs.delete(draft, False)
+        if self.exists(path) or not self._fs.rename(self._path(draft), self._path(path)):
+            self.remove(draft)
             raise FileExistsError(path)
 
+    def remove(self, path: str) -> None:
+        """Delete a file or folder. Only for what the caller has just made under a name of its own."""
+        self._fs.delete(self._path(path), True)
+
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._path(pattern)) or []

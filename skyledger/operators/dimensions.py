@@ -12,8 +12,7 @@ from skyledger.operators.ordering import number_rows
 from skyledger.schemas import PLACE
 from skyledger.variables import STANDARD_VARIABLES
 
-_COORDINATES = ("latitude", "longitude")
-_LOCATION_DETAILS = (*_COORDINATES, "timezone")
+_LOCATION_DETAILS = ("latitude", "longitude", "timezone")
 _VARIABLE_TEXTS = ("name", "unit", "category", "description")
 
 
@@ -48,15 +47,19 @@ def standard_catalog(spark: SparkSession) -> DataFrame:
     )
 
 
-def new_variables(stored: DataFrame, catalog: DataFrame, highest_id: int) -> DataFrame:
-    """Dimension rows for the catalog codes that are not stored. A code's first entry gives its texts."""
-    absent = (
-        catalog.groupBy("code")
-        .agg(F.min(F.struct("entry_no", *_VARIABLE_TEXTS)).alias("first"))
-        .select("code", "first.*")
-        .join(stored, "code", "left_anti")
-    )
-    return _with_new_ids(absent, "variable_id", highest_id).select("variable_id", "code", *_VARIABLE_TEXTS)
+def merge_variables(stored: DataFrame, catalog: DataFrame, reserved_id: int) -> DataFrame | None:
+    """The variable dimension with the catalog's new codes added, or None if there are none.
+
+    Stored rows never change. A new code takes its texts from its first entry and is numbered in that
+    order, above all stored ids and ``reserved_id``.
+    """
+    absent = catalog.join(stored, "code", "left_anti")
+    if absent.isEmpty():
+        return None
+    highest_id = stored.agg(F.greatest(F.max("variable_id"), F.lit(reserved_id))).first()[0]
+    first_entries = absent.groupBy("code").agg(F.min(F.struct("entry_no", *_VARIABLE_TEXTS)).alias("first"))
+    added = _with_new_ids(first_entries.select("code", "first.*"), "variable_id", highest_id)
+    return stored.unionByName(added.drop("entry_no"))
 
 
 def select_locations(entries: DataFrame, cities: Sequence[str] = ()) -> DataFrame:
@@ -72,37 +75,38 @@ def select_locations(entries: DataFrame, cities: Sequence[str] = ()) -> DataFram
     return selected
 
 
-def merge_locations(stored: DataFrame, entries: DataFrame, highest_id: int, now: datetime) -> DataFrame:
-    """The location dimension after upserting the list ``entries``.
+def merge_locations(stored: DataFrame, entries: DataFrame, reserved_id: int, now: datetime) -> DataFrame | None:
+    """The location dimension after upserting the list ``entries``, or None if that changes nothing.
 
     A place takes its coordinates and time zone from its last entry. Stored places keep their id and
-    creation time; new ones are numbered in the order of their first entries.
+    creation time. New ones are numbered in the order of their first entries, above all stored ids and
+    ``reserved_id``. Raises ``ValueError`` if any entry's coordinates do not fit the dimension.
     """
-    _require_storable_coordinates(entries)
-    details = F.struct(*(_stored_coordinate(name).alias(name) for name in _COORDINATES), "timezone")
+    latitude, longitude = (F.col(name).try_cast("decimal(8,5)") for name in ("latitude", "longitude"))
+    details = F.struct(latitude.alias("latitude"), longitude.alias("longitude"), "timezone")
     listed = entries.groupBy(*PLACE).agg(
-        F.min("entry_no").alias("entry_no"), F.max_by(details, "entry_no").alias("listed")
-    )
-    existing = stored.join(listed, list(PLACE), "left").withColumns(
-        {name: F.coalesce(f"listed.{name}", name) for name in _LOCATION_DETAILS}
-    )
-    added = _with_new_ids(listed.join(stored, list(PLACE), "left_anti"), "location_id", highest_id).select(
-        "location_id", *PLACE, "listed.*", F.lit(now).alias("created_at")
+        F.min("entry_no").alias("entry_no"),
+        F.max_by(details, "entry_no").alias("listed"),
+        F.min(F.when(latitude.isNull() | longitude.isNull(), F.col("entry_no"))).alias("unfit_entry"),
     )
-    return existing.select(*added.columns).unionByName(added)
-
-
-def _stored_coordinate(name: str) -> Column:
-    return F.col(name).try_cast("decimal(8,5)")
-
-
-def _require_storable_coordinates(entries: DataFrame) -> None:
-    unfit = entries.where(_stored_coordinate("latitude").isNull() | _stored_coordinate("longitude").isNull())
-    if entry := unfit.first():
-        raise ValueError(
-            f"Entry {entry.entry_no} ({entry.city}, {entry.country}) has coordinates that cannot be stored: "
-            f"{entry.latitude}, {entry.longitude}"
-        )
+    places = stored.join(listed, list(PLACE), "full")
+    is_new = F.col("location_id").isNull()
+    found = places.agg(
+        F.min("unfit_entry").alias("unfit_entry"),
+        F.greatest(F.max("location_id"), F.lit(reserved_id)).alias("highest_id"),
+        F.count_if(is_new).alias("new"),
+        F.count_if(F.col("listed") != F.struct(*_LOCATION_DETAILS)).alias("different"),
+    ).first()
+    if found.unfit_entry is not None:
+        raise ValueError(f"The coordinates of list entry {found.unfit_entry} cannot be stored")
+    if not found.different:
+        return None
+    updated = (F.coalesce(f"listed.{name}", name).alias(name) for name in _LOCATION_DETAILS)
+    merged = places.where(~is_new).select("location_id", *PLACE, *updated, "created_at")
+    if not found.new:
+        return merged
+    added = _with_new_ids(places.where(is_new).select("entry_no", *PLACE, "listed.*"), "location_id", found.highest_id)
+    return merged.unionByName(added.drop("entry_no").withColumn("created_at", F.lit(now)))
 
 
 def _with_new_ids(rows: DataFrame, name: str, highest_id: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.spatial import nearest_neighbours
@@ -126,24 +126,25 @@ def _pair_histories(steps: DataFrame, rules: ShiftRules) -> DataFrame:
     A break is the strongest step of its surroundings, provided the old level neither returns later nor
     was itself a passing excursion.
     """
-    step = F.col("step")
-    strength = F.when(
-        (F.abs(step) >= F.greatest(F.lit(rules.min_shift_c), rules.min_standard_errors * F.col("noise")))
-        & (F.least(F.abs("lasting"), F.abs("new")) >= F.abs(step) / 2),
-        F.abs(step),
-    )
-    candidate = F.when(strength.isNotNull(), F.struct(strength.alias("strength"), "date", "step"))
+    strength = F.abs("step")
+    significant = strength >= F.greatest(F.lit(rules.min_shift_c), rules.min_standard_errors * F.col("noise"))
+    for_good = F.least(F.abs("lasting"), F.abs("new")) >= strength / 2
+    candidate = F.when(significant, F.struct(strength.alias("strength"), "date", "step", for_good.alias("for_good")))
 
-    def is_peak(own):
-        def rivals(other):
+    def is_break(own: Column) -> Column:
+        def outdoes(other: Column) -> Column:
             return (F.abs(F.datediff(other["date"], own["date"])) <= rules.window_days) & (other > own)
 
-        return ~F.exists("candidates", rivals)
+        return own["for_good"] & ~F.exists("candidates", outdoes)
 
     return (
         steps.groupBy(*_PAIR)
-        .agg(F.min("date").alias("tested_from"), F.max("date").alias("tested_to"), F.collect_list(candidate).alias("candidates"))
-        .select(*_PAIR, "tested_from", "tested_to", F.filter("candidates", is_peak).alias("breaks"))
+        .agg(
+            F.min("date").alias("tested_from"),
+            F.max("date").alias("tested_to"),
+            F.collect_list(candidate).alias("candidates"),
+        )
+        .select(*_PAIR, "tested_from", "tested_to", F.filter("candidates", is_break).alias("breaks"))
     )
 
 

@@ -9,14 +9,15 @@ _BLOCK_DAYS = 62
 
 
 def day_stretches(days: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Cover each key's ``date`` values (from 1970 on) with disjoint ranges ``start_date`` to ``end_date``.
+    """Cover each key's ``date`` values with disjoint ranges ``start_date`` to ``end_date``.
 
     Days are folded into one bit mask per block before the shuffle, which moves up to 62 times fewer rows
     than sorting them would. A run that crosses a block's edge comes out as stretches that touch.
     """
     day = F.unix_date("date")
+    bit = F.pmod(day, F.lit(_BLOCK_DAYS))
     masks = (
-        days.select(*key, (day - day % _BLOCK_DAYS).alias("block"), (day % _BLOCK_DAYS).alias("bit"))
+        days.select(*key, (day - bit).alias("block"), bit.alias("bit"))
         .groupBy(*key, "block")
         .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask"))
     )

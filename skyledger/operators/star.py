@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import CALENDAR, DateRange, date_id, month_id
+from skyledger.functions.dates import CALENDAR, DateRange
 from skyledger.functions.numbers import hash_bucket, is_finite
 from skyledger.functions.text import matches_any
 from skyledger.operators.dimensions import calendar_days
@@ -90,7 +90,7 @@ class Star(Dimensions):
         if selection.cities:
             star = star._in_cities(selection.cities)
         if selection.start or selection.end:
-            star = star._between(selection.start or self.calendar.start, selection.end or self.calendar.end)
+            star = star._between(selection.start or date.min, selection.end or date.max)
         return star
 
     def dated_facts(self, *columns: str) -> DataFrame:
@@ -127,8 +127,8 @@ class Star(Dimensions):
         return replace(self, locations=self.locations.where(wanted), facts=facts)
 
     def _between(self, start: date, end: date) -> "Star":
-        first, last = F.lit(start), F.lit(end)
-        facts = self.facts.where(F.col("date_id").between(date_id(first), date_id(last)))
+        first, last = (int(day.isoformat().replace("-", "")) for day in (start, end))
+        facts = self.facts.where(F.col("date_id").between(first, last))
         if self.buckets:
-            facts = facts.where(F.col("month_id").between(month_id(first), month_id(last)))
+            facts = facts.where(F.col("month_id").between(first // 100, last // 100))
         return replace(self, facts=facts)

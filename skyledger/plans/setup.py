@@ -18,7 +18,8 @@ from skyledger.sources.warehouse import Warehouse
 
 def set_up(warehouse: Warehouse, catalog: DataFrame | None = None, span: DateRange = CALENDAR) -> None:
     """Create the absent tables and fill the calendar and the variables (by default the standard ones)."""
-    warehouse.create_tables()
+    for table in warehouse.star_tables:
+        table.create()
     extend_calendar(warehouse, span)
     store_variables(warehouse, dimensions.standard_catalog(warehouse.spark) if catalog is None else catalog)
 
@@ -36,22 +37,14 @@ def extend_calendar(warehouse: Warehouse, span: DateRange) -> None:
 
 def store_variables(warehouse: Warehouse, catalog: DataFrame) -> None:
     """Add the catalog's new codes. Stored variables never change."""
-
-    def extended(stored: DataFrame) -> DataFrame:
-        highest_id = _highest_id(warehouse, stored, "variable_id")
-        return stored.unionByName(dimensions.new_variables(stored, catalog, highest_id))
-
-    if not catalog.join(warehouse.variables.read(), "code", "left_anti").isEmpty():
-        warehouse.variables.update(extended)
+    reserved_id = warehouse.reserved_id("variable_id")
+    warehouse.variables.update(lambda stored: dimensions.merge_variables(stored, catalog, reserved_id))
 
 
 def store_locations(warehouse: Warehouse, entries: DataFrame, now: datetime) -> None:
-    """Upsert a location list on exact city and country."""
-
-    def merged(stored: DataFrame) -> DataFrame:
-        return dimensions.merge_locations(stored, entries, _highest_id(warehouse, stored, "location_id"), now)
-
-    warehouse.locations.update(merged)
+    """Upsert a location list on exact city and country. An unchanged list, as on most days, writes nothing."""
+    reserved_id = warehouse.reserved_id("location_id")
+    warehouse.locations.update(lambda stored: dimensions.merge_locations(stored, entries, reserved_id, now))
 
 
 def init_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -114,10 +107,6 @@ def warehouse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogs.row_counts(read_star(spark, data_dir))
 
 
-def _highest_id(warehouse: Warehouse, dimension: DataFrame, column: str) -> int:
-    return max(dimension.agg(F.max(column)).first()[0] or 0, warehouse.reserved_id(column))
-
-
 def _copy_dimension(rows: DataFrame, table_of: Callable[[Warehouse], Table], output_dir: str | None) -> Warehouse:
     spark = rows.sparkSession
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "dimension"))
@@ -128,8 +117,8 @@ def _copy_dimension(rows: DataFrame, table_of: Callable[[Warehouse], Table], out
 
 def _table_sizes(warehouse: Warehouse, column: str) -> DataFrame:
     """The rows of each table as it stands now. Commits never change files, so the count can stay lazy."""
-    tables = (warehouse.locations, warehouse.dates, warehouse.variables, warehouse.facts)
     sizes = (
-        table.read().agg(F.lit(table.spec.name).alias("table_name"), F.count("*").alias(column)) for table in tables
+        table.read().agg(F.lit(table.spec.name).alias("table_name"), F.count("*").alias(column))
+        for table in warehouse.star_tables
     )
     return reduce(DataFrame.unionByName, sizes)

@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.filesystem import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -43,13 +45,11 @@ def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for several actions. Lost blocks are rebuilt from the lineage."""
-    if rows.is_cached:
-        yield rows
-        return
-    rows.persist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize`` for the length of a block, so that a long-running job leaves nothing behind."""
+    folder = new_folder(rows.sparkSession, "stage")
+    stored = write_and_read(rows, folder)
     try:
-        yield rows
+        yield stored
     finally:
-        rows.unpersist()
+        FileSystem(rows.sparkSession, folder).remove(folder)

@@ -10,6 +10,9 @@ SETTINGS = {
     # One city may hold a large share of a load, so split skewed joins even if that costs a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load plans some hundred small stages, and a stream plans the same ones for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

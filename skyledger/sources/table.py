@@ -155,12 +155,18 @@ class Table:
         base = self._latest()
         self._commit(base, _within(base.folders, partitions), self._write(rows, base), properties)
 
-    def update(self, change: Callable[[DataFrame], DataFrame], partitions: Collection[Partition] | None = None) -> None:
-        """Replace the whole table, or the given partitions, with what ``change`` makes of their rows."""
+    def update(
+        self, change: Callable[[DataFrame], DataFrame | None], partitions: Collection[Partition] | None = None
+    ) -> None:
+        """Replace the whole table, or the given partitions, with what ``change`` makes of their rows.
+
+        ``change`` returns None to leave them as they are.
+        """
         base = self._latest()
         outdated = _within(base.folders, partitions)
         rows = change(self._current_rows(outdated).drop(*self._partition_columns))
-        self._commit(base, outdated, self._write(rows, base), {})
+        if rows is not None:
+            self._commit(base, outdated, self._write(rows, base), {})
 
     def compact(self, max_layers: int = 1) -> None:
         """Rewrite the partitions that have more than ``max_layers`` layers, so that reads need no shuffle."""
@@ -178,9 +184,10 @@ class Table:
         rows = self._stored_rows(sorted(set(folders) - set(layered)))
         if layered:
             precedence = [F.desc(column) for column in (self.spec.version, "write") if column]
-            rank = F.row_number().over(Window.partitionBy(*self.spec.key, *self._partition_columns).orderBy(*precedence))
-            winners = self._stored_rows(layered).withColumn("_rank", rank).where(F.col("_rank") == 1)
-            rows = rows.unionByName(winners.drop("_rank"))
+            rivals = Window.partitionBy(*self.spec.key, *self._partition_columns).orderBy(*precedence)
+            # With row_number, Spark would sort before the shuffle too, in vain: a key has one row per layer.
+            ranked = self._stored_rows(layered).withColumn("_wins", F.lag("write").over(rivals).isNull())
+            rows = rows.unionByName(ranked.where("_wins").drop("_wins"))
         return rows.drop("write")
 
     def _stored_rows(self, folders: list[str]) -> DataFrame:

@@ -93,10 +93,13 @@ class Warehouse:
             warehouse.facts.overwrite(facts, highest_ids=dict(zip(schemas.SERIES, highest, strict=True)))
         return warehouse
 
-    def create_tables(self) -> None:
-        """Create whichever tables of the star schema are absent."""
-        for table in (self.locations, self.dates, self.variables, self.facts):
-            table.create()
+    @property
+    def star_tables(self) -> list[Table]:
+        return [self.locations, self.dates, self.variables, self.facts]
+
+    @property
+    def tables(self) -> list[Table]:
+        return [*self.star_tables, self.monthly_summary, self.payload_outcomes, self.rejected_batches]
 
     @property
     def calendar(self) -> DateRange:

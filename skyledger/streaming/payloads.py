@@ -12,7 +12,7 @@ from skyledger.plans.ingestion import named_facts
 from skyledger.plans.loading import load_payloads, of_listed
 from skyledger.plans.setup import store_locations
 from skyledger.schemas import PLACE
-from skyledger.scratch import cached, new_folder
+from skyledger.scratch import new_folder, staged
 from skyledger.sources.inputs import copy_warehouse, read_input
 from skyledger.sources.table import Table, TableSpec
 from skyledger.sources.warehouse import Warehouse, buckets_for
@@ -73,7 +73,7 @@ class PayloadSorter(StreamJob):
     def process(self, batch: DataFrame) -> None:
         verdict = F.when(F.col("verdict").isin(VALID, FETCH_ERROR), F.col("verdict")).otherwise("invalid")
         is_valid = F.col("verdict") == VALID
-        with cached(parse(distinct_payloads(batch)).select(*batch.columns, verdict.alias("verdict"))) as judged:
+        with staged(parse(distinct_payloads(batch)).select(*batch.columns, verdict.alias("verdict"))) as judged:
             days = self.accepted.partitions_of(judged)
             for shelf, belongs in ((self.accepted, is_valid), (self.quarantine, ~is_valid)):
                 shelf.upsert(judged.where(belongs).join(shelf.read(days), "payload_id", "left_anti"))
@@ -107,8 +107,8 @@ class FailureTracker(StreamJob):
         self.health = Table(spark, folder, LOCATION_HEALTH, buckets)
 
     def process(self, batch: DataFrame) -> None:
-        fetches = parse(batch).select(*PLACE, "payload_id", "fetched_at", (F.col("verdict") == VALID).alias("good"))
-        with cached(fetches):
+        good = (F.col("verdict") == VALID).alias("good")
+        with staged(parse(batch).select(*PLACE, "payload_id", "fetched_at", good)) as fetches:
             touched = self.recent.partitions_of(fetches)
             self.recent.update(lambda stored: _since_last_good(stored.unionByName(fetches).distinct()), touched)
             self.health.upsert(_health(self.recent.read(touched)).join(fetches, list(PLACE), "left_semi"))

@@ -1,8 +1,10 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import json
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -97,6 +99,12 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in result.select(*columns or "*").collect()), key=_sort_key)
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect(config={"threads": 4}) as connection:
         for name in schemas.INPUT_TABLES:
@@ -114,7 +122,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _sorted_rows(table: pa.Table) -> Iterable[tuple]:
-    exact = [column.name for column in table.schema if not (pa.types.is_floating(column.type) or pa.types.is_nested(column.type))]
+    inexact = (pa.types.is_floating, pa.types.is_nested)
+    exact = [column.name for column in table.schema if not any(test(column.type) for test in inexact)]
     ordered = table.sort_by([(name, "ascending") for name in exact])
     return zip(*(column.to_pylist() for column in ordered.columns), strict=True)
 
