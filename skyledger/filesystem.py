@@ -1,5 +1,7 @@
 """Small-file operations through Hadoop's file system API, so they work wherever Spark can write."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -36,19 +38,23 @@ class FileSystem:
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a file that readers see whole or not at all. Raises ``FileExistsError`` if it exists."""
-        draft = f"{path}.{uuid4().hex}.draft"
-        stream = self._fs.create(self._path(draft), False)
+        with self.temporary_path(f"{path}.draft") as draft:
+            stream = self._fs.create(self._path(draft), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+            if self.exists(path) or not self._fs.rename(self._path(draft), self._path(path)):
+                raise FileExistsError(path)
+
+    @contextmanager
+    def temporary_path(self, prefix: str) -> Iterator[str]:
+        """A new, unique path. What the block puts there is removed afterwards; nothing else ever is."""
+        path = f"{prefix}-{uuid4().hex}"
         try:
-            stream.write(text.encode())
+            yield path
         finally:
-            stream.close()
-        if self.exists(path) or not self._fs.rename(self._path(draft), self._path(path)):
-            self.remove(draft)
-            raise FileExistsError(path)
-
-    def remove(self, path: str) -> None:
-        """Delete a file or folder. Only for what the caller has just made under a name of its own."""
-        self._fs.delete(self._path(path), True)
+            self._fs.delete(self._path(path), True)
 
     def _matches(self, pattern: str):
         return self._fs.globStatus(self._path(pattern)) or []

@@ -1,10 +1,11 @@
 """Stored data that breaks no key but cannot be right, or that the dashboard would confuse."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import SECONDS_PER_DAY
 from skyledger.functions.text import folded
+from skyledger.operators.skew import lookup
 from skyledger.operators.star import Star
 from skyledger.schemas import PLACE
 from skyledger.scratch import materialize
@@ -20,10 +21,10 @@ def implausible_days(star: Star) -> DataFrame:
     need a day's variables side by side.
     """
     value = F.col("value")
-    columns = {"high": MAX_TEMPERATURE, "low": MIN_TEMPERATURE, "mean": MEAN_TEMPERATURE, "total": PRECIPITATION, "rain": RAIN}
-    high, low, mean, total, rain = map(F.col, columns)
+    codes = (MAX_TEMPERATURE, MIN_TEMPERATURE, MEAN_TEMPERATURE, PRECIPITATION, RAIN)
+    high, low, mean, total, rain = map(F.col, codes)
     contradictions = _findings(
-        star.side_by_side(star.readings(), columns),
+        star.side_by_side(star.readings(), {code: code for code in codes}),
         _finding(low > high, F.lit("min_above_max"), low, high),
         _finding(mean > high, F.lit("mean_above_max"), mean, high),
         _finding(mean < low, F.lit("mean_below_min"), mean, low),
@@ -43,20 +44,25 @@ def ambiguous_names(star: Star) -> DataFrame:
     """The locations whose city equals another's once accents, case and surrounding spaces are ignored.
 
     ``same_lower`` counts the locations that one filter selects together, ``same_exact`` those whose
-    statistics merge. Names are counted by aggregates, so a very common one is never gathered in one task.
+    statistics merge. The windows see one row per spelling, however many locations bear it.
     """
-    spellings = {"same_folded": "folded_name", "same_lower": "lower_name", "same_exact": "city"}
-    names = materialize(
-        star.locations.select("location_id", *PLACE, folded(F.col("city")).alias("folded_name"), F.lower("city").alias("lower_name"))
+    spellings = (
+        star.locations.groupBy("city")
+        .agg(F.count("*").alias("same_exact"))
+        .withColumn("folded_name", folded(F.col("city")))
+        .withColumns(
+            {
+                "same_folded": F.sum("same_exact").over(Window.partitionBy("folded_name")),
+                "same_lower": F.sum("same_exact").over(Window.partitionBy(F.lower("city"))),
+            }
+        )
+        .where(F.col("same_folded") > 1)
     )
-    counted = names
-    for count, spelling in spellings.items():
-        counted = counted.join(names.groupBy(spelling).agg(F.count("*").alias(count)), spelling)
     fact_rows = star.facts.groupBy("location_id").agg(F.count("*").alias("fact_rows"))
     return (
-        counted.where(F.col("same_folded") > 1)
+        lookup(star.locations, materialize(spellings), ["city"], spread_by="location_id")
         .join(fact_rows, "location_id", "left")
-        .select("location_id", *PLACE, "folded_name", *spellings, "fact_rows")
+        .select("location_id", *PLACE, "folded_name", "same_folded", "same_lower", "same_exact", "fact_rows")
         .fillna(0, ["fact_rows"])
     )
 

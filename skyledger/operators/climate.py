@@ -58,7 +58,8 @@ def anomalies(star: Star) -> DataFrame:
 def heat_waves(star: Star, percentile: int, min_days: int) -> DataFrame:
     """Runs of at least ``min_days`` days whose maximum exceeds that ``percentile`` of the location's maxima."""
     location = Window.partitionBy("location_id")
-    reaches_percentile = F.row_number().over(location.orderBy("value")) * 100 >= F.count("*").over(location) * percentile
+    place = F.row_number().over(location.orderBy("value"))
+    reaches_percentile = place * 100 >= F.count("*").over(location) * percentile
     hot_days = (
         star.readings(codes=[MAX_TEMPERATURE])
         .withColumn("candidate", F.when(reaches_percentile, F.col("value")))

@@ -66,13 +66,14 @@ def compare_periods(star: Star, base: DateRange, current: DateRange) -> DataFram
         for measure in ("days", "mean", "rank")
         for name in periods
     ]
+    days = ["base_days", "current_days"]
     difference = (F.col("current_mean") - F.col("base_mean")).alias("difference")
     return (
         rank_descending(means, "score", ["variable_id", "period"], "location_id")
         .groupBy(*SERIES)
         .agg(*cells)
-        .fillna(0, ["base_days", "current_days"])
-        .select(*SERIES, "base_days", "current_days", "base_mean", "current_mean", difference, "base_rank", "current_rank")
+        .fillna(0, days)
+        .select(*SERIES, *days, "base_mean", "current_mean", difference, "base_rank", "current_rank")
         .transform(star.with_variable)
     )
 

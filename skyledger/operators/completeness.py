@@ -68,6 +68,6 @@ def failed_ranges(parsed_payloads: DataFrame) -> DataFrame:
     """
     fetches = parsed_payloads.select(*REQUEST, "payload_id", (F.col("verdict") != VALID).alias("failed"))
     requests = latest_per_key(fetches.where(F.col("start_date") <= F.col("end_date")), REQUEST, "payload_id")
-    days = requests.select(*PLACE, F.explode(F.sequence("start_date", "end_date")).alias("date"), "payload_id", "failed")
+    days = requests.withColumn("date", F.explode(F.sequence("start_date", "end_date"))).drop("start_date", "end_date")
     open_days = latest_per_key(days, [*PLACE, "date"], "payload_id").where("failed")
     return runs.maximal_runs(runs.single_days(open_days), PLACE, F.max("payload_id").alias("last_failed_payload_id"))

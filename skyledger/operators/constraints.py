@@ -98,7 +98,8 @@ def all_violations(checks: Sequence[TableCheck]) -> DataFrame:
 def summarize(checks: Sequence[TableCheck], violations: DataFrame) -> DataFrame:
     """One row per table and rule of ``checks`` with its number of violations, zeros included."""
     totals = violations.groupBy("table_name", "rule").agg(F.sum("violations").alias("violations"))
-    return _union(checks, TableCheck.checked_rows).join(totals, ["table_name", "rule"], "left").fillna(0, ["violations"])
+    rules = _union(checks, TableCheck.checked_rows)
+    return rules.join(totals, ["table_name", "rule"], "left").fillna(0, ["violations"])
 
 
 def _union(checks: Sequence[TableCheck], part: Callable[[TableCheck], DataFrame]) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import DateRange, date_id, day_name, day_of_week, is_weekend
@@ -95,11 +95,11 @@ def merge_locations(stored: DataFrame, entries: DataFrame, reserved_id: int, now
         F.min("unfit_entry").alias("unfit_entry"),
         F.greatest(F.max("location_id"), F.lit(reserved_id)).alias("highest_id"),
         F.count_if(is_new).alias("new"),
-        F.count_if(F.col("listed") != F.struct(*_LOCATION_DETAILS)).alias("different"),
+        F.count_if(~is_new & (F.col("listed") != F.struct(*_LOCATION_DETAILS))).alias("changed"),
     ).first()
     if found.unfit_entry is not None:
         raise ValueError(f"The coordinates of list entry {found.unfit_entry} cannot be stored")
-    if not found.different:
+    if not (found.new or found.changed):
         return None
     updated = (F.coalesce(f"listed.{name}", name).alias(name) for name in _LOCATION_DETAILS)
     merged = places.where(~is_new).select("location_id", *PLACE, *updated, "created_at")

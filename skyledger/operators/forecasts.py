@@ -68,7 +68,8 @@ def wet_day_examples(star: Star) -> DataFrame:
     wet = F.col("value") >= WET_DAY_MM
     return (
         star.readings(codes=[PRECIPITATION])
-        .select("location_id", F.date_add("date", 1).alias("date"), wet.alias("wet_before"), _next_day(wet).alias("wet"))
+        .withColumns({"wet_before": wet, "wet": _next_day(wet)})
+        .select("location_id", F.date_add("date", 1).alias("date"), "wet_before", "wet")
         .dropna()
     )
 
@@ -90,7 +91,8 @@ def predict_linear(model: PipelineModel, examples: DataFrame, features: Sequence
 
 def fit_wet_days(training: DataFrame) -> DataFrame:
     """A two-state Markov chain per location, as counts of ``days`` and ``wet_days`` after each kind of day."""
-    return training.groupBy("location_id", "wet_before").agg(F.count("*").alias("days"), F.count_if("wet").alias("wet_days"))
+    counts = [F.count("*").alias("days"), F.count_if("wet").alias("wet_days")]
+    return training.groupBy("location_id", "wet_before").agg(*counts)
 
 
 def predict_wet_days(model: DataFrame, examples: DataFrame) -> DataFrame:

@@ -53,15 +53,16 @@ def level_shifts(star: Star, rules: ShiftRules) -> DataFrame:
     two neighbours could be the fault of either, so it is blamed on the one that shows it against most of
     its neighbours. ``confirmed`` is false where a single neighbour is all the evidence there is.
     """
-    measured = star.readings(codes=[MEAN_TEMPERATURE]).groupBy("location_id").count()
-    comparable = star.locations.join(measured.where(F.col("count") >= 2 * rules.window_days), "location_id", "left_semi")
-    pairs = materialize(nearest_neighbours(materialize(comparable), rules.neighbours, rules.within_m))
+    history = star.readings(codes=[MEAN_TEMPERATURE]).groupBy("location_id").count()
+    testable = star.locations.join(history.where(F.col("count") >= 2 * rules.window_days), "location_id", "left_semi")
+    pairs = materialize(nearest_neighbours(materialize(testable), rules.neighbours, rules.within_m))
     histories = materialize(_pair_histories(_steps(_differences(star, pairs), rules), rules))
     suspects = materialize(_suspects(histories, rules))
-    culprits = suspects.where("confirmed").select(F.col("location_id").alias("culprit"), F.col("date").alias("culprit_date"))
+    # A lone witness that shifted itself at that time explains the step away.
+    culprits = suspects.where("confirmed").select("location_id", "date").toDF("culprit", "culprit_date")
     explained = (
         ~F.col("confirmed")
-        & (F.col("witness") == F.col("culprit"))
+        & (F.array_min("witnesses") == F.col("culprit"))
         & (F.abs(F.datediff("date", "culprit_date")) <= rules.same_event_days)
     )
     return star.with_location(suspects.join(culprits, explained, "left_anti"), *PLACE).select(
@@ -149,7 +150,7 @@ def _pair_histories(steps: DataFrame, rules: ShiftRules) -> DataFrame:
 
 
 def _suspects(histories: DataFrame, rules: ShiftRules) -> DataFrame:
-    """Merge a location's breaks into events, and keep those that most of the neighbours in a position to see them saw."""
+    """Merge a location's breaks into events, and keep those seen by most neighbours that could see them."""
     slack = rules.same_event_days
     in_order = Window.partitionBy("location_id", "warmer").orderBy("date", "neighbour_id")
     opens_event = F.coalesce(F.datediff("date", F.lag("date").over(in_order)) > slack, F.lit(True))
@@ -169,8 +170,8 @@ def _suspects(histories: DataFrame, rules: ShiftRules) -> DataFrame:
     return (
         events.join(histories, "location_id")
         .where(could_see | F.array_contains("witnesses", F.col("neighbour_id")))
-        .groupBy("location_id", "date", "shift", F.size("witnesses").alias("neighbours_agreeing"), F.array_min("witnesses").alias("witness"))
-        .agg(F.count("*").cast("int").alias("neighbours_compared"))
+        .groupBy("location_id", "date", "shift", "witnesses")
+        .agg(F.count("*").cast("int").alias("neighbours_compared"), F.size("witnesses").alias("neighbours_agreeing"))
         .where(F.col("neighbours_agreeing") * 2 > F.col("neighbours_compared"))
         .withColumn("confirmed", F.col("neighbours_agreeing") > 1)
     )

@@ -6,12 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import hash_bucket
+from skyledger.operators.skew import hot_key_test, lookup
 from skyledger.scratch import materialize
 
-HOT_KEY_ROWS = 100_000
-_KEY_SLOTS = 65_536
-_HOT_SLOT_FACTOR = 4
 _TIE_CHUNK_BITS = 16
 _WHOLE_GROUP = (Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -115,31 +112,16 @@ class HotKeyOrder(KeyOrder):
         return rows.join(shifted.hint("merge"), [*self.key, number], "left")
 
     def count(self, rows: DataFrame, name: str) -> DataFrame:
-        return rows.join(materialize(rows.groupBy(*self.key).agg(F.count("*").alias(name))), list(self.key))
+        counts = materialize(rows.groupBy(*self.key).agg(F.count("*").alias(name)))
+        return lookup(rows, counts, self.key, spread_by=self.order)
 
 
 def along_keys(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: str,
-    work: Callable[[DataFrame, KeyOrder], DataFrame],
-    hot_key_rows: int = HOT_KEY_ROWS,
+    rows: DataFrame, key: Sequence[str], order: str, work: Callable[[DataFrame, KeyOrder], DataFrame]
 ) -> DataFrame:
     """Run ``work`` with plain windows on ordinary keys, and with distributed steps on hot ones."""
-    is_hot = _hot_key_test(rows, key, hot_key_rows)
+    is_hot = hot_key_test(rows, key)
     if is_hot is None:
         return work(rows, KeyOrder(key, order))
     ordinary = work(rows.where(~is_hot), KeyOrder(key, order))
     return ordinary.unionByName(work(rows.where(is_hot), HotKeyOrder(key, order)))
-
-
-def _hot_key_test(rows: DataFrame, key: Sequence[str], hot_key_rows: int) -> Column | None:
-    """A condition that holds for all hot keys and a few others, or None if no key is hot.
-
-    Rows are counted in a fixed number of hash slots, so little is shuffled and little is collected.
-    """
-    slot = hash_bucket(_KEY_SLOTS, *key)
-    full = rows.groupBy(slot).count().where(F.col("count") > hot_key_rows).collect()
-    fair_share = sum(count for _, count in full) / _KEY_SLOTS
-    hot = [number for number, count in full if count > _HOT_SLOT_FACTOR * fair_share]
-    return slot.isin(hot) if hot else None

@@ -15,7 +15,9 @@ from skyledger.functions.dates import date_id
 from skyledger.functions.evaluation import evaluated_once, let
 from skyledger.functions.strict_json import parse_document, token_number, token_numbers, variant_text
 from skyledger.functions.text import place_label
+from skyledger.operators.skew import lookup
 from skyledger.operators.star import Dimensions
+from skyledger.schemas import PLACE
 from skyledger.variables import STANDARD_CODES
 
 # Verdicts on a payload itself.
@@ -41,6 +43,11 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["payload_id"])
 
 
+def locate(payloads: DataFrame, locations: DataFrame) -> DataFrame:
+    """The payloads of these ``locations``, each once and with its ``location_id``."""
+    return lookup(distinct_payloads(payloads), locations.select("location_id", *PLACE), PLACE, spread_by="payload_id")
+
+
 def parse(payloads: DataFrame) -> DataFrame:
     """Add the body's typed fields and a ``verdict``.
 

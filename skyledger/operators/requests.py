@@ -131,16 +131,14 @@ def _selected_series(bundles: DataFrame, known: Dimensions) -> DataFrame:
     A bundle without a city filter asks every shard of the locations, so no single key or task gets them all.
     """
     locations = known.locations.select("location_id", *PLACE)
-    by_name = bundles.withColumn("name", F.explode("cities")).join(locations.withColumn("name", F.lower("city")), "name")
-    by_shard = (
-        bundles.where(F.col("cities").isNull())
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(_LOCATION_SHARDS - 1))))
-        .join(locations.withColumn("shard", hash_bucket(_LOCATION_SHARDS, "location_id")), "shard")
-    )
+    names = bundles.withColumn("name", F.explode("cities"))
+    by_name = names.join(locations.withColumn("name", F.lower("city")), "name").drop("name")
+    every_shard = F.sequence(F.lit(0), F.lit(_LOCATION_SHARDS - 1))
+    shards = bundles.where(F.col("cities").isNull()).withColumn("shard", F.explode(every_shard))
+    by_shard = shards.join(locations.withColumn("shard", hash_bucket(_LOCATION_SHARDS, "location_id")), "shard")
     asked_ids = F.array_compact(F.transform("codes", known.variable_id))
     return (
-        by_name.drop("name")
-        .unionByName(by_shard.drop("shard"))
+        by_name.unionByName(by_shard.drop("shard"))
         .withColumn("variable_id", F.explode(F.coalesce(asked_ids, known.every_variable_id())))
         .drop("cities", "codes")
     )

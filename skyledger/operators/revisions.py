@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import utc_day
 from skyledger.functions.numbers import is_finite
 from skyledger.operators.measurements import drop_missing
-from skyledger.operators.ordering import HOT_KEY_ROWS, KeyOrder, along_keys
+from skyledger.operators.ordering import KeyOrder, along_keys
 from skyledger.schemas import MEASUREMENT
 
 OLDEST_AGE_DAYS = 30
 
 
-def versions(log: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def versions(log: DataFrame) -> DataFrame:
     """Every version of each measurement, with the span in which it held and the writes that confirmed it.
 
     A write starts a version if its value differs from the write before, even if an older version had it.
@@ -34,7 +34,7 @@ def versions(log: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
             (F.coalesce("next_write_no", F.col("all_writes") + 1) - F.col("write_no")).alias("writes"),
         )
 
-    return along_keys(drop_missing(log).drop("batch_id"), MEASUREMENT, "seq", of_keys, hot_key_rows)
+    return along_keys(drop_missing(log).drop("batch_id"), MEASUREMENT, "seq", of_keys)
 
 
 def snapshot(log: DataFrame, moment: datetime) -> DataFrame:
@@ -53,7 +53,7 @@ def snapshot(log: DataFrame, moment: datetime) -> DataFrame:
     )
 
 
-def changes_by_age(log: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def changes_by_age(log: DataFrame) -> DataFrame:
     """Per variable and age (days from a date to its fetch): the writes, the first values and the changes.
 
     All negative ages count as -1, and all above ``OLDEST_AGE_DAYS`` as one more than that.
@@ -66,7 +66,7 @@ def changes_by_age(log: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFram
     age = F.least(F.greatest(F.datediff(utc_day(F.col("fetched_at")), "date"), F.lit(-1)), F.lit(OLDEST_AGE_DAYS + 1))
     change = F.when(F.col("value") != F.col("previous"), F.abs(F.col("value") - F.col("previous")))
     return (
-        along_keys(finite, MEASUREMENT, "seq", with_previous, hot_key_rows)
+        along_keys(finite, MEASUREMENT, "seq", with_previous)
         .groupBy("variable_code", age.alias("age_days"))
         .agg(
             F.count("*").alias("writes"),

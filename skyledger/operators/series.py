@@ -86,6 +86,7 @@ def summary(series: DataFrame) -> DataFrame:
 
 def _nulls_last(data: Column) -> Column:
     def with_flag(point: Column) -> Column:
-        return F.struct(point["date"].alias("date"), point["value"].isNull().alias("missing"), point["value"].alias("value"))
+        value = point["value"]
+        return F.struct(point["date"].alias("date"), value.isNull().alias("missing"), value.alias("value"))
 
     return F.transform(F.sort_array(F.transform(data, with_flag)), lambda point: point.dropFields("missing"))

@@ -13,69 +13,43 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import geo
 from skyledger.operators.components import connected_components
+from skyledger.operators.skew import lookup
 from skyledger.scratch import materialize
 
+MIN_LINK_M = 20
+SMALL_CELL_SITES = 128
+
 # Whole-metre distances can tie with a point up to this much farther away.
 _TIE_MARGIN_M = 1.01
-
+_GRID = ["side", "cell"]
 _SPLIT_BITS = 2
 _CELL_INDEX_BITS = 21
-MIN_LINK_M = 20
-SMALL_CELL_SITES = 32
 
 
 def nearest_neighbours(locations: DataFrame, neighbours: int, within_m: int) -> DataFrame:
     """Up to ``neighbours`` nearest other locations of each, by ``position``; ties go to the lower id.
 
-    A grid cell that holds more candidates than are wanted limits how far its sites need to search. Each
-    site searches on the grid that fits its limit, so it meets a small number of candidates on average.
+    Each site looks for one more than that, since a location may find itself. For the same reason no more
+    than that many locations of one site, those with the lowest ids, can be anybody's neighbours.
     """
-    points = _points(locations)
     wanted = neighbours + 1
-    candidates = materialize(_best(points, ["location_id"], wanted))
-    sites = candidates.where(F.col("place") == 1).select("site", "point")
-    reach = geo.chord_limit(within_m)
-    sides = F.lit([2.0**level for level in range(1, max(1, math.ceil(math.log2(reach))) + 1)])
-    grid = ["side", "cell"]
-
-    def on_grids(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("side", F.explode(sides)).withColumn("cell", geo.grid_cell(F.col("point"), F.col("side")))
-
-    full_cells = (
-        on_grids(candidates)
-        .groupBy(*grid)
-        .agg(F.count("*").alias("candidates"), geo.bounding_box(F.col("point")).alias("box"))
-        .where(F.col("candidates") >= wanted)
-    )
-    limit = F.min(geo.farthest_in_box(F.col("point"), F.col("box"))) + _TIE_MARGIN_M
-    probes = (
-        on_grids(sites)
-        .join(full_cells.hint("merge"), grid, "left")
-        .groupBy("site", "point")
-        .agg(F.least(limit, F.lit(reach)).alias("radius"))
-        .withColumn("side", F.array_min(F.filter(sides, lambda side: side >= F.col("radius"))))
-        .withColumn("cell", F.explode(geo.cells_in_reach(F.col("point"), F.col("radius"), F.col("side"))))
-    )
-    others = on_grids(candidates).select(*grid, F.col("location_id").alias("neighbour_id"), F.col("point").alias("other"))
-    met = (
-        probes.join(others.hint("merge"), grid)
-        .where(geo.chord(F.col("point"), F.col("other")) < F.col("radius"))
-        .select("site", "neighbour_id", geo.distance_m(F.col("point"), F.col("other")).alias("distance_m"))
-    )
-    nearest = (
-        _best(met, ["distance_m", "neighbour_id"], wanted)
+    points = _points(locations)
+    candidates = materialize(_first_per_site(points, ["location_id"], wanted))
+    met = _candidates_nearby(candidates, wanted, geo.chord_limit(within_m))
+    nearest = materialize(
+        _first_per_site(met, ["distance_m", "neighbour_id"], wanted)
         .groupBy("site")
         .agg(F.sort_array(F.collect_list(F.struct("distance_m", "neighbour_id"))).alias("nearest"))
     )
-    without_self = F.slice(F.filter("nearest", lambda other: other["neighbour_id"] != F.col("location_id")), 1, neighbours)
+    others = F.filter("nearest", lambda other: other["neighbour_id"] != F.col("location_id"))
     return (
-        points.join(nearest, "site")
-        .select("location_id", F.posexplode(without_self))
+        lookup(points, nearest, ["site"], spread_by="location_id")
+        .select("location_id", F.posexplode(F.slice(others, 1, neighbours)))
         .select("location_id", (F.col("pos") + 1).alias("position"), "col.neighbour_id", "col.distance_m")
     )
 
 
-def linked_groups(locations: DataFrame, link_m: int, small_cell_sites: int = SMALL_CELL_SITES) -> DataFrame:
+def linked_groups(locations: DataFrame, link_m: int) -> DataFrame:
     """Group the locations that reach each other through links of at most ``link_m`` metres.
 
     Gives each location its ``group_id`` (the group's lowest id), ``group_size`` and direct ``neighbours``.
@@ -93,19 +67,14 @@ def linked_groups(locations: DataFrame, link_m: int, small_cell_sites: int = SMA
         .withColumn("area", _cell_number(geo.grid_cell(F.col("point"), side)))
     )
     reached = materialize(
-        _weights_in_reach(sites, reach, side, small_cell_sites)
+        _weights_in_reach(sites, reach, side)
         .groupBy("site", "area")
         .agg((F.sum("weight") - 1).alias("neighbours"), F.collect_set("other_area").alias("other_areas"))
     )
     links = reached.select(F.col("area").alias("a"), F.explode("other_areas").alias("b")).distinct()
-    labelled = materialize(
-        sites.join(connected_components(links).withColumnRenamed("node", "area"), "area", "left").select(
-            "site", "weight", "lowest_id", F.coalesce("component", "area").alias("component")
-        )
-    )
-    groups = labelled.groupBy("component").agg(F.min("lowest_id").alias("group_id"), F.sum("weight").alias("group_size"))
-    per_site = labelled.join(groups, "component").join(reached, "site")
-    return locations.join(points.join(per_site, "site"), "location_id", "left").select(
+    placed = lookup(points, reached.drop("other_areas"), ["site"], spread_by="location_id")
+    grouped = lookup(placed, _area_groups(sites, links), ["area"], spread_by="location_id")
+    return locations.join(grouped, "location_id", "left").select(
         "location_id",
         F.coalesce("group_id", "location_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -113,60 +82,102 @@ def linked_groups(locations: DataFrame, link_m: int, small_cell_sites: int = SMA
     )
 
 
-def _weights_in_reach(sites: DataFrame, reach: float, side: float, small_cell_sites: int) -> DataFrame:
+def _points(locations: DataFrame) -> DataFrame:
+    """The locations whose coordinates are on the globe, each with its ``site`` and ``point``."""
+    position = F.col("latitude"), F.col("longitude")
+    return locations.where(geo.on_globe(*position)).select(
+        "location_id", geo.site_id(*position).alias("site"), geo.to_point(*position).alias("point")
+    )
+
+
+def _first_per_site(rows: DataFrame, order: list[str], wanted: int) -> DataFrame:
+    """Each site's first rows with their ``place``. Spark applies the limit before the shuffle."""
+    place = F.row_number().over(Window.partitionBy("site").orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= wanted)
+
+
+def _candidates_nearby(candidates: DataFrame, wanted: int, reach: float) -> DataFrame:
+    """For each site, a few candidates in ``reach`` that are sure to include the ``wanted`` nearest.
+
+    There is a grid for every power of two. A cell that holds enough candidates limits how far its sites
+    must search, and each site searches on the grid that fits its limit.
+    """
+    point, radius = F.col("point"), F.col("radius")
+    sides = F.lit([2.0**level for level in range(1, max(1, math.ceil(math.log2(reach))) + 1)])
+    on_grids = candidates.withColumn("side", F.explode(sides)).withColumn("cell", geo.grid_cell(point, F.col("side")))
+    full_cells = materialize(
+        on_grids.groupBy(_GRID)
+        .agg(F.count("*").alias("candidates"), geo.bounding_box(point).alias("box"))
+        .where(F.col("candidates") >= wanted)
+    )
+    limit = F.min(geo.farthest_in_box(point, F.col("box"))) + _TIE_MARGIN_M
+    probes = (
+        lookup(on_grids.where(F.col("place") == 1), full_cells, _GRID, spread_by="site", how="left")
+        .groupBy("site", "point")
+        .agg(F.least(limit, F.lit(reach)).alias("radius"))
+        .withColumn("side", F.array_min(F.filter(sides, lambda side: side >= radius)))
+        .withColumn("cell", F.explode(geo.cells_in_reach(point, radius, F.col("side"))))
+    )
+    others = on_grids.select(*_GRID, F.col("location_id").alias("neighbour_id"), point.alias("other"))
+    # Spark's size estimate ignores the explosion over the grids, so a broadcast must be ruled out.
+    return (
+        probes.join(others.hint("merge"), _GRID)
+        .where(geo.chord(point, F.col("other")) < radius)
+        .select("site", "neighbour_id", geo.distance_m(point, F.col("other")).alias("distance_m"))
+    )
+
+
+def _weights_in_reach(sites: DataFrame, reach: float, side: float) -> DataFrame:
     """Rows whose ``weight`` adds up, per ``site``, to the locations in its reach; ``other_area`` says where.
 
     A site takes a cell whole if the cell's bounding box is in reach, and skips it if the box is out of
     reach. Only a cell on the edge is opened: a small one site by site, a crowded one by its subcells.
     """
-    point, box = F.col("point"), F.col("box")
+    point, other, box = F.col("point"), F.col("other"), F.col("box")
     found = ("site", "area", "other_area", "weight")
+    cell_key = ["cell", "other_area"]
+    step = (
+        F.when(geo.farthest_in_box(point, box) < reach, "take")
+        .when(F.col("sites") <= SMALL_CELL_SITES, "compare")
+        .otherwise("split")
+    )
     parents = geo.cells_in_reach(point, reach, side * 2**_SPLIT_BITS)
     probes = sites.select("site", "area", "point", F.explode(parents).alias("parent"))
     parts = []
     for depth in count():
-        members = sites.select(
-            geo.grid_cell(point, side / 2 ** (_SPLIT_BITS * depth)).alias("cell"),
-            F.col("area").alias("other_area"),
-            point.alias("other"),
-            "weight",
-        )
+        cell = geo.grid_cell(point, side / 2 ** (_SPLIT_BITS * depth))
+        members = sites.select(cell.alias("cell"), F.col("area").alias("other_area"), point.alias("other"), "weight")
         cells = (
-            members.groupBy("cell", "other_area")
-            .agg(F.sum("weight").alias("weight"), F.count("*").alias("sites"), geo.bounding_box(F.col("other")).alias("box"))
+            members.groupBy(cell_key)
+            .agg(F.sum("weight").alias("weight"), F.count("*").alias("sites"), geo.bounding_box(other).alias("box"))
             .withColumn("parent", _parent_cell(F.col("cell")))
         )
-        step = (
-            F.when(geo.farthest_in_box(point, box) < reach, "take")
-            .when(F.col("sites") <= small_cell_sites, "compare")
-            .otherwise("split")
-        )
         met = materialize(
             probes.join(cells.hint("merge"), "parent")
             .where(geo.nearest_in_box(point, box) < reach)
             .select(*found, "point", "cell", step.alias("step"))
         )
-        compared = met.where(F.col("step") == "compare").drop("weight").join(members.hint("merge"), ["cell", "other_area"])
+        compared = met.where(F.col("step") == "compare").drop("weight").join(members.hint("merge"), cell_key)
         parts.append(met.where(F.col("step") == "take").select(*found))
-        parts.append(compared.where(geo.chord(point, F.col("other")) < reach).select(*found))
+        parts.append(compared.where(geo.chord(point, other) < reach).select(*found))
         probes = met.where(F.col("step") == "split").select("site", "area", "point", F.col("cell").alias("parent"))
         if probes.isEmpty():
             break
     return reduce(DataFrame.unionByName, parts)
 
 
-def _points(locations: DataFrame) -> DataFrame:
-    """The locations whose coordinates are on the globe, each with its ``site`` and ``point``."""
-    position = F.col("latitude"), F.col("longitude")
-    return locations.where(geo.on_globe(*position)).select(
-        "location_id", geo.site_id(*position).alias("site"), geo.to_point(*position).alias("point")
+def _area_groups(sites: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``group_id`` and ``group_size`` of each area."""
+    areas = materialize(
+        sites.groupBy("area")
+        .agg(F.min("lowest_id").alias("lowest_id"), F.sum("weight").alias("weight"))
+        .join(connected_components(links).withColumnRenamed("node", "area"), "area", "left")
+        .withColumn("component", F.coalesce("component", "area"))
     )
-
-
-def _best(rows: DataFrame, order: list[str], wanted: int) -> DataFrame:
-    """Each site's first rows with their ``place``. Spark applies the limit before the shuffle."""
-    place = F.row_number().over(Window.partitionBy("site").orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= wanted)
+    groups = materialize(
+        areas.groupBy("component").agg(F.min("lowest_id").alias("group_id"), F.sum("weight").alias("group_size"))
+    )
+    return lookup(areas, groups, ["component"], spread_by="area").select("area", "group_id", "group_size")
 
 
 def _parent_cell(cell: Column) -> Column:

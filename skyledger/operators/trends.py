@@ -1,6 +1,7 @@
 """Many small least-squares models at once, fitted from aggregates rather than from gathered readings."""
 
 import math
+from collections.abc import Sequence
 from datetime import date
 from itertools import combinations_with_replacement
 
@@ -20,6 +21,7 @@ DAYS_PER_YEAR = 365.25
 
 _TERMS = ("t", "sin", "cos")
 _REGION = ("country", "variable_id")
+_EFFECTS_SCHEMA = "country STRING, variable_id BIGINT, month INT, effect DOUBLE"
 
 
 def seasonal_trends(star: Star, min_readings: int) -> DataFrame:
@@ -41,19 +43,16 @@ def seasonal_trends(star: Star, min_readings: int) -> DataFrame:
         )
         .where(F.col("readings") >= min_readings)
     )
-    weights = {
-        f"weight_{term}": F.try_divide(_determinant(["value" if c == term else c for c in _TERMS]), _determinant(_TERMS))
-        for term in _TERMS
-    }
+    weights = {f"weight_{term}": _weight(term) for term in _TERMS}
     level = F.col("mean_value") - sum(F.col(f"weight_{term}") * F.col(f"mean_{term}") for term in _TERMS)
-    residual = _covariance("value", "value") - sum(F.col(f"weight_{term}") * _covariance(term, "value") for term in _TERMS)
+    explained = sum(F.col(f"weight_{term}") * _covariance(term, "value") for term in _TERMS)
     return moments.withColumns(weights).select(
         "location_id",
         "readings",
         level.alias("level"),
         F.col("weight_t").alias("trend_per_year"),
         F.hypot("weight_sin", "weight_cos").alias("amplitude"),
-        F.sqrt(F.greatest(residual, F.lit(0.0))).alias("rmse"),
+        F.sqrt(F.greatest(_covariance("value", "value") - explained, F.lit(0.0))).alias("rmse"),
     )
 
 
@@ -85,6 +84,7 @@ def adjusted_means(star: Star, iterations: int) -> DataFrame:
     )
 
     def month_effects(cells: pd.DataFrame) -> pd.DataFrame:
+        """The effects that the last turn's levels rest on, for one country and variable."""
         totals = cells.groupby("month")[["weight", "excess"]].sum()
         days = totals["weight"].to_numpy()
         overlap = cells.pivot(index="month", columns="other_month", values="weight").fillna(0.0).to_numpy()
@@ -94,7 +94,7 @@ def adjusted_means(star: Star, iterations: int) -> DataFrame:
         region = {name: cells[name].iloc[0] for name in _REGION}
         return pd.DataFrame({**region, "month": totals.index, "effect": effects})
 
-    effects = overlaps.groupBy(*_REGION).applyInPandas(month_effects, "country STRING, variable_id BIGINT, month INT, effect DOUBLE")
+    effects = overlaps.groupBy(*_REGION).applyInPandas(month_effects, _EFFECTS_SCHEMA)
     return (
         months.drop("months")
         .join(effects, [*_REGION, "month"])
@@ -112,7 +112,12 @@ def _covariance(one: str, other: str) -> Column:
     return F.col(_covariance_name(one, other))
 
 
-def _determinant(columns) -> Column:
+def _weight(term: str) -> Column:
+    replaced = ["value" if column == term else column for column in _TERMS]
+    return F.try_divide(_determinant(replaced), _determinant(_TERMS))
+
+
+def _determinant(columns: Sequence[str]) -> Column:
     """The determinant of the covariances of the three terms with three ``columns``."""
     (a, b, c), (d, e, f), (g, h, i) = ([_covariance(term, column) for column in columns] for term in _TERMS)
     return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)

@@ -57,7 +57,9 @@ def downsample_series(spark: SparkSession, data_dir: str, buckets: int = 100) ->
     return smoothing.downsample(read_star(spark, data_dir), buckets)
 
 
-def fill_short_gaps(spark: SparkSession, data_dir: str, category: str = "temperature", longest_bridge: int = 3) -> DataFrame:
+def fill_short_gaps(
+    spark: SparkSession, data_dir: str, category: str = "temperature", longest_bridge: int = 3
+) -> DataFrame:
     """Make series continuous for charts and models, bridging short gaps and marking the rest."""
     return smoothing.fill_gaps(read_star(spark, data_dir), category, longest_bridge)
 

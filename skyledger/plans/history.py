@@ -14,7 +14,9 @@ def revision_history(spark: SparkSession, data_dir: str, output_dir: str | None
     return publish(revisions.versions(_log(spark, data_dir)), "revision_history", output_dir)
 
 
-def snapshot_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 1, 25, tzinfo=UTC)) -> DataFrame:
+def snapshot_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 1, 25, tzinfo=UTC)
+) -> DataFrame:
     """The logged values as they stood at ``moment`` beside today's, to explain why a report changed."""
     return revisions.snapshot(_log(spark, data_dir), moment)
 

@@ -5,9 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.payloads import distinct_payloads, further_facts, only_valid, parse
+from skyledger.operators.payloads import further_facts, locate, only_valid, parse
 from skyledger.plans.setup import store_variables
-from skyledger.schemas import PLACE
 from skyledger.sources.inputs import copy_warehouse, read_input
 from skyledger.sources.warehouse import Warehouse
 
@@ -30,8 +29,7 @@ def onboard_variables(warehouse: Warehouse, catalog: DataFrame, payloads: DataFr
     if not codes:
         warehouse.facts.set_properties(**{_BACKFILL_ABOVE: None})
         return codes
-    located = payloads.join(known.locations.select("location_id", *PLACE), list(PLACE))
-    facts = further_facts(only_valid(parse(distinct_payloads(located))), codes, known)
+    facts = further_facts(only_valid(parse(locate(payloads, known.locations))), codes, known)
     warehouse.facts.upsert(facts.withColumn("loaded_at", F.lit(datetime.now(UTC))), **{_BACKFILL_ABOVE: None})
     return codes
 

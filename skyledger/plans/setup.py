@@ -20,21 +20,10 @@ def set_up(warehouse: Warehouse, catalog: DataFrame | None = None, span: DateRan
     """Create the absent tables and fill the calendar and the variables (by default the standard ones)."""
     for table in warehouse.star_tables:
         table.create()
-    extend_calendar(warehouse, span)
+    warehouse.extend_calendar(span)
     store_variables(warehouse, dimensions.standard_catalog(warehouse.spark) if catalog is None else catalog)
 
 
-def extend_calendar(warehouse: Warehouse, span: DateRange) -> None:
-    """Add the absent days of ``span``, and any between it and the stored days: a calendar has no holes."""
-    if "span" in warehouse.dates.properties:
-        stored = warehouse.calendar
-        span = DateRange(min(span.start, stored.start), max(span.end, stored.end))
-        if span == stored:
-            return
-    absent = dimensions.calendar_days(warehouse.spark, span).join(warehouse.dates.read(), "date_id", "left_anti")
-    warehouse.dates.upsert(absent, span=[span.start.isoformat(), span.end.isoformat()])
-
-
 def store_variables(warehouse: Warehouse, catalog: DataFrame) -> None:
     """Add the catalog's new codes. Stored variables never change."""
     reserved_id = warehouse.reserved_id("variable_id")
@@ -72,7 +61,7 @@ def build_calendar(
     """Write the date dimension and show how many facts each of its days holds."""
     span = DateRange(start, end)
     warehouse = Warehouse(spark, output_dir or new_folder(spark, "calendar"))
-    extend_calendar(warehouse, span)
+    warehouse.extend_calendar(span)
     facts_per_day = read_star(spark, data_dir).facts.groupBy("date_id").agg(F.count("*").alias("fact_rows"))
     return warehouse.dates.read().join(facts_per_day, "date_id", "left").fillna(0, ["fact_rows"])
 

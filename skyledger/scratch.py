@@ -47,9 +47,6 @@ def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize`` for the length of a block, so that a long-running job leaves nothing behind."""
-    folder = new_folder(rows.sparkSession, "stage")
-    stored = write_and_read(rows, folder)
-    try:
-        yield stored
-    finally:
-        FileSystem(rows.sparkSession, folder).remove(folder)
+    prefix = f"{scratch_root(rows.sparkSession)}/skyledger/stage"
+    with FileSystem(rows.sparkSession, prefix).temporary_path(prefix) as folder:
+        yield write_and_read(rows, folder)

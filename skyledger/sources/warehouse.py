@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.dates import CALENDAR, DateRange, month_id, month_id_of_key
+from skyledger.operators.dimensions import calendar_days
 from skyledger.operators.star import Dimensions, Star
 from skyledger.sources.table import Partition, Table, TableSpec
 
@@ -84,6 +85,8 @@ class Warehouse:
         """
         rows, *highest = star.facts.agg(F.count("*"), *(F.max(key) for key in schemas.SERIES)).first()
         warehouse = cls(star.facts.sparkSession, root, buckets or buckets_for(rows))
+        if star.calendar != CALENDAR:
+            warehouse.extend_calendar(star.calendar)
         if not warehouse.locations.exists:
             warehouse.locations.overwrite(star.locations)
         if not warehouse.variables.exists:
@@ -107,6 +110,16 @@ class Warehouse:
         span = self.dates.properties.get("span")
         return DateRange(*map(date.fromisoformat, span)) if span else CALENDAR
 
+    def extend_calendar(self, span: DateRange) -> None:
+        """Add the absent days of ``span``, and any between it and the stored days: a calendar has no holes."""
+        if "span" in self.dates.properties:
+            stored = self.calendar
+            span = DateRange(min(span.start, stored.start), max(span.end, stored.end))
+            if span == stored:
+                return
+        absent = calendar_days(self.spark, span).join(self.dates.read(), "date_id", "left_anti")
+        self.dates.upsert(absent, span=[span.start.isoformat(), span.end.isoformat()])
+
     def reserved_id(self, column: str) -> int:
         """The highest ``location_id`` or ``variable_id`` among the facts that were taken over, or 0."""
         return self.facts.properties.get("highest_ids", {}).get(column) or 0

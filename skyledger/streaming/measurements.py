@@ -148,7 +148,8 @@ def stream_city_stats(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_record_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the log into a table of the values that currently beat their location's stored record."""
     log = read_input(spark, data_dir, "measurement_log")
-    job = RecordAlerts(read_star(spark, data_dir), output_dir or new_folder(spark, "record-alerts"), buckets_for(log.count()))
+    folder = output_dir or new_folder(spark, "record-alerts")
+    job = RecordAlerts(read_star(spark, data_dir), folder, buckets_for(log.count()))
     job.replay(log, "fetched_at")
     return job.alerts.read().drop("city")
 
@@ -157,7 +158,11 @@ def _records(star: Star) -> DataFrame:
     return (
         star.readings()
         .groupBy(*SERIES)
-        .agg(F.min("value").alias("record_low"), F.max("value").alias("record_high"), F.count("*").alias("stored_readings"))
+        .agg(
+            F.min("value").alias("record_low"),
+            F.max("value").alias("record_high"),
+            F.count("*").alias("stored_readings"),
+        )
         .transform(star.with_location, *PLACE)
         .transform(star.with_variable)
         .withColumnRenamed("variable", "variable_code")

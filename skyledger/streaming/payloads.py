@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.dates import date_id, utc_day
 from skyledger.operators.payloads import FETCH_ERROR, VALID, distinct_payloads, parse
+from skyledger.operators.skew import lookup
 from skyledger.plans.ingestion import named_facts
-from skyledger.plans.loading import load_payloads, of_listed
+from skyledger.plans.loading import load_payloads
 from skyledger.plans.setup import store_locations
 from skyledger.schemas import PLACE
 from skyledger.scratch import new_folder, staged
@@ -54,7 +55,7 @@ class Ingestion(StreamJob):
         store_locations(warehouse, location_list, datetime.now(UTC))
 
     def process(self, batch: DataFrame) -> None:
-        load_payloads(self.warehouse, of_listed(batch, self.location_list), datetime.now(UTC))
+        load_payloads(self.warehouse, self.location_list, batch, datetime.now(UTC))
 
 
 class PayloadSorter(StreamJob):
@@ -110,7 +111,9 @@ class FailureTracker(StreamJob):
         good = (F.col("verdict") == VALID).alias("good")
         with staged(parse(batch).select(*PLACE, "payload_id", "fetched_at", good)) as fetches:
             touched = self.recent.partitions_of(fetches)
-            self.recent.update(lambda stored: _since_last_good(stored.unionByName(fetches).distinct()), touched)
+            seen = self.recent.read(touched).unionByName(fetches)
+            with staged(seen.where("good").groupBy(*PLACE).agg(F.max("payload_id").alias("last_good"))) as last_good:
+                self.recent.overwrite(_since(seen.distinct(), last_good), touched)
             self.health.upsert(_health(self.recent.read(touched)).join(fetches, list(PLACE), "left_semi"))
 
 
@@ -133,15 +136,15 @@ def stream_land_payloads(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_failing_locations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the payloads to find the locations that fail fetch after fetch."""
     payloads = read_input(spark, data_dir, "weather_payloads")
-    job = FailureTracker(spark, output_dir or new_folder(spark, "failing-locations"), buckets_for(payloads.count(), months=1))
+    folder = output_dir or new_folder(spark, "failing-locations")
+    job = FailureTracker(spark, folder, buckets_for(payloads.count(), months=1))
     job.replay(payloads, "fetched_at")
     return job.health.read()
 
 
-def _since_last_good(fetches: DataFrame) -> DataFrame:
-    last_good = fetches.where("good").groupBy(*PLACE).agg(F.max("payload_id").alias("last_good"))
+def _since(fetches: DataFrame, last_good: DataFrame) -> DataFrame:
     return (
-        fetches.join(last_good, list(PLACE), "left")
+        lookup(fetches, last_good, PLACE, spread_by="payload_id", how="left")
         .where(F.col("last_good").isNull() | (F.col("payload_id") >= F.col("last_good")))
         .drop("last_good")
     )

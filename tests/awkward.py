@@ -18,7 +18,7 @@ SERVICE_WEEK = (date(2025, 2, 1), date(2025, 2, 8))
 
 LOCATIONS = [
     location(1, "São Velmar", "Arvo", 10, 20),
-    location(2, "São Velmar", "Arvo", 10, 20),
+    location(2, "Sa\u0303o Velmar", "Arvo", 10, 20),
     location(3, "SÃO VELMAR ", "Belm", 10.05, 20),
     location(4, "New Tarwick", "Belm", 10.1, 20.05),
     location(5, "New Tarwick", "Arvo", 10.2, 20.1),
@@ -101,7 +101,8 @@ def _location_files() -> list[str]:
 
 
 def _location_list() -> list[tuple]:
-    entries = [entry(10 * number, *place, 1.234565, -1.234565) for number, place in enumerate(PLACES[:-1]) if number != 2]
+    listed = PLACES[:2] + PLACES[3:-1]
+    entries = [entry(10 * number, *place, 1.234565, -1.234565) for number, place in enumerate(listed)]
     return [*entries, entry(-5, "Newcomer", "Arvo", 5.0), entry(999, "Kiyozume", "Öskum", 6.0)]
 
 
@@ -113,6 +114,8 @@ def _bodies(chance: random.Random, first: date) -> list[str | None]:
         return body(these_days, fill, **{"snowfall_sum": [None] * len(these_days)} | arrays)
 
     plain = answer()
+    broken_days = (None, "2024-02-30", "2024-12", "2024-1-5", "2024-01-05T00", 20240105)
+    latitudes = ('"latitude": "1.5"', '"Latitude": 1.5', '"latitude": "x"')
     return [
         *[plain] * 6,
         answer(rain_sum=["1.5", None, 0], humidity=[1, "2", None], Humidity=[7, 8, 9], Rain_Sum=[1, 2]),
@@ -125,9 +128,9 @@ def _bodies(chance: random.Random, first: date) -> list[str | None]:
         answer(snowfall_sum=[1, 2, 3]),
         *(answer(rain_sum=array) for array in ([1], [1, 2, 3, 4], None, 5, [1, "NaN", 2], [1, True, 2], [[1], 2, 3])),
         answer(sunshine_duration=[], temperature_2m_min=[1]),
-        *(answer([days[0], day, days[2]]) for day in (None, "2024-02-30", "2024-12", "2024-1-5", "2024-01-05T00", 20240105)),
+        *(answer([days[0], day, days[2]]) for day in broken_days),
         *(plain.replace('"UTC"', zone) for zone in ("5", "null", "'UTC'", '""')),
-        *(plain.replace('"latitude": 1.5', text) for text in ('"latitude": "1.5"', '"Latitude": 1.5', '"latitude": "x"')),
+        *(plain.replace('"latitude": 1.5', text) for text in latitudes),
         *(None, "", "null", "{}", "<html></html>", f"[{plain}]", f" {plain}\n", plain[:-9], plain + "x", plain * 2),
         plain[:-1] + ",}",
     ]
@@ -182,7 +185,8 @@ def _attempts(chance: random.Random) -> list[tuple]:
 def _requests(chance: random.Random) -> list[tuple]:
     cities = [None, [], [None], ["SÃO VELMAR", "são velmar"], ["New Tarwick", None, "Kiyozume"], ["Rökkvavik"]]
     cities += [["Sao Velmar", " Kiyozume"], ["Sybrane", "Polheim", "Rökkvavik"]]
-    codes = [None, [], [None, "rain_sum"], ["temperature_2m_mean"] * 2, ["RAIN_SUM"], list(STANDARD_CODES[:2]), ["Zeal"]]
+    codes = [None, [], [None, "rain_sum"], ["temperature_2m_mean"] * 2, list(STANDARD_CODES[:2])]
+    codes += [["RAIN_SUM"], ["Zeal"]]
     starts = [None, date(1900, 1, 1), date(2023, 12, 31), date(2024, 2, 1), date(2024, 3, 10), date(2024, 8, 20)]
     ends = [None, date(9999, 12, 31), date(2024, 2, 29), date(2024, 3, 10), date(2024, 12, 10)]
     resolutions = [None, "daily", "monthly", "monthly", "monthly", "Monthly", "weekly"]

@@ -13,10 +13,11 @@ VELMAR = {"city": "São Velmar", "country": "Arvo", "latitude": -23.5, "longitud
 
 def test_a_file_keeps_its_order_and_its_repeats(spark, tmp_path):
     path = tmp_path / "locations.json"
-    path.write_text(json.dumps([VELMAR, VELMAR | {"city": "Aby"}, VELMAR], indent=2, ensure_ascii=False), "utf-8")
+    cities = ["São Velmar", "Aby", "São Velmar"]
+    path.write_text(json.dumps([VELMAR | {"city": city} for city in cities], indent=2, ensure_ascii=False), "utf-8")
 
     assert rows_of(read_location_list(spark, str(path))) == [
-        (number, city, "Arvo", -23.5, -46.0, "UTC") for number, city in enumerate(["São Velmar", "Aby", "São Velmar"], 1)
+        (number, city, "Arvo", -23.5, -46.0, "UTC") for number, city in enumerate(cities, 1)
     ]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skyledger.definitions import sql_definitions
-from skyledger.operators import ordering, revisions, runs
+from skyledger.operators import ordering, revisions, runs, skew
 from skyledger.sources.inputs import read_input
 from tests.support import assert_same_rows, days_from, frame, rows_of, run_sql
 
@@ -41,11 +41,13 @@ def test_ranks_with_ties_that_span_chunks(scores, monkeypatch):
     assert rows_of(ordering.rank_descending(scores, "score", ["team"], "id")) == rows_of(expected)
 
 
-def test_only_hot_keys_take_the_distributed_steps(scores):
+def test_only_hot_keys_take_the_distributed_steps(scores, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 500)
+
     def path_taken(rows, order):
         return rows.select("team", F.lit(isinstance(order, ordering.HotKeyOrder)).alias("hot")).distinct()
 
-    paths = ordering.along_keys(scores, ["team"], "id", path_taken, hot_key_rows=500)
+    paths = ordering.along_keys(scores, ["team"], "id", path_taken)
 
     assert rows_of(paths) == [(-1, True)] + [(team, False) for team in range(40)]
 
@@ -53,8 +55,10 @@ def test_only_hot_keys_take_the_distributed_steps(scores):
 @pytest.mark.parametrize(
     ("job", "operator"), [("revision_history", revisions.versions), ("revisions_by_age", revisions.changes_by_age)]
 )
-def test_revisions_of_hot_keys(spark, awkward_dir, job, operator):
-    result = operator(read_input(spark, awkward_dir, "measurement_log"), hot_key_rows=20)
+def test_revisions_of_hot_keys(spark, awkward_dir, job, operator, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
+
+    result = operator(read_input(spark, awkward_dir, "measurement_log"))
 
     assert_same_rows(result.toArrow(), run_sql(sql_definitions()[job], awkward_dir))
 
@@ -63,7 +67,8 @@ def test_revisions_of_hot_keys(spark, awkward_dir, job, operator):
 def test_runs_from_bit_masks_equal_runs_from_single_days(spark, first_day):
     chance = random.Random(3)
     shares = [0.05, 0.5, 0.99, 1.0]
-    rows = [(key, day) for key, share in enumerate(shares) for day in days_from(first_day, 500) if chance.random() < share]
+    period = days_from(first_day, 500)
+    rows = [(key, day) for key, share in enumerate(shares) for day in period if chance.random() < share]
     days = frame(spark, rows, "key INT, date DATE")
 
     from_masks = runs.maximal_runs(runs.day_stretches(days.union(days), ["key"]), ["key"])

@@ -60,7 +60,7 @@ def parse(spark, *bodies):
 @pytest.fixture(scope="module")
 def verdicts(spark):
     parsed = parse(spark, *(text for text, _ in VERDICTS.values()))
-    return {case: verdict for case, (_, verdict) in zip(VERDICTS, rows_of(parsed, "payload_id", "verdict"), strict=True)}
+    return {list(VERDICTS)[number]: verdict for number, verdict in rows_of(parsed, "payload_id", "verdict")}
 
 
 @pytest.mark.parametrize("case", VERDICTS)

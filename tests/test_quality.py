@@ -17,7 +17,8 @@ def test_every_offending_key_is_listed_with_its_rule(spark):
         [fact(1, DAY, "rain_sum", None)] * 3 + [(9, 20240230, 99, 1.0, None)],
         [*VARIABLES, (50, *VARIABLES[0][1:])],
     )
-    log = frame(spark, [write(1, "B", DAY, "rain_sum", 1.0), write(2, "b", DAY, "rain_sum", None)], schemas.MEASUREMENT_LOG)
+    writes = [write(1, "B", DAY, "rain_sum", 1.0), write(2, "b", DAY, "rain_sum", None)]
+    log = frame(spark, writes, schemas.MEASUREMENT_LOG)
     entries = frame(spark, [entry(1, "A"), entry(2, "A", latitude=None)], schemas.LOCATION_LIST)
     checks = constraints.data_checks(star, log, entries) + constraints.dimension_checks(star)
 

@@ -70,7 +70,8 @@ def recorded(spark):
 
 @pytest.fixture
 def live():
-    return HttpService("https://weather.invalid/daily?plan=test", senders=3, get=ScriptedGet(), sleep=skip_sleep)
+    url = "https://weather.invalid/daily?plan=test"
+    return HttpService(url, senders=3, wave_size=2, get=ScriptedGet(), sleep=skip_sleep)
 
 
 @pytest.mark.parametrize("service", ["recorded", "live"])

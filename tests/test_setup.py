@@ -38,7 +38,7 @@ def test_setting_up_again_writes_nothing(warehouse):
 
 
 def test_a_wider_calendar_adds_only_the_absent_days(warehouse):
-    setup.extend_calendar(warehouse, DateRange(date(2031, 1, 5), date(2031, 1, 10)))
+    warehouse.extend_calendar(DateRange(date(2031, 1, 5), date(2031, 1, 10)))
 
     assert warehouse.calendar == DateRange(date(2015, 1, 1), date(2031, 1, 10))
     assert warehouse.dates.read().count() == warehouse.dates.read().distinct().count() == 5854

@@ -22,7 +22,8 @@ def places():
     chance = random.Random(5)
 
     def crowd(count, latitude, longitude, spread):
-        return [(chance.gauss(latitude, spread), (chance.gauss(longitude, spread) + 180) % 360 - 180) for _ in range(count)]
+        scattered = [(chance.gauss(latitude, spread), chance.gauss(longitude, spread)) for _ in range(count)]
+        return [(north, (east + 180) % 360 - 180) for north, east in scattered]
 
     positions = (
         crowd(300, 45, 7, 0.06)
@@ -70,14 +71,15 @@ def test_nearest_neighbours(spark, places, distances, neighbours, within_m):
 
 
 @pytest.mark.parametrize("link_m", [10_000, 700])
-def test_linked_groups(spark, places, distances, link_m):
+def test_linked_groups(spark, places, distances, link_m, monkeypatch):
+    monkeypatch.setattr(spatial, "SMALL_CELL_SITES", 4)
     linked = distances <= link_m
     groups, previous = np.arange(len(places)), None
     while not np.array_equal(groups, previous):
         previous, groups = groups, np.minimum(groups, np.where(linked, groups, FAR).min(axis=1))
     expected = [(own, group, (groups == group).sum(), linked[own].sum()) for own, group in enumerate(groups)]
 
-    found = spatial.linked_groups(frame(spark, places, schemas.DIM_LOCATION), link_m, small_cell_sites=4)
+    found = spatial.linked_groups(frame(spark, places, schemas.DIM_LOCATION), link_m)
 
     assert rows_of(found) == expected
 
@@ -113,9 +115,11 @@ def test_only_lasting_shifts_are_found_and_blamed_on_the_right_location(spark):
         if chance.random() < 0.97
     ]
 
-    found = rows_of(level_shifts(make_star(spark, town + island, facts), ShiftRules()), "location_id", "date", "shift", "confirmed")
+    shifts = level_shifts(make_star(spark, town + island, facts), ShiftRules())
 
-    planted = [(1, 300, 2.0, True), (2, 150, -3.0, True), (2, 550, -2.5, True), (20, 350, 2.5, False), (21, 350, -2.5, False)]
+    found = rows_of(shifts, "location_id", "date", "shift", "confirmed")
+    planted = [(1, 300, 2.0, True), (2, 150, -3.0, True), (2, 550, -2.5, True)]
+    planted += [(20, 350, 2.5, False), (21, 350, -2.5, False)]
     assert [(row[0], row[3]) for row in found] == [(row[0], row[3]) for row in planted]
     for (_, day, shift, _), (_, index, size, _) in zip(found, planted, strict=True):
         assert abs((day - days[index]).days) <= 3

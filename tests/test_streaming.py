@@ -15,6 +15,7 @@ from tests.support import NOON, arrow_table, body, entry, fact, frame, location,
 
 DAY = date(2024, 1, 31)
 NEXT_DAY = date(2024, 2, 1)
+LONG_AGO = date(1900, 1, 1)
 RAIN = "rain_sum"
 
 
@@ -92,8 +93,8 @@ def test_a_late_success_cuts_a_run_of_failures_in_two(spark, tmp_path):
 def test_the_current_value_is_the_highest_write_with_a_value(spark, tmp_path):
     job = CurrentValues(spark, str(tmp_path))
 
-    deliver(job, write(5, "A", DAY, RAIN, 5.0), write(6, "A", date(1900, 1, 1), RAIN, 6.0))
-    deliver(job, write(4, "A", DAY, RAIN, 4.0), write(7, "A", DAY, RAIN, None), write(8, "A", date(1900, 1, 1), RAIN, 0.0))
+    deliver(job, write(5, "A", DAY, RAIN, 5.0), write(6, "A", LONG_AGO, RAIN, 6.0))
+    deliver(job, write(4, "A", DAY, RAIN, 4.0), write(7, "A", DAY, RAIN, None), write(8, "A", LONG_AGO, RAIN, 0.0))
 
     assert rows_of(job.current.read(), "seq", "value") == [(5, 5.0), (8, 0.0)]
 
