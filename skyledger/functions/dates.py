@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+OTHER_MONTHS = 0
 
 
 class ReversedRangeError(ValueError):
@@ -46,16 +47,11 @@ def date_id(day: Column) -> Column:
     return F.year(day).cast("long") * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
-def month_id(day: Column) -> Column:
-    """The day's month as the number YYYYMM."""
-    return F.year(day) * 100 + F.month(day)
-
-
-def month_id_of_key(key: Column) -> Column:
-    """The YYYYMM of a ``date_id``, or 0 if it names no month, so that broken keys share one partition."""
+def month_partition(key: Column) -> Column:
+    """The YYYYMM of a ``date_id``. Broken and far-off keys share one partition, so they cannot make thousands."""
     month = F.floor(key / 100)
-    is_month = key.between(1000_01_01, 9999_12_31) & (month % 100).between(1, 12)
-    return F.when(is_month, month).otherwise(0).cast("int")
+    is_usual = key.between(1900_01_01, 2099_12_31) & (month % 100).between(1, 12)
+    return F.when(is_usual, month).otherwise(OTHER_MONTHS).cast("int")
 
 
 def day_of_week(day: Column) -> Column:

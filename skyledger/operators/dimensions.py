@@ -75,21 +75,29 @@ def select_locations(entries: DataFrame, cities: Sequence[str] = ()) -> DataFram
     return selected
 
 
-def merge_locations(stored: DataFrame, entries: DataFrame, reserved_id: int, now: datetime) -> DataFrame | None:
-    """The location dimension after upserting the list ``entries``, or None if that changes nothing.
+def listed_places(entries: DataFrame) -> DataFrame:
+    """Each place of a location list with its first ``entry_no`` and, as ``listed``, its last entry's details.
 
-    A place takes its coordinates and time zone from its last entry. Stored places keep their id and
-    creation time. New ones are numbered in the order of their first entries, above all stored ids and
-    ``reserved_id``. Raises ``ValueError`` if any entry's coordinates do not fit the dimension.
+    Coordinates are cut to the five stored decimals, halves away from zero. ``unfit_entry`` names an entry
+    whose coordinates are too large for the dimension, if the place has one.
     """
     latitude, longitude = (F.col(name).try_cast("decimal(8,5)") for name in ("latitude", "longitude"))
     details = F.struct(latitude.alias("latitude"), longitude.alias("longitude"), "timezone")
-    listed = entries.groupBy(*PLACE).agg(
+    return entries.groupBy(*PLACE).agg(
         F.min("entry_no").alias("entry_no"),
         F.max_by(details, "entry_no").alias("listed"),
         F.min(F.when(latitude.isNull() | longitude.isNull(), F.col("entry_no"))).alias("unfit_entry"),
     )
-    places = stored.join(listed, list(PLACE), "full")
+
+
+def merge_locations(stored: DataFrame, entries: DataFrame, reserved_id: int, now: datetime) -> DataFrame | None:
+    """The location dimension after upserting the list ``entries``, or None if that changes nothing.
+
+    A place takes its coordinates and time zone from its last entry. Stored places keep their id and
+    creation time. New ones are numbered in the order of their first entries, above all stored ids and
+    ``reserved_id``. Raises ``ValueError`` if any entry's coordinates do not fit the dimension.
+    """
+    places = stored.join(listed_places(entries), list(PLACE), "full")
     is_new = F.col("location_id").isNull()
     found = places.agg(
         F.min("unfit_entry").alias("unfit_entry"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.numbers import hash_bucket
 
 HOT_KEY_ROWS = 100_000
-BROADCAST_ROWS = 200_000
+BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
 
 _KEY_SLOTS = 65_536
@@ -34,9 +34,13 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
 
 def is_small(table: DataFrame) -> bool:
     """Whether a stored table may be broadcast, judged by its real rows rather than its compressed files."""
-    if table.count() > BROADCAST_ROWS:
-        return False
-    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
+    sizes = table.select(F.octet_length(F.to_json(F.struct("*")))).take(BROADCAST_ROWS + 1)
+    return len(sizes) <= BROADCAST_ROWS and sum(size for (size,) in sizes) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table marked for a broadcast join if it is small, and for a sort-merge join otherwise."""
+    return table.hint("broadcast" if is_small(table) else "merge")
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:

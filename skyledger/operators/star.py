@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.dates import CALENDAR, DateRange
+from skyledger.functions.dates import CALENDAR, OTHER_MONTHS, DateRange
 from skyledger.functions.numbers import hash_bucket, is_finite
 from skyledger.functions.text import matches_any
 from skyledger.operators.dimensions import calendar_days
@@ -130,5 +130,6 @@ class Star(Dimensions):
         first, last = (int(day.isoformat().replace("-", "")) for day in (start, end))
         facts = self.facts.where(F.col("date_id").between(first, last))
         if self.buckets:
-            facts = facts.where(F.col("month_id").between(first // 100, last // 100))
+            month = F.col("month_id")
+            facts = facts.where(month.between(first // 100, last // 100) | (month == OTHER_MONTHS))
         return replace(self, facts=facts)

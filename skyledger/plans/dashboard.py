@@ -27,6 +27,11 @@ def list_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogs.location_catalog(read_dimensions(spark, data_dir).locations)
 
 
+def list_variables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variables with their names and units, ordered by category and code."""
+    return catalogs.variable_catalog(read_dimensions(spark, data_dir).variables)
+
+
 def variable_menu(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variables in display order, grouped by category."""
     return catalogs.variable_menu(read_dimensions(spark, data_dir).variables, DEFAULT_VARIABLE)

@@ -1,13 +1,13 @@
-"""Checks on what is stored, and plans for fetching what is not."""
+"""Checks on what is stored and what is about to be, and plans for fetching what is missing."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.dates import DateRange
-from skyledger.operators import audits, completeness, constraints, payloads
+from skyledger.operators import audits, completeness, constraints, input_audits, payloads
 from skyledger.plans.loading import HISTORY_START
-from skyledger.sources.inputs import read_input, read_star
+from skyledger.sources.inputs import read_dimensions, read_input, read_star
 from skyledger.sources.table import publish
 
 
@@ -33,6 +33,24 @@ def ambiguous_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.ambiguous_names(read_star(spark, data_dir))
 
 
+def preview_location_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the location upsert, which overwrites coordinates in place: what would move, and how far."""
+    stored = read_dimensions(spark, data_dir).locations
+    return input_audits.location_changes(stored, read_input(spark, data_dir, "location_list"))
+
+
+def audit_payload_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the valid payloads that hold other days than were requested, which a load does not check."""
+    parsed = payloads.parse(read_input(spark, data_dir, "weather_payloads"))
+    return input_audits.day_mismatches(payloads.only_valid(parsed))
+
+
+def unmatched_request_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the cities that dashboard requests name in vain: misspellings, and locations worth adding."""
+    locations = read_dimensions(spark, data_dir).locations
+    return input_audits.unmatched_cities(read_input(spark, data_dir, "dashboard_requests"), locations)
+
+
 def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how complete and how fresh each location's series of each variable is."""
     return completeness.coverage(read_star(spark, data_dir))

@@ -118,9 +118,13 @@ class Table:
         """The rows of the whole table, or of some partitions."""
         return self.scan(partitions).drop(*self._partition_columns)
 
-    def scan(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """Like ``read``, but with the partition columns, so that filters on them skip folders."""
-        return self._current_rows(_within(self._latest().folders, partitions))
+    def scan(self, partitions: Collection[Partition] | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, but with the partition columns, so that filters on them skip folders.
+
+        ``matching`` holds some key or partition columns, and keeps only the rows that agree with one of its
+        rows. Spark would not move such a join below the shuffle that picks the winners, so it is done here.
+        """
+        return self._current_rows(_within(self._latest().folders, partitions), matching)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong in."""
@@ -179,17 +183,23 @@ class Table:
             return _Commit(number=0, buckets=self._initial_buckets, folders=[], properties={})
         return _Commit(**json.loads(self._files.read_text(path)))
 
-    def _current_rows(self, folders: list[str]) -> DataFrame:
+    def _current_rows(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
+        def wanted_rows(within: list[str]) -> DataFrame:
+            stored = self._stored_rows(within)
+            return stored if matching is None else stored.join(matching, matching.columns, "left_semi")
+
         layered = _within(folders, _layered(folders, 1)) if self.spec.key else []
-        rows = self._stored_rows(sorted(set(folders) - set(layered)))
+        rows = wanted_rows(sorted(set(folders) - set(layered)))
         if layered:
-            precedence = [F.desc(column) for column in (self.spec.version, "write") if column]
-            rivals = Window.partitionBy(*self.spec.key, *self._partition_columns).orderBy(*precedence)
-            # With row_number, Spark would sort before the shuffle too, in vain: a key has one row per layer.
-            ranked = self._stored_rows(layered).withColumn("_wins", F.lag("write").over(rivals).isNull())
-            rows = rows.unionByName(ranked.where("_wins").drop("_wins"))
+            rows = rows.unionByName(self._winners(wanted_rows(layered)))
         return rows.drop("write")
 
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        precedence = [F.desc(column) for column in (self.spec.version, "write") if column]
+        rivals = Window.partitionBy(*self.spec.key, *self._partition_columns).orderBy(*precedence)
+        # With row_number, Spark would sort before the shuffle too, in vain: a key has one row per layer.
+        return rows.withColumn("_wins", F.lag("write").over(rivals).isNull()).where("_wins").drop("_wins")
+
     def _stored_rows(self, folders: list[str]) -> DataFrame:
         schema = ", ".join([self.spec.schema, "write BIGINT", *(f"{name} INT" for name in self._partition_columns)])
         if not folders:
@@ -209,9 +219,9 @@ class Table:
         typed = [F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.spec.schema)]
         rows = self._with_partition_columns(rows.select(*typed), base.buckets)
         if self.spec.key:
-            # A rebalance gathers each partition into few files, yet splits one that is too large for a task.
-            rows = rows.hint("rebalance", *self._partition_columns)
-            rows = rows.sortWithinPartitions(*self._partition_columns, *self.spec.key)
+            # Ranges spread a large partition over many tasks, and give each file a narrow span of keys.
+            order = [*self._partition_columns, *self.spec.key]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         rows.write.partitionBy(*self._partition_columns).parquet(f"{self.path}/{folder}")
         return [path.removeprefix(f"{self.path}/") for path in self._partition_folders(folder)]
 

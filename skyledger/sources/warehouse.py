@@ -5,19 +5,19 @@ from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.dates import CALENDAR, DateRange, month_id, month_id_of_key
+from skyledger.functions.dates import CALENDAR, DateRange, date_id, month_partition
 from skyledger.operators.dimensions import calendar_days
 from skyledger.operators.star import Dimensions, Star
 from skyledger.sources.table import Partition, Table, TableSpec
 
-# About 100 MB of facts.
-ROWS_PER_PARTITION = 40_000_000
+# About 1 GB of facts.
+ROWS_PER_PARTITION = 400_000_000
 
-LOCATIONS = TableSpec("dim_location", schemas.DIM_LOCATION, key=["location_id"])
+LOCATIONS = TableSpec("dim_location", schemas.DIM_LOCATION)
 DATES = TableSpec("dim_date", schemas.DIM_DATE)
 VARIABLES = TableSpec("dim_variable", schemas.DIM_VARIABLE)
 
@@ -28,7 +28,7 @@ FACTS = TableSpec(
     f"{schemas.FACT_WEATHER_DAILY}, seq BIGINT",
     key=["variable_id", "location_id", "date_id"],
     version="seq",
-    partition_by={"month_id": lambda: month_id_of_key(F.col("date_id"))},
+    partition_by={"month_id": lambda: month_partition(F.col("date_id"))},
     bucket_by=["location_id"],
 )
 
@@ -37,7 +37,7 @@ MONTHLY_SUMMARY = TableSpec(
     """location_id BIGINT, variable_id BIGINT, month DATE, min_value DOUBLE, max_value DOUBLE,
     avg_value DOUBLE, row_count BIGINT, refreshed_at TIMESTAMP""",
     key=["variable_id", "location_id", "month"],
-    partition_by={"month_id": lambda: month_id(F.col("month"))},
+    partition_by={"month_id": lambda: month_partition(date_id(F.col("month")))},
     bucket_by=["location_id"],
 )
 
@@ -127,11 +127,11 @@ class Warehouse:
     def dimensions(self) -> Dimensions:
         return Dimensions(locations=self.locations.read(), variables=self.variables.read(), calendar=self.calendar)
 
-    def star(self, partitions: Collection[Partition] | None = None) -> Star:
-        """The star schema as it stands now, optionally with only some partitions of the facts."""
+    def star(self, partitions: Collection[Partition] | None = None, matching: DataFrame | None = None) -> Star:
+        """The star schema as it stands now. The arguments narrow the facts, as in ``Table.scan``."""
         # Facts are opened first: loads commit them last, so every fact seen finds its dimension rows.
         return Star(
-            facts=self.facts.scan(partitions),
+            facts=self.facts.scan(partitions, matching),
             buckets=self.facts.buckets,
             locations=self.locations.read(),
             variables=self.variables.read(),

@@ -1,14 +1,15 @@
 """Streams over the measurement log. A measurement's current value is the one with the highest ``seq``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.dates import month_id
+from skyledger.functions.dates import date_id, month_partition
 from skyledger.functions.numbers import is_finite
 from skyledger.operators import stats
 from skyledger.operators.measurements import drop_missing
 from skyledger.operators.ordering import latest_per_key
+from skyledger.operators.skew import broadcast_if_small
 from skyledger.operators.star import Star
 from skyledger.schemas import MEASUREMENT, PLACE, SERIES
 from skyledger.scratch import new_folder
@@ -17,16 +18,19 @@ from skyledger.sources.table import Partition, Table, TableSpec
 from skyledger.sources.warehouse import buckets_for
 from skyledger.streaming.job import StreamJob
 
-# All tables are bucketed by city, so a bucket of one is derived from the same bucket of another.
-_BY_MONTH = {"month_id": lambda: month_id(F.col("date"))}
 
+def _month_id() -> Column:
+    return month_partition(date_id(F.col("date")))
+
+
+# All tables are bucketed by city, so a bucket of one is derived from the same bucket of another.
 CURRENT_VALUES = TableSpec(
     "current_values",
     """city STRING, country STRING, date DATE, variable_code STRING, value DOUBLE, seq BIGINT,
     fetched_at TIMESTAMP""",
     key=MEASUREMENT,
     version="seq",
-    partition_by=_BY_MONTH,
+    partition_by={"month_id": _month_id},
     bucket_by=["city"],
 )
 
@@ -59,7 +63,7 @@ OPEN_ALERTS = TableSpec(
     """location_id BIGINT, date DATE, variable STRING, kind STRING, value DOUBLE, record_value DOUBLE,
     stored_readings BIGINT, city STRING""",
     key=["location_id", "date", "variable"],
-    partition_by=_BY_MONTH,
+    partition_by={"month_id": _month_id},
     bucket_by=["city"],
 )
 
@@ -83,8 +87,8 @@ class CurrentValues(StreamJob):
 class LiveCityStatistics(CurrentValues):
     """Keeps ``statistics`` of the finite current values per city name and variable.
 
-    A correction may take an extreme away, so statistics cannot be adjusted by differences. The touched
-    months are tallied again, and the cities' statistics are merged from their monthly tallies.
+    A correction may take an extreme away, so statistics cannot be adjusted by differences. The months
+    that a batch touches in each city are tallied again, and the statistics are merged from the tallies.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
@@ -93,9 +97,10 @@ class LiveCityStatistics(CurrentValues):
         self.statistics = Table(spark, folder, CITY_STATISTICS, self.current.buckets)
 
     def process(self, batch: DataFrame) -> None:
-        touched = self._merge(batch.where(is_finite(F.col("value"))))
+        partitions = self._merge(batch.where(is_finite(F.col("value"))))
+        touched = batch.select("city", _month_id().alias("month_id")).distinct()
         tallies = (
-            self.current.read(touched)
+            self.current.scan(partitions, matching=broadcast_if_small(touched))
             .groupBy("city", "variable_code", F.trunc("date", "month").alias("month"))
             .agg(*stats.tally(), F.max("date").alias("last_date"))
         )

@@ -103,7 +103,7 @@ def _location_files() -> list[str]:
 def _location_list() -> list[tuple]:
     listed = PLACES[:2] + PLACES[3:-1]
     entries = [entry(10 * number, *place, 1.234565, -1.234565) for number, place in enumerate(listed)]
-    return [*entries, entry(-5, "Newcomer", "Arvo", 5.0), entry(999, "Kiyozume", "Öskum", 6.0)]
+    return [*entries, entry(-5, "Newcomer", "Arvo", 5.0), entry(999, "Kiyozume", "Öskum", -179.99, -16.5)]
 
 
 def _bodies(chance: random.Random, first: date) -> list[str | None]:
