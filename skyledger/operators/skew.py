@@ -43,15 +43,20 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if is_small(table) else "merge")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
     """Join ``rows``, in which keys may be hot, with a stored ``table`` that has few rows per key.
 
-    A small table is broadcast. Otherwise a hot key's rows are salted by the column ``spread_by``, and
-    only that key's rows of the table are repeated for every salt. The key's types must be the same on
-    both sides, and ``how`` must not keep unmatched rows of the table.
+    The table is broadcast if it is small, or if the part of it that the rows need is. Otherwise a hot
+    key's rows are salted by ``spread_by``, and only that key's rows of the table are repeated for every
+    salt. The key's types must be the same on both sides, and ``how`` must drop unmatched rows of the table.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(key), how)
+    keys = rows.select(*key).distinct()
+    if is_small(keys) and is_small(needed := table.join(F.broadcast(keys), list(key), "left_semi")):
+        return rows.join(F.broadcast(needed), list(key), how)
     is_hot = hot_key_test(rows, key)
     if is_hot is None:
         return rows.join(table.hint("merge"), list(key), how)

@@ -98,9 +98,8 @@ class LiveCityStatistics(CurrentValues):
 
     def process(self, batch: DataFrame) -> None:
         partitions = self._merge(batch.where(is_finite(F.col("value"))))
-        touched = batch.select("city", _month_id().alias("month_id")).distinct()
         tallies = (
-            self.current.scan(partitions, matching=broadcast_if_small(touched))
+            self.current.scan(partitions, matching=_city_months(batch))
             .groupBy("city", "variable_code", F.trunc("date", "month").alias("month"))
             .agg(*stats.tally(), F.max("date").alias("last_date"))
         )
@@ -117,8 +116,8 @@ class LiveCityStatistics(CurrentValues):
 class RecordAlerts(CurrentValues):
     """Keeps in ``alerts`` the finite current values beyond their series' records.
 
-    The records are taken from ``star`` when the job is first created, and then stay fixed. The alerts of
-    the touched months are derived anew, which withdraws those that a correction took back.
+    The records are taken from ``star`` when the job is first created, and then stay fixed. A city's alerts
+    in the touched months are derived anew, which withdraws those that a correction took back.
     """
 
     def __init__(self, star: Star, folder: str, buckets: int = 1):
@@ -129,9 +128,12 @@ class RecordAlerts(CurrentValues):
             self.records.overwrite(_records(star))
 
     def process(self, batch: DataFrame) -> None:
-        touched = self._merge(batch.where(is_finite(F.col("value"))))
-        records = self.records.read({(bucket,) for _, bucket in touched})
-        self.alerts.overwrite(_beyond_records(self.current.read(touched), records), touched)
+        partitions = self._merge(batch.where(is_finite(F.col("value"))))
+        touched = _city_months(batch)
+        records = self.records.read({(bucket,) for _, bucket in partitions})
+        fresh = _beyond_records(self.current.scan(partitions, matching=touched), records)
+        kept = self.alerts.scan(partitions).join(touched, touched.columns, "left_anti")
+        self.alerts.overwrite(kept.unionByName(fresh.select(*kept.columns)), partitions)
 
 
 def stream_latest_measurements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -159,6 +161,10 @@ def stream_record_alerts(spark: SparkSession, data_dir: str, output_dir: str | N
     return job.alerts.read().drop("city")
 
 
+def _city_months(batch: DataFrame) -> DataFrame:
+    return broadcast_if_small(batch.select("city", _month_id().alias("month_id")).distinct())
+
+
 def _records(star: Star) -> DataFrame:
     return (
         star.readings()

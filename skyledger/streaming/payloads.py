@@ -10,8 +10,7 @@ from skyledger.functions.dates import date_id, utc_day
 from skyledger.operators.payloads import FETCH_ERROR, VALID, distinct_payloads, parse
 from skyledger.operators.skew import lookup
 from skyledger.plans.ingestion import named_facts
-from skyledger.plans.loading import load_payloads
-from skyledger.plans.setup import store_locations
+from skyledger.plans.loading import load_payloads, register_locations
 from skyledger.schemas import PLACE
 from skyledger.scratch import new_folder, staged
 from skyledger.sources.inputs import copy_warehouse, read_input
@@ -51,11 +50,10 @@ class Ingestion(StreamJob):
     def __init__(self, warehouse: Warehouse, location_list: DataFrame):
         super().__init__(warehouse.spark, warehouse.root)
         self.warehouse = warehouse
-        self.location_list = location_list
-        store_locations(warehouse, location_list, datetime.now(UTC))
+        self.locations = register_locations(warehouse, location_list, datetime.now(UTC))
 
     def process(self, batch: DataFrame) -> None:
-        load_payloads(self.warehouse, self.location_list, batch, datetime.now(UTC))
+        load_payloads(self.warehouse, self.locations, batch, datetime.now(UTC))
 
 
 class PayloadSorter(StreamJob):
@@ -114,7 +112,7 @@ class FailureTracker(StreamJob):
             seen = self.recent.read(touched).unionByName(fetches)
             with staged(seen.where("good").groupBy(*PLACE).agg(F.max("payload_id").alias("last_good"))) as last_good:
                 self.recent.overwrite(_since(seen.distinct(), last_good), touched)
-            self.health.upsert(_health(self.recent.read(touched)).join(fetches, list(PLACE), "left_semi"))
+            self.health.upsert(_health(self.recent.scan(touched, matching=fetches.select(*PLACE).distinct())))
 
 
 def ingest_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -42,11 +42,23 @@ def test_a_hot_key_is_spread_over_the_tasks(visits, labels):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_only_a_table_that_is_small_in_bytes_too_is_broadcast(visits, labels):
+def test_only_a_table_that_is_small_in_bytes_too_is_broadcast(labels):
     wide = labels.withColumn("label", F.repeat("label", 4000))
+    every_key = labels.select(F.col("key").alias("id"), "key")
 
-    assert "BroadcastHashJoin" in plan_of(skew.lookup(visits, labels, ["key"], "id"))
-    assert "BroadcastHashJoin" not in plan_of(skew.lookup(visits, wide, ["key"], "id"))
+    assert "BroadcastHashJoin" in plan_of(skew.lookup(every_key, labels, ["key"], "id"))
+    assert "BroadcastHashJoin" not in plan_of(skew.lookup(every_key, wide, ["key"], "id"))
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_few_keys_do_not_shuffle_a_large_table(visits, labels, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 100)
+    few = visits.where("key < 50")
+
+    joined = skew.lookup(few, labels, ["key"], "id", "left")
+
+    assert "SortMergeJoin" not in plan_of(joined)
+    assert rows_of(joined) == rows_of(few.join(labels, "key", "left"))
 
 
 @pytest.mark.usefixtures("everything_is_large")

@@ -122,6 +122,16 @@ def test_an_alert_is_withdrawn_and_an_old_write_cannot_raise_it_again(spark, tmp
     assert rows_of(job.alerts.read(), "kind", "record_value") == [("low", 1.0)]
 
 
+def test_a_batch_leaves_the_alerts_of_other_cities_open(spark, tmp_path):
+    star = make_star(spark, [location(1, "A"), location(2, "B")], [fact(1, DAY, RAIN, 1.0), fact(2, DAY, RAIN, 1.0)])
+    job = RecordAlerts(star, str(tmp_path))
+
+    deliver(job, write(1, "A", DAY, RAIN, 2.0))
+    deliver_with_crash(job, write(2, "B", DAY, RAIN, 3.0))
+
+    assert rows_of(job.alerts.read(), "location_id", "value") == [(1, 2.0), (2, 3.0)]
+
+
 def test_a_late_try_counts_once_in_its_own_window(spark, tmp_path):
     job = ServiceHealth(spark, str(tmp_path))
 
