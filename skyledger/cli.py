@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger import schemas
 from skyledger.functions.dates import DateRange, ReversedRangeError
 from skyledger.jobs import JOBS
-from skyledger.operators.payloads import EXIT_OK
+from skyledger.operators.loads import EXIT_OK
 from skyledger.plans import loading
 from skyledger.plans.setup import set_up
 from skyledger.session import build_session

@@ -1,4 +1,4 @@
-"""Keeping a costly expression from being evaluated more than once per row."""
+"""Building blocks for long expressions, chiefly to keep a costly part from being evaluated twice."""
 
 from collections.abc import Callable
 
@@ -11,6 +11,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
+def first_found(findings: Column) -> Column:
+    """An array's first element that is not null."""
+    return F.get(F.array_compact(findings), 0)
+
+
 def evaluated_once(value: Column) -> Column:
     """``value`` as a column that later filters cannot duplicate.
 

@@ -1,5 +1,6 @@
 """Row numbers, ranks and neighbouring rows in groups that may be too large for one task."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 from skyledger.operators.skew import hot_key_test, lookup
 from skyledger.scratch import materialize
 
-_TIE_CHUNK_BITS = 16
 _WHOLE_GROUP = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
@@ -28,41 +28,47 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows of each group from 1, like ``row_number``, but with a distributed sort.
 
-    The sorted rows are counted per slice (Spark partition). Only those counts pass through a window, which
-    tells each slice where its numbers begin. The ``within`` columns must not be null.
+    The ``within`` columns must not be null.
     """
-    sort_keys = [*within, *order]
-    sliced = materialize(
-        rows.repartitionByRange(*sort_keys)
-        .sortWithinPartitions(*sort_keys)
-        .withColumns({"_slice": F.spark_partition_id(), "_index": F.monotonically_increasing_id()})
-    )
-    rows_before = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_slice")) - F.col("_rows")
-    offsets = (
-        sliced.groupBy(*within, "_slice")
-        .agg(F.count("*").alias("_rows"), F.min("_index").alias("_first"))
-        .select(*within, "_slice", (rows_before + 1 - F.col("_first")).alias("_offset"))
-    )
-    return sliced.join(offsets, [*within, "_slice"]).select(
-        *rows.columns, (F.col("_index") + F.col("_offset")).alias(name)
+    numbered = _number_all(rows, [*within, *order])
+    if not within:
+        return numbered.withColumnRenamed("_position", name)
+    return _with_first_position(numbered, within, "_group_start").select(
+        *rows.columns, (F.col("_position") - F.col("_group_start") + 1).alias(name)
     )
 
 
 def rank_descending(rows: DataFrame, score: str, within: Sequence[str], row_id: str) -> DataFrame:
     """Add ``rank``: 1 plus the rows of the group with a higher ``score``, which must not be null.
 
-    Ties can be huge (no snow in half the world), so they are sorted by ``row_id`` and joined in chunks.
+    Ties can be huge (no snow in half the world), so the sort spreads them over tasks by ``row_id``.
     """
-    tie = [*within, score]
-    numbered = number_rows(rows, [F.desc(score), row_id], within, "_position").withColumn(
-        "_chunk", F.shiftright("_position", _TIE_CHUNK_BITS)
+    numbered = _number_all(rows, [*within, F.desc(score), row_id])
+    ranked = _with_first_position(numbered, within, "_group_start")
+    return _with_first_position(ranked, [*within, score], "_tie_start").select(
+        *rows.columns, (F.col("_tie_start") - F.col("_group_start") + 1).alias("rank")
     )
-    ranks = (
-        numbered.groupBy(*tie, "_chunk")
-        .agg(F.min("_position").alias("_first"))
-        .select(*tie, "_chunk", F.min("_first").over(Window.partitionBy(*tie)).alias("rank"))
+
+
+def _number_all(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``_position``. Each slice of the sort counts its own rows, and only those counts are collected."""
+    sliced = materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_slice": F.spark_partition_id(), "_index": F.monotonically_increasing_id()})
     )
-    return numbered.join(ranks, [*tie, "_chunk"]).select(*rows.columns, "rank")
+    offsets, rows_before = {}, 0
+    for number, size, first_index in sorted(sliced.groupBy("_slice").agg(F.count("*"), F.min("_index")).collect()):
+        offsets[number] = rows_before + 1 - first_index
+        rows_before += size
+    by_slice = json.dumps([offsets.get(number) for number in range(max(offsets, default=0) + 1)])
+    offset = F.get(F.from_json(F.lit(by_slice), "ARRAY<BIGINT>"), F.col("_slice"))
+    return sliced.select(*rows.columns, (F.col("_index") + offset).alias("_position"))
+
+
+def _with_first_position(numbered: DataFrame, group: Sequence[str], name: str) -> DataFrame:
+    firsts = numbered.groupBy(*group).agg(F.min("_position").alias(name))
+    return lookup(numbered, firsts, group, spread_by="_position")
 
 
 @dataclass(frozen=True)

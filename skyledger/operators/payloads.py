@@ -11,13 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from skyledger.functions.dates import date_id
-from skyledger.functions.evaluation import evaluated_once, let
+from skyledger.functions.evaluation import evaluated_once, first_found, let
 from skyledger.functions.strict_json import parse_document, token_number, token_numbers, variant_text
-from skyledger.functions.text import place_label
-from skyledger.operators.skew import lookup
-from skyledger.operators.star import Dimensions
-from skyledger.schemas import PLACE
 from skyledger.variables import STANDARD_CODES
 
 # Verdicts on a payload itself.
@@ -26,15 +21,6 @@ MALFORMED = "malformed"
 LENGTH_MISMATCH = "length_mismatch"
 VALID = "valid"
 
-# Outcomes of loading a payload into a warehouse.
-FETCH_FAILED = "fetch_failed"
-INVALID_BODY = "invalid_body"
-LOAD_FAILED = "load_failed"
-LOADED = "loaded"
-
-EXIT_OK = 0
-EXIT_FAILED_LOCATIONS = 3
-
 _ISO_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
@@ -43,11 +29,6 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["payload_id"])
 
 
-def locate(payloads: DataFrame, locations: DataFrame) -> DataFrame:
-    """The payloads of these ``locations``, each once and with its ``location_id``."""
-    return lookup(distinct_payloads(payloads), locations.select("location_id", *PLACE), PLACE, spread_by="payload_id")
-
-
 def parse(payloads: DataFrame) -> DataFrame:
     """Add the body's typed fields and a ``verdict``.
 
@@ -73,7 +54,7 @@ def parse(payloads: DataFrame) -> DataFrame:
     return (
         payloads.withColumn("_body", evaluated_once(_parse_body(F.col("body"))))
         .select(*payloads.columns, "_body.*")
-        .withColumn("_mismatch", F.when(unusable.isNull(), _first_found(F.transform("arrays", length_mismatch))))
+        .withColumn("_mismatch", F.when(unusable.isNull(), first_found(F.transform("arrays", length_mismatch))))
         .select("*", verdict.alias("verdict"), "_mismatch.*")
         .drop("_mismatch")
     )
@@ -102,115 +83,15 @@ def to_long(parsed: DataFrame, *keep: str) -> DataFrame:
     return to_days(parsed, *keep).unpivot([*keep, "position", "date"], list(STANDARD_CODES), "variable", "value")
 
 
-def with_outcome(parsed: DataFrame, known: Dimensions) -> DataFrame:
-    """Decide whether each payload loads, which it does whole or not at all.
-
-    Adds ``outcome``, a ``reason`` for failures, and the numbers of values ``collected`` (with nulls) and
-    ``upserted`` (without). Only a non-null value needs a calendar day and a known variable. All of this is
-    read off the arrays, so a payload is refused before it is exploded or shuffled.
-    """
-    unknown_codes = F.lit([None if code in known.variable_ids else code for code in STANDARD_CODES])
-
-    def stray_day(day: Column, index: Column) -> Column:
-        has_value = F.exists("arrays", lambda values: F.get(values, index).isNotNull())
-        return F.when(~known.calendar.contains(day) & has_value, day)
-
-    def unknown_code(values: Column, index: Column) -> Column:
-        return F.when(F.exists(values, lambda value: value.isNotNull()), F.get(unknown_codes, index))
-
-    refusal = F.coalesce(
-        F.concat(F.lit("day outside the calendar: "), _first_found(F.transform("days", stray_day))),
-        F.concat(F.lit("unknown variable: "), _first_found(F.transform("arrays", unknown_code))),
-    )
-    verdict = F.col("verdict")
-    reason = (
-        F.when(verdict == FETCH_ERROR, F.col("error"))
-        .when(verdict != VALID, F.concat_ws(": ", verdict, "bad_variable"))
-        .otherwise(refusal)
-    )
-    outcome = (
-        F.when(verdict == FETCH_ERROR, FETCH_FAILED)
-        .when(verdict != VALID, INVALID_BODY)
-        .when(F.col("reason").isNotNull(), LOAD_FAILED)
-        .otherwise(LOADED)
-    )
-    values = F.when(F.col("reason").isNull(), F.flatten("arrays")).otherwise(F.array())
-    return parsed.withColumn("reason", reason).withColumns(
-        {
-            "outcome": outcome,
-            "collected": F.size(values).cast("long"),
-            "upserted": F.size(F.array_compact(values)).cast("long"),
-        }
-    )
-
-
-def to_facts(loaded: DataFrame, known: Dimensions) -> DataFrame:
-    """The winning value of each fact in payloads that carry a ``location_id``; ``seq`` is the payload's id.
-
-    The highest payload wins, then the later position, and a null never does. The winners are picked while
-    a day's variables still share one row, so a tenth as many rows are shuffled.
-    """
-    winners = [
-        F.max(F.when(F.col(code).isNotNull(), _write(F.col(code)))).alias(code) for code in STANDARD_CODES
-    ]
-    return (
-        to_days(loaded, "location_id", "payload_id")
-        .groupBy("location_id", date_id(F.col("date")).alias("date_id"))
-        .agg(*winners)
-        .unpivot(["location_id", "date_id"], list(STANDARD_CODES), "code", "winner")
-        .where(F.col("winner").isNotNull())
-        .withColumn("variable_id", known.variable_id(F.col("code")))
-        .select("location_id", "date_id", "variable_id", "winner.value", "winner.seq")
-    )
-
-
-def further_facts(valid: DataFrame, codes: Sequence[str], known: Dimensions) -> DataFrame:
-    """Like ``to_facts`` for the arrays named ``codes``, which a valid body need not have.
+def further_arrays(body: Column, codes: Sequence[str]) -> Column:
+    """The elements, as text, of the arrays named ``codes``.
 
-    An array of the wrong length or with other things than numbers and nulls is skipped, as are days
-    outside the calendar.
+    Codes may hold any character and differ only in case, so the parsed fields are addressed by position.
     """
-    arrays = valid.select(
-        "location_id", "payload_id", "days", F.posexplode(_further_arrays(F.col("body"), codes))
-    ).where(F.size("col") == F.size("days"))
-    cells = F.arrays_zip(F.col("days").alias("date"), token_numbers(F.col("col")).alias("value"))
-    variable_ids = F.lit([known.variable_ids[code] for code in codes]).cast("array<bigint>")
-    return (
-        arrays.withColumn("variable_id", F.get(variable_ids, F.col("pos")))
-        .select("location_id", "variable_id", "payload_id", F.posexplode(cells).alias("position", "cell"))
-        .where(F.col("cell.value").isNotNull() & known.calendar.contains(F.col("cell.date")))
-        .groupBy("location_id", date_id(F.col("cell.date")).alias("date_id"), "variable_id")
-        .agg(F.max(_write(F.col("cell.value"))).alias("winner"))
-        .select("location_id", "date_id", "variable_id", "winner.value", "winner.seq")
-    )
-
-
-def summarize_runs(outcomes: DataFrame) -> DataFrame:
-    """One row per ``run_id`` with its totals, its failed locations in fetch order and its exit code."""
-    failure = F.when(F.col("outcome") != LOADED, F.struct("payload_id", place_label().alias("label")))
-    return (
-        outcomes.groupBy("run_id")
-        .agg(*run_totals(), F.sort_array(F.collect_list(failure))["label"].alias("failed_locations"))
-        .withColumn("exit_code", F.when(F.size("failed_locations") > 0, EXIT_FAILED_LOCATIONS).otherwise(EXIT_OK))
-    )
-
-
-def run_totals() -> list[Column]:
-    """Aggregates over outcomes. Every payload counts as a location, failed or not."""
-    return [
-        F.count("*").alias("locations"),
-        F.coalesce(F.sum("collected"), F.lit(0)).alias("measurements_collected"),
-        F.coalesce(F.sum("upserted"), F.lit(0)).alias("measurements_upserted"),
-    ]
-
-
-def _write(value: Column) -> Column:
-    """A value behind its place in the order of writes, so that the greatest struct is the last write."""
-    return F.struct(F.col("payload_id").alias("seq"), "position", value.alias("value"))
-
-
-def _first_found(findings: Column) -> Column:
-    return F.get(F.array_compact(findings), 0)
+    daily = StructType([StructField(code, ArrayType(StringType())) for code in codes])
+    numbered = StructType([StructField(f"_{place}", ArrayType(StringType())) for place in range(len(codes))])
+    fields = F.from_json(body, StructType([StructField("daily", daily)]))["daily"].cast(numbered)
+    return let(fields, lambda parsed: F.array(*(parsed[name] for name in numbered.names)))
 
 
 def _parse_body(body: Column) -> Column:
@@ -249,14 +130,3 @@ def _real_days(texts: Column) -> Column:
     """The texts as dates; null unless every one is a real day written YYYY-MM-DD."""
     days = F.transform(texts, lambda text: F.when(text.rlike(_ISO_DAY), text.try_cast("date")))
     return let(days, lambda parsed: F.when(F.forall(parsed, lambda day: day.isNotNull()), parsed))
-
-
-def _further_arrays(body: Column, codes: Sequence[str]) -> Column:
-    """The elements, as text, of the arrays named ``codes``.
-
-    Codes may hold any character and differ only in case, so the parsed fields are addressed by position.
-    """
-    daily = StructType([StructField(code, ArrayType(StringType())) for code in codes])
-    numbered = StructType([StructField(f"_{place}", ArrayType(StringType())) for place in range(len(codes))])
-    fields = F.from_json(body, StructType([StructField("daily", daily)]))["daily"].cast(numbered)
-    return let(fields, lambda parsed: F.array(*(parsed[name] for name in numbered.names)))

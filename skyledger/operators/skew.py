@@ -33,7 +33,7 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether a stored table may be broadcast, judged by its real rows rather than its compressed files."""
+    """Whether a table may be broadcast, judged by its real rows rather than its compressed files."""
     sizes = table.select(F.octet_length(F.to_json(F.struct("*")))).take(BROADCAST_ROWS + 1)
     return len(sizes) <= BROADCAST_ROWS and sum(size for (size,) in sizes) <= BROADCAST_BYTES
 
@@ -46,7 +46,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def lookup(
     rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, in which keys may be hot, with a stored ``table`` that has few rows per key.
+    """Join ``rows``, in which keys may be hot, with a ``table`` that has few rows per key and is cheap to read.
 
     The table is broadcast if it is small, or if the part of it that the rows need is. Otherwise a hot
     key's rows are salted by ``spread_by``, and only that key's rows of the table are repeated for every

@@ -4,7 +4,7 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.star import Star
@@ -48,12 +48,9 @@ def assign_zones(features: DataFrame, zones: int) -> DataFrame:
         return features.withColumn("zone", F.lit(None).cast("int"))
     points = features.withColumn("point", _standardized(features))
     clustered = points.withColumn("cluster", _nearest(_centres(points, zones))["cluster"])
-    numbers = (
-        clustered.groupBy("cluster")
-        .agg(F.min("location_id").alias("lowest_id"))
-        .select("cluster", F.row_number().over(Window.orderBy("lowest_id")).alias("zone"))
-    )
-    return clustered.join(F.broadcast(numbers), "cluster").select(*features.columns, "zone")
+    in_order = clustered.groupBy("cluster").agg(F.min("location_id").alias("lowest_id")).orderBy("lowest_id")
+    zone = F.array_position(F.lit([row.cluster for row in in_order.take(zones)]), F.col("cluster"))
+    return clustered.select(*features.columns, zone.cast("int").alias("zone"))
 
 
 def zone_centres(zoned: DataFrame) -> DataFrame:

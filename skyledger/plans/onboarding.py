@@ -5,7 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.payloads import further_facts, locate, only_valid, parse
+from skyledger.operators.loads import further_facts, locate
+from skyledger.operators.payloads import only_valid, parse
 from skyledger.plans.setup import store_variables
 from skyledger.sources.inputs import copy_warehouse, read_input
 from skyledger.sources.warehouse import Warehouse

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.evaluation import evaluated_once
+from skyledger.functions.evaluation import evaluated_once, first_found
 from skyledger.functions.strict_json import parse_document, token_number, variant_text
 
 FIELDS = ("city", "country", "latitude", "longitude", "timezone")
@@ -28,7 +28,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 def check_files(files: DataFrame) -> DataFrame:
     """Each file with its typed ``entries`` and, if it is rejected, a ``reason``. One bad entry rejects it."""
     typed = F.transform(parse_document(F.col("body"), f"ARRAY<{_ENTRY_TYPE}>"), _typed_entry)
-    first_fault = F.get(F.array_compact(F.transform("entries", _entry_fault)), 0)
+    first_fault = first_found(F.transform("entries", _entry_fault))
     return files.select("file_id", "file_name", evaluated_once(typed).alias("entries")).withColumn(
         "reason", F.when(F.col("entries").isNull(), "not a JSON array of objects").otherwise(first_fault)
     )

@@ -139,21 +139,22 @@ class Table:
     def set_properties(self, **properties: Any) -> None:
         self._commit(self._latest(), [], [], properties)
 
-    def upsert(self, rows: DataFrame, **properties: Any) -> Written:
-        """Add ``rows``, at most one per key, at a cost that does not depend on what is stored.
-
-        A partition that gets too many layers in this way is compacted.
-        """
+    def append(self, rows: DataFrame, **properties: Any) -> Written:
+        """Add ``rows`` as a new layer, at a cost that does not depend on what is stored."""
         base = self._latest()
         added = self._write(rows, base)
         self._commit(base, [], added, properties)
-        if self.spec.key:
-            self.compact(MAX_LAYERS)
         return Written(
             {_partition_of(folder) for folder in added},
             lambda: self._current_rows(added).drop(*self._partition_columns),
         )
 
+    def upsert(self, rows: DataFrame, **properties: Any) -> Written:
+        """Insert or replace ``rows``, at most one per key, and compact the partitions with too many layers."""
+        written = self.append(rows, **properties)
+        self.compact(MAX_LAYERS)
+        return written
+
     def overwrite(self, rows: DataFrame, partitions: Collection[Partition] | None = None, **properties: Any) -> None:
         """Replace the whole table, or the given partitions, with ``rows``."""
         base = self._latest()

@@ -118,7 +118,7 @@ class Warehouse:
             if span == stored:
                 return
         absent = calendar_days(self.spark, span).join(self.dates.read(), "date_id", "left_anti")
-        self.dates.upsert(absent, span=[span.start.isoformat(), span.end.isoformat()])
+        self.dates.append(absent, span=[span.start.isoformat(), span.end.isoformat()])
 
     def reserved_id(self, column: str) -> int:
         """The highest ``location_id`` or ``variable_id`` among the facts that were taken over, or 0."""

@@ -14,7 +14,7 @@ from skyledger.plans.loading import load_payloads, register_locations
 from skyledger.schemas import PLACE
 from skyledger.scratch import new_folder, staged
 from skyledger.sources.inputs import copy_warehouse, read_input
-from skyledger.sources.table import Table, TableSpec
+from skyledger.sources.table import Table, TableSpec, publish
 from skyledger.sources.warehouse import Warehouse, buckets_for
 from skyledger.streaming.job import StreamJob
 
@@ -50,7 +50,9 @@ class Ingestion(StreamJob):
     def __init__(self, warehouse: Warehouse, location_list: DataFrame):
         super().__init__(warehouse.spark, warehouse.root)
         self.warehouse = warehouse
-        self.locations = register_locations(warehouse, location_list, datetime.now(UTC))
+        listed = register_locations(warehouse, location_list, datetime.now(UTC))
+        # Kept beside the warehouse, since a stream may outlive anything in scratch space.
+        self.locations = publish(listed, "followed_locations", warehouse.root)
 
     def process(self, batch: DataFrame) -> None:
         load_payloads(self.warehouse, self.locations, batch, datetime.now(UTC))
@@ -75,7 +77,7 @@ class PayloadSorter(StreamJob):
         with staged(parse(distinct_payloads(batch)).select(*batch.columns, verdict.alias("verdict"))) as judged:
             days = self.accepted.partitions_of(judged)
             for shelf, belongs in ((self.accepted, is_valid), (self.quarantine, ~is_valid)):
-                shelf.upsert(judged.where(belongs).join(shelf.read(days), "payload_id", "left_anti"))
+                shelf.append(judged.where(belongs).join(shelf.read(days), "payload_id", "left_anti"))
 
     def inventory(self) -> DataFrame:
         """The payloads, locations and bytes of body that were filed, per day of fetching and verdict."""

@@ -34,8 +34,10 @@ def test_row_numbers(scores, within):
     assert rows_of(ordering.number_rows(scores, order, within)) == rows_of(expected)
 
 
-def test_ranks_with_ties_that_span_chunks(scores, monkeypatch):
-    monkeypatch.setattr(ordering, "_TIE_CHUNK_BITS", 4)
+@pytest.mark.parametrize("broadcast_rows", [0, skew.BROADCAST_ROWS])
+def test_ranks_with_ties_that_span_tasks(scores, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
     expected = scores.withColumn("rank", F.rank().over(Window.partitionBy("team").orderBy(F.desc("score"))))
 
     assert rows_of(ordering.rank_descending(scores, "score", ["team"], "id")) == rows_of(expected)

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from skyledger import schemas
-from skyledger.operators import payloads
+from skyledger.operators import loads, payloads
 from skyledger.variables import STANDARD_CODES
 from tests.support import VARIABLES, body, days_from, frame, make_star, payload, plan_of, rows_of
 
@@ -98,7 +98,7 @@ def test_only_values_need_a_calendar_day_and_a_known_variable(spark):
         body(days, None, snowfall_sum=[None, 0]),
     )
 
-    assert rows_of(payloads.with_outcome(parsed, known), "payload_id", "reason", "collected", "upserted") == [
+    assert rows_of(loads.with_outcome(parsed, known), "payload_id", "reason", "collected", "upserted") == [
         (0, None, 20, 1),
         (1, "day outside the calendar: 2014-12-31", 0, 0),
         (2, "unknown variable: snowfall_sum", 0, 0),
