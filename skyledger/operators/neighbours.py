@@ -16,12 +16,16 @@ _PAIR = ("location_id", "neighbour_id")
 
 @dataclass(frozen=True)
 class ShiftRules:
-    """What counts as a level shift. ``window_days`` counts days on which both locations have a reading."""
+    """What counts as a level shift.
+
+    ``window_days`` counts days on which both locations have a reading. ``min_shift_c`` lies above the
+    degree or so by which the seasons alone move two neighbours apart.
+    """
 
     neighbours: int = 6
     within_m: int = 50_000
     window_days: int = 30
-    min_shift_c: float = 1.0
+    min_shift_c: float = 1.5
     min_standard_errors: float = 5.0
     spike_c: float = 5.0
     same_event_days: int = 15

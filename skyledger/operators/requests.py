@@ -5,7 +5,8 @@ Three things keep this cheap when many requests ask for the same few cities:
 - Identical requests are answered once, as a bundle with a bounded list of ``request_ids``.
 - Facts are packed into one block per series and month, with its tally. A request reads single days only in
   the months at the two ends of its range.
-- Requests meet blocks by location, variable and year, which spreads a popular city over many tasks.
+- Requests meet blocks by location, variable and year, which spreads a popular city over many tasks. Both
+  sides of that join come straight from a shuffle, so adaptive execution can split it further.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.evaluation import let
 from skyledger.functions.numbers import hash_bucket
 from skyledger.operators import series, stats
+from skyledger.operators.skew import is_small
 from skyledger.operators.star import Dimensions, Star
 from skyledger.schemas import PLACE, SERIES
+from skyledger.scratch import materialize
 
 _BUNDLE_ID_BITS = 10
 _LOCATION_SHARDS = 1024
@@ -147,8 +150,9 @@ def _selected_series(bundles: DataFrame, known: Dimensions) -> DataFrame:
 def _selected_blocks(bundles: DataFrame, star: Star) -> DataFrame:
     """One row per bundle, series and month with selected facts: their points (``data``) and their tally."""
     month, first_day, last_day = F.col("month"), F.col("first_day"), F.col("last_day")
+    selected = _selected_series(bundles, star)
     blocks = (
-        star.dated_facts()
+        _facts_worth_packing(star, selected)
         .groupBy(*SERIES, "month")
         .agg(series.packed_points().alias("data"))
         .withColumns({"year": F.year(month), "month_end": F.last_day(month), "tally": _tally(F.col("data"))})
@@ -157,8 +161,7 @@ def _selected_blocks(bundles: DataFrame, star: Star) -> DataFrame:
     days_in_range = F.filter("data", lambda point: point["date"].between(first_day, last_day))
     any_day_in_range = F.exists("data", lambda point: point["date"].between(first_day, last_day))
     return (
-        _selected_series(bundles, star)
-        .withColumn("year", F.explode(F.sequence(F.year(first_day), F.year(last_day))))
+        selected.withColumn("year", F.explode(F.sequence(F.year(first_day), F.year(last_day))))
         .join(blocks, [*SERIES, "year"])
         .where((month <= last_day) & (F.col("month_end") >= first_day) & (whole_month | any_day_in_range))
         .withColumn("data", F.when(whole_month, F.col("data")).otherwise(days_in_range))
@@ -167,6 +170,13 @@ def _selected_blocks(bundles: DataFrame, star: Star) -> DataFrame:
     )
 
 
+def _facts_worth_packing(star: Star, selected: DataFrame) -> DataFrame:
+    """The dated facts; only those of the selected series if these are few enough to filter without a shuffle."""
+    wanted = materialize(selected.select(*SERIES).distinct())
+    facts = star.dated_facts()
+    return facts.join(F.broadcast(wanted), list(SERIES), "left_semi") if is_small(wanted) else facts
+
+
 def _tally(data: Column) -> Column:
     """The tally of an array of points, with the fields of ``stats.tally``."""
     return let(

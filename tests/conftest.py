@@ -10,7 +10,7 @@ from skyledger.plans.setup import set_up
 from skyledger.session import build_session
 from skyledger.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_data
-from tests.support import write_data_dir
+from tests.support import settings, write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -67,9 +67,6 @@ def warehouse(spark: SparkSession, blank_warehouse_dir: Path, tmp_path: Path) ->
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Make small data take the paths of large data: no merged partitions and no broadcasts."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    changes = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, changes):
+        yield

@@ -3,8 +3,8 @@
 import io
 import json
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -99,6 +99,18 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in result.select(*columns or "*").collect()), key=_sort_key)
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")

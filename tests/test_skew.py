@@ -1,12 +1,14 @@
 """The joins that large, skewed data takes must give what a plain join gives."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.definitions import sql_definitions
 from skyledger.jobs import JOBS
-from skyledger.operators import skew
-from tests.support import assert_same_rows, plan_of, rows_of, run_sql
+from skyledger.operators import requests, skew
+from tests.support import assert_same_rows, days_from, fact, location, make_star, plan_of, rows_of, run_sql, settings
 
 
 @pytest.fixture
@@ -61,6 +63,31 @@ def test_a_few_keys_do_not_shuffle_a_large_table(visits, labels, monkeypatch):
     assert rows_of(joined) == rows_of(few.join(labels, "key", "left"))
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_adaptive_execution_splits_the_requests_for_a_popular_city(spark):
+    first_day = date(2024, 1, 1)
+    star = make_star(spark, [location(1, "Hot")], [fact(1, day, "rain_sum", 1.0) for day in days_from(first_day, 300)])
+    asked = spark.range(20_000).select(
+        F.col("id").alias("request_id"),
+        F.lit(["Hot"]).alias("locations"),
+        F.lit(["rain_sum"]).alias("variables"),
+        F.lit(first_day).alias("start_date"),
+        F.date_add(F.lit(first_day), (F.col("id") % 300).cast("int")).alias("end_date"),
+    )
+    tiny_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+
+    with settings(spark, tiny_partitions):
+        answers = requests.statistics_answers(asked, star)
+        rows = answers.collect()
+
+    assert sorted((row.request_id, row.row_count) for row in rows) == [(n, n % 300 + 1) for n in range(20_000)]
+    assert "skew=true" in plan_of(answers)
+
+
 @pytest.mark.usefixtures("everything_is_large")
 @pytest.mark.parametrize(
     "name",
