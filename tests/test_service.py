@@ -2,6 +2,7 @@
 
 import io
 import json
+from dataclasses import replace
 from datetime import date, timedelta
 from itertools import pairwise
 from urllib.error import HTTPError
@@ -12,10 +13,11 @@ import pytest
 
 from skyledger import schemas
 from skyledger.functions.dates import DateRange
+from skyledger.plans import fetching
 from skyledger.sources.http_service import HttpService, Pacer, Reply, http_get
 from skyledger.sources.service import RecordedService, RetryPolicy, build_requests, fetch_run
 from skyledger.variables import STANDARD_CODES
-from tests.support import NOON, entry, frame, rows_of
+from tests.support import NOON, entry, frame, rows_of, write_data_dir
 
 PERIOD = DateRange(date(2024, 1, 1), date(2024, 1, 8))
 
@@ -26,6 +28,7 @@ SCRIPTS = {
     "Never": [500, 500, 500, 500, 503, 200],
     "Silent": [500, None, None, None, None],
 }
+ENTRIES = [entry(10 * place, city, latitude=float(place)) for place, city in enumerate(SCRIPTS)]
 OUTCOMES = [
     ("At once", 1, 0, 200, True),
     ("Fifth try", 5, 30, 204, True),
@@ -54,8 +57,7 @@ def skip_sleep(_seconds):
 
 @pytest.fixture
 def requests(spark):
-    entries = [entry(10 * place, city, latitude=float(place)) for place, city in enumerate(SCRIPTS)]
-    return build_requests(frame(spark, entries, schemas.LOCATION_LIST), PERIOD)
+    return build_requests(frame(spark, ENTRIES, schemas.LOCATION_LIST), PERIOD)
 
 
 @pytest.fixture
@@ -97,6 +99,21 @@ def test_the_live_service_gets_every_parameter(requests, live):
     }
 
 
+def test_the_live_job_lands_answers_and_failures_as_payloads(spark, tmp_path, live, monkeypatch):
+    monkeypatch.setattr(fetching, "HttpService", lambda url: replace(live, url=url))
+    data_dir = write_data_dir(tmp_path / "in", location_list=ENTRIES)
+
+    fetching.fetch_from_live_service(spark, data_dir, "https://weather.invalid", output_dir=str(tmp_path / "out"))
+
+    landed = spark.read.schema(schemas.WEATHER_PAYLOADS).parquet(str(tmp_path / "out"))
+    assert rows_of(landed, "city", "error") == [
+        ("At once", None),
+        ("Fifth try", None),
+        ("Never", "gave up after 5 tries: HTTP status 503"),
+        ("Silent", "gave up after 5 tries: no answer (timed out)"),
+    ]
+
+
 def test_payload_ids_follow_the_list_and_rise_from_run_to_run(requests, recorded):
     first, second = (fetch_run(recorded, requests, NOON + timedelta(seconds=delay)) for delay in (0, 1))
     ids = [payload_id for run in (first, second) for _, payload_id in rows_of(run, "entry_no", "payload_id")]

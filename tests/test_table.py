@@ -1,6 +1,7 @@
 """Commits, upserts and compaction."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -86,6 +87,20 @@ def test_a_failed_write_changes_nothing(spark, table):
     assert rows_of(table.read()) == before
 
 
+def test_tasks_that_die_half_way_leave_no_row_twice(spark, tmp_path):
+    def die_on_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("executor lost")
+            yield batch
+
+    rows = spark.range(0, 120_000, numPartitions=4).mapInArrow(die_on_first_attempt, "id BIGINT")
+
+    stored = publish(rows, "numbers", str(tmp_path))
+
+    assert stored.count() == stored.distinct().count() == 120_000
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path, table, items):
     slower = Table(spark, str(tmp_path), SPEC, before_commit=lambda _: table.upsert(items((5, 1, "faster"))))
 
