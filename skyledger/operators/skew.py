@@ -4,7 +4,8 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 an aggregate joined back to its rows, and several joins on one key; those go through ``lookup``.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,20 +17,14 @@ BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
 
 _KEY_SLOTS = 65_536
+_FEW_SLOTS = 4096
 _HOT_SLOT_FACTOR = 4
 _SALTS = 1024
 
 
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition that holds for all hot keys and a few others, or None if no key is hot.
-
-    Rows are counted in a fixed number of hash slots, so little is shuffled and little is collected.
-    """
-    slot = hash_bucket(_KEY_SLOTS, *key)
-    full = rows.groupBy(slot).count().where(F.col("count") > HOT_KEY_ROWS).collect()
-    fair_share = sum(count for _, count in full) / _KEY_SLOTS
-    hot = [number for number, count in full if count > _HOT_SLOT_FACTOR * fair_share]
-    return slot.isin(hot) if hot else None
+    """A condition that holds for all hot keys and a few others, or None if no key is hot."""
+    return _in_hot_slot(key, _slot_counts(rows, key))
 
 
 def is_small(table: DataFrame) -> bool:
@@ -51,15 +46,38 @@ def lookup(
     The table is broadcast if it is small, or if the part of it that the rows need is. Otherwise a hot
     key's rows are salted by ``spread_by``, and only that key's rows of the table are repeated for every
     salt. The key's types must be the same on both sides, and ``how`` must drop unmatched rows of the table.
+    Deciding takes one pass over the keys of ``rows``, or none if the table is small.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(key), how)
-    keys = rows.select(*key).distinct()
-    if is_small(keys) and is_small(needed := table.join(F.broadcast(keys), list(key), "left_semi")):
-        return rows.join(F.broadcast(needed), list(key), how)
-    is_hot = hot_key_test(rows, key)
+    counts = _slot_counts(rows, key)
+    if len(counts) <= _FEW_SLOTS:
+        table = table.where(_in_slots(key, counts))
+        if is_small(table):
+            return rows.join(F.broadcast(table), list(key), how)
+    is_hot = _in_hot_slot(key, counts)
     if is_hot is None:
         return rows.join(table.hint("merge"), list(key), how)
     salted = rows.withColumn("_salt", F.when(is_hot, hash_bucket(_SALTS, spread_by)).otherwise(0))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))))
     return salted.join(repeated.hint("merge"), [*key, "_salt"], how).drop("_salt")
+
+
+def _slot_counts(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """The rows in each occupied one of a fixed number of hash slots, so little is shuffled and little is collected."""
+    slots, counts = rows.groupBy(hash_bucket(_KEY_SLOTS, *key)).count().toArrow().columns
+    return dict(zip(slots.to_numpy().tolist(), counts.to_numpy().tolist(), strict=True))
+
+
+def _in_hot_slot(key: Sequence[str], counts: dict[int, int]) -> Column | None:
+    limit = max(HOT_KEY_ROWS, _HOT_SLOT_FACTOR * sum(counts.values()) / _KEY_SLOTS)
+    hot = [slot for slot, count in counts.items() if count > limit]
+    return _in_slots(key, hot) if hot else None
+
+
+def _in_slots(key: Sequence[str], slots: Iterable[int]) -> Column:
+    words = [0] * (_KEY_SLOTS // 32)
+    for slot in slots:
+        words[slot // 32] |= 1 << slot % 32
+    own = hash_bucket(_KEY_SLOTS, *key)
+    return F.getbit(F.from_json(F.lit(json.dumps(words)), "ARRAY<BIGINT>")[F.shiftright(own, 5)], own % 32) == 1
