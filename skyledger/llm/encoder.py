@@ -73,7 +73,8 @@ class Encoder:
         data, offsets = raw_bytes(texts)
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[self._starts_word[data[spaces + 1]]]] = is_cut[offsets] = True
+        is_cut[offsets] = True
+        is_cut[spaces[self._starts_word[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
         cuts = np.flatnonzero(is_cut)
         pieces = cut_bytes(data, cuts, pa.string())
         coded = pieces.dictionary_encode()
