@@ -18,7 +18,15 @@ EXAMPLES = 6_000
 # T a top-level domain. A card's last digit is replaced by its check digit.
 FORMATS = {
     "email": ("W@W.T", "W.W##@W#.W.T", "W [at] W [dot] T", "W(at)W.T", "W at W dot T", "W.W @ W.T", "Wé@W.T"),
-    "ip": ("O.O.O.O", "O[.]O[.]O[.]O", "O.O.O[.]O", "O dot O dot O dot O", "2001:H:H:H:H:H:H:H", "2a0#:H::H", "fe80::H"),
+    "ip": (
+        "O.O.O.O",
+        "O[.]O[.]O[.]O",
+        "O.O.O[.]O",
+        "O dot O dot O dot O",
+        "2###:H:H:H:H:H:H:H",
+        "2###:H::H",
+        "fe80::H:H",
+    ),
     "card": (
         "4###############",
         "5### #### #### ####",
@@ -69,6 +77,7 @@ LOOK_ALIKES = (
     "a#:#b:c#:##:#e:f#",
     "Ha##########fHHe#######bH",
 )
+_MISLEADING_SHARE = 0.2
 _DOMAINS = ("com", "org", "net", "de", "fr", "es", "co.uk", "info")
 _SYLLABLES = ("an", "bel", "co", "der", "e", "fin", "ga", "ho", "is", "lu", "mar", "ne", "or", "the", "vi")
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
@@ -95,6 +104,8 @@ def _example(chance: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
     before = _fill(chance.choice(("", "W ", "W W W ", "W W, ", "W ## W ", "W.\n")), chance)
     if has_cue:
         before += chance.choice(CUES[kind] if kind else OTHER_CUES) + chance.choice((" ", ": ", " is ", " no. "))
+    elif kind and chance.random() < _MISLEADING_SHARE:
+        before += chance.choice(OTHER_CUES) + _fill(" W ", chance)
     after = _fill(chance.choice(("", ".", " W W", ", W", ". W W", " W ##", "\nW")), chance)
     return before + value + after, [(kind, len(before), len(before) + len(value))] if kind else []
 
@@ -104,7 +115,7 @@ def _fill(form: str, chance: random.Random) -> str:
         "#": lambda: str(chance.randrange(10)),
         "%": lambda: str(chance.randrange(2, 10)),
         "O": lambda: str(chance.randrange(1, 256)),
-        "H": lambda: format(chance.randrange(2**16), "x"),
+        "H": lambda: format(chance.randrange(16 ** chance.randint(1, 4)), "x"),
         "W": lambda: "".join(chance.choices(_SYLLABLES, k=chance.randint(1, 3))),
         "T": lambda: chance.choice(_DOMAINS),
     }
