@@ -1,5 +1,7 @@
 """JSON parsing that refuses what ``from_json`` would let through, without leaving the JVM."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,46 +9,63 @@ from skyledger.functions.evaluation import let
 
 _DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
-# Read into a STRING field, a bare NaN or infinity gains quotes, while the word "NaN" loses them.
-_BARE_NON_FINITE = ('"NaN"', '"Infinity"', '"-Infinity"')
+# A number that no text can know. It names the envelope's fields, and stands in for a bare NaN.
+_SECRET = str(10**29 + secrets.randbelow(10**29))
+_NAN_STAND_IN = f" {_SECRET} "
 
 
-def parse_document(text: Column, data_type: str, *, allow_nan: bool = False) -> Column:
-    """Parse ``text`` as exactly one JSON value of ``data_type``; give null on any syntax or type error.
+def parse_document(text: Column, fields: str, *, in_array: bool = False) -> Column:
+    """Parse ``text`` as exactly one JSON object with ``fields``, or one array of them; give null on any error.
 
     On its own, ``from_json`` ignores whatever follows the first value and keeps the readable parts of a
-    broken one. Inside an envelope, both faults show.
+    broken one. Both faults show when the text is one of two elements of an array, the other being a seal.
     """
+    sealed, seal = f"STRUCT<{fields}, seal{_SECRET}: BOOLEAN>", f'{{"seal{_SECRET}":true}}'
+    if in_array:
+        sealed, seal = f"ARRAY<{sealed}>", f"[{seal}]"
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values ARRAY<{data_type}>, closed BOOLEAN, corrupt STRING",
-        {
-            "allowSingleQuotes": "false",
-            "allowNonNumericNumbers": str(allow_nan).lower(),
-            "columnNameOfCorruptRecord": "corrupt",
-        },
+        F.concat(F.lit(f'{{"pair{_SECRET}":['), text, F.lit(f",{seal}]}}")),
+        f"pair{_SECRET} ARRAY<{sealed}>, corrupt STRING",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"},
     )
 
     def only_value(parsed: Column) -> Column:
-        intact = parsed["closed"] & parsed["corrupt"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(intact, F.get(parsed["values"], 0))
+        pair = parsed[f"pair{_SECRET}"]
+        last = F.get(F.get(pair, 1), 0) if in_array else F.get(pair, 1)
+        return F.when(last[f"seal{_SECRET}"] & parsed["corrupt"].isNull(), F.get(pair, 0))
 
     return let(envelope, only_value)
 
 
+def admit_nan(text: Column) -> Column:
+    """The text with a stand-in for every NaN, which ``token_number`` and ``token_text`` undo.
+
+    The parser's own option for NaN would admit the infinities as well.
+    """
+    return F.replace(text, F.lit("NaN"), F.lit(_NAN_STAND_IN))
+
+
 def token_number(token: Column) -> Column:
-    """The number in a JSON value that was read as STRING, quoted or not; null for any other value."""
-    return F.when(token.rlike(_DECIMAL), token.try_cast("double")).when(
-        token.isin(*_BARE_NON_FINITE), F.btrim(token, F.lit('"')).try_cast("double")
-    )
+    """The number in a JSON value that was read as VARIANT, quoted or not; null for any other value."""
+
+    def number(text: Column) -> Column:
+        is_number = text.rlike(_DECIMAL) | (F.schema_of_variant(token) == "DOUBLE")
+        return F.when(text == _SECRET, float("nan")).when(is_number, text.try_cast("double"))
+
+    return let(token.try_cast("string"), number)
 
 
 def token_numbers(tokens: Column) -> Column:
     """An array of such values as numbers and nulls; null if any element is neither."""
-    numeric = F.forall(tokens, lambda token: token.isNull() | token_number(token).isNotNull())
-    return F.when(numeric, F.transform(tokens, token_number))
+
+    def checked(numbers: Column) -> Column:
+        unread = F.zip_with(tokens, numbers, lambda own, number: F.when(number.isNull(), own.try_cast("string")))
+        return F.when(F.forall(unread, lambda text: text.isNull()), numbers)
+
+    return let(F.transform(tokens, token_number), checked)
 
 
-def variant_text(value: Column) -> Column:
+def token_text(token: Column) -> Column:
     """The text in a JSON value that was read as VARIANT; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    text = F.replace(token.cast("string"), F.lit(_NAN_STAND_IN), F.lit("NaN"))
+    return F.when(F.schema_of_variant(token) == "STRING", text)

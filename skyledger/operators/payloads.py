@@ -9,10 +9,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 from skyledger.functions.evaluation import evaluated_once, first_found, let
-from skyledger.functions.strict_json import parse_document, token_number, token_numbers, variant_text
+from skyledger.functions.strict_json import admit_nan, parse_document, token_number, token_numbers, token_text
 from skyledger.variables import STANDARD_CODES
 
 # Verdicts on a payload itself.
@@ -84,25 +84,25 @@ def to_long(parsed: DataFrame, *keep: str) -> DataFrame:
 
 
 def further_arrays(body: Column, codes: Sequence[str]) -> Column:
-    """The elements, as text, of the arrays named ``codes``.
+    """The elements, as tokens, of the arrays named ``codes``.
 
     Codes may hold any character and differ only in case, so the parsed fields are addressed by position.
     """
-    daily = StructType([StructField(code, ArrayType(StringType())) for code in codes])
-    numbered = StructType([StructField(f"_{place}", ArrayType(StringType())) for place in range(len(codes))])
+    daily = StructType([StructField(code, ArrayType(VariantType())) for code in codes])
+    numbered = StructType([StructField(f"_{place}", ArrayType(VariantType())) for place in range(len(codes))])
     fields = F.from_json(body, StructType([StructField("daily", daily)]))["daily"].cast(numbered)
     return let(fields, lambda parsed: F.array(*(parsed[name] for name in numbered.names)))
 
 
 def _parse_body(body: Column) -> Column:
-    """Read numbers directly, and fall back to reading them as text only for the rare body that fails."""
+    """Read numbers directly, and fall back to reading them as tokens only for the rare body that fails."""
 
     def flattened(document: Column) -> Column:
         daily = document["daily"]
         fields = F.struct(
             document["latitude"].alias("latitude"),
             document["longitude"].alias("longitude"),
-            variant_text(document["timezone"]).alias("timezone"),
+            token_text(document["timezone"]).alias("timezone"),
             _real_days(daily["time"]).alias("days"),
             F.array(*(daily[code] for code in STANDARD_CODES)).alias("arrays"),
         )
@@ -115,15 +115,15 @@ def _parse_body(body: Column) -> Column:
             .withField("arrays", F.transform(fields["arrays"], token_numbers))
         )
 
-    direct = let(parse_document(body, _body_type("DOUBLE")), flattened)
-    as_text = let(parse_document(body, _body_type("STRING"), allow_nan=True), flattened)
-    return F.coalesce(direct, let(as_text, with_numbers))
+    direct = let(parse_document(body, _body_fields("DOUBLE")), flattened)
+    as_tokens = let(parse_document(admit_nan(body), _body_fields("VARIANT")), flattened)
+    return F.coalesce(direct, let(as_tokens, with_numbers))
 
 
-def _body_type(number: str) -> str:
+def _body_fields(number: str) -> str:
     arrays = ", ".join(f"{code}: ARRAY<{number}>" for code in STANDARD_CODES)
     daily = f"STRUCT<time: ARRAY<STRING>, {arrays}>"
-    return f"STRUCT<latitude: {number}, longitude: {number}, timezone: VARIANT, daily: {daily}>"
+    return f"latitude: {number}, longitude: {number}, timezone: VARIANT, daily: {daily}"
 
 
 def _real_days(texts: Column) -> Column:

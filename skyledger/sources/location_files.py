@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.evaluation import evaluated_once, first_found
-from skyledger.functions.strict_json import parse_document, token_number, variant_text
+from skyledger.functions.strict_json import parse_document, token_number, token_text
+from skyledger.schemas import LOCATION_LIST
 
 FIELDS = ("city", "country", "latitude", "longitude", "timezone")
 
 _NUMBERS = ("latitude", "longitude")
-_ENTRY_TYPE = "STRUCT<city: VARIANT, country: VARIANT, latitude: STRING, longitude: STRING, timezone: VARIANT>"
+_ENTRY_FIELDS = ", ".join(f"{name}: VARIANT" for name in FIELDS)
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -27,7 +28,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
 def check_files(files: DataFrame) -> DataFrame:
     """Each file with its typed ``entries`` and, if it is rejected, a ``reason``. One bad entry rejects it."""
-    typed = F.transform(parse_document(F.col("body"), f"ARRAY<{_ENTRY_TYPE}>"), _typed_entry)
+    typed = F.transform(parse_document(F.col("body"), _ENTRY_FIELDS, in_array=True), _typed_entry)
     first_fault = first_found(F.transform("entries", _entry_fault))
     return files.select("file_id", "file_name", evaluated_once(typed).alias("entries")).withColumn(
         "reason", F.when(F.col("entries").isNull(), "not a JSON array of objects").otherwise(first_fault)
@@ -48,7 +49,15 @@ def rejected_files(checked: DataFrame) -> DataFrame:
 
 
 def read_location_list(spark: SparkSession, path: str) -> DataFrame:
-    """The one file at ``path`` as a location list for ingestion. Raises ``ValueError`` if it is rejected."""
+    """The location list at ``path``. Raises ``ValueError`` if it is rejected.
+
+    That is one JSON file, or, for a list too long for one task, a table whose name ends in ``.parquet``.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        entries = spark.read.schema(LOCATION_LIST).parquet(path)
+        if not entries.where(F.array_contains(F.array(*map(F.isnull, entries.columns)), True)).isEmpty():
+            raise ValueError(f"{path} is not a location list: an entry lacks a field")
+        return entries
     checked = check_files(read_files(spark, path))
     verdicts = checked.select("reason").take(2)
     if len(verdicts) != 1:
@@ -59,7 +68,7 @@ def read_location_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _typed_entry(entry: Column) -> Column:
-    return F.struct(*((token_number if name in _NUMBERS else variant_text)(entry[name]).alias(name) for name in FIELDS))
+    return F.struct(*((token_number if name in _NUMBERS else token_text)(entry[name]).alias(name) for name in FIELDS))
 
 
 def _entry_fault(entry: Column, index: Column) -> Column:
