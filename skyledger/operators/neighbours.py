@@ -19,7 +19,8 @@ class ShiftRules:
     """What counts as a level shift.
 
     ``window_days`` counts days on which both locations have a reading. ``min_shift_c`` lies above the
-    degree or so by which the seasons alone move two neighbours apart.
+    degree or so by which the seasons alone move two neighbours apart. A day is a spike, and is smoothed away, if
+    it lies more than ``spike_c`` from the median of itself and the ``spike_days`` days on either side.
     """
 
     neighbours: int = 6
@@ -28,6 +29,7 @@ class ShiftRules:
     min_shift_c: float = 1.5
     min_standard_errors: float = 5.0
     spike_c: float = 5.0
+    spike_days: int = 3
     same_event_days: int = 15
 
 
@@ -56,10 +58,14 @@ def level_shifts(star: Star, rules: ShiftRules) -> DataFrame:
     This is pairwise homogenisation after Menne and Williams (2009). A lasting step in the difference of
     two neighbours could be the fault of either, so it is blamed on the one that shows it against most of
     its neighbours. ``confirmed`` is false where a single neighbour is all the evidence there is.
+
+    The ``finding`` of these rows is "shift". A location that could not be tested gets one row without a date,
+    whose ``finding`` tells why. So a location without any row was tested and is steady.
     """
     history = star.readings(codes=[MEAN_TEMPERATURE]).groupBy("location_id").count()
     testable = star.locations.join(history.where(F.col("count") >= 2 * rules.window_days), "location_id", "left_semi")
-    pairs = materialize(nearest_neighbours(materialize(testable), rules.neighbours, rules.within_m))
+    testable = materialize(testable)
+    pairs = materialize(nearest_neighbours(testable, rules.neighbours, rules.within_m))
     histories = materialize(_pair_histories(_steps(_differences(star, pairs), rules), rules))
     suspects = materialize(_suspects(histories, rules))
     # A lone witness that shifted itself at that time explains the step away.
@@ -69,11 +75,23 @@ def level_shifts(star: Star, rules: ShiftRules) -> DataFrame:
         & (F.array_min("witnesses") == F.col("culprit"))
         & (F.abs(F.datediff("date", "culprit_date")) <= rules.same_event_days)
     )
-    return star.with_location(suspects.join(culprits, explained, "left_anti"), *PLACE).select(
-        "location_id", *PLACE, "date", "shift", "neighbours_compared", "neighbours_agreeing", "confirmed"
+    shifts = suspects.join(culprits, explained, "left_anti").withColumn("finding", F.lit("shift"))
+    hurdles = {"too_few_readings": testable, "no_neighbour": pairs, "too_few_common_days": histories}
+    findings = shifts.unionByName(_untested(star.locations, hurdles), allowMissingColumns=True)
+    return star.with_location(findings, *PLACE).select(
+        "location_id", *PLACE, "finding", "date", "shift", "neighbours_compared", "neighbours_agreeing", "confirmed"
     )
 
 
+def _untested(locations: DataFrame, hurdles: dict[str, DataFrame]) -> DataFrame:
+    """The locations that one of the tables lacks, with the name of the first such table as ``finding``."""
+    rows = locations.select("location_id")
+    for name, passed in hurdles.items():
+        rows = rows.join(passed.select("location_id", F.lit(True).alias(name)).distinct(), "location_id", "left")
+    finding = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in hurdles))
+    return rows.select("location_id", finding.alias("finding")).dropna()
+
+
 def _differences(star: Star, pairs: DataFrame) -> DataFrame:
     """Own minus neighbour's temperature for each pair and common ``date``.
 
@@ -97,14 +115,18 @@ def _steps(differences: DataFrame, rules: ShiftRules) -> DataFrame:
     size = rules.window_days
     by_date = Window.partitionBy(*_PAIR).orderBy("date")
     whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    usual = F.median("difference").over(Window.partitionBy(*_PAIR))
-    despiked = F.least(F.greatest(F.col("difference") - usual, F.lit(-rules.spike_c)), F.lit(rules.spike_c))
+    # A running median follows a step of any height exactly, and ignores what lasts only a few days.
+    nearby = (F.lead("difference", offset).over(by_date) for offset in range(-rules.spike_days, rules.spike_days + 1))
+    usual = F.get("nearby", F.shiftright(F.size("nearby"), 1))
+    despiked = F.when(F.abs(F.col("difference") - usual) > rules.spike_c, usual).otherwise(F.col("difference"))
     level, before, after = F.col("level"), F.col("before"), F.col("after")
     total = F.col("total")
     # Day-to-day changes give the scatter without being inflated by the shift itself.
     variance = F.avg(F.col("change") * F.col("change")).over(whole) / 2
     return (
-        differences.select(*_PAIR, "date", despiked.alias("level"))
+        differences.withColumn("nearby", F.array(*nearby))
+        .withColumn("nearby", F.sort_array(F.array_compact("nearby")))
+        .select(*_PAIR, "date", despiked.alias("level"))
         .withColumns(
             {
                 "total": F.sum(level).over(by_date.rowsBetween(Window.unboundedPreceding, 0)),

@@ -102,6 +102,8 @@ def test_only_lasting_shifts_are_found_and_blamed_on_the_right_location(spark):
         2: lambda day: -3.0 * (day >= 150) - 2.5 * (day >= 550),
         3: lambda day: 4.0 * (400 <= day < 470),
         4: lambda day: 60.0 * (day in (200, 201, 640)),
+        5: lambda day: 15.0 * (day >= 480),
+        6: lambda day: 8.0 * (day >= 100) + 8.0 * (day >= 190) - 40.0 * (day == 195),
         20: lambda day: 2.5 * (day >= 350),
     }
     town = [location(number, f"Town {number}", latitude=10 + number / 100) for number in range(8)]
@@ -115,10 +117,16 @@ def test_only_lasting_shifts_are_found_and_blamed_on_the_right_location(spark):
         if chance.random() < 0.97
     ]
 
-    shifts = level_shifts(make_star(spark, town + island, facts), ShiftRules())
+    untested = [location(30, "New", latitude=10), location(31, "Remote", latitude=70)]
+    facts += [fact(31, day, "temperature_2m_mean", 1.0) for day in days]
 
-    found = rows_of(shifts, "location_id", "date", "shift", "confirmed")
+    shifts = level_shifts(make_star(spark, town + island + untested, facts), ShiftRules())
+
+    reasons = rows_of(shifts.where("finding <> 'shift'"), "location_id", "finding")
+    assert reasons == [(30, "too_few_readings"), (31, "no_neighbour")]
+    found = rows_of(shifts.where("finding = 'shift'"), "location_id", "date", "shift", "confirmed")
     planted = [(1, 300, 2.0, True), (2, 150, -3.0, True), (2, 550, -2.5, True)]
+    planted += [(5, 480, 15.0, True), (6, 100, 8.0, True), (6, 190, 8.0, True)]
     planted += [(20, 350, 2.5, False), (21, 350, -2.5, False)]
     assert [(row[0], row[3]) for row in found] == [(row[0], row[3]) for row in planted]
     for (_, day, shift, _), (_, index, size, _) in zip(found, planted, strict=True):
