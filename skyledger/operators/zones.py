@@ -15,6 +15,7 @@ FEATURES = ("mean_temperature", "temperature_spread", "mean_precipitation")
 
 _MAX_ITERATIONS = 200
 _SETTLED_SHIFT = 1e-4
+_SETTLED_SHARE = 0.98
 _CONSTANT_SPREAD = 1e-12
 _SEED = 1
 
@@ -71,7 +72,8 @@ def _standardized(features: DataFrame) -> Column:
 def _centres(points: DataFrame, zones: int) -> list[Centre]:
     """Run MLlib's k-means, and finish with Lloyd steps of our own if it leaves a cluster empty.
 
-    An empty cluster is restarted at the point that lies farthest from its centre.
+    An empty cluster is restarted at the point that lies farthest from its centre. Raises ``RuntimeError`` if
+    the steps run out while over 2% of the points would still change their cluster.
     """
     kmeans = KMeans(k=zones, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_SETTLED_SHIFT)
     model = kmeans.fit(points.select(array_to_vector("point").alias("features")))
@@ -86,12 +88,21 @@ def _centres(points: DataFrame, zones: int) -> list[Centre]:
             )
             .collect()
         )
+        clusters.sort()
         outlier = max(cluster.farthest for cluster in clusters)
         refill = [outlier.point] if len(clusters) < zones and outlier.distance > _CONSTANT_SPREAD**2 else []
         if not refill and all(math.dist(c.mean, centres[c.cluster]) <= _SETTLED_SHIFT for c in clusters):
-            break
-        centres = [cluster.mean for cluster in clusters] + refill
-    return centres
+            return centres
+        previous, centres = centres, [cluster.mean for cluster in clusters] + refill
+    if len(centres) != len(previous) or refill or _share_staying(points, previous, centres) < _SETTLED_SHARE:
+        raise RuntimeError(f"The zones have not settled after {_MAX_ITERATIONS} steps")
+    return previous
+
+
+def _share_staying(points: DataFrame, centres: list[Centre], means: list[Centre]) -> float:
+    """The share of points to which no cluster's mean is nearer than their own cluster's."""
+    stays = _nearest(centres)["cluster"] == _nearest(means)["cluster"]
+    return points.agg(F.avg(stays.cast("int"))).first()[0]
 
 
 def _nearest(centres: list[Centre]) -> Column:
