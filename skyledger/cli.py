@@ -26,13 +26,15 @@ from skyledger.sources.inputs import read_star
 from skyledger.sources.location_files import read_location_list
 from skyledger.sources.service import RecordedService
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming.payloads import Ingestion
+from skyledger.streaming.ingestion import Ingestion
 
 logger = logging.getLogger(__name__)
 
 EXIT_FATAL = 1
 EXIT_BAD_ARGUMENTS = 2
 
+_LIST_HELP = "a location list: a JSON file, or a table whose name ends in .parquet"
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
@@ -56,7 +58,7 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Load a date range for the listed locations."""
+    """Load a date range for the listed locations. Repeat the command to resume a run that broke off."""
     return _load(spark, args, DateRange(args.since, args.until), args.cities)
 
 
@@ -66,8 +68,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load payload files as they land, unattended."""
-    job = Ingestion(_open_warehouse(spark, args), read_location_list(spark, args.locations))
+    """Load payload files as they land, unattended, following any edits of the location list."""
+    job = Ingestion(_open_warehouse(spark, args), lambda: read_location_list(spark, args.locations))
     job.start(args.landing, args.interval, args.files_per_batch).awaitTermination()
 
 
@@ -143,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--lookback", type=int, default=loading.LOOKBACK_DAYS, help="days before --as-of")
 
     follow = command("follow", _follow)
-    follow.add_argument("--locations", required=True, help="a JSON location list")
+    follow.add_argument("--locations", required=True, help=_LIST_HELP)
     follow.add_argument("--landing", required=True, help="the folder in which payload files land")
     follow.add_argument("--interval", help='such as "5 minutes"; without it, stop when caught up')
     follow.add_argument("--files-per-batch", type=int)
@@ -158,7 +160,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_load_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--locations", required=True, help="a JSON location list")
+    parser.add_argument("--locations", required=True, help=_LIST_HELP)
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--service-url", help="fetch from the weather service at this address")
     source.add_argument("--recording", help="fetch from this table of recorded HTTP tries")

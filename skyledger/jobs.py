@@ -18,8 +18,10 @@ from skyledger.plans import (
     onboarding,
     payloads,
     quality,
+    repairs,
     setup,
 )
+from skyledger.streaming import ingestion as ingestion_streams
 from skyledger.streaming import measurements as measurement_streams
 from skyledger.streaming import payloads as payload_streams
 from skyledger.streaming import service_health
@@ -34,10 +36,12 @@ _MODULES = (
     dashboard,
     exports,
     quality,
+    repairs,
     history,
     analyses,
     geography,
     models,
+    ingestion_streams,
     payload_streams,
     measurement_streams,
     service_health,

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.text import alphabetical, place_label
+from skyledger.operators import stats
 from skyledger.operators.ordering import number_rows
 from skyledger.operators.star import Star
-from skyledger.schemas import PLACE
+from skyledger.schemas import PLACE, SERIES
 
 # The menu's headings, which are Portuguese. Any other category is shown under its own name.
 CATEGORY_LABELS = {
@@ -53,6 +54,24 @@ def variable_menu(variables: DataFrame, default_code: str) -> DataFrame:
     )
 
 
+def variable_holdings(star: Star) -> DataFrame:
+    """The variable catalog with each variable's facts: how many, at how many locations, and their statistics."""
+    held = (
+        star.facts.groupBy(*SERIES)
+        .agg(*stats.tally())
+        .groupBy("variable_id")
+        .agg(F.count("*").alias("locations"), *stats.merge_tallies())
+    )
+    return star.variables.join(held, "variable_id", "left").select(
+        *variable_catalog(star.variables).columns,
+        F.coalesce("locations", F.lit(0)).alias("locations"),
+        F.coalesce("row_count", F.lit(0)).alias("measurements"),
+        "min_value",
+        "max_value",
+        stats.tally_mean().alias("avg_value"),
+    )
+
+
 def row_counts(star: Star) -> DataFrame:
     """One row with the numbers of locations, variables and measurements."""
     tables = {"locations": star.locations, "variables": star.variables, "measurements": star.facts}

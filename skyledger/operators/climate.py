@@ -15,7 +15,6 @@ from skyledger.variables import (
     MEAN_TEMPERATURE,
     MIN_TEMPERATURE,
     PRECIPITATION,
-    STANDARD_CODES,
     WET_DAY_MM,
 )
 
@@ -90,7 +89,7 @@ def annual_indices(star: Star) -> DataFrame:
         return total(code, condition.cast("int")).cast("int")
 
     totals = (
-        star.readings("year", codes=star.variable_ids)
+        star.of_known_variables(star.readings("year"))
         .groupBy(*key)
         .agg(
             days(MIN_TEMPERATURE, value < FROST_C).alias("frost_days"),
@@ -149,18 +148,21 @@ def correlations(star: Star) -> DataFrame:
 
     A day's few readings are paired inside one row, and the pairs are aggregated before they are shuffled.
     """
-    codes = sorted({*star.variable_ids, *STANDARD_CODES})
-    columns = {f"value_{place}": code for place, code in enumerate(codes)}
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    codes = star.variables.select("variable_id", "code")
+    in_order = F.least("code_a", "code_b").alias("variable_a"), F.greatest("code_a", "code_b").alias("variable_b")
     return (
-        star.side_by_side(star.readings(), columns)
-        .select("location_id", F.array(*columns).alias("day"))
-        .select("*", F.posexplode("day").alias("variable_a", "a"))
-        .select("*", F.posexplode("day").alias("variable_b", "b"))
-        .where((F.col("variable_a") < F.col("variable_b")) & F.col("a").isNotNull() & F.col("b").isNotNull())
-        .groupBy("location_id", "variable_a", "variable_b")
+        star.readings()
+        .groupBy("location_id", "date")
+        .agg(F.collect_list(F.struct("variable_id", "value")).alias("day"))
+        .select("location_id", "day", F.inline("day").alias("id_a", "a"))
+        .select("location_id", "id_a", "a", F.inline("day").alias("id_b", "b"))
+        .where(F.col("id_a") < F.col("id_b"))
+        .groupBy("location_id", "id_a", "id_b")
         .agg(F.count("*").alias("days"), F.when(both_vary, pearson).alias("correlation"))
         .where(F.col("days") >= MIN_CORRELATED_DAYS)
-        .withColumns({name: F.get(F.lit(codes), F.col(name)) for name in ("variable_a", "variable_b")})
+        .join(codes.toDF("id_a", "code_a"), "id_a")
+        .join(codes.toDF("id_b", "code_b"), "id_b")
+        .select("location_id", *in_order, "days", "correlation")
     )

@@ -19,7 +19,7 @@ def coverage(star: Star) -> DataFrame:
     from the last reading to the newest in the warehouse.
     """
     present = materialize(
-        runs.day_stretches(star.readings(codes=star.variable_ids), SERIES)
+        runs.day_stretches(star.of_known_variables(star.readings()), SERIES)
         .withColumn("gap", runs.gap_before(SERIES))
         .groupBy(*SERIES)
         .agg(
@@ -33,7 +33,7 @@ def coverage(star: Star) -> DataFrame:
     )
     newest = present.agg(F.max("last_date")).scalar()
     return (
-        star.locations.select("location_id", F.explode(star.every_variable_id()).alias("variable_id"))
+        star.with_every_variable(star.locations.select("location_id"), spread_by="location_id")
         .join(present.withColumn("days_behind", F.datediff(newest, "last_date")), list(SERIES), "left")
         .fillna(0, ["readings"])
         .transform(star.with_variable)

@@ -10,7 +10,7 @@ from skyledger.functions.dates import DateRange, date_id, day_name, day_of_week,
 from skyledger.functions.text import matches_any
 from skyledger.operators.ordering import number_rows
 from skyledger.schemas import PLACE
-from skyledger.variables import STANDARD_VARIABLES
+from skyledger.variables import DESCRIPTIONS, STANDARD_VARIABLES
 
 _LOCATION_DETAILS = ("latitude", "longitude", "timezone")
 _VARIABLE_TEXTS = ("name", "unit", "category", "description")
@@ -35,15 +35,12 @@ def calendar_days(spark: SparkSession, span: DateRange) -> DataFrame:
 
 def standard_catalog(spark: SparkSession) -> DataFrame:
     """The standard variables as a catalog, for a warehouse that brings none of its own."""
-    entries = [
-        F.struct(*(F.lit(text).alias(field) for field, text in variable._asdict().items()))
-        for variable in STANDARD_VARIABLES
-    ]
+    described = (own._asdict() | {"description": DESCRIPTIONS[own.code]} for own in STANDARD_VARIABLES)
+    entries = [F.struct(*(F.lit(text).alias(field) for field, text in texts.items())) for texts in described]
     return (
         spark.range(0, 1, numPartitions=1)
         .select(F.posexplode(F.array(*entries)))
         .select((F.col("pos") + 1).cast("long").alias("entry_no"), "col.*")
-        .withColumn("description", F.lit(None).cast("string"))
     )
 
 

@@ -1,27 +1,28 @@
 """Answering a whole table of dashboard requests in one pass over the facts.
 
-Three things keep this cheap when many requests ask for the same few cities:
+Four things keep this cheap when many requests ask for the same few cities:
 
 - Identical requests are answered once, as a bundle with a bounded list of ``request_ids``.
-- Facts are packed into one block per series and month, with its tally. A request reads single days only in
-  the months at the two ends of its range.
-- Requests meet blocks by location, variable and year, which spreads a popular city over many tasks. Both
+- Only facts that some request may want are read on. Variables and dates reach the scan, and a filter of bounded
+  size follows it.
+- Facts are tallied per series and month before they are shuffled. Single days travel only for daily series, and
+  for the months that some range cuts through.
+- Requests meet tallies by location, variable and year, which spreads a popular city over many tasks. Both
   sides of that join come straight from a shuffle, so adaptive execution can split it further.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.evaluation import let
 from skyledger.functions.numbers import hash_bucket
 from skyledger.operators import series, stats
-from skyledger.operators.skew import is_small
-from skyledger.operators.star import Dimensions, Star
+from skyledger.operators.star import Dimensions, Selection, Star
 from skyledger.schemas import PLACE, SERIES
 from skyledger.scratch import materialize
 
 _BUNDLE_ID_BITS = 10
 _LOCATION_SHARDS = 1024
+_SERIES_SLOTS = 65_536
 _FILTERS = ("cities", "codes", "first_day", "last_day", "resolution")
 
 
@@ -33,10 +34,12 @@ def rejected(requests: DataFrame) -> DataFrame:
 
 def series_pieces(requests: DataFrame, star: Star) -> DataFrame:
     """The answers to series requests, as packed points (``data``) per bundle, series and month."""
-    blocks = _selected_blocks(_bundles(requests.where(_has_known_resolution()), star), star)
-    monthly_point = F.array(F.struct(F.col("month").alias("date"), stats.tally_mean().alias("value")))
-    data = F.when(F.col("resolution") == series.MONTHLY, monthly_point).otherwise(F.col("data"))
-    return blocks.select("request_ids", *SERIES, *PLACE, data.alias("data"))
+    selected = _selected_series(_bundles(requests.where(_has_known_resolution()), star), star)
+    key, is_monthly = ("request_ids", *SERIES, *PLACE), F.col("resolution") == series.MONTHLY
+    monthly_point = F.struct(F.col("month").alias("date"), stats.tally_mean().alias("value"))
+    monthly = _selected_tallies(selected.where(is_monthly), star).groupBy(*key, "month").agg(*stats.merge_tallies())
+    daily = _selected_points(selected.where(~is_monthly), star)
+    return daily.select(*key, "data").union(monthly.select(*key, F.array(monthly_point)))
 
 
 def flat_answers(pieces: DataFrame, known: Dimensions) -> DataFrame:
@@ -54,7 +57,7 @@ def statistics_answers(requests: DataFrame, star: Star) -> DataFrame:
     """The statistics per city name and variable that each request selects. Resolutions play no part."""
     bundles = _bundles(requests.withColumn("aggregation", F.lit(series.DAILY)), star)
     return (
-        _selected_blocks(bundles, star)
+        _selected_tallies(_selected_series(bundles, star), star)
         .groupBy("request_ids", "city", "variable_id")
         .agg(*stats.merge_tallies())
         .select("request_ids", "city", "variable_id", *stats.tally_statistics())
@@ -71,12 +74,16 @@ def page_views(requests: DataFrame, star: Star) -> DataFrame:
     first_code = F.get("variables", 0)
     shown = requests.where(_has_known_resolution() & (F.size("locations") > 0) & first_code.isNotNull())
     bundles = _bundles(shown.withColumn("variables", F.array(first_code)), star)
-    block_points = F.when(F.col("resolution") == series.MONTHLY, 1).otherwise(F.col("row_count"))
+    cut_month = F.when(F.col("day").isNotNull(), F.col("month"))
+    cut_months = F.size(F.array_compact(F.array_distinct(F.array(F.min(cut_month), F.max(cut_month)))))
+    points = F.when(F.col("resolution") == series.MONTHLY, F.col("months")).otherwise(F.col("row_count"))
     counts = {"series_count": F.count("*"), "point_count": F.sum("points"), "measurements": F.sum("row_count")}
     headlines = (
-        _selected_blocks(bundles, star)
+        _selected_tallies(_selected_series(bundles, star), star)
+        .groupBy("request_ids", "resolution", "city", "location_id")
+        .agg(*stats.merge_tallies(), (F.count_if(F.col("day").isNull()) + cut_months).alias("months"))
         .groupBy("request_ids", "city")
-        .agg(*stats.merge_tallies(), F.sum(block_points).alias("points"))
+        .agg(*stats.merge_tallies(), F.sum(points).alias("points"))
         .withColumn("avg_value", stats.tally_mean())
         .groupBy("request_ids")
         .agg(*(count.alias(name) for name, count in counts.items()), *stats.headline_extremes(), stats.headline_mean())
@@ -133,59 +140,91 @@ def _selected_series(bundles: DataFrame, known: Dimensions) -> DataFrame:
 
     A bundle without a city filter asks every shard of the locations, so no single key or task gets them all.
     """
-    locations = known.locations.select("location_id", *PLACE)
+    locations, bundles = known.locations.select("location_id", *PLACE), _with_variables(bundles, known)
     names = bundles.withColumn("name", F.explode("cities"))
     by_name = names.join(locations.withColumn("name", F.lower("city")), "name").drop("name")
     every_shard = F.sequence(F.lit(0), F.lit(_LOCATION_SHARDS - 1))
     shards = bundles.where(F.col("cities").isNull()).withColumn("shard", F.explode(every_shard))
     by_shard = shards.join(locations.withColumn("shard", hash_bucket(_LOCATION_SHARDS, "location_id")), "shard")
-    asked_ids = F.array_compact(F.transform("codes", known.variable_id))
+    return materialize(by_name.unionByName(by_shard.drop("shard")).drop("cities"))
+
+
+def _with_variables(bundles: DataFrame, known: Dimensions) -> DataFrame:
+    """One row per bundle and known variable that it asks for."""
+    named = bundles.withColumn("code", F.explode("codes")).join(known.variables.select("code", "variable_id"), "code")
+    unfiltered = known.with_every_variable(bundles.where(F.col("codes").isNull()), spread_by="request_ids")
+    return named.drop("code").unionByName(unfiltered).drop("codes")
+
+
+def _selected_tallies(selected: DataFrame, star: Star) -> DataFrame:
+    """Each selection with the tallies that it is made of: whole months (``day`` is null) and single days."""
+    month, day, no_day = F.col("month"), F.col("day"), F.lit(None).cast("date")
+    grains = F.when(F.array_contains("cut_months", month), F.array(no_day, "date")).otherwise(F.array(no_day))
+    tallies = (
+        _wanted_facts(selected, star)
+        .withColumn("day", F.explode(grains))
+        .groupBy(*SERIES, "month", "day")
+        .agg(*stats.tally())
+        .withColumn("period", F.when(day.isNull(), F.year(month)).otherwise(_month_number(month)))
+    )
+    periods = F.concat(_years(), F.transform(_cut_months(), _month_number))
     return (
-        by_name.unionByName(by_shard.drop("shard"))
-        .withColumn("variable_id", F.explode(F.coalesce(asked_ids, known.every_variable_id())))
-        .drop("cities", "codes")
+        selected.withColumn("period", F.explode(periods))
+        .join(tallies, [*SERIES, "period"])
+        .where(F.col("first_day") <= F.coalesce(day, month))
+        .where(F.coalesce(day, F.last_day(month)) <= F.col("last_day"))
     )
 
 
-def _selected_blocks(bundles: DataFrame, star: Star) -> DataFrame:
-    """One row per bundle, series and month with selected facts: their points (``data``) and their tally."""
+def _selected_points(selected: DataFrame, star: Star) -> DataFrame:
+    """Each selection with its daily points, packed month by month into ``data``."""
     month, first_day, last_day = F.col("month"), F.col("first_day"), F.col("last_day")
-    selected = _selected_series(bundles, star)
-    blocks = (
-        _facts_worth_packing(star, selected)
-        .groupBy(*SERIES, "month")
-        .agg(series.packed_points().alias("data"))
-        .withColumns({"year": F.year(month), "month_end": F.last_day(month), "tally": _tally(F.col("data"))})
-    )
-    whole_month = (first_day <= month) & (F.col("month_end") <= last_day)
+    blocks = _wanted_facts(selected, star).groupBy(*SERIES, "month").agg(series.packed_points().alias("data"))
+    whole_month = (first_day <= month) & (F.last_day(month) <= last_day)
     days_in_range = F.filter("data", lambda point: point["date"].between(first_day, last_day))
-    any_day_in_range = F.exists("data", lambda point: point["date"].between(first_day, last_day))
     return (
-        selected.withColumn("year", F.explode(F.sequence(F.year(first_day), F.year(last_day))))
-        .join(blocks, [*SERIES, "year"])
-        .where((month <= last_day) & (F.col("month_end") >= first_day) & (whole_month | any_day_in_range))
+        selected.withColumn("year", F.explode(_years()))
+        .join(blocks.withColumn("year", F.year(month)), [*SERIES, "year"])
+        .where((month <= last_day) & (F.last_day(month) >= first_day))
         .withColumn("data", F.when(whole_month, F.col("data")).otherwise(days_in_range))
-        .withColumn("tally", F.when(whole_month, F.col("tally")).otherwise(_tally(F.col("data"))))
-        .select("request_ids", "resolution", *SERIES, *PLACE, "month", "data", "tally.*")
+        .where(F.size("data") > 0)
     )
 
 
-def _facts_worth_packing(star: Star, selected: DataFrame) -> DataFrame:
-    """The dated facts; only those of the selected series if these are few enough to filter without a shuffle."""
-    wanted = materialize(selected.select(*SERIES).distinct())
-    facts = star.dated_facts()
-    return facts.join(F.broadcast(wanted), list(SERIES), "left_semi") if is_small(wanted) else facts
-
-
-def _tally(data: Column) -> Column:
-    """The tally of an array of points, with the fields of ``stats.tally``."""
-    return let(
-        F.array_compact(data["value"]),
-        lambda values: F.struct(
-            F.array_min(values).alias("min_value"),
-            F.array_max(values).alias("max_value"),
-            F.aggregate(values, F.lit(0.0), lambda total, value: total + value).alias("sum_value"),
-            F.size(values).cast("long").alias("value_count"),
-            F.size(data).cast("long").alias("row_count"),
-        ),
+def _wanted_facts(selected: DataFrame, star: Star) -> DataFrame:
+    """The dated facts that may be selected, with the ``cut_months`` of their series.
+
+    The selections are summed up per hash slot of series. Slots and calendar bound the size of that summary, so
+    it can be broadcast however many requests there are.
+    """
+    first_day, last_day = F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
+    start, end, variable_ids = selected.agg(first_day, last_day, F.collect_set("variable_id")).first()
+    slot = hash_bucket(_SERIES_SLOTS, *SERIES).alias("slot")
+    slots = (
+        selected.withColumn("cut_month", F.explode_outer(_cut_months()))
+        .groupBy(slot)
+        .agg(first_day, last_day, F.collect_set("cut_month").alias("cut_months"))
+    )
+    return (
+        star.select(Selection(start=start, end=end))
+        .dated_facts()
+        .where(F.col("variable_id").isin(variable_ids))
+        .select("*", slot)
+        .join(F.broadcast(slots), "slot")
+        .where(F.col("date").between(F.col("first_day"), F.col("last_day")))
     )
+
+
+def _years() -> Column:
+    return F.sequence(F.year("first_day"), F.year("last_day"))
+
+
+def _cut_months() -> Column:
+    """The months, two at most, of which a range holds only a part."""
+    first = F.when(F.dayofmonth("first_day") > 1, F.trunc("first_day", "month"))
+    last = F.when(F.col("last_day") < F.last_day("last_day"), F.trunc("last_day", "month"))
+    return F.array_distinct(F.array_compact(F.array(first, last)))
+
+
+def _month_number(month: Column) -> Column:
+    return F.year(month) * 100 + F.month(month)

@@ -16,11 +16,14 @@ from skyledger.functions.dates import CALENDAR, OTHER_MONTHS, DateRange
 from skyledger.functions.numbers import hash_bucket, is_finite
 from skyledger.functions.text import matches_any
 from skyledger.operators.dimensions import calendar_days
+from skyledger.operators.load_order import LoadOrder
 from skyledger.schemas import SERIES
+from skyledger.variables import STANDARD_CODES
 
-MAX_VARIABLES = 10_000
 MAX_PUSHED_LOCATIONS = 200
 
+_VARIABLE_SHARDS = 256
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -41,24 +44,28 @@ class Dimensions:
     calendar: DateRange = CALENDAR
 
     @cached_property
-    def variable_ids(self) -> dict[str, int]:
-        """The id of every code. Variables are a vocabulary that does not grow with the measurements."""
-        rows = self.variables.select("code", "variable_id").take(MAX_VARIABLES + 1)
-        if len(rows) > MAX_VARIABLES:
-            raise ValueError(f"dim_variable holds more than {MAX_VARIABLES} variables")
-        return dict(rows)
+    def standard_ids(self) -> dict[str, int]:
+        """The ids of the standard codes that are known."""
+        return self._look_up(STANDARD_CODES)
+
+    def variable_ids(self, *codes: str) -> dict[str, int]:
+        """The ids of those of ``codes`` that are known. No other row of the dimension is collected."""
+        found = self.standard_ids if set(codes) <= set(STANDARD_CODES) else self._look_up(codes)
+        return {code: found[code] for code in codes if code in found}
 
     def is_variable(self, *codes: str) -> Column:
         """A test on ``variable_id`` with literal ids, which reaches the Parquet scan."""
-        return F.col("variable_id").isin([self.variable_ids[c] for c in codes if c in self.variable_ids])
+        return F.col("variable_id").isin(list(self.variable_ids(*codes).values()))
 
-    def variable_id(self, code: Column) -> Column:
-        """The id of a code, or null if it is unknown."""
-        codes = F.lit(list(self.variable_ids)).cast("array<string>")
-        return F.try_element_at(F.map_from_arrays(codes, self.every_variable_id()), code)
+    def of_known_variables(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.variables, "variable_id", "left_semi").select(*rows.columns)
 
-    def every_variable_id(self) -> Column:
-        return F.lit(list(self.variable_ids.values())).cast("array<bigint>")
+    def with_every_variable(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Each row once for every ``variable_id``. Rows meet the variables in shards, however many there are."""
+        shards = F.explode(F.sequence(F.lit(0), F.lit(_VARIABLE_SHARDS - 1)))
+        offered = self.variables.select("variable_id", shards.alias("_shard"))
+        sharded = rows.withColumn("_shard", hash_bucket(_VARIABLE_SHARDS, spread_by))
+        return sharded.join(offered, "_shard").drop("_shard")
 
     def with_variable(self, rows: DataFrame, *labels: str) -> DataFrame:
         """Swap ``variable_id`` for the code ``variable`` and further labels; drop unknown variables."""
@@ -71,16 +78,21 @@ class Dimensions:
         """Add columns of the location dimension; drop unknown locations."""
         return rows.join(self.locations.select("location_id", *labels), "location_id")
 
+    def _look_up(self, codes: Sequence[str]) -> dict[str, int]:
+        return dict(self.variables.where(F.col("code").isin(list(codes))).select("code", "variable_id").collect())
+
 
 @dataclass(frozen=True, kw_only=True)
 class Star(Dimensions):
     """The dimensions with their facts.
 
-    ``buckets`` is set if the facts carry a warehouse's partition columns ``month_id`` and ``bucket``.
+    ``buckets`` is set if the facts carry a warehouse's partition columns ``month_id`` and ``bucket``, and
+    ``load_order`` explains their ``load_no``.
     """
 
     facts: DataFrame
     buckets: int | None = None
+    load_order: LoadOrder = LoadOrder()
 
     def select(self, selection: Selection) -> "Star":
         """Narrow the star, turning each filter into a test on the facts' own columns."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import catalogs, requests, series, stats
 from skyledger.operators.star import Selection
-from skyledger.scratch import materialize, new_folder
+from skyledger.scratch import materialize, run_folder
 from skyledger.sources.inputs import read_dimensions, read_input, read_star
 from skyledger.variables import MEAN_TEMPERATURE
 
@@ -49,7 +49,7 @@ def daily_series(
     """The daily series of each city name and variable as nested records, which are also written as JSON."""
     star = read_star(spark, data_dir).select(Selection(cities, variables, since, until))
     records = materialize(series.nested(series.points(star, series.DAILY), star))
-    _write_json(records.orderBy("city", "variable"), output_dir or new_folder(spark, "daily-series"))
+    _write_json(records.orderBy("city", "variable"), run_folder(spark, output_dir, "daily-series"))
     return records
 
 
@@ -66,7 +66,7 @@ def monthly_series(
     star = read_star(spark, data_dir).select(Selection(cities, variables, since, until))
     points = materialize(series.points(star, series.MONTHLY))
     records = series.nested(points, star).orderBy("city", "variable")
-    _write_json(records, output_dir or new_folder(spark, "monthly-series"))
+    _write_json(records, run_folder(spark, output_dir, "monthly-series"))
     return series.labelled(points, star)
 
 
@@ -129,7 +129,7 @@ def answer_series_requests(spark: SparkSession, data_dir: str, output_dir: str |
     ``output_dir`` gets the answers as nested JSON under ``answers``, and the requests with an unknown
     aggregation under ``rejected``.
     """
-    folder = output_dir or new_folder(spark, "series-answers")
+    folder = run_folder(spark, output_dir, "series-answers")
     star = read_star(spark, data_dir)
     asked = read_input(spark, data_dir, "dashboard_requests")
     pieces = materialize(requests.series_pieces(asked, star))

@@ -1,5 +1,6 @@
 """From location lists to landed answers of the weather service."""
 
+import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
@@ -10,17 +11,19 @@ from skyledger.functions.dates import DateRange
 from skyledger.operators.dimensions import select_locations
 from skyledger.plans.loading import HISTORY_START
 from skyledger.schemas import REQUEST
-from skyledger.scratch import new_folder, write_and_read
+from skyledger.scratch import run_folder, write_and_read
 from skyledger.sources import location_files
 from skyledger.sources.http_service import HttpService
 from skyledger.sources.inputs import read_input
-from skyledger.sources.service import RecordedService, build_requests, fetch_run
+from skyledger.sources.service import RecordedService, build_requests, fetch_waves, read_landed
+
+logger = logging.getLogger(__name__)
 
 
 def read_location_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The entries of all hand-edited location lists. The rejected files and why go to ``output_dir``."""
     checked = location_files.check_files(read_input(spark, data_dir, "location_files"))
-    location_files.rejected_files(checked).write.json(output_dir or new_folder(spark, "rejected-files"))
+    location_files.rejected_files(checked).write.json(run_folder(spark, output_dir, "rejected-files"))
     return location_files.file_entries(checked)
 
 
@@ -41,7 +44,7 @@ def fetch_payloads(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Replay every recorded request with retries, and land its body or its failure."""
     attempts = read_input(spark, data_dir, "fetch_attempts")
     answers = RecordedService(attempts).fetch(attempts.select(*REQUEST).distinct())
-    return write_and_read(answers, output_dir or new_folder(spark, "payloads"))
+    return write_and_read(answers, run_folder(spark, output_dir, "payloads"))
 
 
 def fetch_from_live_service(
@@ -56,5 +59,7 @@ def fetch_from_live_service(
     """Fetch the listed locations from the service at ``service_url``, and land the answers as raw payloads."""
     period = DateRange(since, until or date.today())
     requests = build_requests(select_locations(read_input(spark, data_dir, "location_list"), cities), period)
-    answers = fetch_run(HttpService(service_url), requests, datetime.now(UTC))
-    return write_and_read(answers, output_dir or new_folder(spark, "payloads"))
+    folder = run_folder(spark, output_dir, "payloads")
+    for number, _ in enumerate(fetch_waves(HttpService(service_url), requests, datetime.now(UTC), folder), start=1):
+        logger.info("Landed wave %d", number)
+    return read_landed(spark, folder)

@@ -1,7 +1,7 @@
 """Jobs that fit models to the stored readings.
 
 The forecasts learn from the days before ``test_from`` and are scored on the rest. They save ``model`` and
-``errors.json`` in ``output_dir``, and predict with the model as loaded from there.
+``errors.json`` in a new folder under ``output_dir``, and predict with the model as loaded from there.
 """
 
 import json
@@ -17,7 +17,7 @@ from skyledger.filesystem import FileSystem
 from skyledger.operators import forecasts, trends, zones
 from skyledger.operators.forecasts import mean_squared_error
 from skyledger.operators.star import Selection
-from skyledger.scratch import materialize, new_folder, write_and_read
+from skyledger.scratch import materialize, run_folder, write_and_read
 from skyledger.sources.inputs import read_star
 
 logger = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ def forecast_next_day_temperature(
     spark: SparkSession, data_dir: str, test_from: date = date(2024, 10, 1), output_dir: str | None = None
 ) -> DataFrame:
     """Forecast each day's mean temperature from the days before it."""
-    folder = output_dir or new_folder(spark, "temperature-forecast")
+    folder = run_folder(spark, output_dir, "temperature-forecast")
     examples = materialize(forecasts.temperature_examples(read_star(spark, data_dir)))
     scored = _train_and_score(examples, F.col("date") < test_from, forecasts.TEMPERATURE_FEATURES, folder)
     _report_errors(
@@ -53,7 +53,7 @@ def forecast_wet_day(
     spark: SparkSession, data_dir: str, test_from: date = date(2024, 10, 1), output_dir: str | None = None
 ) -> DataFrame:
     """Forecast the chance that a day is wet from its location and whether the day before was."""
-    folder = output_dir or new_folder(spark, "wet-day-forecast")
+    folder = run_folder(spark, output_dir, "wet-day-forecast")
     star = read_star(spark, data_dir)
     eve = test_from - timedelta(days=1)
     training = forecasts.wet_day_examples(star.select(Selection(end=eve)))
@@ -75,7 +75,7 @@ def estimate_apparent_temperature(
 
     The estimates, those of the test days included, go to ``estimates`` and never among the measured facts.
     """
-    folder = output_dir or new_folder(spark, "apparent-temperature")
+    folder = run_folder(spark, output_dir, "apparent-temperature")
     examples = materialize(forecasts.apparent_examples(read_star(spark, data_dir)))
     is_training = (F.col("date") < test_from) & F.col("actual").isNotNull()
     scored = _train_and_score(examples, is_training, forecasts.APPARENT_FEATURES, folder)
@@ -97,7 +97,7 @@ def climate_zones(
     """Cluster locations by one year's temperature and precipitation. The zones' centres go to ``output_dir``."""
     star = read_star(spark, data_dir).select(Selection(start=date(year, 1, 1), end=date(year, 12, 31)))
     zoned = zones.assign_zones(zones.climate_features(star, min_readings), zone_count)
-    zones.zone_centres(zoned).write.parquet(output_dir or new_folder(spark, "climate-zones"))
+    zones.zone_centres(zoned).write.parquet(run_folder(spark, output_dir, "climate-zones"))
     return zoned
 
 

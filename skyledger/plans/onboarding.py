@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.load_order import PAYLOADS
 from skyledger.operators.loads import further_facts, locate
 from skyledger.operators.payloads import only_valid, parse
 from skyledger.plans.setup import store_variables
@@ -22,16 +23,18 @@ def onboard_variables(warehouse: Warehouse, catalog: DataFrame, payloads: DataFr
     """
     last_old_id = warehouse.facts.properties.get(_BACKFILL_ABOVE)
     if last_old_id is None:
-        last_old_id = max(warehouse.dimensions().variable_ids.values(), default=0)
+        last_old_id = warehouse.variables.read().agg(F.max("variable_id")).first()[0] or 0
         warehouse.facts.set_properties(**{_BACKFILL_ABOVE: last_old_id})
     store_variables(warehouse, catalog)
     known = warehouse.dimensions()
-    codes = sorted(code for code, variable_id in known.variable_ids.items() if variable_id > last_old_id)
+    added = known.variables.where(F.col("variable_id") > last_old_id)
+    codes = sorted(code for (code,) in added.select("code").collect())
     if not codes:
         warehouse.facts.set_properties(**{_BACKFILL_ABOVE: None})
         return codes
     facts = further_facts(only_valid(parse(locate(payloads, known.locations))), codes, known)
-    warehouse.facts.upsert(facts.withColumn("loaded_at", F.lit(datetime.now(UTC))), **{_BACKFILL_ABOVE: None})
+    highest_id = payloads.agg(F.max("payload_id")).first()[0]
+    warehouse.store_facts(facts, PAYLOADS, highest_id, datetime.now(UTC), **{_BACKFILL_ABOVE: None})
     return codes
 
 

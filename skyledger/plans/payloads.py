@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.payloads import VALID, distinct_payloads, only_valid, parse, to_long, variable_arrays
 from skyledger.schemas import PLACE
-from skyledger.scratch import new_folder
+from skyledger.scratch import run_folder
 from skyledger.sources.inputs import read_input
 
 _FINDINGS = ("verdict", "bad_variable", "found_length", "expected_length")
@@ -20,7 +20,7 @@ def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every payload a verdict and file it, raw body included, under ``shelf=valid`` or ``shelf=quarantine``."""
-    folder = output_dir or new_folder(spark, "validated-payloads")
+    folder = run_folder(spark, output_dir, "validated-payloads")
     payloads = distinct_payloads(read_input(spark, data_dir, "weather_payloads"))
     judged = parse(payloads).select(*payloads.columns, *_FINDINGS)
     shelf = F.when(F.col("verdict") == VALID, "valid").otherwise("quarantine")

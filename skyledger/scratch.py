@@ -1,14 +1,18 @@
 """Intermediate results that survive the loss of an executor."""
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.filesystem import FileSystem
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -29,6 +33,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/skyledger/{purpose}-{uuid4().hex}"
 
 
+def run_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
+    """A new folder for one run's files, so that a job can be repeated with the same ``output_dir``.
+
+    Names sort by the time of the run. Without an ``output_dir`` the folder lies in scratch space.
+    """
+    if output_dir is None:
+        return new_folder(spark, purpose)
+    folder = f"{output_dir}/run-{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
+    logger.info("Writing %s to %s", purpose, folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a table in scratch space.
 

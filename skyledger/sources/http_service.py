@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skyledger.functions.numbers import hash_bucket
-from skyledger.scratch import new_folder
 from skyledger.sources.service import ANSWER_SCHEMA, SUCCESS_STATUSES, RetryPolicy
 
 _QUERY_FIELDS = ("latitude", "longitude", "start_date", "end_date", "daily", "timezone")
@@ -69,8 +67,8 @@ class Pacer:
 class HttpService:
     """Fetches from ``url`` with ``senders`` parallel tasks. The rate holds for all of them, retries included.
 
-    Requests go out in waves of about ``wave_size``, each saved before the next starts, so a lost executor
-    repeats only its share of one wave. Speculative execution would send requests twice and must be off.
+    Every action on the result of ``fetch`` sends the requests. ``fetch_waves`` saves ``wave_size`` answers at a
+    time, so a lost executor repeats only its share of one wave. Speculative execution must be off.
     """
 
     url: str
@@ -92,12 +90,7 @@ class HttpService:
                 for request in batch.to_pylist():
                     yield pa.RecordBatch.from_pylist([request | self._answer(request, pacer)], arrow_schema)
 
-        folder = new_folder(requests.sparkSession, "answers")
-        waves = max(1, math.ceil(requests.count() / self.wave_size))
-        for wave in range(waves):
-            due = requests.where(hash_bucket(waves, *requests.columns) == wave)
-            due.repartition(self.senders).mapInArrow(send_all, schema).write.mode("append").parquet(folder)
-        return requests.sparkSession.read.schema(schema).parquet(folder)
+        return requests.repartition(self.senders).mapInArrow(send_all, schema)
 
     def _answer(self, request: dict[str, Any], pacer: Pacer) -> dict[str, Any]:
         query = urlencode({name: request[name] for name in _QUERY_FIELDS})

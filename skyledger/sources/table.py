@@ -7,9 +7,9 @@ goes to a new folder, and a small commit file then lists the partition folders t
     write=7123456789/month_id=202401/bucket=0/part-....parquet
 
 An interrupted write leaves only a folder that no commit names, and readers keep the state they opened.
-An upsert writes just its own rows. Where a partition has several such layers, a read picks each key's
-winner, until ``compact`` folds them into one. Nothing is ever deleted; ``unused_folders`` tells a retention
-policy what may go.
+An upsert writes just its winning rows, as a patch on top of the stored ones. A read drops the replaced rows by
+a broadcast anti-join, and patches that grow too large for that are merged in at once. Nothing is ever deleted;
+``unused_folders`` tells a retention policy what may go.
 """
 
 import json
@@ -25,10 +25,12 @@ from pyspark.sql.types import StructType
 
 from skyledger.filesystem import FileSystem
 from skyledger.functions.numbers import hash_bucket
-from skyledger.scratch import new_folder
+from skyledger.scratch import new_folder, staged
 
 MAX_LAYERS = 8
+MAX_PATCH_ROWS = 1_000_000
 _WRITE_IDS_PER_COMMIT = 10**9
+_NO_VERSION = -(2**63)
 
 Partition = tuple[int, ...]
 
@@ -42,7 +44,7 @@ class TableSpec:
     """A table's name, columns and layout.
 
     ``key`` identifies a row and orders the files; a table without one keeps all rows as they come. Of two
-    rows with one key, that with the higher ``version`` wins, then the one written later.
+    rows with one key, an upsert keeps that with the higher ``version`` columns, then the one written later.
     ``partition_by`` derives whole-number partition columns from a row, and ``bucket_by`` adds one that
     hashes the named columns. Rows with equal keys must fall into the same partition.
     """
@@ -50,15 +52,16 @@ class TableSpec:
     name: str
     schema: str
     key: Sequence[str] = ()
-    version: str | None = None
+    version: Sequence[str] = ()
     partition_by: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
     bucket_by: Sequence[str] = ()
 
 
 class Written(NamedTuple):
-    """What one write added: the partitions it touched, and a function that reads just its rows."""
+    """One upsert: the partitions and number of the rows ``offered``, and a function that reads those that won."""
 
     partitions: set[Partition]
+    offered: int
     read: Callable[[], DataFrame]
 
 
@@ -68,6 +71,7 @@ class _Commit:
     buckets: int
     folders: list[str]
     properties: dict[str, Any]
+    patch_rows: int = 0
 
 
 class Table:
@@ -90,7 +94,7 @@ class Table:
         self.spec = spec
         self._files = FileSystem(spark, root)
         self.path = self._files.qualified(f"{root}/{spec.name}")
-        self._initial_buckets = buckets
+        self._seen = _Commit(number=0, buckets=buckets, folders=[], properties={})
         self._before_commit = before_commit
         self._partition_columns = [*spec.partition_by, *(["bucket"] if spec.bucket_by else [])]
 
@@ -122,9 +126,10 @@ class Table:
         """Like ``read``, but with the partition columns, so that filters on them skip folders.
 
         ``matching`` holds some key or partition columns, and keeps only the rows that agree with one of its
-        rows. Spark would not move such a join below the shuffle that picks the winners, so it is done here.
+        rows.
         """
-        return self._current_rows(_within(self._latest().folders, partitions), matching)
+        rows = self._current_rows(self._latest(), partitions)
+        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` belong in."""
@@ -139,21 +144,29 @@ class Table:
     def set_properties(self, **properties: Any) -> None:
         self._commit(self._latest(), [], [], properties)
 
-    def append(self, rows: DataFrame, **properties: Any) -> Written:
-        """Add ``rows`` as a new layer, at a cost that does not depend on what is stored."""
+    def append(self, rows: DataFrame, **properties: Any) -> None:
+        """Add ``rows`` to a table without a key."""
         base = self._latest()
-        added = self._write(rows, base)
-        self._commit(base, [], added, properties)
-        return Written(
-            {_partition_of(folder) for folder in added},
-            lambda: self._current_rows(added).drop(*self._partition_columns),
-        )
+        self._commit(base, [], self._write(rows, base), properties)
 
     def upsert(self, rows: DataFrame, **properties: Any) -> Written:
-        """Insert or replace ``rows``, at most one per key, and compact the partitions with too many layers."""
-        written = self.append(rows, **properties)
-        self.compact(MAX_LAYERS)
-        return written
+        """Insert or replace ``rows``, at most one per key. Those with a lower version than the stored row lose."""
+        base = self._latest()
+        with staged(self._with_partition_columns(self._typed(rows), base.buckets)) as offered:
+            lowest = F.array(*(F.min(F.coalesce(name, F.lit(_NO_VERSION))) for name in self.spec.version))
+            summary = offered.groupBy(*self._partition_columns).agg(F.count("*"), lowest).collect()
+            sizes = {tuple(partition): size for *partition, size, _ in summary if size}
+            patched = sizes.keys() & set(map(_partition_of, base.folders))
+            if self.spec.version and patched:
+                floor = min(versions for *_, versions in summary)
+                offered = self._unbeaten(offered, self._current_rows(base, patched), floor)
+            added = self._write(offered, base) if sizes else []
+        self._commit(base, [], added, properties, sum(sizes[partition] for partition in patched))
+        latest = self._latest()
+        if latest.patch_rows > MAX_PATCH_ROWS or _layered(latest.folders, MAX_LAYERS):
+            self.compact()
+        hidden = ("write", *self._partition_columns)
+        return Written(set(sizes), sum(sizes.values()), lambda: self._stored_rows(added).drop(*hidden))
 
     def overwrite(self, rows: DataFrame, partitions: Collection[Partition] | None = None, **properties: Any) -> None:
         """Replace the whole table, or the given partitions, with ``rows``."""
@@ -168,38 +181,55 @@ class Table:
         ``change`` returns None to leave them as they are.
         """
         base = self._latest()
-        outdated = _within(base.folders, partitions)
-        rows = change(self._current_rows(outdated).drop(*self._partition_columns))
+        rows = change(self._current_rows(base, partitions).drop(*self._partition_columns))
         if rows is not None:
-            self._commit(base, outdated, self._write(rows, base), {})
+            self._commit(base, _within(base.folders, partitions), self._write(rows, base), {})
 
-    def compact(self, max_layers: int = 1) -> None:
-        """Rewrite the partitions that have more than ``max_layers`` layers, so that reads need no shuffle."""
-        if layered := _layered(self._latest().folders, max_layers):
+    def compact(self) -> None:
+        """Rewrite the partitions that have patches, so that reading them is a plain scan."""
+        if layered := _layered(self._latest().folders, 1):
             self.update(lambda rows: rows, layered)
 
     def _latest(self) -> _Commit:
-        path = self._files.last_match(f"{self.path}/_commits/*.json")
-        if path is None:
-            return _Commit(number=0, buckets=self._initial_buckets, folders=[], properties={})
-        return _Commit(**json.loads(self._files.read_text(path)))
-
-    def _current_rows(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
-        def wanted_rows(within: list[str]) -> DataFrame:
-            stored = self._stored_rows(within)
-            return stored if matching is None else stored.join(matching, matching.columns, "left_semi")
-
-        layered = _within(folders, _layered(folders, 1)) if self.spec.key else []
-        rows = wanted_rows(sorted(set(folders) - set(layered)))
-        if layered:
-            rows = rows.unionByName(self._winners(wanted_rows(layered)))
-        return rows.drop("write")
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        precedence = [F.desc(column) for column in (self.spec.version, "write") if column]
-        rivals = Window.partitionBy(*self.spec.key, *self._partition_columns).orderBy(*precedence)
-        # With row_number, Spark would sort before the shuffle too, in vain: a key has one row per layer.
-        return rows.withColumn("_wins", F.lag("write").over(rivals).isNull()).where("_wins").drop("_wins")
+        """Commits are listed once. After that it is enough to look for the next number."""
+        number = self._seen.number
+        if not number and (last := self._files.last_match(f"{self.path}/_commits/*.json")):
+            number = int(last.rpartition("/")[2].removesuffix(".json"))
+        while self._files.exists(self._commit_path(number + 1)):
+            number += 1
+        if number > self._seen.number:
+            self._seen = _Commit(**json.loads(self._files.read_text(self._commit_path(number))))
+        return self._seen
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010}.json"
+
+    def _current_rows(self, commit: _Commit, partitions: Collection[Partition] | None) -> DataFrame:
+        folders = _within(commit.folders, partitions)
+        oldest = {_partition_of(folder): folder for folder in sorted(folders, key=_write_id_of, reverse=True)}
+        patches = sorted(set(folders) - set(oldest.values())) if self.spec.key else []
+        stored = self._stored_rows(sorted(set(folders) - set(patches)))
+        if not patches:
+            return stored.drop("write")
+        patch, key = self._stored_rows(patches), list(self.spec.key)
+        replaced = patch.select(key).hint("broadcast" if commit.patch_rows <= MAX_PATCH_ROWS else "merge")
+        if _layered(patches, 1):
+            later = F.lead("write").over(Window.partitionBy(*key, *self._partition_columns).orderBy("write"))
+            patch = patch.withColumn("_later", later).where(F.col("_later").isNull()).drop("_later")
+        return stored.join(replaced, key, "left_anti").select(stored.columns).unionByName(patch).drop("write")
+
+    def _unbeaten(self, offered: DataFrame, stored: DataFrame, floor: list[int]) -> DataFrame:
+        """Only stored rows above the ``floor`` of the offered versions can beat any, and the scan skips all others."""
+        above = F.lit(False)
+        for name, lowest in reversed(list(zip(self.spec.version, floor, strict=True))):
+            above = (F.col(name) > lowest) | ((F.col(name) == lowest) & above)
+        rivals = stored.where(above).select(*self.spec.key, F.struct(*self.spec.version).alias("_rival"))
+        beaten = F.col("_rival") > F.struct(*self.spec.version)
+        compared = offered.join(rivals.hint("merge"), list(self.spec.key), "left")
+        return compared.where(~F.coalesce(beaten, F.lit(False))).drop("_rival")
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select([F.col(own.name).cast(own.dataType) for own in StructType.fromDDL(self.spec.schema)])
 
     def _stored_rows(self, folders: list[str]) -> DataFrame:
         schema = ", ".join([self.spec.schema, "write BIGINT", *(f"{name} INT" for name in self._partition_columns)])
@@ -217,8 +247,7 @@ class Table:
     def _write(self, rows: DataFrame, base: _Commit) -> list[str]:
         """Write ``rows`` to a folder whose id exceeds all in ``base``, and return its partition folders."""
         folder = f"write={(base.number + 1) * _WRITE_IDS_PER_COMMIT + secrets.randbelow(_WRITE_IDS_PER_COMMIT)}"
-        typed = [F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.spec.schema)]
-        rows = self._with_partition_columns(rows.select(*typed), base.buckets)
+        rows = self._with_partition_columns(self._typed(rows), base.buckets)
         if self.spec.key:
             # Ranges spread a large partition over many tasks, and give each file a narrow span of keys.
             order = [*self._partition_columns, *self.spec.key]
@@ -230,13 +259,16 @@ class Table:
         levels = [f"{name}=*" for name in self._partition_columns]
         return self._files.glob("/".join([self.path, write_folder, *levels]))
 
-    def _commit(self, base: _Commit, removed: list[str], added: list[str], properties: dict[str, Any]) -> None:
+    def _commit(
+        self, base: _Commit, removed: list[str], added: list[str], properties: dict[str, Any], patch_rows: int = 0
+    ) -> None:
         if self._before_commit:
             self._before_commit(self)
         folders = sorted(set(base.folders) - set(removed)) + added
-        commit = _Commit(base.number + 1, base.buckets, folders, base.properties | properties)
+        patch_rows = base.patch_rows + patch_rows if _layered(folders, 1) else 0
+        commit = _Commit(base.number + 1, base.buckets, folders, base.properties | properties, patch_rows)
         try:
-            self._files.publish_text(f"{self.path}/_commits/{commit.number:010}.json", json.dumps(asdict(commit)))
+            self._files.publish_text(self._commit_path(commit.number), json.dumps(asdict(commit)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} changed during the write") from error
 
@@ -262,3 +294,7 @@ def _layered(folders: list[str], max_layers: int) -> set[Partition]:
 
 def _partition_of(folder: str) -> Partition:
     return tuple(int(level.partition("=")[2]) for level in folder.split("/")[1:])
+
+
+def _write_id_of(folder: str) -> int:
+    return int(folder.split("/")[0].partition("=")[2])

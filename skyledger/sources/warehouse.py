@@ -2,32 +2,37 @@
 
 import math
 from collections.abc import Callable, Collection
-from datetime import date
+from datetime import date, datetime
 from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.dates import CALENDAR, DateRange, date_id, month_partition
+from skyledger.functions.dates import CALENDAR, DateRange, date_id, month_partition, utc_day
 from skyledger.operators.dimensions import calendar_days
+from skyledger.operators.load_order import LoadOrder
 from skyledger.operators.star import Dimensions, Star
 from skyledger.sources.table import Partition, Table, TableSpec
 
-# About 1 GB of facts.
-ROWS_PER_PARTITION = 400_000_000
+# About 250 MB of facts.
+ROWS_PER_PARTITION = 100_000_000
+
+# Copies of a payload share its fetch time, so an earlier copy can only be in the same day's partition.
+BY_FETCH_DAY = {"fetch_day_id": lambda: date_id(utc_day(F.col("fetched_at")))}
 
 LOCATIONS = TableSpec("dim_location", schemas.DIM_LOCATION)
 DATES = TableSpec("dim_date", schemas.DIM_DATE)
 VARIABLES = TableSpec("dim_variable", schemas.DIM_VARIABLE)
 
-# ``seq`` is the write order of the value, null for facts that were taken over. A daily load touches only
-# its months and a load of a few cities only their buckets; the key order lets scans skip other variables.
+# ``load_no`` and ``seq`` give the write order, and are null for facts that were taken over. A daily load touches
+# only its months and a load of a few cities only their buckets; the key order lets scans skip other variables.
 FACTS = TableSpec(
     "fact_weather_daily",
-    f"{schemas.FACT_WEATHER_DAILY}, seq BIGINT",
+    f"{schemas.FACT_WEATHER_DAILY}, load_no INT, seq BIGINT",
     key=["variable_id", "location_id", "date_id"],
-    version="seq",
+    version=["load_no", "seq"],
     partition_by={"month_id": lambda: month_partition(F.col("date_id"))},
     bucket_by=["location_id"],
 )
@@ -41,13 +46,27 @@ MONTHLY_SUMMARY = TableSpec(
     bucket_by=["location_id"],
 )
 
+# ``entry_no`` is set for the answers of a service run, and ``list_no`` for the payloads of a stream.
 PAYLOAD_OUTCOMES = TableSpec(
     "payload_outcomes",
-    """payload_id BIGINT, run_id BIGINT, city STRING, country STRING, outcome STRING, reason STRING,
-    collected BIGINT, upserted BIGINT, loaded_at TIMESTAMP""",
+    """payload_id BIGINT, run_id BIGINT, entry_no BIGINT, list_no INT, city STRING, country STRING, outcome STRING,
+    reason STRING, collected BIGINT, upserted BIGINT, fetched_at TIMESTAMP, loaded_at TIMESTAMP""",
+    key=["payload_id"],
+    partition_by=BY_FETCH_DAY,
+)
+
+REJECTED_BATCHES = TableSpec(
+    "rejected_batches", "batch_id BIGINT, reason STRING, loaded_at TIMESTAMP", key=["batch_id"]
 )
 
-REJECTED_BATCHES = TableSpec("rejected_batches", "batch_id BIGINT, reason STRING, loaded_at TIMESTAMP")
+
+class FactWrites(NamedTuple):
+    """What became of a load's facts: those ``stored``, which ``read`` returns, and those ``lost`` to newer ones."""
+
+    stored: int
+    lost: int
+    partitions: set[Partition]
+    read: Callable[[], DataFrame]
 
 
 def buckets_for(rows: int, months: int = 60) -> int:
@@ -78,11 +97,13 @@ class Warehouse:
 
     @classmethod
     def take_over(cls, star: Star, root: str, buckets: int | None = None) -> "Warehouse":
-        """Copy every row of ``star`` into those tables under ``root`` that do not exist yet.
+        """Copy every row of ``star`` to ``root``, unless that has been done. The facts are committed last.
 
         The facts may use ids that their dimensions lack. The highest ones are remembered, so that a
         location or variable added later never inherits such facts.
         """
+        if Table(star.facts.sparkSession, root, FACTS).exists:
+            return cls(star.facts.sparkSession, root)
         rows, *highest = star.facts.agg(F.count("*"), *(F.max(key) for key in schemas.SERIES)).first()
         warehouse = cls(star.facts.sparkSession, root, buckets or buckets_for(rows))
         if star.calendar != CALENDAR:
@@ -91,9 +112,9 @@ class Warehouse:
             warehouse.locations.overwrite(star.locations)
         if not warehouse.variables.exists:
             warehouse.variables.overwrite(star.variables)
-        if not warehouse.facts.exists:
-            facts = star.facts if "seq" in star.facts.columns else star.facts.withColumn("seq", F.lit(None))
-            warehouse.facts.overwrite(facts, highest_ids=dict(zip(schemas.SERIES, highest, strict=True)))
+        facts = star.facts.withColumns({name: F.lit(None) for name in FACTS.version if name not in star.facts.columns})
+        highest_ids = dict(zip(schemas.SERIES, highest, strict=True))
+        warehouse.facts.overwrite(facts, highest_ids=highest_ids, loads=star.load_order.loads)
         return warehouse
 
     @property
@@ -124,6 +145,20 @@ class Warehouse:
         """The highest ``location_id`` or ``variable_id`` among the facts that were taken over, or 0."""
         return self.facts.properties.get("highest_ids", {}).get(column) or 0
 
+    @property
+    def load_order(self) -> LoadOrder:
+        return LoadOrder.of(self.facts.properties.get("loads", ()))
+
+    def store_facts(
+        self, facts: DataFrame, source: str, highest_id: int | None, loaded_at: datetime, **properties: Any
+    ) -> FactWrites:
+        """Upsert facts whose ``seq`` is an id of ``source``, up to ``highest_id``, in the warehouse's one order."""
+        order = self.load_order.reaching(source, highest_id)
+        stamped = facts.withColumns({"load_no": order.load_no(source, F.col("seq")), "loaded_at": F.lit(loaded_at)})
+        written = self.facts.upsert(stamped, loads=order.loads, **properties)
+        stored = written.read().count()
+        return FactWrites(stored, written.offered - stored, written.partitions, written.read)
+
     def dimensions(self) -> Dimensions:
         return Dimensions(locations=self.locations.read(), variables=self.variables.read(), calendar=self.calendar)
 
@@ -133,6 +168,7 @@ class Warehouse:
         return Star(
             facts=self.facts.scan(partitions, matching),
             buckets=self.facts.buckets,
+            load_order=self.load_order,
             locations=self.locations.read(),
             variables=self.variables.read(),
             calendar=self.calendar,

@@ -29,7 +29,7 @@ CURRENT_VALUES = TableSpec(
     """city STRING, country STRING, date DATE, variable_code STRING, value DOUBLE, seq BIGINT,
     fetched_at TIMESTAMP""",
     key=MEASUREMENT,
-    version="seq",
+    version=["seq"],
     partition_by={"month_id": _month_id},
     bucket_by=["city"],
 )
@@ -88,7 +88,7 @@ class LiveCityStatistics(CurrentValues):
     """Keeps ``statistics`` of the finite current values per city name and variable.
 
     A correction may take an extreme away, so statistics cannot be adjusted by differences. The months
-    that a batch touches in each city are tallied again, and the statistics are merged from the tallies.
+    that a batch touches in each city are tallied again, and those cities' statistics are merged from the tallies.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
@@ -105,12 +105,12 @@ class LiveCityStatistics(CurrentValues):
         )
         buckets = self.tallies.upsert(tallies).partitions
         statistics = (
-            self.tallies.read(buckets)
+            self.tallies.scan(buckets, matching=broadcast_if_small(batch.select("city").distinct()))
             .groupBy("city", "variable_code")
             .agg(*stats.merge_tallies(), F.max("last_date").alias("last_date"))
             .select("city", "variable_code", *stats.tally_statistics(), "last_date")
         )
-        self.statistics.overwrite(statistics, buckets)
+        self.statistics.upsert(statistics)
 
 
 class RecordAlerts(CurrentValues):

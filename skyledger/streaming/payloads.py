@@ -1,29 +1,26 @@
-"""Streams over the weather service's answers as they land."""
+"""Streams that watch the weather service's answers as they land."""
 
-from datetime import UTC, datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.dates import date_id, utc_day
+from skyledger.functions.dates import utc_day
 from skyledger.operators.payloads import FETCH_ERROR, VALID, distinct_payloads, parse
-from skyledger.operators.skew import lookup
-from skyledger.plans.ingestion import named_facts
-from skyledger.plans.loading import load_payloads, register_locations
+from skyledger.operators.skew import broadcast_if_small, lookup
 from skyledger.schemas import PLACE
 from skyledger.scratch import new_folder, staged
-from skyledger.sources.inputs import copy_warehouse, read_input
-from skyledger.sources.table import Table, TableSpec, publish
-from skyledger.sources.warehouse import Warehouse, buckets_for
+from skyledger.sources.inputs import read_input
+from skyledger.sources.table import MAX_LAYERS, Table, TableSpec
+from skyledger.sources.warehouse import BY_FETCH_DAY, buckets_for
 from skyledger.streaming.job import StreamJob
 
 FAILURES_FOR_ALERT = 3
 
 
 def _shelf(name: str) -> TableSpec:
-    by_day = {"fetch_day_id": lambda: date_id(utc_day(F.col("fetched_at")))}
-    return TableSpec(name, f"{schemas.WEATHER_PAYLOADS}, verdict STRING", partition_by=by_day)
+    return TableSpec(name, f"{schemas.WEATHER_PAYLOADS}, verdict STRING", partition_by=BY_FETCH_DAY)
 
 
 RECENT_FETCHES = TableSpec(
@@ -42,22 +39,6 @@ LOCATION_HEALTH = TableSpec(
 )
 
 
-class Ingestion(StreamJob):
-    """Keeps a warehouse current with the payloads of the listed locations, which it stores first."""
-
-    input_schema = schemas.WEATHER_PAYLOADS
-
-    def __init__(self, warehouse: Warehouse, location_list: DataFrame):
-        super().__init__(warehouse.spark, warehouse.root)
-        self.warehouse = warehouse
-        listed = register_locations(warehouse, location_list, datetime.now(UTC))
-        # Kept beside the warehouse, since a stream may outlive anything in scratch space.
-        self.locations = publish(listed, "followed_locations", warehouse.root)
-
-    def process(self, batch: DataFrame) -> None:
-        load_payloads(self.warehouse, self.locations, batch, datetime.now(UTC))
-
-
 class PayloadSorter(StreamJob):
     """Files each payload once, as ``accepted`` if it is valid and in ``quarantine`` otherwise.
 
@@ -97,7 +78,8 @@ class FailureTracker(StreamJob):
     """Keeps each location's run of failed fetches in ``health``.
 
     A good payload that arrives late can end a run anywhere, so the failures are kept as rows. Those before
-    a location's last good payload can never matter again and are dropped.
+    a location's last good payload can never matter again, and are pruned whenever their table is due for a
+    rewrite anyway. In between, a batch writes only the rows of its own locations.
     """
 
     input_schema = schemas.WEATHER_PAYLOADS
@@ -106,24 +88,18 @@ class FailureTracker(StreamJob):
         super().__init__(spark, folder)
         self.recent = Table(spark, folder, RECENT_FETCHES, buckets)
         self.health = Table(spark, folder, LOCATION_HEALTH, buckets)
+        self._batches = count(1)
 
     def process(self, batch: DataFrame) -> None:
         good = (F.col("verdict") == VALID).alias("good")
-        with staged(parse(batch).select(*PLACE, "payload_id", "fetched_at", good)) as fetches:
-            touched = self.recent.partitions_of(fetches)
-            seen = self.recent.read(touched).unionByName(fetches)
-            with staged(seen.where("good").groupBy(*PLACE).agg(F.max("payload_id").alias("last_good"))) as last_good:
-                self.recent.overwrite(_since(seen.distinct(), last_good), touched)
-            self.health.upsert(_health(self.recent.scan(touched, matching=fetches.select(*PLACE).distinct())))
-
-
-def ingest_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the payloads into a copy of the warehouse. Returns every fact with the payload that wrote it."""
-    warehouse = copy_warehouse(spark, data_dir, output_dir)
-    job = Ingestion(warehouse, read_input(spark, data_dir, "location_list"))
-    job.replay(read_input(spark, data_dir, "weather_payloads"), "fetched_at")
-    star = warehouse.star()
-    return named_facts(star, star.dated_facts("seq"), "value", F.col("seq").alias("payload_id"))
+        fetches = self.recent.upsert(parse(batch).select(*PLACE, "payload_id", "fetched_at", good).distinct())
+        places = broadcast_if_small(fetches.read().select(*PLACE).distinct())
+        self.health.upsert(_health(_since_last_good(self.recent.scan(fetches.partitions, matching=places))))
+        if next(self._batches) % (MAX_LAYERS - 1) == 0:
+            self.prune()
+
+    def prune(self) -> None:
+        self.recent.update(_since_last_good)
 
 
 def stream_land_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -142,7 +118,8 @@ def stream_failing_locations(spark: SparkSession, data_dir: str, output_dir: str
     return job.health.read()
 
 
-def _since(fetches: DataFrame, last_good: DataFrame) -> DataFrame:
+def _since_last_good(fetches: DataFrame) -> DataFrame:
+    last_good = fetches.where("good").groupBy(*PLACE).agg(F.max("payload_id").alias("last_good"))
     return (
         lookup(fetches, last_good, PLACE, spread_by="payload_id", how="left")
         .where(F.col("last_good").isNull() | (F.col("payload_id") >= F.col("last_good")))

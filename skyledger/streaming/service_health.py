@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.functions.dates import date_id, utc_day
+from skyledger.operators.skew import broadcast_if_small
 from skyledger.scratch import new_folder
 from skyledger.sources.inputs import read_input
 from skyledger.sources.service import is_success
@@ -13,19 +15,29 @@ from skyledger.streaming.job import StreamJob
 WINDOW = "10 minutes"
 TOO_MANY_REQUESTS = 429
 
+_BY_DAY = {"day_id": lambda: date_id(utc_day(F.col("window_start")))}
+
+SEEN_TRIES = TableSpec(
+    "seen_tries",
+    "window_start TIMESTAMP, attempt_id BIGINT, http_status INT, elapsed_ms INT",
+    key=["window_start", "attempt_id"],
+    partition_by=_BY_DAY,
+)
+
 HEALTH_WINDOWS = TableSpec(
     "health_windows",
     """window_start TIMESTAMP, attempts BIGINT, succeeded BIGINT, rate_limited BIGINT, no_answer BIGINT,
     other_errors BIGINT, mean_elapsed_ms DOUBLE, max_elapsed_ms INT""",
     key=["window_start"],
+    partition_by=_BY_DAY,
 )
 
 
 class ServiceHealth(StreamJob):
     """Keeps tries, errors and response times per time window in ``windows``, counting each try once.
 
-    Spark's state store holds the tries seen and the open windows. By default a try counts however late it
-    comes, so that state is never dropped; ``max_lateness`` (such as "3 days") bounds it with a watermark.
+    The tries are kept in a table by day, and the windows that a batch touches are counted again from it. So a
+    try counts however late it comes, unless ``max_lateness`` (such as "3 days") closes windows with a watermark.
     """
 
     input_schema = schemas.FETCH_ATTEMPTS
@@ -33,16 +45,22 @@ class ServiceHealth(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None):
         super().__init__(spark, folder)
         self.max_lateness = max_lateness
+        self.tries = Table(spark, folder, SEEN_TRIES)
         self.windows = Table(spark, folder, HEALTH_WINDOWS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        tries = stream.select("attempt_id", "sent_at", "http_status", "elapsed_ms")
+        if not self.max_lateness:
+            return tries
+        return tries.withWatermark("sent_at", self.max_lateness).dropDuplicates(["attempt_id", "sent_at"])
+
+    def process(self, batch: DataFrame) -> None:
         status = F.col("http_status")
-        if self.max_lateness:
-            stream = stream.withWatermark("sent_at", self.max_lateness)
-        return (
-            stream.select("attempt_id", "sent_at", "http_status", "elapsed_ms")
-            .dropDuplicates(["attempt_id", "sent_at"])
-            .groupBy(F.window("sent_at", WINDOW))
+        seen = self.tries.upsert(batch.distinct().withColumn("window_start", F.window("sent_at", WINDOW)["start"]))
+        touched = broadcast_if_small(seen.read().select("window_start").distinct())
+        self.windows.upsert(
+            self.tries.scan(seen.partitions, matching=touched)
+            .groupBy("window_start")
             .agg(
                 F.count("*").alias("attempts"),
                 F.count_if(is_success(status)).alias("succeeded"),
@@ -52,13 +70,8 @@ class ServiceHealth(StreamJob):
                 F.avg("elapsed_ms").alias("mean_elapsed_ms"),
                 F.max("elapsed_ms").alias("max_elapsed_ms"),
             )
-            .withColumn("window_start", F.col("window.start"))
-            .drop("window")
         )
 
-    def process(self, batch: DataFrame) -> None:
-        self.windows.upsert(batch)
-
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the recorded tries into ten-minute windows of refusals, other errors and response times."""

@@ -24,6 +24,19 @@ STANDARD_VARIABLES = (
     Variable("sunshine_duration", "Sunshine duration", "s", "radiation"),
 )
 
+DESCRIPTIONS = {
+    "temperature_2m_max": "The day's highest air temperature, two metres above the ground.",
+    "temperature_2m_min": "The day's lowest air temperature, two metres above the ground.",
+    "temperature_2m_mean": "The air temperature two metres above the ground, averaged over the day.",
+    "apparent_temperature_mean": "How warm the day felt on average, given humidity, wind and sun.",
+    "precipitation_sum": "All water that fell during the day, as rain, showers or snow.",
+    "rain_sum": "The part of the day's precipitation that fell as rain.",
+    "snowfall_sum": "The depth of the fresh snow that fell during the day.",
+    "windspeed_10m_max": "The day's strongest wind, ten metres above the ground.",
+    "shortwave_radiation_sum": "The sun's energy that reached a square metre of ground during the day.",
+    "sunshine_duration": "For how long the sun shone directly during the day.",
+}
+
 STANDARD_CODES = tuple(variable.code for variable in STANDARD_VARIABLES)
 
 MAX_TEMPERATURE = "temperature_2m_max"
