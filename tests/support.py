@@ -94,6 +94,12 @@ def write_data_dir(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def only_run(output_dir: Path) -> Path:
+    """The folder of the one run that has written to ``output_dir``."""
+    (folder,) = output_dir.glob("run-*")
+    return folder
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples."""
     return sorted((tuple(row) for row in result.select(*columns or "*").collect()), key=_sort_key)

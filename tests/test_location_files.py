@@ -6,7 +6,7 @@ import pytest
 
 from skyledger.plans.fetching import read_location_files
 from skyledger.sources.location_files import read_location_list
-from tests.support import rows_of, write_data_dir
+from tests.support import entry, only_run, rows_of, write_data_dir
 
 VELMAR = {"city": "São Velmar", "country": "Arvo", "latitude": -23.5, "longitude": "-46", "timezone": "UTC"}
 
@@ -28,6 +28,8 @@ def test_a_file_keeps_its_order_and_its_repeats(spark, tmp_path):
         (json.dumps([VELMAR | {"city": 7}]).encode(), "entry 1 has no usable city"),
         (json.dumps(VELMAR).encode(), "not a JSON array"),
         (json.dumps([VELMAR], ensure_ascii=False).encode("latin-1"), "not a JSON array"),
+        ((json.dumps([VELMAR]) + '],"x":[').encode(), "not a JSON array"),
+        (json.dumps([VELMAR | {"latitude": '"NaN"'}]).encode(), "entry 1 has no usable latitude"),
         (b"", "exactly one file"),
     ],
 )
@@ -39,9 +41,18 @@ def test_a_bad_file_is_refused_with_its_reason(spark, tmp_path, content, reason)
         read_location_list(spark, str(path))
 
 
+def test_a_long_list_can_be_a_table(spark, tmp_path):
+    good = write_data_dir(tmp_path / "good", location_list=[entry(7, "A")])
+    bad = write_data_dir(tmp_path / "bad", location_list=[entry(7, None)])
+
+    assert rows_of(read_location_list(spark, f"{good}/location_list.parquet")) == [entry(7, "A")]
+    with pytest.raises(ValueError, match="lacks a field"):
+        read_location_list(spark, f"{bad}/location_list.parquet")
+
+
 def test_the_job_names_each_rejected_file(spark, tmp_path):
     files = [(1, "good.json", json.dumps([VELMAR])), (2, "bad.json", json.dumps([{}]))]
 
     read_location_files(spark, write_data_dir(tmp_path / "in", location_files=files), str(tmp_path / "out"))
 
-    assert rows_of(spark.read.json(str(tmp_path / "out"))) == [(2, "bad.json", "entry 1 has no usable city")]
+    assert rows_of(spark.read.json(str(only_run(tmp_path / "out")))) == [(2, "bad.json", "entry 1 has no usable city")]

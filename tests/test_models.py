@@ -10,7 +10,7 @@ import pytest
 
 from skyledger.operators import zones
 from skyledger.plans import analyses, history, models
-from tests.support import VARIABLES, days_from, fact, frame, rows_of, write_data_dir
+from tests.support import VARIABLES, days_from, fact, frame, only_run, rows_of, write_data_dir
 
 MEAN = "temperature_2m_mean"
 PRECIPITATION = "precipitation_sum"
@@ -99,7 +99,7 @@ def test_the_temperature_forecast_beats_a_fit_on_the_day_before(spark, sample_di
     np.testing.assert_array_equal(found[["previous", "actual"]], test[[MEAN, "actual"]])
     error = rmse(found.predicted, found.actual)
     assert error < rmse(linear_baseline(training, test, features), test.actual)
-    assert json.loads((tmp_path / "errors.json").read_text()) == pytest.approx(
+    assert json.loads((only_run(tmp_path) / "errors.json").read_text()) == pytest.approx(
         {"examples": len(test), "model_rmse": error, "previous_day_rmse": rmse(found.previous, found.actual)}
     )
 
@@ -164,7 +164,7 @@ def test_every_location_is_nearest_to_its_own_zone(spark, sample_dir, tmp_path):
     nearest = np.linalg.norm(points.to_numpy()[:, None] - centres, axis=2).argmin(axis=1) + 1
     assert list(found.zone) == list(nearest)
     assert list(found.zone.unique()) == [1, 2, 3, 4, 5]
-    assert pd.read_parquet(tmp_path / "zones").locations.sum() == len(found)
+    assert pd.read_parquet(only_run(tmp_path / "zones")).locations.sum() == len(found)
 
 
 @pytest.mark.parametrize(
@@ -180,6 +180,15 @@ def test_zones_are_as_many_as_the_distinct_points_allow(spark, temperatures, zon
     assert rows_of(found) == [(zone,) for zone in range(1, zone_count + 1)]
 
 
+def test_zones_that_have_not_settled_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(zones, "_MAX_ITERATIONS", 1)
+    schema = "location_id BIGINT, " + ", ".join(f"{name} DOUBLE" for name in zones.FEATURES)
+    points = np.random.default_rng(0).random((600, 3)).tolist()
+
+    with pytest.raises(RuntimeError, match="not settled"):
+        zones.assign_zones(frame(spark, [(number, *point) for number, point in enumerate(points)], schema), 12)
+
+
 def test_percentiles_are_within_one_percent_in_rank(spark, data_dir):
     rows = readings(data_dir)
     both = pd.concat([rows.assign(period=rows.date.dt.strftime("%Y-%m")), rows.assign(period="all")])

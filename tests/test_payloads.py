@@ -8,8 +8,9 @@ import pytest
 
 from skyledger import schemas
 from skyledger.operators import loads, payloads
+from skyledger.plans.payloads import validate_payloads
 from skyledger.variables import STANDARD_CODES
-from tests.support import VARIABLES, body, days_from, frame, make_star, payload, plan_of, rows_of
+from tests.support import VARIABLES, body, days_from, frame, make_star, payload, plan_of, rows_of, write_data_dir
 
 DAYS = days_from(date(2024, 1, 1), 2)
 GOOD = body(DAYS)
@@ -46,6 +47,14 @@ VERDICTS = {
     "day with a line break": (body(["2024-01-01\n"]), "malformed"),
     "word as value": (body(DAYS, "wet"), "malformed"),
     "quoted NaN": (body(DAYS, "NaN"), "malformed"),
+    "NaN in two pairs of quotes": (body(DAYS, '"NaN"'), "malformed"),
+    "negative NaN": (body(DAYS, 7).replace("7", "-NaN"), "malformed"),
+    "bare infinity": (body(DAYS, math.inf), "malformed"),
+    "bare INF": (body(DAYS, 7).replace("7", "+INF"), "malformed"),
+    "infinity in an extra field": (body(DAYS, math.nan, fog=[-math.inf]), "malformed"),
+    "opening another field": (GOOD + '],"x":[', "malformed"),
+    "closing an outer object": (GOOD + '],"closed":true} junk', "malformed"),
+    "followed by a null": (GOOD + ",null", "malformed"),
     "number with a suffix": (body(DAYS, "1.5d"), "malformed"),
     "boolean as value": (body(DAYS, True), "malformed"),
     "word in a short array": (body(DAYS, rain_sum=["wet"]), "malformed"),
@@ -68,6 +77,23 @@ def test_verdict(verdicts, case):
     assert verdicts[case] == VERDICTS[case][1]
 
 
+def test_nan_is_a_number_when_bare_and_plain_text_in_a_string(spark):
+    (parsed,) = parse(spark, body(DAYS, rain_sum=[math.nan, "0.1"]).replace("UTC", "NaNjing")).collect()
+
+    assert (parsed.timezone, str(parsed.arrays[5])) == ("NaNjing", "[nan, 0.1]")
+
+
+def test_each_run_files_bad_payloads_in_its_own_quarantine(spark, tmp_path):
+    data_dir = write_data_dir(tmp_path / "in", weather_payloads=[payload(1, "A", GOOD), payload(2, "A", "{")])
+
+    for _ in range(2):
+        validate_payloads(spark, data_dir, str(tmp_path / "out"))
+
+    for shelf, filed in (("valid", (1, GOOD)), ("quarantine", (2, "{"))):
+        folders = (tmp_path / "out").glob(f"run-*/shelf={shelf}")
+        assert [rows_of(spark.read.parquet(str(folder)), "payload_id", "body") for folder in folders] == [[filed]] * 2
+
+
 def test_a_fetch_error_outranks_the_body(spark):
     rows = [payload(1, "Velmar", body(DAYS, rain_sum=[1]), error="")]
     parsed = payloads.parse(frame(spark, rows, schemas.WEATHER_PAYLOADS))

@@ -15,9 +15,9 @@ from skyledger import schemas
 from skyledger.functions.dates import DateRange
 from skyledger.plans import fetching
 from skyledger.sources.http_service import HttpService, Pacer, Reply, http_get
-from skyledger.sources.service import RecordedService, RetryPolicy, build_requests, fetch_run
+from skyledger.sources.service import RecordedService, RetryPolicy, build_requests, fetch_waves
 from skyledger.variables import STANDARD_CODES
-from tests.support import NOON, entry, frame, rows_of, write_data_dir
+from tests.support import NOON, entry, frame, only_run, rows_of, write_data_dir
 
 PERIOD = DateRange(date(2024, 1, 1), date(2024, 1, 8))
 
@@ -105,7 +105,7 @@ def test_the_live_job_lands_answers_and_failures_as_payloads(spark, tmp_path, li
 
     fetching.fetch_from_live_service(spark, data_dir, "https://weather.invalid", output_dir=str(tmp_path / "out"))
 
-    landed = spark.read.schema(schemas.WEATHER_PAYLOADS).parquet(str(tmp_path / "out"))
+    landed = spark.read.schema(schemas.WEATHER_PAYLOADS).parquet(str(only_run(tmp_path / "out")))
     assert rows_of(landed, "city", "error") == [
         ("At once", None),
         ("Fifth try", None),
@@ -114,10 +114,13 @@ def test_the_live_job_lands_answers_and_failures_as_payloads(spark, tmp_path, li
     ]
 
 
-def test_payload_ids_follow_the_list_and_rise_from_run_to_run(requests, recorded):
-    first, second = (fetch_run(recorded, requests, NOON + timedelta(seconds=delay)) for delay in (0, 1))
-    ids = [payload_id for run in (first, second) for _, payload_id in rows_of(run, "entry_no", "payload_id")]
+def test_payload_ids_follow_the_list_and_rise_from_run_to_run(requests, recorded, tmp_path):
+    service = replace(recorded, wave_size=3)
+    runs = (fetch_waves(service, requests, NOON + timedelta(seconds=delay), f"{tmp_path}/{delay}") for delay in (0, 1))
+    waves = [rows_of(wave, "entry_no", "payload_id") for run in runs for wave in run]
+    ids = [payload_id for wave in waves for _, payload_id in wave]
 
+    assert list(map(len, waves)) == [3, 1, 3, 1]
     assert ids == sorted(set(ids))
 
 

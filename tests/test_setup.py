@@ -92,7 +92,7 @@ def test_new_ids_avoid_those_that_only_facts_use(spark, tmp_path):
     setup.store_variables(warehouse, frame(spark, [(1, "fog", "Fog", "h", "sky", None)], schemas.VARIABLE_CATALOG))
 
     assert rows_of(warehouse.locations.read(), "location_id", "city") == [(1, "A"), (41, "B")]
-    assert warehouse.dimensions().variable_ids["fog"] == 71
+    assert warehouse.dimensions().variable_ids("fog") == {"fog": 71}
 
 
 def test_the_upsert_job_tells_what_happened_to_each_location(spark, tmp_path):

@@ -43,6 +43,29 @@ def test_a_hot_key_is_spread_over_the_tasks(visits, labels):
     assert max(rows_per_task) < 6000 / 6
 
 
+def test_unique_keys_near_the_threshold_are_not_hot_but_a_tenth_of_the_rows_is(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 35)
+    unique = spark.range(2_000_000)
+    skewed = unique.select(F.when(F.col("id") % 10 == 0, 0).otherwise(F.col("id")).alias("id"))
+
+    assert skew.hot_key_test(unique, ["id"]) is None
+    assert 200_000 <= skewed.where(skew.hot_key_test(skewed, ["id"])).count() < 200_100
+
+
+@pytest.mark.usefixtures("everything_is_large")
+def test_a_lookup_probes_its_rows_once(spark, visits, labels):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    skew.lookup(visits.mapInArrow(counted, visits.schema), labels, ["key"], "id")
+
+    assert rows_read.value == 6000
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_only_a_table_that_is_small_in_bytes_too_is_broadcast(labels):
     wide = labels.withColumn("label", F.repeat("label", 4000))

@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger import schemas
+from skyledger.streaming.ingestion import Ingestion
 from skyledger.streaming.measurements import CurrentValues, LiveCityStatistics, RecordAlerts
-from skyledger.streaming.payloads import FailureTracker, Ingestion, PayloadSorter
+from skyledger.streaming.payloads import FailureTracker, PayloadSorter
 from skyledger.streaming.service_health import ServiceHealth
 from tests.support import NOON, arrow_table, body, entry, fact, frame, location, make_star, payload, rows_of, write
 
@@ -46,8 +47,13 @@ def deliver_with_crash(job, *rows):
     job.catch_up(landing)
 
 
-def rain(payload_id, value):
-    return payload(payload_id, "A", body([DAY], None, rain_sum=[value]))
+def newest_rows(table):
+    """The rows of a table's last write."""
+    return table.spark.read.parquet(table.folders()[-1].rpartition("/")[0])
+
+
+def rain(payload_id, value, city="A"):
+    return payload(payload_id, city, body([DAY], None, rain_sum=[value]))
 
 
 def failure(payload_id, city="A"):
@@ -59,13 +65,37 @@ def attempt(attempt_id, minutes, status):
 
 
 def test_a_late_payload_never_undoes_a_newer_one(spark, warehouse):
-    job = Ingestion(warehouse, frame(spark, [entry(1, "A")], schemas.LOCATION_LIST))
+    job = Ingestion(warehouse, lambda: frame(spark, [entry(1, "A")], schemas.LOCATION_LIST))
 
     deliver_with_crash(job, rain(5, 5.0), payload(6, "A", "<html>"))
     deliver(job, rain(4, 4.0), rain(7, None))
 
     assert rows_of(warehouse.facts.read(), "value", "seq") == [(5.0, 5)]
-    assert (6, "malformed") in rows_of(warehouse.payload_outcomes.read(), "payload_id", "reason")
+    outcomes = rows_of(warehouse.payload_outcomes.read(), "payload_id", "reason")
+    assert outcomes == [(4, None), (5, None), (6, "malformed"), (7, None)]
+    assert job.facts_lost == 1
+
+
+def test_a_payload_waits_until_its_city_is_listed(spark, warehouse):
+    cities = ["A"]
+
+    def read_list():
+        if not cities:
+            raise ValueError("half-edited")
+        return frame(spark, [entry(1, *cities)], schemas.LOCATION_LIST)
+
+    def outcomes():
+        return rows_of(warehouse.payload_outcomes.read(), "payload_id", "list_no", "outcome")
+
+    job = Ingestion(warehouse, read_list)
+    cities.clear()
+    deliver(job, rain(1, 1.0), rain(2, 2.0, "B"))
+    assert outcomes() == [(1, 1, "loaded"), (2, None, "unlisted")]
+
+    cities.append("B")
+    deliver(job, rain(1, 1.0), rain(3, 3.0))
+    assert outcomes() == [(1, 1, "loaded"), (2, 2, "loaded"), (3, None, "unlisted")]
+    assert rows_of(warehouse.facts.read(), "location_id", "value") == [(1, 1.0), (2, 2.0)]
 
 
 def test_each_payload_is_filed_once(spark, tmp_path):
@@ -78,8 +108,9 @@ def test_each_payload_is_filed_once(spark, tmp_path):
     assert rows_of(job.quarantine.read(), "verdict", "body") == [("fetch_error", None), ("invalid", "{")]
 
 
-def test_a_late_success_cuts_a_run_of_failures_in_two(spark, tmp_path):
-    job = FailureTracker(spark, str(tmp_path), buckets=3)
+@pytest.mark.parametrize("buckets", [1, 3])
+def test_a_late_success_cuts_a_run_of_failures_in_two(spark, tmp_path, buckets):
+    job = FailureTracker(spark, str(tmp_path), buckets)
     columns = ("city", "last_good_payload_id", "failures_in_a_row", "alert")
 
     deliver_with_crash(job, failure(1), failure(2), failure(4), failure(9, "B"))
@@ -87,6 +118,8 @@ def test_a_late_success_cuts_a_run_of_failures_in_two(spark, tmp_path):
 
     deliver(job, rain(3, 1.0), failure(1), failure(4))
     assert rows_of(job.health.read(), *columns) == [("A", 3, 1, False), ("B", None, 1, False)]
+    assert rows_of(newest_rows(job.health), "city") == [("A",)]
+    job.prune()
     assert job.recent.read().count() == 3
 
 
@@ -110,6 +143,15 @@ def test_a_correction_removes_an_extreme_from_the_statistics(spark, tmp_path):
     assert rows_of(job.statistics.read(), *columns) == [("A", 1, 2, 2, NEXT_DAY), ("B", 3, 3, 1, DAY)]
 
 
+def test_a_batch_of_one_city_writes_only_its_statistics(spark, tmp_path):
+    job = LiveCityStatistics(spark, str(tmp_path))
+
+    for batch in ([write(1, "A", DAY, RAIN, 1.0), write(2, "B", DAY, RAIN, 2.0)], [write(3, "B", DAY, RAIN, 3.0)]):
+        job.process(frame(spark, batch, job.input_schema))
+
+    assert rows_of(newest_rows(job.statistics), "city", "max_value") == [("B", 3.0)]
+
+
 def test_an_alert_is_withdrawn_and_an_old_write_cannot_raise_it_again(spark, tmp_path):
     star = make_star(spark, [location(1, "A")], [fact(1, DAY, RAIN, 1.0), fact(1, NEXT_DAY, RAIN, 9.0)])
     job = RecordAlerts(star, str(tmp_path), buckets=3)

@@ -5,6 +5,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from skyledger.sources import table as table_module
 from skyledger.sources.table import MAX_LAYERS, ConcurrentWriteError, Table, TableSpec, publish
 from tests.support import frame, plan_of, rows_of
 
@@ -12,7 +13,7 @@ SPEC = TableSpec(
     "items",
     "id BIGINT, seq BIGINT, label STRING",
     key=["id"],
-    version="seq",
+    version=["seq"],
     partition_by={"tens": lambda: F.floor(F.col("id") / 10)},
 )
 
@@ -45,7 +46,7 @@ def test_the_higher_version_wins_and_then_the_later_write(table, items):
 
     assert rows_of(table.read(), "id", "label") == [(1, "new"), (2, "new"), (3, "old"), (4, "new"), (11, "old")]
     assert written.partitions == {(0,)}
-    assert written.read().count() == 4
+    assert (written.offered, rows_of(written.read(), "id")) == (4, [(1,), (2,), (4,)])
 
 
 def test_compaction_keeps_the_rows_and_rewrites_only_layered_partitions(spark, table, items):
@@ -61,6 +62,25 @@ def test_compaction_keeps_the_rows_and_rewrites_only_layered_partitions(spark, t
     assert len(table.unused_folders()) == 2
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_reading_after_a_small_scattered_upsert_shuffles_nothing(table, items):
+    table.upsert(items((2, 6, "new"), (11, 6, "new")))
+
+    assert "hashpartitioning" not in plan_of(table.read())
+    assert rows_of(table.read(), "id", "label") == [(1, "old"), (2, "new"), (3, "old"), (11, "new")]
+
+
+def test_patches_too_large_to_broadcast_are_merged_at_once(table, items, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_PATCH_ROWS", 2)
+
+    table.upsert(items((1, 6, "first"), (2, 6, "first"), (25, 6, "first")))
+    assert len(table.folders()) == 4
+    table.upsert(items((2, 7, "second")))
+
+    assert len(table.folders()) == 3
+    assert rows_of(table.read().where("label <> 'old'"), "id", "label") == [(1, "first"), (2, "second"), (25, "first")]
+
+
 def test_layers_do_not_pile_up(table, items):
     for seq in range(10, 10 + MAX_LAYERS):
         table.upsert(items((2, seq, "new")))
