@@ -37,6 +37,7 @@ _DIGIT_GROUP = re.compile(r"[+(]?([0-9]+)")
 _DATE = re.compile(r"(?:19|20)\d\d[./-][01]\d[./-][0-3]\d\b|\b[0-3]?\d[./-][0-3]?\d[./-](?:19|20)\d\d")
 _WORD = re.compile(r"[^\W\d_]+")
 _DIGIT_COUNTS = {"card": range(13, 20), "phone": range(7, 16)}
+_MOST_GROUPS = 6
 
 
 class Span(NamedTuple):
@@ -90,11 +91,11 @@ def candidate_spans(text: str) -> Iterator[Span]:
 
 
 def _runs_of_groups(groups: list[re.Match]) -> Iterator[Span]:
-    """Every run of neighbouring digit groups that has as many digits as a card or a phone number."""
+    """Every run of a few digit groups that has as many digits as a card or a phone number."""
     most = max(counts[-1] for counts in _DIGIT_COUNTS.values())
     for index, first in enumerate(groups):
         digits = 0
-        for last in groups[index : index + most]:
+        for last in groups[index : index + _MOST_GROUPS]:
             digits += len(last[1])
             if digits > most:
                 break

@@ -31,6 +31,9 @@ ORDINARY_SURPRISE = 0.8
 _CLASSES = ("[^A-Za-z]", "[A-Z]", "[aeiou]", "[a-z&&[^aeiou]]")
 _TESTS = 4
 
+# A token may be an embedded file, so it is split into symbols piece by piece. Pieces share one character.
+_OVERLAPPING_PIECES = "(?=(.{2,4097})).{1,4096}"
+
 
 def infer_encoding(token: Column) -> Column:
     """The name of the token's encoding, or null for a number, a plain word and anything that no alphabet holds."""
@@ -44,11 +47,11 @@ def p_values(token: Column, encoding: Column) -> Column:
     alphabets = F.create_map(*(F.lit(text) for pair in ENCODINGS.items() for text in pair))
 
     def battery(alphabet: Column) -> Column:
-        middle, spread = (F.length(alphabet) + 1) / 2, F.sqrt((F.length(alphabet) ** 2 - 1) / 12)
-        standardized = F.transform(F.split(token, ""), lambda symbol: (F.position(symbol, alphabet) - middle) / spread)
-        products = let(standardized, lambda own: F.transform(F.slice(own, 2, F.size(own)), lambda x, i: x * own[i]))
-        uniformity = F.array(_symbol_test(token, alphabet), _class_test(token, alphabet))
-        return F.concat(uniformity, let(products, lambda own: F.array(_runs_test(own), _serial_test(own))))
+        pieces = F.regexp_extract_all(token, F.lit(_OVERLAPPING_PIECES), 1)
+        sums = F.transform(pieces, lambda piece: _neighbour_sums(piece, alphabet))
+        pairs = F.octet_length(token) - 1
+        order = let(sums, lambda own: F.array(_runs_test(own["changes"], pairs), _serial_test(own["products"], pairs)))
+        return F.concat(F.array(_symbol_test(token, alphabet), _class_test(token, alphabet)), order)
 
     return let(alphabets[encoding], battery)
 
@@ -77,21 +80,32 @@ def _symbol_test(token: Column, alphabet: Column) -> Column:
 def _class_test(token: Column, alphabet: Column) -> Column:
     def term(members: str) -> Column:
         share = F.regexp_count(alphabet, F.lit(members)) / F.length(alphabet)
-        seen = F.regexp_count(token, F.lit(members))
+        seen = F.octet_length(token) - F.octet_length(F.regexp_replace(token, members, ""))
         return let(share * F.octet_length(token), lambda expected: F.try_divide((seen - expected) ** 2, expected))
 
     terms = F.filter(F.array(*map(term, _CLASSES)), lambda own: own.isNotNull())
     return let(terms, lambda own: _chi_squared_tail(_sum(own), F.size(own) - 1))
 
 
-def _runs_test(products: Column) -> Column:
+def _neighbour_sums(piece: Column, alphabet: Column) -> Column:
+    """The sum of the ``products`` of neighbouring standardized symbols, and how many ``changes`` of sign there are."""
+    middle, spread = (F.length(alphabet) + 1) / 2, F.sqrt((F.length(alphabet) ** 2 - 1) / 12)
+    standardized = F.transform(F.split(piece, ""), lambda symbol: (F.position(symbol, alphabet) - middle) / spread)
+    products = let(standardized, lambda own: F.transform(F.slice(own, 2, F.size(own)), lambda x, i: x * own[i]))
+
+    def sums(own: Column) -> Column:
+        return F.struct(F.size(F.filter(own, lambda x: x < 0)).alias("changes"), _sum(own).alias("products"))
+
+    return let(products, sums)
+
+
+def _runs_test(changes: Column, pairs: Column) -> Column:
     """A run ends wherever neighbours lie in different halves, which is a coin toss in random tokens."""
-    changes = F.size(F.filter(products, lambda product: product < 0))
-    return 2 * _normal_tail(F.abs(2.0 * changes - F.size(products)) / F.sqrt(F.size(products)))
+    return 2 * _normal_tail(F.abs(2 * _sum(changes) - pairs) / F.sqrt(pairs))
 
 
-def _serial_test(products: Column) -> Column:
-    return 2 * _normal_tail(F.abs(_sum(products)) / F.sqrt(F.size(products)))
+def _serial_test(products: Column, pairs: Column) -> Column:
+    return 2 * _normal_tail(F.abs(_sum(products)) / F.sqrt(pairs))
 
 
 def _sum(values: Column) -> Column:

@@ -77,7 +77,7 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
-    words = Words.between_spaces(pc.ascii_lower(texts)).single_spaced()
+    words = Words.between_spaces(Words.between_spaces(pc.ascii_lower(texts)).joined())
     shingles = np.minimum(words.counts, np.maximum(words.counts - shingle_words + 1, 1))
     first = ranges(words.offsets[:-1], shingles)
     last = np.minimum(first + shingle_words, np.repeat(words.offsets[1:], shingles)) - 1

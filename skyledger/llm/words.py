@@ -85,16 +85,8 @@ class Words:
         """The same texts with only the flagged words."""
         return type(self)(self.data, self.starts[keep], self.ends[keep], offsets_of(keep)[self.offsets])
 
-    def single_spaced(self) -> Self:
-        """The same words in new data, where exactly one space follows each."""
-        sizes = self.ends - self.starts + 1
-        data = np.append(self.data, np.uint8(0))[ranges(self.starts, sizes)]
-        bounds = offsets_of(sizes)
-        data[bounds[1:] - 1] = 0x20
-        return type(self)(data, bounds[:-1], bounds[1:] - 1, self.offsets)
-
     def joined(self) -> pa.Array:
         """Each text as its words joined by single spaces."""
-        spaced = self.single_spaced()
-        bounds = np.append(spaced.starts, len(spaced.data))[self.offsets]
-        return pc.ascii_rtrim(cut_bytes(spaced.data, bounds, pa.string()), " ")
+        bounds = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        words = cut_bytes(self.data, bounds, pa.string()).take(np.arange(0, 2 * len(self), 2))
+        return pc.binary_join(pa.ListArray.from_arrays(self.offsets, words), " ")

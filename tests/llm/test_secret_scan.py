@@ -26,7 +26,12 @@ def identifier(chance, words=6):
 def plain_spans(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
-    found = [(kind, *own.span()) for kind, rule, part, n in rules for own in re.finditer(rule, text) if own[part][n - 1 :]]
+    found = [
+        (kind, *match.span())
+        for kind, pattern, group, least in rules
+        for match in re.finditer(pattern, text)
+        if len(match[group]) >= least
+    ]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -37,7 +42,8 @@ def test_known_shapes_equal_plain_matching(spark):
 
     found = rows_of(find_secrets(documents(spark, enumerate(texts))), "doc_id", "spans")
 
-    assert [[tuple(span) for span in spans if span.kind != "random"] for _, spans in found] == [*map(plain_spans, texts)]
+    known = [[tuple(span) for span in spans if span.kind != "random"] for _, spans in found]
+    assert known == list(map(plain_spans, texts))
     assert {span.kind for _, spans in found for span in spans} >= {"assign", "access", "hex"}
 
 
@@ -54,6 +60,14 @@ def test_random_keys_are_told_from_identifiers(spark):
     assert true > 0.95 * len(called)
 
 
+def test_a_very_long_token_is_tested_to_its_end(spark):
+    blob = key(random.Random(1), "base64", 300_000)
+
+    found = find_secrets(documents(spark, [(1, blob), (2, blob[:-9000] + "".join(sorted(blob[-9000:])))]))
+
+    assert [("random", 0, 300_000) in map(tuple, own) for _, own in rows_of(found, "doc_id", "spans")] == [True, False]
+
+
 def test_look_alikes_tighten_only_their_own_family(spark):
     chance = random.Random(9)
     keys = [key(chance, "base62", length) for length in (24, 70) for _ in range(60)]
