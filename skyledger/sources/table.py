@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.filesystem import FileSystem
 from skyledger.functions.numbers import hash_bucket
-from skyledger.scratch import new_folder, staged
+from skyledger.scratch import new_folder
 
 MAX_LAYERS = 8
 MAX_PATCH_ROWS = 1_000_000
@@ -58,10 +58,10 @@ class TableSpec:
 
 
 class Written(NamedTuple):
-    """One upsert: the partitions and number of the rows ``offered``, and a function that reads those that won."""
+    """One upsert: the partitions of its rows, how many ``lost``, and a function that reads the others."""
 
     partitions: set[Partition]
-    offered: int
+    lost: int
     read: Callable[[], DataFrame]
 
 
@@ -152,21 +152,23 @@ class Table:
     def upsert(self, rows: DataFrame, **properties: Any) -> Written:
         """Insert or replace ``rows``, at most one per key. Those with a lower version than the stored row lose."""
         base = self._latest()
-        with staged(self._with_partition_columns(self._typed(rows), base.buckets)) as offered:
-            lowest = F.array(*(F.min(F.coalesce(name, F.lit(_NO_VERSION))) for name in self.spec.version))
-            summary = offered.groupBy(*self._partition_columns).agg(F.count("*"), lowest).collect()
-            sizes = {tuple(partition): size for *partition, size, _ in summary if size}
-            patched = sizes.keys() & set(map(_partition_of, base.folders))
-            if self.spec.version and patched:
-                floor = min(versions for *_, versions in summary)
-                offered = self._unbeaten(offered, self._current_rows(base, patched), floor)
-            added = self._write(offered, base) if sizes else []
-        self._commit(base, [], added, properties, sum(sizes[partition] for partition in patched))
+        added = self._write(rows, base)
+        partitions = set(map(_partition_of, added))
+        patched = partitions & set(map(_partition_of, base.folders))
+        patch_rows = lost = 0
+        if patches := _within(added, patched):
+            patch = self._stored_rows(patches)
+            lowest = (F.min(F.coalesce(name, F.lit(_NO_VERSION))) for name in self.spec.version)
+            patch_rows, *floor = patch.agg(F.count("*"), *lowest).first()
+            if self.spec.version:
+                winners = self._unbeaten(patch, self._current_rows(base, patched), floor)
+                if winners is not patch and (lost := patch_rows - winners.count()):
+                    added = sorted(set(added) - set(patches)) + self._write(winners, base)
+        self._commit(base, [], added, properties, patch_rows - lost)
         latest = self._latest()
         if latest.patch_rows > MAX_PATCH_ROWS or _layered(latest.folders, MAX_LAYERS):
             self.compact()
-        hidden = ("write", *self._partition_columns)
-        return Written(set(sizes), sum(sizes.values()), lambda: self._stored_rows(added).drop(*hidden))
+        return Written(partitions, lost, lambda: self._stored_rows(added).drop("write", *self._partition_columns))
 
     def overwrite(self, rows: DataFrame, partitions: Collection[Partition] | None = None, **properties: Any) -> None:
         """Replace the whole table, or the given partitions, with ``rows``."""
@@ -224,13 +226,12 @@ class Table:
         for name, lowest in reversed(list(zip(self.spec.version, floor, strict=True))):
             above = (F.col(name) > lowest) | ((F.col(name) == lowest) & above)
         rivals = stored.where(above).select(*self.spec.key, F.struct(*self.spec.version).alias("_rival"))
+        if not rivals.count():
+            return offered
         beaten = F.col("_rival") > F.struct(*self.spec.version)
         compared = offered.join(rivals.hint("merge"), list(self.spec.key), "left")
         return compared.where(~F.coalesce(beaten, F.lit(False))).drop("_rival")
 
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select([F.col(own.name).cast(own.dataType) for own in StructType.fromDDL(self.spec.schema)])
-
     def _stored_rows(self, folders: list[str]) -> DataFrame:
         schema = ", ".join([self.spec.schema, "write BIGINT", *(f"{name} INT" for name in self._partition_columns)])
         if not folders:
@@ -247,7 +248,8 @@ class Table:
     def _write(self, rows: DataFrame, base: _Commit) -> list[str]:
         """Write ``rows`` to a folder whose id exceeds all in ``base``, and return its partition folders."""
         folder = f"write={(base.number + 1) * _WRITE_IDS_PER_COMMIT + secrets.randbelow(_WRITE_IDS_PER_COMMIT)}"
-        rows = self._with_partition_columns(self._typed(rows), base.buckets)
+        typed = [F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.spec.schema)]
+        rows = self._with_partition_columns(rows.select(*typed), base.buckets)
         if self.spec.key:
             # Ranges spread a large partition over many tasks, and give each file a narrow span of keys.
             order = [*self._partition_columns, *self.spec.key]

@@ -156,8 +156,7 @@ class Warehouse:
         order = self.load_order.reaching(source, highest_id)
         stamped = facts.withColumns({"load_no": order.load_no(source, F.col("seq")), "loaded_at": F.lit(loaded_at)})
         written = self.facts.upsert(stamped, loads=order.loads, **properties)
-        stored = written.read().count()
-        return FactWrites(stored, written.offered - stored, written.partitions, written.read)
+        return FactWrites(written.read().count(), written.lost, written.partitions, written.read)
 
     def dimensions(self) -> Dimensions:
         return Dimensions(locations=self.locations.read(), variables=self.variables.read(), calendar=self.calendar)

@@ -46,7 +46,7 @@ def test_the_higher_version_wins_and_then_the_later_write(table, items):
 
     assert rows_of(table.read(), "id", "label") == [(1, "new"), (2, "new"), (3, "old"), (4, "new"), (11, "old")]
     assert written.partitions == {(0,)}
-    assert (written.offered, rows_of(written.read(), "id")) == (4, [(1,), (2,), (4,)])
+    assert (written.lost, rows_of(written.read(), "id")) == (1, [(1,), (2,), (4,)])
 
 
 def test_compaction_keeps_the_rows_and_rewrites_only_layered_partitions(spark, table, items):
