@@ -5,8 +5,8 @@ different executors. The halves are then joined from the leaves up. A cut spoils
 window around each join is encoded again, and doubled until it agrees with the halves on both sides.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.documents import map_slices, slice_function, texts_of
-from skyledger.llm.encoder import ID, share_encoder
+from skyledger.llm.encoder import ID, Encoder, share_encoder
 
 LEAF_CHARS = 32_768
 
@@ -31,23 +31,31 @@ class Piece(NamedTuple):
     ids: np.ndarray
 
 
-def encode(documents: DataFrame, tokenizer_file: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+def encode(
+    documents: DataFrame, tokenizer_file: str, leaf_chars: int = LEAF_CHARS, round_trip: bool = False
+) -> DataFrame:
     """``doc_id``, ``n_tokens`` and the ``ids`` as little-endian unsigned 32-bit integers, ready to be mapped.
 
     The ids are those of the whole text, whatever ``leaf_chars`` is. A null text is empty and has none. Null
-    ids are carried along, repeated rows get repeated results, and no rows give none.
+    ids are carried along, repeated rows get repeated results, and no rows give none. ``round_trip`` adds the
+    ``text`` that ``decode`` would, without a second Python process for each task.
     """
     shared = share_encoder(documents.sparkSession, tokenizer_file)
     texts = texts_of(documents)
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
-    single_leaves = map_slices(
-        texts.where(~is_long),
-        "text",
-        lambda batch: [batch["doc_id"], shared.value.encode(batch["text"])],
-        "doc_id BIGINT, ids BINARY",
-    )
-    encoded = single_leaves.union(_encode_trees(texts.where(is_long), shared, leaf_chars))
-    return encoded.select("doc_id", (F.octet_length("ids") / ID.itemsize).cast("long").alias("n_tokens"), "ids")
+
+    def finish(rows: DataFrame, ids_of: Callable[[Encoder, pa.RecordBatch], pa.Array]) -> DataFrame:
+        def work(batch: pa.RecordBatch) -> list:
+            ids = ids_of(shared.value, batch)
+            return [batch["doc_id"], batch["count"], ids, shared.value.decode(ids) if round_trip else [None] * len(ids)]
+
+        return map_slices(rows, "text", work, "doc_id BIGINT, count INT, ids BINARY, text STRING")
+
+    short = finish(texts.where(~is_long).withColumn("count", F.lit(1)), lambda own, batch: own.encode(batch["text"]))
+    long = finish(_encoded_leaves(texts.where(is_long), shared, leaf_chars), _join_leaves)
+    encoded = short.union(long.withColumn("doc_id", F.explode(F.array_repeat("doc_id", F.col("count")))))
+    n_tokens = (F.octet_length("ids") / ID.itemsize).cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "ids", *(["text"] if round_trip else []))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -64,22 +72,24 @@ def concatenate(pieces: Sequence[Piece], encode_one: Callable[[str], np.ndarray]
     return _join(concatenate(pieces[:middle], encode_one), concatenate(pieces[middle:], encode_one), encode_one)
 
 
-def _encode_trees(texts: DataFrame, shared: Broadcast, leaf_chars: int) -> DataFrame:
-    """Spread the leaves by an aggregate, which also folds repeated rows, and gather each text's to join them."""
+def _encoded_leaves(texts: DataFrame, shared: Broadcast, leaf_chars: int) -> DataFrame:
+    """Each distinct row with its ``count`` and the ``lengths`` and ``ids`` of its leaves.
+
+    The aggregate that folds repeated rows is also what spreads a text's leaves over the executors.
+    """
     leaves = (
         texts.withColumn("text_hash", F.xxhash64("text"))
         .select("doc_id", "text_hash", F.posexplode_outer(_halved(F.col("text"), leaf_chars)).alias("leaf", "text"))
         .groupBy("doc_id", "text_hash", "leaf", "text")
         .count()
     )
-    trees = (
+    leaf = F.struct("leaf", "text", F.length("text").alias("lengths"), "ids")
+    return (
         leaves.withColumn("ids", slice_function(lambda own: shared.value.encode(own), "BINARY")(F.col("text")))
         .groupBy("doc_id", "text_hash", "count")
-        .agg(F.sort_array(F.collect_list(F.struct("leaf", "text", "ids"))).alias("leaves"))
-        .select("doc_id", "count", "leaves.text", "leaves.ids")
+        .agg(F.sort_array(F.collect_list(leaf)).alias("leaves"))
+        .select("doc_id", "count", F.array_join("leaves.text", "").alias("text"), "leaves.lengths", "leaves.ids")
     )
-    joined = trees.mapInArrow(partial(_join_trees, shared), "doc_id BIGINT, count BIGINT, ids BINARY")
-    return joined.select(F.explode(F.array_repeat("doc_id", F.col("count").cast("int"))).alias("doc_id"), "ids")
 
 
 def _halved(text: Column, leaf_chars: int) -> Column:
@@ -88,12 +98,13 @@ def _halved(text: Column, leaf_chars: int) -> Column:
     return F.regexp_extract_all(text, F.format_string(r"(?s).{1,%d}+\p{M}*+", F.ceil(F.length(text) / pieces)), 0)
 
 
-def _join_trees(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, (texts, ids) in enumerate(zip(batch["text"], batch["ids"], strict=True)):
-            pieces = list(map(Piece, texts.as_py(), (np.frombuffer(own, ID) for own in ids.as_py())))
-            joined = concatenate(pieces, shared.value.encode_one).ids.tobytes()
-            yield batch.slice(row, 1).select(["doc_id", "count"]).append_column("ids", pa.array([joined]))
+def _join_leaves(encoder: Encoder, batch: pa.RecordBatch) -> pa.Array:
+    joined = []
+    for row in batch.to_pylist():
+        texts = (row["text"][start:end] for start, end in pairwise(accumulate(row["lengths"], initial=0)))
+        pieces = list(map(Piece, texts, (np.frombuffer(packed, ID) for packed in row["ids"])))
+        joined.append(concatenate(pieces, encoder.encode_one).ids.tobytes())
+    return pa.array(joined, pa.binary())
 
 
 def _join(left: Piece, right: Piece, encode_one: Callable[[str], np.ndarray]) -> Piece:

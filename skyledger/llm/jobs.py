@@ -4,7 +4,7 @@ The jobs report on every row. In place of texts, spans and ids they return count
 cheap to store and to compare between runs. The operators themselves return the real things.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import bpe, chat, decontamination, language_model, pii, quality, secret_scan, simhash, substrings
@@ -68,8 +68,11 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | N
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     tokenizer_file = tokenizer_file or tokenizer_path(WORD_TOKENIZER)
     decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), tokenizer_file), tokenizer_file)
-    digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
-    return decoded.select("doc_id", "n_tokens", *digests)
+    return decoded.select("doc_id", "n_tokens", *token_digests())
+
+
+def token_digests() -> list[Column]:
+    return [F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")]
 
 
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:

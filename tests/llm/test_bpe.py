@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from skyledger.llm import bpe
 from skyledger.llm.encoder import ID, Encoder, share_encoder
+from skyledger.scratch import materialize
 from tests.llm.support import ODD_ROWS, documents, in_order
 from tests.support import rows_of
 
@@ -43,9 +44,9 @@ def test_odd_rows_encode_and_decode_as_the_library_does(spark, tokenizer_file):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         expected.append((doc_id, len(ids), np.array(ids, ID).tobytes(), tokenizer.decode(ids, False)))
 
-    decoded = bpe.decode(bpe.encode(documents(spark, rows), tokenizer_file, leaf_chars=300), tokenizer_file)
+    encoded = materialize(bpe.encode(documents(spark, rows), tokenizer_file, leaf_chars=300, round_trip=True))
 
-    assert rows_of(decoded) == in_order(expected)
+    assert rows_of(encoded) == rows_of(bpe.decode(encoded.drop("text"), tokenizer_file)) == in_order(expected)
     assert bpe.decode(bpe.encode(documents(spark, []), tokenizer_file), tokenizer_file).isEmpty()
 
 

@@ -27,15 +27,16 @@ def test_block_max_wand_finds_every_score_above_the_threshold(threshold):
     hits = index.search(queries[positions], lists, threshold)
 
     scores = asked @ np.ceil(FULL_SCORE * weights / weights.sum(axis=1, keepdims=True)).T
-    expected = [(q, e, min(scores[q, e] / FULL_SCORE, 1)) for q, e in np.argwhere(scores >= round(threshold * FULL_SCORE))]
+    above = np.argwhere(scores >= round(threshold * FULL_SCORE))
+    expected = [(query, entry, min(scores[query, entry] / FULL_SCORE, 1)) for query, entry in above]
     assert sorted(hits) == expected != []
 
 
 def test_leaks_are_found_wherever_and_however_they_stand(spark):
-    items = [(number, prose(number, 12 + 9 * number), prose(-1 - number + 500, 6)) for number in range(20)]
+    items = [(number, prose(number, 12 + 9 * number), prose(499 - number, 6)) for number in range(20)]
     whole = [f"{question} {answer}" for _, question, answer in items]
     edited = " ".join("changed" if place % 9 == 4 else word for place, word in enumerate(whole[5].split()))
-    rows = [(number, f"{prose(100 + number, 7 * number)} {text} {prose(200, number)}") for number, text in enumerate(whole)]
+    rows = [(n, f"{prose(100 + n, 7 * n)} {text} {prose(200, n)}") for n, text in enumerate(whole)]
     rows += [
         (20, whole[3].upper().replace(" ", "!!\n")),
         (21, f"{prose(21, 30_000)} {edited}".split(" ", 400)[-1]),

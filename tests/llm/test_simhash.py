@@ -59,8 +59,9 @@ def test_groups_follow_chains_of_links(spark):
 
     found, kept = near_duplicate_groups(table), drop_near_duplicates(table)
 
-    assert rows_of(found) == in_order((row[0], own, *first) for row, own, first in zip(rows, prints, leaders, strict=True))
-    assert any(distance(a[1], b[1]) > 2 and a[2] == b[2] != 905 for a, b in combinations(rows_of(found), 2))
+    expected = [(row[0], own, *first) for row, own, first in zip(rows, prints, leaders, strict=True)]
+    assert rows_of(found) == in_order(expected)
+    assert any(distance(a[1], b[1]) > 2 and a[2] == b[2] != 905 for a, b in combinations(expected, 2))
     assert rows_of(kept, "doc_id") == in_order(dict(zip(group, leaders, strict=True)).values())
     assert kept.columns == table.columns
 

@@ -28,7 +28,8 @@ def test_stored_trees_stay_exact_through_random_edits(spark, tokenizer_file):
         before, edits = [count(text) for text in texts], [[] for _ in texts]
         for number in chance.choices(range(len(texts)), k=2500):
             start = chance.randint(0, len(texts[number]))
-            end, new = start + chance.choice([0, 0, 1, 2, 9, 300]), "".join(chance.sample(SPLINTERS, chance.randrange(4)))
+            end = start + chance.choice([0, 0, 1, 2, 9, 300])
+            new = "".join(chance.sample(SPLINTERS, chance.randrange(4)))
             edits[number].append((start, end, new))
             texts[number] = texts[number][:start] + new + texts[number][end:]
         log = frame(spark, enumerate(edits), f"doc_id BIGINT, edits {EDITS}")
