@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import bpe, decontamination, quality, secret_scan, simhash
 from skyledger.llm.encoder import tokenizer_path
-from skyledger.llm.jobs import WORD_TOKENIZER, read_table
+from skyledger.llm.jobs import WORD_TOKENIZER, read_table, token_digests
 from skyledger.llm.spans import REDACTED
 from skyledger.scratch import materialize
 
@@ -43,8 +43,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens`` and packed ``ids``. Null and empty texts have no tokens."""
-    return bpe.encode(docs, tokenizer_path(WORD_TOKENIZER))
+    """Each row's packed ``ids``, with digests of them and of their decoding. Null and empty texts have none."""
+    encoded = bpe.encode(docs, tokenizer_path(WORD_TOKENIZER), round_trip=True)
+    return encoded.select("doc_id", "n_tokens", *token_digests(), "ids")
 
 
 STAGES = [
