@@ -23,6 +23,7 @@ from skyledger.scratch import materialize
 _BUNDLE_ID_BITS = 10
 _LOCATION_SHARDS = 1024
 _SERIES_SLOTS = 65_536
+_MAX_PUSHED_VARIABLES = 200
 _FILTERS = ("cities", "codes", "first_day", "last_day", "resolution")
 
 
@@ -198,7 +199,9 @@ def _wanted_facts(selected: DataFrame, star: Star) -> DataFrame:
     it can be broadcast however many requests there are.
     """
     first_day, last_day = F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
-    start, end, variable_ids = selected.agg(first_day, last_day, F.collect_set("variable_id")).first()
+    variable_id = F.col("variable_id")
+    lowest_ids = F.slice(F.sort_array(F.collect_set(variable_id)), 1, _MAX_PUSHED_VARIABLES + 1)
+    start, end, ids, highest_id = selected.agg(first_day, last_day, lowest_ids, F.max(variable_id)).first()
     slot = hash_bucket(_SERIES_SLOTS, *SERIES).alias("slot")
     slots = (
         selected.withColumn("cut_month", F.explode_outer(_cut_months()))
@@ -208,7 +211,7 @@ def _wanted_facts(selected: DataFrame, star: Star) -> DataFrame:
     return (
         star.select(Selection(start=start, end=end))
         .dated_facts()
-        .where(F.col("variable_id").isin(variable_ids))
+        .where(variable_id.isin(ids) if len(ids) <= _MAX_PUSHED_VARIABLES else variable_id.between(ids[0], highest_id))
         .select("*", slot)
         .join(F.broadcast(slots), "slot")
         .where(F.col("date").between(F.col("first_day"), F.col("last_day")))

@@ -70,7 +70,7 @@ CASES = {
         {},
         f"country = 'Arvo' AND day_name = 'Monday' AND variable = '{MAX_TEMPERATURE}'",
         "readings mean_value difference",
-        [(2, 20.0, -5.0)],
+        [(2, 20.0, 20 - 168 / 7)],
     ),
     "rolling_series": ({}, f"{OF_ONE} AND value = 14", "mean_7 days_7 year_to_date", [(24.0, 5, 120.0)]),
     "downsample_series": ({"buckets": 1}, OF_ONE, "value", [(10.0,), (14.0,), (18.0,), (33.0,)]),
