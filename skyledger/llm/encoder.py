@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -24,12 +25,14 @@ _REMEMBERED_LENGTH = 40
 
 # First bytes of the UTF-8 characters that may be white space.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
+_STOPS = ".,;:!?"
+_LATIN_TO_CYRILLIC = range(0x530)
 _PROBE = "It's 42  words,\n\n\tin a   row:   ÉTÉ!? \n end"
 
 
 @dataclass(frozen=True)
 class Segments:
-    """Texts cut before their words. Text ``t`` has the segments ``offsets[t]:offsets[t + 1]``."""
+    """Texts cut around their words. Text ``t`` has the segments ``offsets[t]:offsets[t + 1]``."""
 
     offsets: np.ndarray
     texts: pa.Array
@@ -39,15 +42,16 @@ class Segments:
 class Encoder:
     """Encodes without special tokens, truncation or padding, to ids packed as little-endian 32-bit integers.
 
-    A segment starts at the last white space before a word and is made of whole pre-tokens, so it encodes
-    the same anywhere. Whether a segment starts at a character depends on that one and the next only.
+    A segment starts at the last white space before a word, or at the punctuation after it. It is made of whole
+    pre-tokens, so it encodes the same anywhere. Whether one starts at a character depends only on that character
+    and its two neighbours.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
-        added = (token["content"].encode()[0] for token in json.loads(definition)["added_tokens"])
-        self._starts_word = np.ones(256, bool)
-        self._starts_word[[*_SPACE_LEADS, *added]] = False
+        self._added = [token["content"] for token in json.loads(definition)["added_tokens"]]
+        self._starts_word = ~np.isin(np.arange(256), [*_SPACE_LEADS, *(own.encode()[0] for own in self._added)])
+        self._ends_word = np.isin(np.arange(256), [ord(mark) for mark in set(_STOPS).difference(*self._added)])
         self._remembered: dict[str, bytes] = {}
 
     @cached_property
@@ -61,6 +65,21 @@ class Encoder:
     def _vocabulary(self) -> pa.Array:
         return pa.array(map(self._tokenizer.id_to_token, range(max(self._tokenizer.get_vocab().values()) + 1)))
 
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """How the model gets to see a leading space and each letter, if a word of them is always one pre-token."""
+        letters = (letter for letter in map(chr, _LATIN_TO_CYRILLIC) if letter.isalpha())
+        spelling = {ord(letter): seen[0] for letter in letters if len(seen := self._pre_tokens(letter)) == 1}
+        word = "".join(map(chr, spelling))
+        spelling[ord(" ")] = self._pre_tokens(" a")[0][:-1]
+        holds = all(self._pre_tokens(own) == [own.translate(spelling)] for own in (word, f" {word[::-1]}"))
+        return spelling if holds and not any(own.strip().isalpha() for own in self._added) else {}
+
+    @cached_property
+    def _plain_word(self) -> re.Pattern:
+        letters = "".join(map(chr, self._spelling)).strip()
+        return re.compile(f" ?[{letters}]+" if letters else "(?!)")
+
     def encode_one(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID)
 
@@ -75,6 +94,8 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         is_cut[spaces[self._starts_word[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
+        stops = np.flatnonzero(self._ends_word.take(data[1:]))
+        is_cut[stops[(data[stops] | 0x20) - ord("a") < 26] + 1] = True
         cuts = np.flatnonzero(is_cut)
         pieces = cut_bytes(data, cuts, pa.string())
         coded = pieces.dictionary_encode()
@@ -93,19 +114,24 @@ class Encoder:
     def _encode_words(self, words: list[str]) -> list[bytes]:
         ids = list(map(self._remembered.get, words))
         new = [position for position, known in enumerate(ids) if known is None]
-        if not new:
-            return ids
-        encoded = self._tokenizer.encode([words[at] for at in new], is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoded.ids, ID).tobytes()
-        bounds = (np.searchsorted(encoded.word_ids, np.arange(len(new) + 1)) * ID.itemsize).tolist()
-        for position, (start, end) in zip(new, pairwise(bounds), strict=True):
-            ids[position] = packed[start:end]
+        is_plain, spelling, merge = self._plain_word.fullmatch, self._spelling, self._tokenizer.model.tokenize
+        for position in new:
+            word = words[position]
+            if is_plain(word):
+                ids[position] = np.array([token.id for token in merge(word.translate(spelling))], ID).tobytes()
+            else:
+                ids[position] = self.encode_one(word).tobytes()
         # Frequent words were met early, so room is made by forgetting the latest.
         for _ in range(min(len(self._remembered), len(self._remembered) + len(new) - _REMEMBERED_WORDS)):
             self._remembered.popitem()
         self._remembered.update((words[at], ids[at]) for at in new if len(words[at]) <= _REMEMBERED_LENGTH)
         return ids
 
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
 
 def share_encoder(spark: SparkSession, tokenizer_file: str) -> Broadcast:
     """Read a tokenizer file and send it to the executors, which need no access to it.

@@ -27,7 +27,7 @@ _TREE = "STRUCT<chars: ARRAY<INT>, tokens: ARRAY<INT>>"
 _EDITS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT, replacement: STRING>>"
 _COUNTED = f"doc_id BIGINT, text STRING, tree {_TREE}, n_tokens BIGINT, n_tokens_before BIGINT, reencoded_chars BIGINT"
 
-# A leaf's first two characters are what makes its start a boundary between pre-tokens.
+# An edit in a leaf's first two characters may dissolve the boundary to the leaf before it.
 _CONTEXT_CHARS = 2
 
 
