@@ -25,9 +25,10 @@ _REMEMBERED_LENGTH = 40
 
 # First bytes of the UTF-8 characters that may be white space.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
+
 _STOPS = ".,;:!?"
 _LATIN_TO_CYRILLIC = range(0x530)
-_PROBE = "It's 42  words,\n\n\tin a   row:   ÉTÉ!? \n end"
+_PROBE = "It's 42  words,\n\n\tin a   row: \xa0 ÉTÉ!? \n end"
 
 
 @dataclass(frozen=True)

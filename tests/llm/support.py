@@ -37,7 +37,7 @@ ODD_ROWS = [
     (905, prose(905, 70)),
     (905, prose(905, 70)),
     (905, prose(906, 70)),
-    (-907, "﻿ÉTÉ été 😀 漢字 é \x00 İß x\r\n" * 9),
+    (-907, "\ufeffÉTÉ\xa0été 😀 漢字 e\u0301 \x00 İß x\r\n" * 9),
     (908, prose(908, 40_000)),
     (909, "x" * 70_000),
 ]

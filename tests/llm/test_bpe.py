@@ -15,7 +15,7 @@ from skyledger.scratch import materialize
 from tests.llm.support import ODD_ROWS, documents, in_order
 from tests.support import rows_of
 
-SPLINTERS = [*"  \n\t'sΣİ漢😀7.  ́\x1c\x85<", "'ll", "the", "ing", "<|endoftext|>", "ab" * 90, " " * 150]
+SPLINTERS = [*"  \n\t'sΣİ漢😀7.\xa0\u2003\u0301\x1c\x85<", "'ll", "the", "ing", "<|endoftext|>", "ab" * 90, " " * 150]
 
 
 def awkward_texts(count):
@@ -38,7 +38,7 @@ def test_joins_are_exact_wherever_the_cuts_fall(tokenizer_file):
 
 def test_odd_rows_encode_and_decode_as_the_library_does(spark, tokenizer_file):
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    rows = [*ODD_ROWS, *enumerate(awkward_texts(20)), (99, "a" + "̖" * 900 + "́ end")]
+    rows = [*ODD_ROWS, *enumerate(awkward_texts(20)), (99, "a" + "\u0316" * 900 + "\u0301 end")]
     expected = []
     for doc_id, text in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids

@@ -18,7 +18,7 @@ def test_running_totals(spark):
 
 def test_overlapping_and_touching_spans_get_one_marker(spark):
     cases = [
-        ("😀bcdefgh﻿j", [(1, 5), (2, 3), (5, 6), (7, 8)], "😀#g#﻿j"),
+        ("😀bcdefgh\ufeffj", [(1, 5), (2, 3), (5, 6), (7, 8)], "😀#g#\ufeffj"),
         ("abc", [(0, 3)], "#"),
         ("abc", [], "abc"),
         (None, [], None),

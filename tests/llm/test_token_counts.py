@@ -11,7 +11,7 @@ from tests.llm.support import ODD_ROWS, documents, in_order, prose
 from tests.support import frame, plan_of, rows_of
 
 EDITS = "ARRAY<STRUCT<start: INT, end: INT, replacement: STRING>>"
-SPLINTERS = [*"  \n\n\t'sé😀7. ́<", "ll", " the", " word", "<|endoftext|>", prose(1, 30)]
+SPLINTERS = [*"  \n\n\t'sé😀7.\xa0\u0301<", "ll", " the", " word", "<|endoftext|>", prose(1, 30)]
 
 
 def counter(tokenizer_file):

@@ -9,7 +9,7 @@ from skyledger.llm.arrays import slice_bounds, window_hashes
 from skyledger.llm.words import Words
 from tests.llm.support import words_of
 
-TEXTS = st.lists(st.none() | st.text("ab \t\n\v\f\r\x00\x1c.É —漢あ😀́", max_size=60), max_size=6)
+TEXTS = st.lists(st.none() | st.text("ab \t\n\v\f\r\x00\x1c.É\xa0—漢あ😀\u0301", max_size=60), max_size=6)
 
 
 @given(TEXTS)
@@ -21,7 +21,7 @@ def test_words_lie_between_ascii_spaces_and_never_span_texts(texts):
 
 @given(TEXTS)
 def test_terms_ignore_case_and_punctuation(texts):
-    expected = [" ".join(regex.findall(r"[漢あ]|[abé́]+", (text or "").lower())) for text in texts]
+    expected = [" ".join(regex.findall(r"[漢あ]|[abé\u0301]+", (text or "").lower())) for text in texts]
 
     assert Words.terms(pa.array(texts, pa.string())).joined().to_pylist() == expected
 
