@@ -7,6 +7,7 @@ other bands any recall.
 """
 
 from dataclasses import dataclass
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.evaluation import let
 from skyledger.llm import randomness
 from skyledger.llm.documents import clean_text, texts_of
-from skyledger.llm.spans import REDACTED, match_spans, redact
+from skyledger.llm.spans import REDACTED, SPANS, match_spans, redact
 
 PATTERN_KINDS = ("assign", "access", "hex")
 RANDOM_KIND = "random"
@@ -23,7 +24,8 @@ ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([
 MIN_ASSIGNED_LENGTH = 12
 ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 HEX_KEY = "[0-9a-f]{16,}"
-CANDIDATE = "[A-Za-z0-9+/_-]{16,}"
+# Spelled out, because the JVM looks listed characters up in a table but tests ranges one after the other.
+CANDIDATE = f"[{ascii_letters}{digits}+/_-]{{16,}}"
 
 # P-values are rounded up to a grid, so that counting them takes a bounded number of rows.
 _GRADES_PER_DECADE = 20
@@ -89,9 +91,12 @@ def secret_spans(text: Column, least_grades: dict[str, int], control: Control =
     def is_discovery(token: Column) -> Column:
         return let(_evidence(token, control), lambda own: own["grade"] >= F.try_element_at(least, own["family"]))
 
+    def only_if(may_match: Column, found: Column) -> Column:
+        return F.when(may_match, found).otherwise(F.array().cast(SPANS))
+
     spans = F.concat(
-        match_spans(text, ASSIGNMENT, "assign", has_long_value),
-        match_spans(text, ACCESS_KEY, "access"),
+        only_if(text.contains("=") | text.contains(":"), match_spans(text, ASSIGNMENT, "assign", has_long_value)),
+        only_if(text.contains("AKIA"), match_spans(text, ACCESS_KEY, "access")),
         match_spans(text, HEX_KEY, "hex"),
         match_spans(text, CANDIDATE, RANDOM_KIND, is_discovery),
     )
