@@ -125,8 +125,7 @@ class Table:
     def scan(self, partitions: Collection[Partition] | None = None, matching: DataFrame | None = None) -> DataFrame:
         """Like ``read``, but with the partition columns, so that filters on them skip folders.
 
-        ``matching`` holds some key or partition columns, and keeps only the rows that agree with one of its
-        rows.
+        ``matching`` holds some key or partition columns, and keeps only the rows that agree with a row of it.
         """
         rows = self._current_rows(self._latest(), partitions)
         return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
@@ -165,9 +164,7 @@ class Table:
                 if winners is not patch and (lost := patch_rows - winners.count()):
                     added = sorted(set(added) - set(patches)) + self._write(winners, base)
         self._commit(base, [], added, properties, patch_rows - lost)
-        latest = self._latest()
-        if latest.patch_rows > MAX_PATCH_ROWS or _layered(latest.folders, MAX_LAYERS):
-            self.compact()
+        self.compact(1 if self._latest().patch_rows > MAX_PATCH_ROWS else MAX_LAYERS)
         return Written(partitions, lost, lambda: self._stored_rows(added).drop("write", *self._partition_columns))
 
     def overwrite(self, rows: DataFrame, partitions: Collection[Partition] | None = None, **properties: Any) -> None:
@@ -187,9 +184,9 @@ class Table:
         if rows is not None:
             self._commit(base, _within(base.folders, partitions), self._write(rows, base), {})
 
-    def compact(self) -> None:
-        """Rewrite the partitions that have patches, so that reading them is a plain scan."""
-        if layered := _layered(self._latest().folders, 1):
+    def compact(self, max_layers: int = 1) -> None:
+        """Rewrite the partitions that have more than ``max_layers`` layers, so that reading them is a plain scan."""
+        if layered := _layered(self._latest().folders, max_layers):
             self.update(lambda rows: rows, layered)
 
     def _latest(self) -> _Commit:

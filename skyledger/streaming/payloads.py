@@ -1,5 +1,6 @@
 """Streams that watch the weather service's answers as they land."""
 
+from collections.abc import Collection
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from skyledger.operators.skew import broadcast_if_small, lookup
 from skyledger.schemas import PLACE
 from skyledger.scratch import new_folder, staged
 from skyledger.sources.inputs import read_input
-from skyledger.sources.table import MAX_LAYERS, Table, TableSpec
+from skyledger.sources.table import MAX_LAYERS, Partition, Table, TableSpec
 from skyledger.sources.warehouse import BY_FETCH_DAY, buckets_for
 from skyledger.streaming.job import StreamJob
 
@@ -78,8 +79,8 @@ class FailureTracker(StreamJob):
     """Keeps each location's run of failed fetches in ``health``.
 
     A good payload that arrives late can end a run anywhere, so the failures are kept as rows. Those before
-    a location's last good payload can never matter again, and are pruned whenever their table is due for a
-    rewrite anyway. In between, a batch writes only the rows of its own locations.
+    a location's last good payload can never matter again, and are pruned about as often as their bucket would be
+    compacted anyway. In between, a batch writes only the rows of its own locations.
     """
 
     input_schema = schemas.WEATHER_PAYLOADS
@@ -96,10 +97,10 @@ class FailureTracker(StreamJob):
         places = broadcast_if_small(fetches.read().select(*PLACE).distinct())
         self.health.upsert(_health(_since_last_good(self.recent.scan(fetches.partitions, matching=places))))
         if next(self._batches) % (MAX_LAYERS - 1) == 0:
-            self.prune()
+            self.prune(fetches.partitions)
 
-    def prune(self) -> None:
-        self.recent.update(_since_last_good)
+    def prune(self, partitions: Collection[Partition] | None = None) -> None:
+        self.recent.update(_since_last_good, partitions)
 
 
 def stream_land_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
