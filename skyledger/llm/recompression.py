@@ -5,7 +5,8 @@ new symbol. A symbol's name is a hash of what it replaces, and its side a hash o
 all tasks name alike without sharing a dictionary, and equal passages get equal symbols except near their ends.
 
 To tell where the ends stop mattering, each symbol carries its context: the words that decided its making.
-The symbols whose context lies inside a window depend on nothing but that window's words.
+The symbols whose context lies inside a window depend on nothing but that window's words. A window's highest
+such symbol is reported together with its context, since a few words alone recur by chance in a large corpus.
 """
 
 from typing import NamedTuple
@@ -44,10 +45,11 @@ def _highest(words: np.ndarray, width: int, levels: int) -> np.ndarray:
     symbols = Symbols(words, positions, positions)
     # best[k, i] is the best symbol offered to all of the 2**k windows that end at word i or just after it.
     best = np.zeros((width.bit_length(), len(words) + width), np.uint64)
-    _offer(best, symbols, 0, width)
+    word_sums = np.insert(np.cumsum(words), 0, 0)
+    _offer(best, symbols, word_sums, 0, width)
     for level in range(1, levels + 1):
         symbols, new_pairs = _name_pairs(_name_runs(symbols, len(words)), level, len(words))
-        _offer(best, symbols.take(new_pairs), level, width)
+        _offer(best, symbols.take(new_pairs), word_sums, level, width)
     for size in range(len(best) - 1, 0, -1):
         half = 2 ** (size - 1)
         np.maximum(best[size - 1], best[size], out=best[size - 1])
@@ -55,12 +57,14 @@ def _highest(words: np.ndarray, width: int, levels: int) -> np.ndarray:
     return best[0, width - 1 : len(words)].copy()
 
 
-def _offer(best: np.ndarray, symbols: Symbols, level: int, width: int) -> None:
+def _offer(best: np.ndarray, symbols: Symbols, word_sums: np.ndarray, level: int, width: int) -> None:
     """Enter each symbol for the windows that hold its context, as two overlapping power-of-two ranges."""
-    symbols = symbols.take(np.flatnonzero(symbols.last - symbols.first < width))
+    inside = (symbols.first >= 0) & (symbols.last + 1 < len(word_sums))
+    symbols = symbols.take(np.flatnonzero(inside & (symbols.last - symbols.first < width)))
     windows = symbols.first + width - symbols.last
     size = np.frexp(windows)[1] - 1
-    ranks = np.uint64(level << _NAME_BITS) | (symbols.names >> (64 - _NAME_BITS))
+    in_context = pair_hash(symbols.names, word_sums[symbols.last + 1] - word_sums[symbols.first])
+    ranks = np.uint64(level << _NAME_BITS) | (in_context >> (64 - _NAME_BITS))
     cells = size * best.shape[1] + symbols.last
     np.maximum.at(best.reshape(-1), cells, ranks)
     np.maximum.at(best.reshape(-1), cells + windows - (1 << size), ranks)
