@@ -1,8 +1,8 @@
 """Turning a chat log into training text, without the snapshots that a longer conversation repeats.
 
 Services often log the whole conversation again after every exchange. Each turn gets the rolling hash of the
-turns before it, and a conversation is dropped if its full hash is such a prefix anywhere. Until rendering, only
-digests are shuffled. Long conversations are handled in parts of a bounded number of turns throughout.
+turns before it, and a conversation is dropped if its full hash is such a prefix anywhere. That is worked out on
+digests alone. Long conversations are handled in parts of a bounded number of turns throughout.
 """
 
 from dataclasses import dataclass
@@ -53,9 +53,9 @@ def format_conversations(log: DataFrame, template: Template = Template(), part_t
     turns = _turns(log)
     numbered = number_rows(materialize(turns.select("conv_id", "slot").distinct()), ["slot"], within=["conv_id"])
     numbered = materialize(numbered.withColumn("part", F.floor((F.col("position") - 1) / part_turns)))
-    kept = lookup(numbered, materialize(_maximal(numbered)), ["conv_id"], spread_by="position")
-    rows = turns.dropDuplicates(["conv_id", "slot"]).join(kept.hint("merge"), ["conv_id", "slot"])
-    return _render(rows, template)
+    parts = numbered.where((F.col("position") - 1) % part_turns == 0).select("conv_id", "part")
+    kept = lookup(parts, materialize(_maximal(numbered)), ["conv_id"], spread_by="part")
+    return _render(_gathered(turns, numbered).join(kept.hint("merge"), ["conv_id", "part"]), template)
 
 
 def _turns(log: DataFrame) -> DataFrame:
@@ -100,16 +100,28 @@ def _maximal(numbered: DataFrame) -> DataFrame:
     return distinct.join(prefixes.distinct(), ["length", *_LANES], "left_anti").select("conv_id", "n_copies")
 
 
-def _render(rows: DataFrame, template: Template) -> DataFrame:
-    header = F.concat(F.lit(template.opening), template.defused(F.col("role")), F.lit("\n"))
-    body = F.concat(template.defused(F.col("text")), F.lit(template.closing))
-    turn = F.struct(
-        "position", "role", F.length(body).alias("body_length"), F.concat(header, body, F.lit("\n")).alias("rendered")
-    )
-    parts = rows.groupBy("conv_id", "part", "n_copies").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+def _gathered(turns: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The ``turns`` of each part in order. Only those of long conversations have to look their part up."""
+    long = materialize(numbered.where(F.col("part") == 1).select("conv_id").distinct())
+
+    def of_long(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return lookup(rows, long, ["conv_id"], spread_by="slot", how=how)
+
+    short_turns = of_long(turns, "left_anti").withColumn("part", F.lit(0))
+    long_turns = of_long(turns).join(of_long(numbered).drop("position").hint("merge"), ["conv_id", "slot"])
+    in_order = F.sort_array(F.collect_set(F.struct("slot", "role", "text")))
+    return short_turns.unionByName(long_turns).groupBy("conv_id", "part").agg(in_order.alias("turns"))
+
+
+def _render(parts: DataFrame, template: Template) -> DataFrame:
+    def render_turn(turn: Column) -> Column:
+        body = F.concat(template.defused(turn["text"]), F.lit(template.closing))
+        whole = F.concat(F.lit(template.opening), template.defused(turn["role"]), F.lit("\n"), body, F.lit("\n"))
+        return F.struct(turn["role"].alias("role"), F.length(body).alias("body_length"), whole.alias("rendered"))
+
     ends = running_totals(F.transform("turns", lambda own: F.length(own["rendered"])))
     bodies = F.zip_with("turns", ends, lambda own, end: F.struct(own["role"], end - 1 - own["body_length"], end - 1))
-    return parts.select(
+    return parts.withColumn("turns", F.transform("turns", render_turn)).select(
         "conv_id",
         "part",
         F.size("turns").cast("long").alias("n_turns"),
