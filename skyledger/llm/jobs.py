@@ -66,8 +66,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    tokenizer_file = tokenizer_file or tokenizer_path(WORD_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), tokenizer_file), tokenizer_file)
+    documents = read_table(spark, data_dir, "documents")
+    decoded = bpe.encode(documents, tokenizer_file or tokenizer_path(WORD_TOKENIZER), round_trip=True)
     return decoded.select("doc_id", "n_tokens", *token_digests())
 
 
