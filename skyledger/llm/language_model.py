@@ -5,25 +5,32 @@ table, and sum per document. But a row per n-gram would shuffle many times the c
 in blocks, a block's n-grams are counted before they travel, and those bound for one partition travel as one
 compressed row. The same rows build the table and probe it. As a block sends each n-gram once, even the
 commonest word makes no partition hot.
+
+Blocks and partitions both grow with the corpus, so in a very large one a block would have next to nothing for each
+partition. There the rows travel through relays, each of which adds up a range of hashes for some thousand blocks
+and passes it on like a block of its own. So rows stay full and groups stay bounded at every size.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.numbers import hash_bucket
 from skyledger.llm.arrays import SLICE_BYTES, offsets_of, owners, pair_hash, run_starts, sliced
 from skyledger.llm.documents import texts_of
 from skyledger.llm.words import Words
 from skyledger.scratch import materialize
 
 _SCORES = "doc_id BIGINT, n_words BIGINT, log10_score DOUBLE, n_by_order ARRAY<BIGINT>"
+_NGRAMS = "partition BIGINT, block BIGINT, size BIGINT, ngrams BINARY"
+_TOTALS = "partition BIGINT, block BIGINT, size BIGINT, counts BINARY"
 _CODEC = "zstd"
 
 
@@ -33,7 +40,8 @@ class Model:
 
     An n-gram is known by a hash that is just wide enough, up to 64 bits, for an unseen one to be taken for a
     seen one with probability ``false_match_rate``. A task needs about 150 bytes for each of ``block_words``, or
-    60 for each of ``partition_ngrams``; the larger both are, the fewer rows are shuffled.
+    60 for each of ``partition_ngrams``; the larger both are, the fewer rows are shuffled. A block or relay
+    sends ``max_fan_out`` rows at most. These three change only the plan.
     """
 
     order: int = 3
@@ -41,38 +49,73 @@ class Model:
     false_match_rate: float = 2**-25
     block_words: int = 1_000_000
     partition_ngrams: int = 3_000_000
+    max_fan_out: int = 8192
+
+    def __post_init__(self) -> None:
+        if self.order < 1 or self.max_fan_out < 2:
+            raise ValueError("order must be at least 1, and max_fan_out at least 2")
 
 
-def score(documents: DataFrame, model: Model = Model()) -> DataFrame:
+def score(documents: DataFrame, model: Model = Model(), training: DataFrame | None = None) -> DataFrame:
     """``doc_id``, ``n_words``, ``log10_score``, ``n_by_order`` and ``perplexity`` of each document.
 
-    Words ignore case and punctuation. A document's own n-grams are taken off the counts, or none would ever
-    be unseen. A word scores its longest n-gram's count over that of the history, and a word that no other
-    document has backs off once more from a count of 1. ``n_by_order[n]`` counts the words matched at length n.
+    N-grams are counted in the ``training`` documents, such as a corpus of trusted text. Without those they are
+    counted in ``documents``, and each one's own are taken off, or none would ever be unseen.
+
+    Words ignore case and punctuation. A word scores its longest n-gram's count over that of the history, and an
+    unseen word backs off once more from a count of 1. ``n_by_order[n]`` counts the words matched at length n.
     A null or wordless text scores 0 and has no perplexity. Null ids are carried along, repeated rows count as
-    other documents, and no rows give none.
+    other documents, and no rows give none. If ``training`` is empty, every word is unseen.
     """
-    packed = texts_of(documents).mapInArrow(partial(_blocks, model.block_words), "n_words BIGINT, documents BINARY")
-    blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
-    n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    n_ngrams = max(model.order * n_words, 1)
-    bits = min(64, math.ceil(math.log2(n_ngrams / model.false_match_rate)))
-    partitions = math.ceil(n_ngrams / model.partition_ngrams)
-
-    ngrams = blocks.mapInArrow(
-        partial(_explode, model.order, bits, partitions), "partition BIGINT, block BIGINT, size BIGINT, ngrams BINARY"
-    )
-    counts = ngrams.groupBy("partition").applyInArrow(
-        _count_and_join, "partition BIGINT, block BIGINT, size BIGINT, counts BINARY"
-    )
-    scores = (
-        blocks.groupBy("block")
-        .cogroup(counts.groupBy("block"))
-        .applyInArrow(lambda block, found: _score_block(model, bits, n_words, block, found), _SCORES)
-    )
+    scored = _stored_blocks(documents, model.block_words, parity=0)
+    counted = scored if training is None else _stored_blocks(training, model.block_words, parity=1)
+    counted_words = _count_words(counted)
+    all_words = counted_words if training is None else counted_words + _count_words(scored)
+    bits = min(64, math.ceil(math.log2(max(model.order * counted_words, 1) / model.false_match_rate)))
+    widths = _range_widths(bits, math.ceil(max(model.order * all_words, 1) / model.partition_ngrams), model.max_fan_out)
+
+    def exploded(blocks: DataFrame, weight: int) -> DataFrame:
+        return blocks.mapInArrow(partial(_explode, model.order, bits, widths[0], weight), _NGRAMS)
+
+    def score_block(block: pa.Table, found: pa.Table) -> pa.Table:
+        return _score_block(model, bits, counted_words, own_weight, block, found)
+
+    own_weight = int(training is None)
+    ngrams = exploded(scored, 1) if training is None else exploded(scored, 0).union(exploded(counted, 1))
+    totals = _totals(ngrams, widths).where(F.col("block") % 2 == 0)
+    scores = scored.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score_block, _SCORES)
     return scores.withColumn("perplexity", F.pow(F.lit(10.0), F.try_divide(-F.col("log10_score"), F.col("n_words"))))
 
 
+def _stored_blocks(documents: DataFrame, block_words: int, parity: int) -> DataFrame:
+    """Blocks to be scored have even numbers, and those that are only counted have odd ones."""
+    packed = texts_of(documents).mapInArrow(partial(_blocks, block_words), "n_words BIGINT, documents BINARY")
+    return materialize(packed.withColumn("block", 2 * F.monotonically_increasing_id() + parity))
+
+
+def _count_words(blocks: DataFrame) -> int:
+    return blocks.agg(F.sum("n_words")).first()[0] or 0
+
+
+def _range_widths(bits: int, partitions: int, max_fan_out: int) -> list[int]:
+    """For each hop on the way to at least ``partitions`` partitions, the width of its ranges of halved keys."""
+    hops = next(hops for hops in count(1) if max_fan_out**hops >= partitions)
+    fan_out = next(fan_out for fan_out in count(1) if fan_out**hops >= partitions)
+    finest = -(-(2 ** (bits - 1)) // fan_out**hops)
+    return [finest * fan_out**later for later in reversed(range(hops))]
+
+
+def _totals(ngrams: DataFrame, widths: list[int]) -> DataFrame:
+    """Answer each row of ``ngrams``, whose ranges have the first of the ``widths``, with the counts of all rows."""
+    if len(widths) == 1:
+        return ngrams.groupBy("partition").applyInArrow(_count_and_join, _TOTALS)
+    # A range has as many relays as partitions, so a relay's share of the n-grams is no larger than a partition's.
+    relays = widths[0] // widths[-1]
+    by_relay = ngrams.withColumn("relay", F.col("partition") * relays + hash_bucket(relays, "block")).groupBy("relay")
+    onward = by_relay.applyInArrow(lambda rows: _pass_on(widths[1], rows), _NGRAMS)
+    return by_relay.cogroup(_totals(onward, widths[1:]).groupBy("block")).applyInArrow(_pass_back, _TOTALS)
+
+
 def _blocks(block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack consecutive documents, reduced to their words, into compressed rows."""
     pending, n_words = [], 0
@@ -87,50 +130,93 @@ def _blocks(block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield _pack_documents(pending, n_words)
 
 
-def _explode(order: int, bits: int, partitions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct n-grams and their counts, sorted and cut into ranges of hashes."""
+def _explode(
+    order: int, bits: int, width: int, weight: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct n-grams and their counts. With a ``weight`` of 0 they only probe the table."""
     for batch in batches:
         for block, packed in zip(batch["block"], batch["documents"], strict=True):
             words = Words.between_spaces(_unpack_documents(packed)["text"])
             keys, counts = _distinct([keys for keys, _ in _ngrams(words, order, bits)])
-            partition = (keys >> 1) // -(-(2 ** (bits - 1)) // partitions)
-            starts = run_starts(partition)
-            rows = [
-                _pack(np.diff(keys[start:end], prepend=np.uint64(0)), counts[start:end])
-                for start, end in pairwise([*starts, len(keys)])
-            ]
-            yield pa.record_batch(
-                {
-                    "partition": partition[starts].astype(np.int64),
-                    "block": pa.repeat(block, len(rows)),
-                    "size": np.diff(starts, append=len(keys)),
-                    "ngrams": pa.array(rows, pa.binary()),
-                }
-            )
+            counts *= weight
+            yield _cut_into_ranges(block, keys, counts, width)
+
+
+def _cut_into_ranges(block: pa.Scalar, keys: np.ndarray, counts: np.ndarray, width: int) -> pa.RecordBatch:
+    partition = (keys >> 1) // width
+    starts = run_starts(partition)
+    rows = [
+        _pack(np.diff(keys[start:end], prepend=np.uint64(0)), counts[start:end])
+        for start, end in pairwise([*starts, len(keys)])
+    ]
+    return pa.record_batch(
+        {
+            "partition": partition[starts].astype(np.int64),
+            "block": pa.repeat(block, len(rows)),
+            "size": np.diff(starts, append=len(keys)),
+            "ngrams": pa.array(rows, pa.binary()),
+        }
+    )
+
+
+class _CountTable:
+    """The distinct ``keys`` of some rows of n-grams, in order, and the sums of their ``counts``."""
+
+    def __init__(self, rows: pa.Table):
+        self._senders = rows.select(["partition", "block", "size"])
+        self._bounds = list(pairwise(offsets_of(rows["size"].to_numpy()).tolist()))
+        keys, counts = (np.empty(self._bounds[-1][1], np.uint64) for _ in range(2))
+        for (start, end), packed in zip(self._bounds, rows["ngrams"], strict=True):
+            gaps, counts[start:end] = _unpack(packed, 2, end - start)
+            np.cumsum(gaps, out=keys[start:end])
+        self._order = np.argsort(keys)
+        self._sorted_keys = keys = keys[self._order]
+        self._starts = run_starts(keys)
+        self.counts = np.add.reduceat(counts[self._order], self._starts)
+
+    @property
+    def keys(self) -> np.ndarray:
+        return self._sorted_keys[self._starts]
+
+    def join(self, totals: np.ndarray) -> pa.Table:
+        """Given a total for each key, answer every row with those of its n-grams in the order sent."""
+        joined = np.empty(len(self._order), np.uint64)
+        joined[self._order] = np.repeat(totals, np.diff(self._starts, append=len(joined)))
+        answers = pa.array([_pack(joined[start:end]) for start, end in self._bounds], pa.binary())
+        return self._senders.append_column("counts", answers)
 
 
 def _count_and_join(rows: pa.Table) -> pa.Table:
-    """Add up one partition of the count table, and give each block's n-grams their totals in the order sent."""
-    bounds = list(pairwise(offsets_of(rows["size"].to_numpy()).tolist()))
-    keys, counts = np.empty((2, bounds[-1][1]), np.uint64)
-    for (start, end), packed in zip(bounds, rows["ngrams"], strict=True):
-        gaps, counts[start:end] = _unpack(packed, 2, end - start)
-        np.cumsum(gaps, out=keys[start:end])
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    counts[order] = np.repeat(np.add.reduceat(counts[order], starts), np.diff(starts, append=len(order)))
-    totals = pa.array([_pack(counts[start:end]) for start, end in bounds], pa.binary())
-    return rows.drop_columns("ngrams").append_column("counts", totals)
-
-
-def _score_block(model: Model, bits: int, corpus_words: int, block: pa.Table, found: pa.Table) -> pa.Table:
+    table = _CountTable(rows)
+    return table.join(table.counts)
+
+
+def _pass_on(width: int, rows: pa.Table) -> pa.Table:
+    table = _CountTable(rows)
+    return pa.table(_cut_into_ranges(rows["relay"][0], table.keys, table.counts, width))
+
+
+def _pass_back(rows: pa.Table, found: pa.Table) -> pa.Table:
+    return _CountTable(rows).join(_in_key_order(found))
+
+
+def _in_key_order(found: pa.Table) -> np.ndarray:
+    """The totals that came back to one block or relay."""
+    found = found.sort_by("partition")
+    parts = (_unpack(packed, 1, size.as_py())[0] for packed, size in zip(found["counts"], found["size"], strict=True))
+    return np.concatenate([np.empty(0, np.uint64), *parts])
+
+
+def _score_block(
+    model: Model, bits: int, counted_words: int, own_weight: int, block: pa.Table, found: pa.Table
+) -> pa.Table:
     documents = _unpack_documents(block["documents"][0])
     words = Words.between_spaces(documents["text"])
     text = owners(words.offsets)
     # The empty history is as frequent as the other documents have words.
-    history = np.maximum(corpus_words - words.counts, 1)[text]
+    history = np.maximum(counted_words - own_weight * words.counts, 1)[text]
     ratio, matched = 1 / history, np.zeros(len(words), np.int8)
-    for length, counts in enumerate(_counts_elsewhere(words, text, model.order, bits, found), start=1):
+    for length, counts in enumerate(_counts_elsewhere(words, text, model.order, bits, own_weight, found), start=1):
         seen = np.flatnonzero((counts > 0) & (history > 0))
         ratio[seen], matched[seen] = counts[seen] / history[seen], length
         history = np.roll(counts, 1)
@@ -148,13 +234,13 @@ def _score_block(model: Model, bits: int, corpus_words: int, block: pa.Table, fo
     )
 
 
-def _counts_elsewhere(words: Words, text: np.ndarray, order: int, bits: int, found: pa.Table) -> Iterator[np.ndarray]:
+def _counts_elsewhere(
+    words: Words, text: np.ndarray, order: int, bits: int, own_weight: int, found: pa.Table
+) -> Iterator[np.ndarray]:
     """For each length, how often the other documents have the n-gram that ends at each word."""
     ngrams = list(_ngrams(words, order, bits))
     sent, _ = _distinct([keys for keys, _ in ngrams])
-    found = found.sort_by("partition")
-    parts = (_unpack(packed, 1, size.as_py())[0] for packed, size in zip(found["counts"], found["size"], strict=True))
-    totals = np.concatenate([sent[:0], *parts]).view(np.int64)
+    totals = _in_key_order(found).view(np.int64)
     for keys, last_words in ngrams:
         # A stable sort leaves the occurrences of an n-gram in one document next to each other.
         by_key = np.argsort(keys, kind="stable")
@@ -162,7 +248,7 @@ def _counts_elsewhere(words: Words, text: np.ndarray, order: int, bits: int, fou
         starts = run_starts(keys, text[last_words])
         own = np.diff(starts, append=len(keys))
         counts = np.zeros(len(words), np.int64)
-        counts[last_words] = np.repeat(totals[np.searchsorted(sent, keys[starts])] - own, own)
+        counts[last_words] = np.repeat(totals[np.searchsorted(sent, keys[starts])] - own_weight * own, own)
         yield counts
 
 

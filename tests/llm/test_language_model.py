@@ -3,13 +3,15 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 import regex
 
+from skyledger.llm import language_model
 from skyledger.llm.language_model import Model, score
 from tests.llm.support import ODD_ROWS, documents, in_order, prose
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def plain_scores(rows, model):
@@ -43,6 +45,46 @@ def test_odd_rows_in_any_number_of_blocks_and_partitions(spark, model):
     assert all(sum(by_order) == n and (perplexity is None) == (n == 0) for _, n, _, by_order, perplexity in found)
 
 
+@pytest.mark.parametrize(("max_fan_out", "hops"), [(5, 2), (3, 3)])
+def test_relays_change_no_score(spark, max_fan_out, hops):
+    rows = [(number, prose(number % 25, 10 + 3 * number)) for number in range(40)] + ODD_ROWS[:-2]
+    model = Model(block_words=200, partition_ngrams=500, max_fan_out=max_fan_out)
+
+    scores = score(documents(spark, rows), model)
+
+    assert scores._jdf.queryExecution().optimizedPlan().toString().count("FlatMapCoGroupsInArrow") == hops
+    assert "NestedLoop" not in plan_of(scores)
+    expected = in_order(plain_scores(rows, model))
+    assert [row[2] for row in rows_of(scores)] == pytest.approx([row[2] for row in expected])
+
+
+@pytest.mark.parametrize(("partitions", "hops"), [(1, 1), (8192, 1), (8193, 2), (20_000_000, 2), (10**9, 3)])
+def test_no_hop_fans_out_too_far_at_any_size(partitions, hops):
+    widths = language_model._range_widths(64, partitions, 8192)
+
+    assert len(widths) == hops
+    assert all(-(-wider // narrower) <= 8192 for wider, narrower in pairwise([2**63, *widths]))
+    assert -(-(2**63) // widths[-1]) >= partitions
+
+
+@pytest.mark.parametrize("model", [Model(), Model(block_words=200, partition_ngrams=500, max_fan_out=5)])
+def test_counts_from_other_documents(spark, model):
+    training = [(number, prose(number, 80)) for number in range(12)] + ODD_ROWS[:4]
+    rows = [(number, prose(number + 8, 60)) for number in range(8)] + ODD_ROWS[:-2]
+
+    found = rows_of(score(documents(spark, rows), model, documents(spark, training)))
+
+    expected = in_order(next(plain_scores([row, *training], model)) for row in rows)
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    assert [row[2] for row in found] == pytest.approx([row[2] for row in expected])
+
+
+def test_nothing_to_learn_from(spark):
+    scores = score(documents(spark, [(1, "one two"), (2, "one two")]), training=documents(spark, []))
+
+    assert rows_of(scores, "doc_id", "n_by_order") == [(1, [2, 0, 0, 0]), (2, [2, 0, 0, 0])]
+
+
 def test_shuffled_words_are_more_perplexing(spark):
     words = prose(1, 200).split()
     rows = enumerate([" ".join(words), " ".join(words), " ".join(random.Random(1).sample(words, len(words)))])
