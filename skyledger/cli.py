@@ -20,6 +20,7 @@ from skyledger.jobs import JOBS
 from skyledger.operators.loads import EXIT_OK
 from skyledger.plans import loading
 from skyledger.plans.setup import set_up
+from skyledger.scratch import cleaning_up
 from skyledger.session import build_session
 from skyledger.sources.http_service import HttpService
 from skyledger.sources.inputs import read_star
@@ -41,7 +42,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(args.log_level)
     try:
-        return args.handler(SparkSession.getActiveSession() or build_session(), args) or EXIT_OK
+        with cleaning_up():
+            return args.handler(SparkSession.getActiveSession() or build_session(), args) or EXIT_OK
     except ReversedRangeError as error:
         logger.error("%s", error)
         return EXIT_BAD_ARGUMENTS

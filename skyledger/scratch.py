@@ -3,7 +3,8 @@
 import logging
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -15,6 +16,8 @@ logger = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_CLEANUP: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names. Only a local session may go without one."""
@@ -49,11 +52,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a table in scratch space.
 
     This cuts the lineage, freezes whatever a retried task might compute differently, and tells the
-    optimizer the true size of the result.
+    optimizer the true size of the result. The table stays, unless it is made while ``cleaning_up``.
     """
+    if (cleanup := _CLEANUP.get()) is not None:
+        return cleanup.enter_context(staged(rows))
     return write_and_read(rows, new_folder(rows.sparkSession, "stage"))
 
 
+@contextmanager
+def cleaning_up() -> Iterator[None]:
+    """Remove the tables that this thread materializes in the block when it ends. Save results before that."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_CLEANUP.reset, _CLEANUP.set(cleanup))
+        yield
+
+
 def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` to a folder that must not exist yet, and return them as stored."""
     rows.write.parquet(folder)

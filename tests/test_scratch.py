@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from skyledger.filesystem import FileSystem
-from skyledger.scratch import materialize, scratch_root, staged
+from skyledger.scratch import cleaning_up, materialize, scratch_root, staged
+from skyledger.streaming.job import StreamJob
 
 
 def cluster_session(**settings):
@@ -29,6 +30,35 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert all(scratch_root(spark).removeprefix("file:") in path for path in files)
 
 
+def test_cleaning_up_removes_only_the_tables_of_its_block_even_if_that_fails(spark):
+    before = materialize(spark.range(1))
+    with pytest.raises(KeyError), cleaning_up():
+        path = materialize(before).inputFiles()[0]
+        raise KeyError
+    after = materialize(spark.range(2))
+
+    assert not FileSystem(spark, path).exists(path)
+    assert (before.count(), after.count()) == (1, 2)
+
+
+def test_a_stream_batch_runs_adaptively_and_leaves_no_tables_behind(spark, tmp_path):
+    seen = []
+
+    class Job(StreamJob):
+        input_schema = "id BIGINT"
+
+        def process(self, batch):
+            seen.append((materialize(batch).inputFiles()[0], batch.sparkSession.conf.get("spark.sql.adaptive.enabled")))
+
+    spark.range(3).write.parquet(f"{tmp_path}/landing")
+
+    Job(spark, str(tmp_path)).catch_up(f"{tmp_path}/landing")
+
+    ((path, adaptive),) = seen
+    assert adaptive == "true"
+    assert not FileSystem(spark, path).exists(path)
+
+
 def test_staged_rows_are_gone_after_the_block(spark):
     with staged(spark.range(3)) as rows:
         path = rows.inputFiles()[0]
