@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from skyledger.operators.skew import hot_key_test, lookup
 from skyledger.scratch import materialize
 
+FEW_GROUPS = 256
+
 _WHOLE_GROUP = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
@@ -30,12 +32,8 @@ def number_rows(
 
     The ``within`` columns must not be null.
     """
-    numbered = _number_all(rows, [*within, *order])
-    if not within:
-        return numbered.withColumnRenamed("_position", name)
-    return _with_first_position(numbered, within, "_group_start").select(
-        *rows.columns, (F.col("_position") - F.col("_group_start") + 1).alias(name)
-    )
+    numbered = _number_all(rows, within, order)
+    return numbered.select(*rows.columns, (F.col("_position") - F.col("_group_start") + 1).alias(name))
 
 
 def rank_descending(rows: DataFrame, score: str, within: Sequence[str], row_id: str) -> DataFrame:
@@ -43,27 +41,46 @@ def rank_descending(rows: DataFrame, score: str, within: Sequence[str], row_id:
 
     Ties can be huge (no snow in half the world), so the sort spreads them over tasks by ``row_id``.
     """
-    numbered = _number_all(rows, [*within, F.desc(score), row_id])
-    ranked = _with_first_position(numbered, within, "_group_start")
-    return _with_first_position(ranked, [*within, score], "_tie_start").select(
+    numbered = _number_all(rows, within, [F.desc(score), row_id])
+    return _with_first_position(numbered, [*within, score], "_tie_start").select(
         *rows.columns, (F.col("_tie_start") - F.col("_group_start") + 1).alias("rank")
     )
 
 
-def _number_all(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``_position``. Each slice of the sort counts its own rows, and only those counts are collected."""
+def _number_all(rows: DataFrame, within: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add the ``_position`` among all rows, and that of the group's first row as ``_group_start``.
+
+    Each slice of the sort counts its own rows, and only those counts are collected. If the slices hold few
+    groups, the same counts tell where the groups start. Otherwise the starts are joined.
+    """
     sliced = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        rows.repartitionByRange(*within, *order)
+        .sortWithinPartitions(*within, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_index": F.monotonically_increasing_id()})
     )
-    offsets, rows_before = {}, 0
-    for number, size, first_index in sorted(sliced.groupBy("_slice").agg(F.count("*"), F.min("_index")).collect()):
-        offsets[number] = rows_before + 1 - first_index
-        rows_before += size
-    by_slice = json.dumps([offsets.get(number) for number in range(max(offsets, default=0) + 1)])
-    offset = F.get(F.from_json(F.lit(by_slice), "ARRAY<BIGINT>"), F.col("_slice"))
-    return sliced.select(*rows.columns, (F.col("_index") + offset).alias("_position"))
+
+    def counts(*group: str) -> DataFrame:
+        return sliced.groupBy("_slice", *group).agg(F.count("*"), F.min("_index"))
+
+    pieces = counts(*within).take(FEW_GROUPS + 1) if within else []
+    many_groups = len(pieces) > FEW_GROUPS
+    if many_groups or not within:
+        pieces = counts().collect()
+    offsets, starts, position = {}, {}, 1
+    for number, *group, size, first_index in sorted(pieces, key=lambda piece: piece[-1]):
+        offsets.setdefault(number, position - first_index)
+        starts.setdefault(repr(group), position)
+        position += size
+    by_slice = _longs([offsets.get(number) for number in range(max(offsets, default=0) + 1)])
+    numbered = sliced.select(*rows.columns, (F.col("_index") + F.get(by_slice, F.col("_slice"))).alias("_position"))
+    if many_groups:
+        return _with_first_position(numbered, within, "_group_start")
+    passed = F.filter(_longs(list(starts.values())), lambda start: start <= F.col("_position"))
+    return numbered.withColumn("_group_start", F.array_max(passed) if within else F.lit(1))
+
+
+def _longs(values: list[int | None]) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), "ARRAY<BIGINT>")
 
 
 def _with_first_position(numbered: DataFrame, group: Sequence[str], name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.definitions import sql_definitions
 from skyledger.operators import ordering, revisions, runs, skew
 from skyledger.sources.inputs import read_input
-from tests.support import assert_same_rows, days_from, frame, rows_of, run_sql
+from tests.support import assert_same_rows, days_from, frame, plan_of, rows_of, run_sql
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -34,6 +34,17 @@ def test_row_numbers(scores, within):
     assert rows_of(ordering.number_rows(scores, order, within)) == rows_of(expected)
 
 
+@pytest.mark.parametrize(("few_groups", "joins"), [(ordering.FEW_GROUPS, False), (5, True)])
+def test_group_starts_are_joined_only_if_there_are_many(scores, monkeypatch, few_groups, joins):
+    monkeypatch.setattr(ordering, "FEW_GROUPS", few_groups)
+    expected = scores.withColumn("position", F.row_number().over(Window.partitionBy("team").orderBy("id")))
+
+    numbered = ordering.number_rows(scores, ["id"], ["team"])
+
+    assert rows_of(numbered) == rows_of(expected)
+    assert ("Join" in plan_of(numbered)) == joins
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, skew.BROADCAST_ROWS])
 def test_ranks_with_ties_that_span_tasks(scores, monkeypatch, broadcast_rows):
     monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
