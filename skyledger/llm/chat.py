@@ -1,13 +1,13 @@
 """Turning a chat log into training text, without the snapshots that a longer conversation repeats.
 
 Services often log the whole conversation again after every exchange. Each turn gets the rolling hash of the
-turns before it, and a conversation is dropped if its full hash is such a prefix anywhere. That is worked out on
+turns up to it, and a conversation is dropped if another one goes on from its last hash. That is worked out on
 digests alone. Long conversations are handled in parts of a bounded number of turns throughout.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.documents import clean_text
@@ -21,7 +21,8 @@ UNKNOWN_ROLE = "unknown"
 ROLE_ORDER = ("system", "user", "assistant")
 
 # The rolling hash has two independent halves of 64 bits, each from one half of a turn's digest.
-_LANES = {"high": 1, "low": 17}
+_LANES = {"high": 1, "low": 9}
+_PART = ["conv_id", "part"]
 
 
 @dataclass(frozen=True)
@@ -50,67 +51,83 @@ def format_conversations(log: DataFrame, template: Template = Template(), part_t
     text is empty and a null role is ``UNKNOWN_ROLE``. Rows without a ``conv_id`` belong to no conversation.
     Texts are rendered whole, and no rows give none.
     """
-    turns = _turns(log)
-    numbered = number_rows(materialize(turns.select("conv_id", "slot").distinct()), ["slot"], within=["conv_id"])
-    numbered = materialize(numbered.withColumn("part", F.floor((F.col("position") - 1) / part_turns)))
-    parts = numbered.where((F.col("position") - 1) % part_turns == 0).select("conv_id", "part")
-    kept = lookup(parts, materialize(_maximal(numbered)), ["conv_id"], spread_by="part")
-    return _render(_gathered(turns, numbered).join(kept.hint("merge"), ["conv_id", "part"]), template)
+    turns = _in_parts(_turns(log), part_turns)
+    hashed = materialize(_rolled_within_parts(turns, part_turns))
+    parts = hashed.where("ends_part").select(_PART)
+    kept = lookup(parts, materialize(_maximal(hashed)), ["conv_id"], spread_by="part")
+    gathered = turns.groupBy(_PART).agg(F.collect_set("said").alias("turns"))
+    return _render(gathered.join(kept.hint("merge"), _PART), template)
 
 
 def _turns(log: DataFrame) -> DataFrame:
-    """The turns with a ``slot``, which orders them within the conversation and is equal for repeated rows."""
-    turn, text = F.col("turn").cast("long"), clean_text(F.col("text"))
-    role = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE))
-    rank = F.array_position(F.lit(list(ROLE_ORDER)), role)
-    slot = F.struct(
-        turn.isNull().alias("unnumbered"),
-        turn.alias("turn"),
+    """The ``conv_id`` of each turn and what was ``said`` in it."""
+    said = F.struct(
+        F.col("turn").cast("long").alias("turn"),
+        F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role"),
+        clean_text(F.col("text")).alias("text"),
+    )
+    return log.where(F.col("conv_id").isNotNull()).select("conv_id", said.alias("said"))
+
+
+def _slot(said: Column) -> Column:
+    """A value that orders the turns of a conversation and is equal for repeated rows."""
+    rank = F.array_position(F.lit(list(ROLE_ORDER)), said["role"])
+    return F.struct(
+        said["turn"].isNull().alias("unnumbered"),
+        said["turn"].alias("turn"),
         F.when(rank > 0, rank).otherwise(len(ROLE_ORDER) + 1).alias("rank"),
-        F.md5(F.concat_ws(":", F.length(role), role, text)).alias("digest"),
+        F.unhex(F.md5(F.concat_ws(":", F.length(said["role"]), said["role"], said["text"]))).alias("digest"),
     )
-    named = log.where(F.col("conv_id").isNotNull())
-    return named.select("conv_id", slot.alias("slot"), role.alias("role"), text.alias("text"))
 
 
-def _maximal(numbered: DataFrame) -> DataFrame:
-    """``conv_id`` and ``n_copies`` of the distinct conversations that start no longer one.
+def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Add each turn's ``part`` and whether that is the ``last_part``. Only long conversations are sorted for it."""
+    long = materialize(turns.groupBy("conv_id").count().where(F.col("count") > part_turns).drop("count"))
+    only_part = {"part": F.lit(0).cast("long"), "last_part": F.lit(True)}
+    short_turns = lookup(turns, long, ["conv_id"], spread_by="said", how="left_anti").withColumns(only_part)
+    long_turns = lookup(turns, long, ["conv_id"], spread_by="said", how="left_semi")
+    long_turns = long_turns.withColumn("slot", _slot(F.col("said"))).dropDuplicates(["conv_id", "slot"])
+    numbered = number_rows(materialize(long_turns.drop("said")), ["slot"], within=["conv_id"])
+    placed = materialize(numbered.withColumn("part", F.floor((F.col("position") - 1) / part_turns)))
+    lasts = materialize(placed.groupBy("conv_id").agg(F.max("part").alias("last")))
+    placed = lookup(placed, lasts, ["conv_id"], spread_by="position")
+    placed = placed.select("conv_id", "slot", "part", (F.col("part") == F.col("last")).alias("last_part"))
+    return short_turns.unionByName(long_turns.join(placed.hint("merge"), ["conv_id", "slot"]).drop("slot"))
 
-    The hash of a prefix is the XOR of its turns' hashes, each bound to its position. That rolls forward within
-    a part, and the parts before it contribute their totals.
-    """
-    hashed = numbered.withColumns(
-        {lane: F.xxhash64("position", F.substring("slot.digest", start, 16)) for lane, start in _LANES.items()}
-    ).drop("slot")
-    totals = [F.bit_xor(lane).alias(lane) for lane in _LANES]
-    parts = hashed.groupBy("conv_id", "part").agg(F.count("*").alias("length"), *totals)
-
-    def before(window: WindowSpec, suffix: str = "") -> list[Column]:
-        return [F.bit_xor(lane).over(window).bitwiseXOR(F.col(lane)).alias(lane + suffix) for lane in _LANES]
-
-    carried = parts.select("conv_id", "part", *before(Window.partitionBy("conv_id").orderBy("part"), "_carried"))
-    within = Window.partitionBy("conv_id", "part").orderBy("position")
-    prefixes = (
-        hashed.select("conv_id", "part", (F.col("position") - 1).alias("length"), *before(within))
-        .join(carried, ["conv_id", "part"])
-        .select("length", *(F.col(lane).bitwiseXOR(F.col(f"{lane}_carried")).alias(lane) for lane in _LANES))
-    )
-    wholes = parts.groupBy("conv_id").agg(F.sum("length").alias("length"), *totals)
-    distinct = wholes.groupBy("length", *_LANES).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    return distinct.join(prefixes.distinct(), ["length", *_LANES], "left_anti").select("conv_id", "n_copies")
 
+def _rolled_within_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """For each distinct turn, the ``length`` of the conversation up to it and the hash of its part up to it.
 
-def _gathered(turns: DataFrame, numbered: DataFrame) -> DataFrame:
-    """The ``turns`` of each part in order. Only those of long conversations have to look their part up."""
-    long = materialize(numbered.where(F.col("part") == 1).select("conv_id").distinct())
+    The hash of some turns is the XOR of their own hashes, each bound to its position. All steps share one shuffle.
+    """
+    slots = turns.select(*_PART, "last_part", _slot(F.col("said")).alias("slot")).repartition(*_PART).distinct()
+    part = Window.partitionBy(*_PART).orderBy("slot")
+    numbered = slots.withColumn("length", F.col("part") * part_turns + F.row_number().over(part))
+    hashes = (
+        F.bit_xor(F.xxhash64("length", F.substring("slot.digest", start, 8))).over(part).alias(lane)
+        for lane, start in _LANES.items()
+    )
+    ends_part = F.lead("length").over(part).isNull()
+    return numbered.select(*_PART, "last_part", ends_part.alias("ends_part"), "length", *hashes)
 
-    def of_long(rows: DataFrame, how: str = "left_semi") -> DataFrame:
-        return lookup(rows, long, ["conv_id"], spread_by="slot", how=how)
 
-    short_turns = of_long(turns, "left_anti").withColumn("part", F.lit(0))
-    long_turns = of_long(turns).join(of_long(numbered).drop("position").hint("merge"), ["conv_id", "slot"])
-    in_order = F.sort_array(F.collect_set(F.struct("slot", "role", "text")))
-    return short_turns.unionByName(long_turns).groupBy("conv_id", "part").agg(in_order.alias("turns"))
+def _maximal(hashed: DataFrame) -> DataFrame:
+    """``conv_id`` and ``n_copies`` of the distinct conversations that start no longer one."""
+    up_to_here = Window.partitionBy("conv_id").orderBy("part")
+    carried = hashed.where(F.col("ends_part") & ~F.col("last_part")).select(
+        *_PART, *(F.bit_xor(lane).over(up_to_here).alias(f"{lane}_carried") for lane in _LANES)
+    )
+    later_parts = (
+        hashed.where(F.col("part") > 0)
+        .join(carried.withColumn("part", F.col("part") + 1), _PART)
+        .withColumns({lane: F.col(lane).bitwiseXOR(F.col(f"{lane}_carried")) for lane in _LANES})
+    )
+    prefixes = hashed.where(F.col("part") == 0).unionByName(later_parts.select(hashed.columns))
+    is_whole, identity = F.col("ends_part") & F.col("last_part"), ["length", *_LANES]
+    copies = prefixes.where(is_whole).groupBy(identity)
+    distinct = copies.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    continued = prefixes.where(~is_whole).select(identity).distinct()
+    return distinct.join(continued, identity, "left_anti").select("conv_id", "n_copies")
 
 
 def _render(parts: DataFrame, template: Template) -> DataFrame:
@@ -121,7 +138,8 @@ def _render(parts: DataFrame, template: Template) -> DataFrame:
 
     ends = running_totals(F.transform("turns", lambda own: F.length(own["rendered"])))
     bodies = F.zip_with("turns", ends, lambda own, end: F.struct(own["role"], end - 1 - own["body_length"], end - 1))
-    return parts.withColumn("turns", F.transform("turns", render_turn)).select(
+    in_order = F.sort_array(F.transform("turns", lambda said: F.struct(_slot(said), said.alias("said"))))["said"]
+    return parts.withColumn("turns", F.transform(in_order, render_turn)).select(
         "conv_id",
         "part",
         F.size("turns").cast("long").alias("n_turns"),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm.chat import format_conversations
+from skyledger.scratch import materialize
 from tests.support import frame, rows_of
 
 
@@ -56,5 +57,24 @@ def test_odd_rows_and_the_spans_to_train_on(spark):
     assert [found.text[span.start : span.end] for span in found.trained_spans] == [f"{a}<|im_end|>" for a in answers]
 
 
+@pytest.mark.parametrize("part_turns", [2, 4, 1024])
+def test_a_row_logged_very_often_and_snapshots_that_end_with_a_part(spark, part_turns):
+    talk = [("user", "a"), ("assistant", "b"), ("user", "c"), ("assistant", "d")]
+    rows = [(length, turn, *said) for length in (1, 2, 3, 4) for turn, said in enumerate(talk[:length])]
+
+    found = format_conversations(log(spark, rows + [(9, 0, "user", "again")] * 500), part_turns=part_turns)
+
+    expected = [(4, start // part_turns, chatml(talk[start : start + part_turns])) for start in range(0, 4, part_turns)]
+    assert rows_of(found, "conv_id", "part", "text") == [*expected, (9, 0, chatml([("user", "again")]))]
+
+
+def test_gathered_turns_are_not_shuffled_again(spark):
+    found = format_conversations(materialize(log(spark, [(number, 0, "user", str(number)) for number in range(9)])))
+
+    assert len(found.collect()) == 9
+    final_plan = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert final_plan.count("Exchange hashpartitioning") == 2
+
+
 def test_an_empty_log(spark):
     assert format_conversations(log(spark, [])).isEmpty()
