@@ -248,9 +248,9 @@ class Table:
         typed = [F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.spec.schema)]
         rows = self._with_partition_columns(rows.select(*typed), base.buckets)
         if self.spec.key:
-            # Ranges spread a large partition over many tasks, and give each file a narrow span of keys.
-            order = [*self._partition_columns, *self.spec.key]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            # A rebalance spreads a large partition over many tasks. Ranges would compute the rows twice, to sample them.
+            rows = rows.hint("rebalance", *self._partition_columns)
+            rows = rows.sortWithinPartitions(*self._partition_columns, *self.spec.key)
         rows.write.partitionBy(*self._partition_columns).parquet(f"{self.path}/{folder}")
         return [path.removeprefix(f"{self.path}/") for path in self._partition_folders(folder)]
 

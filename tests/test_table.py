@@ -121,6 +121,24 @@ def test_tasks_that_die_half_way_leave_no_row_twice(spark, tmp_path):
     assert stored.count() == stored.distinct().count() == 120_000
 
 
+def test_a_write_computes_its_rows_once_and_sorts_each_file(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    table = Table(spark, str(tmp_path), TableSpec("numbers", "id BIGINT", key=["id"], bucket_by=["id"]), buckets=3)
+
+    table.overwrite(spark.range(1000, 0, -1, 4).mapInArrow(counting, "id BIGINT"))
+
+    files = [[row.id for row in spark.read.parquet(path).collect()] for path in table.read().inputFiles()]
+    assert computed.value == sum(map(len, files)) == 1000
+    assert len(files) == 3
+    assert all(ids == sorted(ids) for ids in files)
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path, table, items):
     slower = Table(spark, str(tmp_path), SPEC, before_commit=lambda _: table.upsert(items((5, 1, "faster"))))
 
