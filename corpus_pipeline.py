@@ -4,14 +4,17 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage bef
 data folder. All but the last return the columns of the documents.
 """
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.filesystem import FileSystem
 from skyledger.llm import bpe, decontamination, quality, secret_scan, simhash
 from skyledger.llm.encoder import tokenizer_path
 from skyledger.llm.jobs import WORD_TOKENIZER, read_table, token_digests
 from skyledger.llm.spans import REDACTED
-from skyledger.scratch import materialize
+from skyledger.scratch import cleaning_up, new_folder, run_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +60,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result to the shared folder and reading it back."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, writing each result as Parquet and reading it back.
+
+    The results go to ``output_dir``, or else to a new folder in shared scratch space, and ``<stage>.json`` there
+    names each finished one. A run that broke off goes on after those when it is given the same ``output_dir``,
+    so take a new one for changed documents. Raises ``ValueError`` if it was used for another data folder.
+    A stage's own intermediate tables are removed as soon as its result is stored.
+    """
+    root = output_dir or new_folder(spark, "corpus")
+    files = FileSystem(spark, root)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        receipt = f"{root}/{name}.json"
+        if not files.exists(receipt):
+            folder = run_folder(spark, f"{root}/{name}", name)
+            with cleaning_up():
+                stage(spark, docs, sf_dir).write.parquet(folder)
+            files.publish_text(receipt, json.dumps({"source": str(sf_dir), "result": folder}))
+        finished = json.loads(files.read_text(receipt))
+        if finished["source"] != str(sf_dir):
+            raise ValueError(f"{root} holds the results for {finished['source']}, not for {sf_dir}")
+        docs = spark.read.parquet(finished["result"])
     return docs
