@@ -248,7 +248,7 @@ class Table:
         typed = [F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.spec.schema)]
         rows = self._with_partition_columns(rows.select(*typed), base.buckets)
         if self.spec.key:
-            # A rebalance spreads a large partition over many tasks. Ranges would compute the rows twice, to sample them.
+            # A rebalance spreads a large partition over many tasks, and unlike ranges needs no sampling pass.
             rows = rows.hint("rebalance", *self._partition_columns)
             rows = rows.sortWithinPartitions(*self._partition_columns, *self.spec.key)
         rows.write.partitionBy(*self._partition_columns).parquet(f"{self.path}/{folder}")
