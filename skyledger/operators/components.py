@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.skew import lookup
 from skyledger.scratch import materialize
 
 
@@ -13,22 +14,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every node joins the neighbour with the lowest hash and follows that one's choice a step
     further. That removes a fixed share of the nodes on average, so even a long chain needs only a
-    logarithmic number of passes, each on a smaller graph.
+    logarithmic number of passes, each on a smaller graph. A hub may have a large share of all edges and
+    followers, so every join salts such nodes.
     """
     edges = edges.where(F.col("a") != F.col("b"))
     contractions = []
     for seed in count():
         contractions.append(materialize(_contraction(edges, seed)))
-        edges = materialize(
-            _renamed(_renamed(edges, "a", contractions[-1]), "b", contractions[-1])
-            .where(F.col("a") != F.col("b"))
-            .distinct()
-        )
+        edges = materialize(_renamed(edges, contractions[-1], "a", "b").where(F.col("a") != F.col("b")).distinct())
         if edges.isEmpty():
             break
     labels = contractions.pop()
     for contraction in reversed(contractions):
-        labels = _renamed(contraction, "component", labels)
+        labels = materialize(_renamed(contraction, labels, "component"))
     return labels
 
 
@@ -36,15 +34,20 @@ def _contraction(edges: DataFrame, seed: int) -> DataFrame:
     def lot(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("node"))
 
-    choices = (
+    choices = materialize(
         edges.groupBy("a")
         .agg(F.min(lot("b")).alias("best"))
         .select(F.col("a").alias("node"), F.least(lot("a"), F.col("best"))["node"].alias("component"))
     )
-    return _renamed(choices, "component", choices)
-
-
-def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` with their labels, where they have one."""
-    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+    return _renamed(choices, choices, "component")
+
+
+def _renamed(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` with their ``labels`` (a stored table), where they have one."""
+    # Rows may become equal on the way, so what spreads them is taken beforehand.
+    renamed = rows.withColumn("_spread", F.xxhash64(*rows.columns))
+    for column in columns:
+        names = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
+        labelled = lookup(renamed, names, [column], spread_by="_spread", how="left")
+        renamed = labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return renamed.select(*rows.columns)

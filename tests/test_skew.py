@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from skyledger.definitions import sql_definitions
 from skyledger.jobs import JOBS
-from skyledger.operators import requests, skew
+from skyledger.operators import components, requests, skew
+from skyledger.scratch import materialize
 from tests.support import assert_same_rows, days_from, fact, location, make_star, plan_of, rows_of, run_sql, settings
 
 
@@ -43,6 +44,25 @@ def test_a_hot_key_is_spread_over_the_tasks(visits, labels):
     assert max(rows_per_task) < 6000 / 6
 
 
+@pytest.mark.usefixtures("everything_is_large")
+def test_a_hub_of_a_graph_is_spread_over_the_tasks(spark, monkeypatch):
+    fullest_tasks = []
+
+    def watched(rows):
+        fullest_tasks.append(rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0)
+        return materialize(rows)
+
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
+    monkeypatch.setattr(components, "materialize", watched)
+    hub = spark.range(6000).agg(F.min_by("id", F.xxhash64("id", F.lit(0)))).first()[0]
+    spokes = spark.range(6000).select(F.col("id").alias("a"), F.lit(hub).cast("long").alias("b"))
+
+    labels = components.connected_components(materialize(spokes.union(spokes.select("b", "a"))))
+
+    assert rows_of(labels) == [(node, hub) for node in range(6000)]
+    assert max(fullest_tasks) < 6000 / 4
+
+
 def test_unique_keys_near_the_threshold_are_not_hot_but_a_tenth_of_the_rows_is(spark, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 35)
     unique = spark.range(2_000_000)
