@@ -23,7 +23,8 @@ def _month_id() -> Column:
     return month_partition(date_id(F.col("date")))
 
 
-# All tables are bucketed by city, so a bucket of one is derived from the same bucket of another.
+# All tables are bucketed by city and variable. So a bucket of one is derived from the same bucket of another,
+# and no bucket takes all the writes of a busy city.
 CURRENT_VALUES = TableSpec(
     "current_values",
     """city STRING, country STRING, date DATE, variable_code STRING, value DOUBLE, seq BIGINT,
@@ -31,7 +32,7 @@ CURRENT_VALUES = TableSpec(
     key=MEASUREMENT,
     version=["seq"],
     partition_by={"month_id": _month_id},
-    bucket_by=["city"],
+    bucket_by=["city", "variable_code"],
 )
 
 MONTHLY_TALLIES = TableSpec(
@@ -39,7 +40,7 @@ MONTHLY_TALLIES = TableSpec(
     """city STRING, variable_code STRING, month DATE, min_value DOUBLE, max_value DOUBLE, sum_value DOUBLE,
     value_count BIGINT, row_count BIGINT, last_date DATE""",
     key=["city", "variable_code", "month"],
-    bucket_by=["city"],
+    bucket_by=["city", "variable_code"],
 )
 
 CITY_STATISTICS = TableSpec(
@@ -47,7 +48,7 @@ CITY_STATISTICS = TableSpec(
     """city STRING, variable_code STRING, min_value DOUBLE, max_value DOUBLE, avg_value DOUBLE,
     row_count BIGINT, last_date DATE""",
     key=["city", "variable_code"],
-    bucket_by=["city"],
+    bucket_by=["city", "variable_code"],
 )
 
 RECORDS = TableSpec(
@@ -55,7 +56,7 @@ RECORDS = TableSpec(
     """city STRING, country STRING, variable_code STRING, location_id BIGINT, record_low DOUBLE,
     record_high DOUBLE, stored_readings BIGINT""",
     key=[*PLACE, "variable_code"],
-    bucket_by=["city"],
+    bucket_by=["city", "variable_code"],
 )
 
 OPEN_ALERTS = TableSpec(
@@ -64,7 +65,7 @@ OPEN_ALERTS = TableSpec(
     stored_readings BIGINT, city STRING""",
     key=["location_id", "date", "variable"],
     partition_by={"month_id": _month_id},
-    bucket_by=["city"],
+    bucket_by=["city", "variable"],
 )
 
 

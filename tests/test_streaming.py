@@ -12,6 +12,7 @@ from skyledger.streaming.ingestion import Ingestion
 from skyledger.streaming.measurements import CurrentValues, LiveCityStatistics, RecordAlerts
 from skyledger.streaming.payloads import FailureTracker, PayloadSorter
 from skyledger.streaming.service_health import ServiceHealth
+from skyledger.variables import STANDARD_CODES
 from tests.support import NOON, arrow_table, body, entry, fact, frame, location, make_star, payload, rows_of, write
 
 DAY = date(2024, 1, 31)
@@ -152,6 +153,21 @@ def test_a_batch_of_one_city_writes_only_its_statistics(spark, tmp_path):
     assert rows_of(newest_rows(job.statistics), "city", "max_value") == [("B", 3.0)]
 
 
+def test_a_busy_city_is_spread_over_the_same_buckets_in_every_table(spark, tmp_path):
+    star = make_star(spark, [location(1, "A")], [fact(1, DAY, code, 1.0) for code in STANDARD_CODES])
+    live, watch = LiveCityStatistics(spark, f"{tmp_path}/live", 4), RecordAlerts(star, f"{tmp_path}/watch", 4)
+    writes = [write(seq, "A", DAY, code, 2.0) for seq, code in enumerate(STANDARD_CODES)]
+
+    for job in (live, watch):
+        job.process(frame(spark, writes, job.input_schema))
+
+    placed = rows_of(watch.alerts.scan(), "variable", "bucket")
+    assert len(placed) == len(STANDARD_CODES)
+    assert len({bucket for _, bucket in placed}) > 1
+    for table in (live.current, live.tallies, live.statistics, watch.records):
+        assert rows_of(table.scan(), "variable_code", "bucket") == placed
+
+
 def test_an_alert_is_withdrawn_and_an_old_write_cannot_raise_it_again(spark, tmp_path):
     star = make_star(spark, [location(1, "A")], [fact(1, DAY, RAIN, 1.0), fact(1, NEXT_DAY, RAIN, 9.0)])
     job = RecordAlerts(star, str(tmp_path), buckets=3)
