@@ -2,7 +2,8 @@
 
 Case, spacing and punctuation are ignored. The index's terms are pairs of neighbouring words, and its entries
 are pieces of items half as long as a passage, so that one of the overlapping passages holds each piece whole.
-The corpus is never shuffled: the index comes to it, in shards of bounded size.
+The index comes to the corpus, so documents are judged where they are read, in one pass and without a join.
+An index too large for that is cut into shards, and the matches of each further shard are joined back.
 """
 
 import math
@@ -13,19 +14,20 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import hash_bucket
 from skyledger.llm.arrays import covered, offsets_of, owners, ranges, window_hashes
-from skyledger.llm.documents import clean_text, document_key, keyed_texts_of, map_slices, without
+from skyledger.llm.documents import clean_text, document_key, map_slices, slice_function, without
 from skyledger.llm.sharing import share
 from skyledger.llm.wand import InvertedIndex, bm25_weights
 from skyledger.llm.words import Words
 from skyledger.operators.skew import lookup
 from skyledger.scratch import materialize
 
-_MATCH = "item_id BIGINT, score DOUBLE, question_overlap DOUBLE, answer_overlap DOUBLE"
+_MEASURES = ("score", "question_overlap", "answer_overlap")
+_MATCHES = "ARRAY<STRUCT<item_id: BIGINT, score: DOUBLE, question_overlap: DOUBLE, answer_overlap: DOUBLE>>"
 _PARTS = ("question", "answer")
 _OVERLAP_WORDS = 3
 
@@ -55,17 +57,23 @@ def contamination(documents: DataFrame, items: DataFrame, search: Search = Searc
     than two words. Repeated items count once, repeated documents get repeated results, and null ids are carried
     along. Without items no document is contaminated. Texts and items are searched whole.
     """
-    match = F.struct("item_id", "score", "question_overlap", "answer_overlap")
-    found = _matches(documents, items, search).groupBy("key").agg(F.sort_array(F.collect_set(match)).alias("found"))
-    joined = documents.select(document_key(documents).alias("key")).join(found, "key", "left")
-    return joined.select(
-        "key.doc_id", F.col("found").isNotNull().alias("contaminated"), F.coalesce("found", F.array()).alias("matches")
-    )
+    shards = _shared_shards(items, search)
+    found = documents.select(document_key(documents).alias("key"), _matches(next(shards), search).alias("matches"))
+    if further := _stored_matches(documents, shards, search):
+        more = materialize(reduce(DataFrame.union, further).groupBy("key").agg(F.collect_set("match").alias("more")))
+        # Rows with one key are alike in every column, so only their place can spread them.
+        joined = lookup(materialize(found), more, ["key"], spread_by=F.spark_partition_id(), how="left")
+        found = joined.withColumn("matches", F.concat("matches", F.coalesce("more", F.array())))
+    matches = F.sort_array(F.array_distinct("matches")).alias("matches")
+    return found.select("key.doc_id", (F.size("matches") > 0).alias("contaminated"), matches)
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
     """The rows in which ``contamination`` finds nothing, with all their columns."""
-    return without(documents, _matches(documents, items, search))
+    shards = _shared_shards(items, search)
+    kept = documents.where(F.size(_matches(next(shards), search)) == 0)
+    further = _stored_matches(documents, shards, search)
+    return without(kept, reduce(DataFrame.union, further)) if further else kept
 
 
 def completion_items(benchmark: DataFrame) -> DataFrame:
@@ -86,19 +94,24 @@ class _Shard:
     items: pa.RecordBatch
 
 
-def _matches(documents: DataFrame, items: DataFrame, search: Search) -> DataFrame:
-    """One row for each document's ``key`` and item that it leaks."""
-    texts, found = keyed_texts_of(documents), []
-    for shard in _shards(items, search):
-        shared = share(documents.sparkSession, shard)
-        rows = map_slices(texts, "text", partial(_scan, shared, search), f"doc_id BIGINT, text_hash INT, {_MATCH}")
-        found.append(materialize(rows))
-        shared.unpersist()
-    return reduce(DataFrame.union, found).withColumn("key", F.struct("doc_id", "text_hash"))
+def _matches(shard: Broadcast, search: Search) -> Column:
+    """The items of one shard that a row's ``text`` leaks."""
+    # Marked non-deterministic only so that a later filter cannot copy the call.
+    return slice_function(partial(_scan, shard, search), _MATCHES).asNondeterministic()(clean_text(F.col("text")))
+
+
+def _stored_matches(documents: DataFrame, shards: Iterator[Broadcast], search: Search) -> list[DataFrame]:
+    """For each shard, a table of the documents' ``key`` and ``match``. Executors hold one shard at a time."""
+    key, tables = document_key(documents).alias("key"), []
+    for shard in shards:
+        found = documents.select(key, _matches(shard, search).alias("matches"))
+        tables.append(materialize(found.select("key", F.explode("matches").alias("match"))))
+        shard.unpersist()
+    return tables
 
 
-def _shards(items: DataFrame, search: Search) -> Iterator[_Shard]:
-    """The index, one shard at a time. BM25's statistics are those of all items, so sharding changes no score."""
+def _shared_shards(items: DataFrame, search: Search) -> Iterator[Broadcast]:
+    """The index in one or more shards. BM25's statistics are those of all items, so sharding changes no score."""
     texts = items.select(F.col("item_id").cast("long"), *(clean_text(F.col(part)).alias(part) for part in _PARTS))
     hashed = map_slices(texts, "question", _hash_words, "item_id BIGINT, question ARRAY<BIGINT>, answer ARRAY<BIGINT>")
     distinct = hashed.where(F.size(F.concat(*_PARTS)) > 1).distinct()
@@ -115,7 +128,8 @@ def _shards(items: DataFrame, search: Search) -> Iterator[_Shard]:
     for number in range(shards):
         inside = hash_bucket(shards, "item") == number
         own_items = items.where(inside).toArrow().sort_by("item")
-        yield _build_shard(own_items, postings.where(inside).toArrow(), entries, terms / entries)
+        shard = _build_shard(own_items, postings.where(inside).toArrow(), entries, terms / entries)
+        yield share(items.sparkSession, shard)
 
 
 def _build_shard(items: pa.Table, postings: pa.Table, entries: int, mean_length: float) -> _Shard:
@@ -151,9 +165,9 @@ def _postings(piece_terms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield from counted.rename_columns([*columns, "n"]).to_batches()
 
 
-def _scan(shared: Broadcast, search: Search, batch: pa.RecordBatch) -> list:
+def _scan(shared: Broadcast, search: Search, texts: pa.Array) -> pa.Array:
     """Retrieve for every passage, verify each hit, and keep the best for each text and item."""
-    shard, words = shared.value, Words.terms(batch["text"])
+    shard, words = shared.value, Words.terms(texts)
     hashes = words.hashes()
     best: dict[tuple[int, int], tuple] = {}
     for start, entry, score in _retrieve(shard.index, words.offsets, hashes, search):
@@ -165,9 +179,11 @@ def _scan(shared: Broadcast, search: Search, batch: pa.RecordBatch) -> list:
         if sum(n for n, length in common if n >= search.min_overlap * length) >= min(search.min_words, size):
             overlaps = (n / length if length else None for n, length in common)
             best[text, item] = max(best.get((text, item), ()), (score, *overlaps))
-    text, item = np.array(list(best), np.int64).reshape(-1, 2).T
-    measures = ([found[column] for found in best.values()] for column in range(3))
-    return [*batch["key"].take(text).flatten(), shard.items["item_id"].take(item), *measures]
+    pairs = sorted(best)
+    text, item = np.array(pairs, np.int64).reshape(-1, 2).T
+    measures = (pa.array([best[pair][column] for pair in pairs], pa.float64()) for column in range(len(_MEASURES)))
+    matches = pa.StructArray.from_arrays([shard.items["item_id"].take(item), *measures], ["item_id", *_MEASURES])
+    return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), matches)
 
 
 def _retrieve(index: InvertedIndex, offsets: np.ndarray, hashes: np.ndarray, search: Search) -> list[tuple]:

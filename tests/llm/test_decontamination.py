@@ -8,7 +8,7 @@ import pytest
 from skyledger.llm.decontamination import Search, completion_items, contamination, drop_contaminated
 from skyledger.llm.wand import FULL_SCORE, InvertedIndex
 from tests.llm.support import ODD_ROWS, documents, in_order, prose
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 ITEMS = "item_id BIGINT, question STRING, answer STRING"
 
@@ -58,17 +58,41 @@ def test_leaks_are_found_wherever_and_however_they_stand(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_odd_rows(spark):
+@pytest.mark.parametrize("search", [Search(), Search(shard_words=20)], ids=["whole", "sharded"])
+def test_odd_rows(spark, search):
     texts = [(1, prose(905, 30)), (1, prose(905, 30)), (None, prose(904, 30)), (2, None), (3, ""), (4, "one")]
     table, items = documents(spark, ODD_ROWS), completion_items(frame(spark, texts, "item_id BIGINT, text STRING"))
 
-    kept = drop_contaminated(table, items)
+    kept = drop_contaminated(table, items, search)
 
     assert kept.columns == table.columns
     leaking = (prose(904, 70), prose(905, 70))
     assert rows_of(kept, "doc_id", "text") == in_order(row for row in ODD_ROWS if row[1] not in leaking)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_documents_are_judged_in_one_pass_however_many_leak(spark):
+    table = documents(spark, [(number, prose(number % 2, 40)) for number in range(20)])
+    items = frame(spark, [(1, prose(1, 20), None)], ITEMS)
+
+    kept, clean = drop_contaminated(table, items), contamination(table, items).where("NOT contaminated")
+
+    for result in (kept, clean):
+        assert rows_of(result, "doc_id") == [(number,) for number in range(0, 20, 2)]
+        assert "Exchange" not in plan_of(result)
+        assert plan_of(result).count(") ArrowEvalPython") == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_row_repeated_very_often_gets_the_matches_of_all_shards(spark):
+    items = [(number, prose(number, 20), None) for number in range(6)]
+    table = documents(spark, [(None, " ".join(question for _, question, _ in items))] * 30 + [(1, None)])
+
+    found = contamination(table, frame(spark, items, ITEMS), Search(shard_words=60))
+
+    assert rows_of(found, "doc_id", "matches.item_id") == [(1, []), *[(None, list(range(6)))] * 30]
+
+
 def test_empty_tables(spark):
     no_items = contamination(documents(spark, ODD_ROWS), frame(spark, [], ITEMS))
 
