@@ -141,8 +141,9 @@ def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
 
     base_failed = (n_words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
     broken_rules = F.array_compact(F.array(*(broken(*numbered) for numbered in enumerate(SIGNALS))))
+    # A hot group is spread by where its rows lie, as they may be alike or carry columns that cannot be hashed.
     return (
-        lookup(measured, materialize(limits), ["group"], spread_by=F.struct(*measured.columns), how="left")
+        lookup(measured, materialize(limits), ["group"], spread_by=F.spark_partition_id(), how="left")
         .withColumns({"base_failed": base_failed, "broken_rules": broken_rules})
         .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
         .drop("limits")
