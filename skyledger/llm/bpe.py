@@ -2,7 +2,7 @@
 
 A long text is halved until its pieces are short, wherever the cuts may fall, and the pieces are encoded on
 different executors. The halves are then joined from the leaves up. A cut spoils only the tokens near it, so a
-window around each join is encoded again, and doubled until it agrees with the halves on both sides.
+window around each join is encoded again, and widened until it agrees with the halves on both sides.
 """
 
 from collections.abc import Callable, Sequence
@@ -21,6 +21,8 @@ from skyledger.llm.encoder import ID, Encoder, share_encoder
 LEAF_CHARS = 32_768
 
 _FIRST_WINDOW_CHARS = 64
+# Steep, so that the windows that fail cost little beside the one that succeeds.
+_WINDOW_GROWTH = 8
 _AGREEING_TOKENS = 8
 
 
@@ -111,23 +113,24 @@ def _join(left: Piece, right: Piece, encode_one: Callable[[str], np.ndarray]) ->
     """Join two pieces by way of a window that holds the ``tail`` of the left and the ``head`` of the right.
 
     The tail starts where the window does and ends where the left piece does, so comparing ids from those two
-    ends aligns all three. Where they agree, neither the window's edge nor the join has any effect left.
+    ends aligns all three. Where they agree, neither the window's edge nor the join has any effect left. In a run
+    of one character they may never agree, and the window then ends up holding both pieces whole.
     """
-    back = ahead = _FIRST_WINDOW_CHARS
+    reach = _FIRST_WINDOW_CHARS
     while True:
-        tail, head = encode_one(left.text[-back:]), encode_one(right.text[:ahead])
-        window = encode_one(left.text[-back:] + right.text[:ahead])
+        all_of_left, all_of_right = reach >= len(left.text), reach >= len(right.text)
+        tail = left.ids if all_of_left else encode_one(left.text[-reach:])
+        head = right.ids if all_of_right else encode_one(right.text[:reach])
+        window = encode_one(left.text[-reach:] + right.text[:reach])
         same_start = _common_start(tail, window)
         same_end = _common_start(head[::-1], window[same_start:][::-1])
         agreed_left = same_start + _common_start(tail[::-1], left.ids[::-1]) - len(tail)
         agreed_right = same_end + _common_start(head, right.ids) - len(head)
-        left_done = back >= len(left.text) or agreed_left >= _AGREEING_TOKENS
-        right_done = ahead >= len(right.text) or agreed_right >= _AGREEING_TOKENS
-        if left_done and right_done:
+        if (all_of_left or agreed_left >= _AGREEING_TOKENS) and (all_of_right or agreed_right >= _AGREEING_TOKENS):
             before = left.ids[: len(left.ids) - len(tail) + same_start]
             middle = window[same_start : len(window) - same_end]
             return Piece(left.text + right.text, np.concatenate([before, middle, right.ids[len(head) - same_end :]]))
-        back, ahead = back if left_done else 2 * back, ahead if right_done else 2 * ahead
+        reach *= _WINDOW_GROWTH
 
 
 def _common_start(one: np.ndarray, other: np.ndarray) -> int:

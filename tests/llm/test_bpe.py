@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from skyledger.llm import bpe
 from skyledger.llm.encoder import ID, Encoder, share_encoder
 from skyledger.scratch import materialize
-from tests.llm.support import ODD_ROWS, documents, in_order
+from tests.llm.support import ODD_ROWS, documents, in_order, prose
 from tests.support import rows_of
 
 SPLINTERS = [*"  \n\t'sΣİ漢😀7.\xa0\u2003\u0301\x1c\x85<", "'ll", "the", "ing", "<|endoftext|>", "ab" * 90, " " * 150]
@@ -36,6 +36,23 @@ def test_joins_are_exact_wherever_the_cuts_fall(tokenizer_file):
         assert joined.ids.tolist() == encoder.encode_one(text).tolist()
 
 
+@pytest.mark.parametrize(
+    ("text", "most_passes"), [(prose(1, 9000), 0.4), ("a" * 50_000, 8), ("-" * 50_000, 8)], ids=["prose", "a", "dash"]
+)
+def test_joining_sixteen_leaves_encodes_little_again(tokenizer_file, text, most_passes):
+    encoder, size, windows = Encoder(Path(tokenizer_file).read_text(encoding="utf-8")), len(text) // 16 + 2, []
+    leaves = [text[start : start + size] for start in range(0, len(text), size)]
+
+    def encode_window(window):
+        windows.append(len(window))
+        return encoder.encode_one(window)
+
+    joined = bpe.concatenate([bpe.Piece(leaf, encoder.encode_one(leaf)) for leaf in leaves], encode_window)
+
+    assert np.array_equal(joined.ids, encoder.encode_one(text))
+    assert sum(windows) <= most_passes * len(text)
+
+
 def test_odd_rows_encode_and_decode_as_the_library_does(spark, tokenizer_file):
     tokenizer = Tokenizer.from_file(tokenizer_file)
     rows = [*ODD_ROWS, *enumerate(awkward_texts(20)), (99, "a" + "\u0316" * 900 + "\u0301 end")]
