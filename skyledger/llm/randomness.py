@@ -3,9 +3,13 @@
 A token is read in the smallest standard alphabet that holds it, and tested four times: by chi-squared on single
 symbols, by chi-squared on classes of symbols (which needs fewer characters), by its runs in either half of the
 alphabet, and by the correlation of neighbours. Fisher's method adds the results up to one ``surprise``.
+
+A short name often passes all four, so passing says little. What sets a short key apart is its spelling: rare
+letters, and changes between capitals, small letters and digits that people seldom write.
 """
 
 import math
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
@@ -28,6 +32,18 @@ ENCODINGS = {
 # The least surprise per character that is assumed of names, paths and other tokens written by people.
 ORDINARY_SURPRISE = 0.8
 
+# How such tokens are spelled, per thousand, as counted in the long names of Python's standard library: the
+# letters from a to z, and for each kind of symbol the kinds that follow it.
+_LETTERS = (64, 14, 46, 34, 137, 17, 20, 16, 57, 2, 8, 40, 27, 60, 59, 36, 3, 67, 94, 127, 28, 9, 8, 8, 16, 3)
+_FOLLOWERS = {
+    ascii_uppercase: (89, 533, 370, 5, 3),
+    "aeiou": (52, 92, 819, 6, 30),
+    "bcdfghjklmnpqrstvwxyz": (141, 393, 371, 13, 81),
+    digits: (52, 18, 58, 682, 188),
+    "+/_-": (245, 160, 468, 105, 22),
+}
+_AFTER_TWO_CAPITALS = (720, 62, 48, 54, 116)
+
 _CLASSES = ("[^A-Za-z]", "[A-Z]", "[aeiou]", "[a-z&&[^aeiou]]")
 _TESTS = 4
 
@@ -44,7 +60,6 @@ def infer_encoding(token: Column) -> Column:
 
 def p_values(token: Column, encoding: Column) -> Column:
     """An array with each test's chance that a uniformly random token of this length looks as uneven."""
-    alphabets = F.create_map(*(F.lit(text) for pair in ENCODINGS.items() for text in pair))
 
     def battery(alphabet: Column) -> Column:
         pieces = F.regexp_extract_all(token, F.lit(_OVERLAPPING_PIECES), 1)
@@ -53,7 +68,7 @@ def p_values(token: Column, encoding: Column) -> Column:
         order = let(sums, lambda own: F.array(_runs_test(own["changes"], pairs), _serial_test(own["products"], pairs)))
         return F.concat(F.array(_symbol_test(token, alphabet), _class_test(token, alphabet)), order)
 
-    return let(alphabets[encoding], battery)
+    return let(_alphabet(encoding), battery)
 
 
 def surprise(token: Column, encoding: Column) -> Column:
@@ -66,9 +81,49 @@ def p_random(total: Column) -> Column:
     return _chi_squared_tail(total, F.lit(2 * _TESTS))
 
 
-def p_ordinary(total: Column, length: Column) -> Column:
-    """The chance that an ordinary token of this length is as unsurprising, which is never small for short ones."""
-    return _normal_tail(F.sqrt(2 * _TESTS - 1 + ORDINARY_SURPRISE * length) - F.sqrt(F.abs(total)))
+def p_ordinary(token: Column, encoding: Column, total: Column) -> Column:
+    """The chance that an ordinary token is as unsurprising and as oddly spelled, combined by Fisher's method."""
+
+    def combine(log_product: Column) -> Column:
+        return F.exp(log_product) * (1 - log_product)
+
+    expected = 2 * _TESTS - 1 + ORDINARY_SURPRISE * F.octet_length(token)
+    as_unsurprising = _normal_tail(F.sqrt(expected) - F.sqrt(F.abs(total)))
+    return let(F.least(F.log(as_unsurprising + 1e-300) + _spelling(token, encoding), F.lit(0.0)), combine)
+
+
+def _alphabet(encoding: Column) -> Column:
+    return F.create_map(*(F.lit(text) for pair in ENCODINGS.items() for text in pair))[encoding]
+
+
+def _spelling(token: Column, encoding: Column) -> Column:
+    """The logarithm of how much likelier people are to write the token than chance is to draw it."""
+    letters = dict(zip(ascii_lowercase, _LETTERS, strict=True))
+    weights = [[letters.get(symbol.lower(), 1) for symbol in kind] for kind in _FOLLOWERS]
+    within_kind = F.lit([share for own in weights for share in _log_shares(own)])
+    following = F.lit([_log_shares(own) for own in (*_FOLLOWERS.values(), _AFTER_TWO_CAPITALS)])
+    kinds = F.lit([number for number, kind in enumerate(_FOLLOWERS) for _ in kind])
+
+    def steps(places: Column) -> Column:
+        def step(place: Column, last: Column) -> Column:
+            two_capitals = (places[last] < len(ascii_uppercase)) & (F.get(places, last - 1) < len(ascii_uppercase))
+            context = F.when(two_capitals, len(_FOLLOWERS)).otherwise(kinds[places[last]])
+            return following[context][kinds[place]] + within_kind[place]
+
+        return _sum(F.transform(F.slice(places, 2, F.size(places)), step))
+
+    def likelihood(piece: Column) -> Column:
+        symbols = F.lit("".join(_FOLLOWERS))
+        return let(F.transform(F.split(piece, ""), lambda symbol: F.position(symbol, symbols) - 1), steps)
+
+    # A name in capitals is spelled like one in small letters.
+    folded = F.when(token.rlike("[a-z]"), token).otherwise(F.translate(token, ascii_uppercase, ascii_lowercase))
+    pieces = F.regexp_extract_all(folded, F.lit(_OVERLAPPING_PIECES), 1)
+    return _sum(F.transform(pieces, likelihood)) + (F.octet_length(token) - 1) * F.log(F.length(_alphabet(encoding)))
+
+
+def _log_shares(weights: Sequence[int]) -> list[float]:
+    return [math.log(weight / sum(weights)) for weight in weights]
 
 
 def _symbol_test(token: Column, alphabet: Column) -> Column:

@@ -1,9 +1,9 @@
 """Finding credentials: known shapes by pattern, and unknown ones by how random they are.
 
-Only built-in functions are used, and no text is shuffled. One pass counts the evidence of all candidate
-tokens, the Benjamini-Hochberg procedure turns those counts into a cut-off for each encoding and band of
+Only built-in functions are used, and no text is shuffled. One pass counts the evidence of all distinct
+candidate tokens, the Benjamini-Hochberg procedure turns those counts into a cut-off for each encoding and band of
 lengths, and a second pass applies them. Where look-alikes abound the cut-off tightens, without costing the
-other bands any recall.
+other bands any recall. How often a token is repeated changes nothing.
 """
 
 from dataclasses import dataclass
@@ -36,11 +36,14 @@ _BEST_GRADE = 400
 class Control:
     """``false_discovery_rate`` bounds the share of ordinary tokens among those called random.
 
-    A token that the battery rejects as random at ``rejection_level`` is never called so, however long it is.
+    A token that the battery rejects as random at ``rejection_level`` is never called so, however long it is,
+    and has no say in the cut-offs. One whose chance of being ordinary is at most ``acceptance_level`` always is,
+    so that no crowd of names can hide a key. Where keys are very rare, this takes precedence over the rate.
     """
 
     false_discovery_rate: float = 0.05
     rejection_level: float = 1e-6
+    acceptance_level: float = 1e-4
 
 
 def find_secrets(documents: DataFrame, control: Control = Control()) -> DataFrame:
@@ -71,12 +74,12 @@ def cutoffs(documents: DataFrame, control: Control = Control()) -> dict[str, int
     tokens = F.regexp_extract_all(clean_text(F.col("text")), F.lit(CANDIDATE), 0)
     # An outer explode, as the optimizer would guard a plain one with a second evaluation.
     graded = documents.select(F.inline_outer(F.transform(tokens, lambda token: _evidence(token, control))))
-    counts = graded.where(F.col("family").isNotNull()).groupBy("family", "grade").count()
+    counts = graded.where(F.col("grade").isNotNull()).distinct().groupBy("family", "grade").count()
     family = Window.partitionBy("family")
     share_as_good = F.sum("count").over(family.orderBy(F.desc("grade"))) / F.sum("count").over(family)
-    p_value = F.pow(F.lit(10.0), -F.col("grade") / _GRADES_PER_DECADE)
-    passing = counts.withColumn("passes", p_value <= control.false_discovery_rate * share_as_good).where("passes")
-    return dict(passing.groupBy("family").agg(F.min("grade")).collect())
+    level = F.greatest(control.false_discovery_rate * share_as_good, F.lit(control.acceptance_level))
+    passing = counts.withColumn("needed", F.ceil(-_GRADES_PER_DECADE * F.log10(level))).where("grade >= needed")
+    return dict(passing.groupBy("family").agg(F.min("needed")).collect())
 
 
 def secret_spans(text: Column, least_grades: dict[str, int], control: Control = Control()) -> Column:
@@ -105,17 +108,20 @@ def secret_spans(text: Column, least_grades: dict[str, int], control: Control =
 
 
 def _evidence(token: Column, control: Control) -> Column:
-    """A token's ``family`` and ``grade``, which rises as it gets less likely to be ordinary. Null if not encoded."""
-    length = F.octet_length(token)
+    """A token's ``hash``, ``family`` and ``grade``, or null if it is not encoded.
 
-    def grade(surprise: Column) -> Column:
-        steps = F.floor(-_GRADES_PER_DECADE * F.log10(randomness.p_ordinary(surprise, length) + 1e-300))
+    The grade rises as the token gets less likely to be ordinary, and is null if the battery rejects it.
+    """
+
+    def grade(encoding: Column, surprise: Column) -> Column:
+        steps = F.floor(-_GRADES_PER_DECADE * F.log10(randomness.p_ordinary(token, encoding, surprise) + 1e-300))
         is_random = randomness.p_random(surprise) >= control.rejection_level
-        return F.when(is_random, F.least(steps, F.lit(_BEST_GRADE))).otherwise(0).cast("int")
+        return F.when(is_random, F.least(steps, F.lit(_BEST_GRADE))).cast("int")
 
     def describe(encoding: Column) -> Column:
-        family = F.concat_ws(":", encoding, F.floor(2 * F.log2(length) + 1e-9))
-        graded = let(randomness.surprise(token, encoding), grade)
-        return F.when(encoding.isNotNull(), F.struct(family.alias("family"), graded.alias("grade")))
+        family = F.concat_ws(":", encoding, F.floor(2 * F.log2(F.octet_length(token)) + 1e-9))
+        graded = let(randomness.surprise(token, encoding), lambda surprise: grade(encoding, surprise))
+        fields = F.xxhash64(token).alias("hash"), family.alias("family"), graded.alias("grade")
+        return F.when(encoding.isNotNull(), F.struct(*fields))
 
     return let(randomness.infer_encoding(token), describe)

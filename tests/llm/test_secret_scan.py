@@ -79,6 +79,46 @@ def test_look_alikes_tighten_only_their_own_family(spark):
     assert crowded["base62:12"] == alone["base62:12"]
 
 
+def short_keys(chance):
+    return [key(chance, "base62", length) for length in (16, 20, 24, 32, 40) for _ in range(100)]
+
+
+def redacted_tokens(spark, tokens):
+    redacted = redact_secrets(documents(spark, enumerate(tokens)), marker="#")
+    return np.array([text == "#" for _, text in rows_of(redacted, "doc_id", "text")])
+
+
+@pytest.mark.parametrize("name", ["getUserAccountName2", "CreateDefaultPartitionReader7", "kJOIN_TYPE_LEFT_OUTER"])
+def test_a_name_in_a_third_of_the_rows_hides_no_key(spark, name):
+    keys = short_keys(random.Random(13))
+
+    once, repeated = (redacted_tokens(spark, keys + [name] * copies) for copies in (1, len(keys) // 2))
+
+    assert (repeated[: len(keys)] == once[: len(keys)]).all()
+    assert repeated[: len(keys)].reshape(5, -1).mean(axis=1).min() >= 0.95
+    assert not repeated[len(keys) :].any()
+
+
+def test_a_crowd_of_distinct_names_does_not_hide_short_keys(spark):
+    chance = random.Random(15)
+    keys = short_keys(chance)
+    crowd = [re.sub("[_/]", "", identifier(chance, 12))[: chance.choice([20, 24, 32])] for _ in range(20_000)]
+
+    redacted = redacted_tokens(spark, keys + crowd)
+
+    assert redacted[: len(keys)].reshape(5, -1).mean(axis=1).min() >= 0.9
+    assert redacted[len(keys) :].sum() <= 0.05 * redacted.sum()
+
+
+def test_rejected_tokens_have_no_say_in_the_cutoffs(spark):
+    keys = short_keys(random.Random(17))
+    padded = [f"Aa{number:020}" for number in range(2000)]
+
+    alone, crowded = (cutoffs(documents(spark, enumerate(tokens))) for tokens in (keys, keys + padded))
+
+    assert crowded == alone
+
+
 def test_each_test_is_fair_to_random_tokens_and_sees_its_own_fault(spark):
     chance = random.Random(11)
     faulty = ["05Az" * 15, "aeiou" * 12, "".join(sorted(key(chance, "base62", 60)))]
