@@ -2,6 +2,7 @@
 
 Case, spacing and punctuation are ignored. The index's terms are pairs of neighbouring words, and its entries
 are pieces of items half as long as a passage, so that one of the overlapping passages holds each piece whole.
+Question and answer have entries of their own, unless they are so short that a leak may need words of both.
 The index comes to the corpus, so documents are judged where they are read, in one pass and without a join.
 An index too large for that is cut into shards, and the matches of each further shard are joined back.
 """
@@ -28,6 +29,7 @@ from skyledger.scratch import materialize
 
 _MEASURES = ("score", "question_overlap", "answer_overlap")
 _MATCHES = "ARRAY<STRUCT<item_id: BIGINT, score: DOUBLE, question_overlap: DOUBLE, answer_overlap: DOUBLE>>"
+_POSTINGS = "item BIGINT, piece BIGINT, length BIGINT, least BIGINT, term BIGINT, n BIGINT"
 _PARTS = ("question", "answer")
 _OVERLAP_WORDS = 3
 
@@ -37,8 +39,10 @@ class Search:
     """What counts as a leak.
 
     A passage retrieves a piece of an item if it reaches ``min_score`` of the BM25 score that the piece itself
-    would. The question or the answer is then found if ``min_overlap`` of its words stand in three-word
-    sequences around the passage. The parts found must share ``min_words`` words with it, or all of a shorter item.
+    would, or the lower score that the least leak could have. The question or the answer is then found if
+    ``min_overlap`` of its words stand in three-word sequences around the passage. The parts found must share
+    ``min_words`` words with it, or all of a shorter item. An exact run of ``run_words`` words of the item is a leak
+    whatever its share.
     ``shard_words``, the size of one broadcast index, changes only the number of passes over the corpus.
     """
 
@@ -47,6 +51,7 @@ class Search:
     min_words: int = 8
     piece_terms: int = 64
     shard_words: int = 500_000
+    run_words: int = 32
 
 
 def contamination(documents: DataFrame, items: DataFrame, search: Search = Search()) -> DataFrame:
@@ -116,11 +121,7 @@ def _shared_shards(items: DataFrame, search: Search) -> Iterator[Broadcast]:
     hashed = map_slices(texts, "question", _hash_words, "item_id BIGINT, question ARRAY<BIGINT>, answer ARRAY<BIGINT>")
     distinct = hashed.where(F.size(F.concat(*_PARTS)) > 1).distinct()
     items = materialize(distinct.withColumn("item", F.monotonically_increasing_id()))
-    postings = materialize(
-        items.select("item", F.concat(*_PARTS).alias("words")).mapInArrow(
-            partial(_postings, search.piece_terms), "item BIGINT, piece BIGINT, length BIGINT, term BIGINT, n BIGINT"
-        )
-    )
+    postings = materialize(_sections(items, search).mapInArrow(partial(_postings, search), _POSTINGS))
     terms, entries = postings.agg(F.sum("n"), F.round(F.sum(F.col("n") / F.col("length")))).first()
     terms, entries = terms or 1, entries or 1
     postings = lookup(postings, materialize(postings.groupBy("term").count()), ["term"], spread_by="item")
@@ -128,17 +129,48 @@ def _shared_shards(items: DataFrame, search: Search) -> Iterator[Broadcast]:
     for number in range(shards):
         inside = hash_bucket(shards, "item") == number
         own_items = items.where(inside).toArrow().sort_by("item")
-        shard = _build_shard(own_items, postings.where(inside).toArrow(), entries, terms / entries)
+        shard = _build_shard(own_items, postings.where(inside).toArrow(), entries, terms / entries, search)
         yield share(items.sparkSession, shard)
 
 
-def _build_shard(items: pa.Table, postings: pa.Table, entries: int, mean_length: float) -> _Shard:
+def _sections(items: DataFrame, search: Search) -> DataFrame:
+    """The ``words`` of each item that are indexed together, and the ``least`` number of their terms in a leak."""
+
+    def section(number: int, words: Column, least: Column) -> Column:
+        return F.struct(F.lit(number).alias("section"), words.alias("words"), least.alias("least"))
+
+    def terms_of(words: Column) -> Column:
+        """The words may stand in the shortest sequences that count, each of which has one pair fewer."""
+        return words - F.ceil(words / _OVERLAP_WORDS)
+
+    whole, min_words = F.concat(*_PARTS), F.lit(search.min_words)
+    needed = [F.ceil(search.min_overlap * F.size(part)) for part in _PARTS]
+    together = F.array(section(0, whole, terms_of(F.least(F.size(whole), min_words))))
+    parts = (section(n, F.col(part), terms_of(F.greatest(needed[n], min_words))) for n, part in enumerate(_PARTS))
+    apart = F.filter(F.array(*parts), lambda own: F.size(own["words"]) >= max(search.min_words, 2))
+    is_short = (F.greatest(*needed) < min_words) | (F.size(apart) == 0)
+    return items.select("item", F.inline(F.when(is_short, together).otherwise(apart)))
+
+
+def _build_shard(items: pa.Table, postings: pa.Table, entries: int, mean_length: float, search: Search) -> _Shard:
     column = {name: postings[name].to_numpy() for name in postings.column_names}
     item = np.searchsorted(items["item"].to_numpy(), column["item"])
     pieces, entry = np.unique(item << 32 | column["piece"], return_inverse=True)
     weights = bm25_weights(column["n"], column["length"], column["count"], entries, mean_length)
     whole = pa.record_batch({name: items[name].combine_chunks() for name in ("item_id", *_PARTS)})
-    return _Shard(InvertedIndex(column["term"].view(np.uint64), entry, weights), pieces >> 32, whole)
+    least_scores = _least_scores(entry, weights, column["n"], column["least"])
+    bars = least_scores / np.maximum(least_scores, search.min_score)
+    return _Shard(InvertedIndex(column["term"].view(np.uint64), entry, weights, bars), pieces >> 32, whole)
+
+
+def _least_scores(entry: np.ndarray, weights: np.ndarray, repeats: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Each entry's score for a passage that holds only the ``least`` number of its terms, and the lightest ones."""
+    each = weights / repeats
+    order = np.lexsort((each, entry))
+    order = np.repeat(order, repeats[order])
+    lengths = np.bincount(entry[order])
+    is_held = ranges(np.zeros_like(lengths), lengths) < least[order]
+    return np.bincount(entry[order], each[order] * is_held) / np.bincount(entry[order], each[order])
 
 
 def _hash_words(batch: pa.RecordBatch) -> list:
@@ -146,19 +178,26 @@ def _hash_words(batch: pa.RecordBatch) -> list:
     return [batch["item_id"], *(pa.ListArray.from_arrays(own.offsets, own.hashes().view(np.int64)) for own in parts)]
 
 
-def _postings(piece_terms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut each item's terms into pieces of equal length, and count the terms of each piece."""
+def _postings(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each section's terms into pieces of equal length, and count the terms of each piece.
+
+    Every leak has ``least`` terms of some piece.
+    """
+    # A run may lie across two pieces, or reach into a part that is too short to have an entry.
+    least_of_run = min((search.run_words - 1) // 2, search.run_words - search.min_words)
     for batch in batches:
         sizes = batch["words"].value_lengths().to_numpy().astype(np.int64)
         item, position = owners(offsets_of(sizes - 1)), ranges(np.zeros_like(sizes), sizes - 1)
         terms = sizes[item] - 1
-        piece = position * -(-terms // piece_terms) // terms
+        piece = position * -(-terms // search.piece_terms) // terms
         _, entry, lengths = np.unique(item << 32 | piece, return_inverse=True, return_counts=True)
         pairs = window_hashes(batch["words"].flatten().to_numpy().view(np.uint64), 2)
+        least_of_part = -(-batch["least"].to_numpy()[item] * lengths[entry] // terms)
         columns = {
             "item": batch["item"].take(item),
-            "piece": piece,
+            "piece": piece * len(_PARTS) + batch["section"].to_numpy()[item],
             "length": lengths[entry],
+            "least": np.maximum(np.minimum(least_of_part, least_of_run), 1),
             "term": pairs[offsets_of(sizes)[item] + position].view(np.int64),
         }
         counted = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
@@ -176,7 +215,8 @@ def _scan(shared: Broadcast, search: Search, texts: pa.Array) -> pa.Array:
         size, end = sum(map(len, parts)), start + 2 * search.piece_terms
         around = hashes[max(start - size, words.offsets[text]) : min(end + size, words.offsets[text + 1])]
         common = [(_common_words(part, around), len(part)) for part in parts]
-        if sum(n for n, length in common if n >= search.min_overlap * length) >= min(search.min_words, size):
+        found = sum(n for n, length in common if n >= search.min_overlap * length)
+        if found >= min(search.min_words, size) or _share_a_run(np.concatenate(parts), around, search.run_words):
             overlaps = (n / length if length else None for n, length in common)
             best[text, item] = max(best.get((text, item), ()), (score, *overlaps))
     pairs = sorted(best)
@@ -197,6 +237,10 @@ def _retrieve(index: InvertedIndex, offsets: np.ndarray, hashes: np.ndarray, sea
     return index.search(passages, np.tile(lists, 2), search.min_score)
 
 
+def _share_a_run(item: np.ndarray, around: np.ndarray, width: int) -> bool:
+    return not set(window_hashes(item, width).tolist()).isdisjoint(window_hashes(around, width).tolist())
+
+
 def _common_words(part: np.ndarray, around: np.ndarray) -> int:
     """The words of ``part`` that lie in a short sequence which ``around`` has too."""
     width = min(_OVERLAP_WORDS, len(part))

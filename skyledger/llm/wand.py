@@ -28,15 +28,18 @@ class InvertedIndex:
     """Posting lists end to end, each in entry order and closed by a sentinel that lies beyond all entries.
 
     It is built from one term hash, entry number and BM25 weight per posting. Weights are divided by the
-    entry's total, so one threshold suits short and long entries.
+    entry's total, so one threshold suits short and long entries. With ``bars``, each entry has to reach only that
+    share of the threshold.
     """
 
-    def __init__(self, terms: np.ndarray, entries: np.ndarray, weights: np.ndarray):
+    def __init__(self, terms: np.ndarray, entries: np.ndarray, weights: np.ndarray, bars: np.ndarray | None = None):
         self._terms, lists = np.unique(terms, return_inverse=True)
         self._may_hold = np.zeros(2**_FILTER_BITS, bool)
         self._may_hold[self._terms >> (64 - _FILTER_BITS)] = True
         self._end = int(entries.max(initial=0)) + 1
-        impacts = np.ceil(FULL_SCORE * weights / np.bincount(entries, weights)[entries]).astype(np.int64)
+        totals = np.bincount(entries, weights)
+        self._bars = np.ones(len(totals)) if bars is None else bars
+        impacts = np.ceil(FULL_SCORE * weights / (totals * self._bars)[entries]).astype(np.int64)
 
         sentinels = self._address(np.arange(len(self._terms)), self._end)
         addresses = np.concatenate([self._address(lists, entries), sentinels])
@@ -61,7 +64,7 @@ class InvertedIndex:
         return positions[found], lists[found]
 
     def search(self, queries: np.ndarray, lists: np.ndarray, threshold: float) -> list[tuple[int, int, float]]:
-        """Every (query, entry, score) with a score of ``threshold`` or more, given the lists of each query."""
+        """Every (query, entry, score) that reaches the entry's share of ``threshold``, given each query's lists."""
         needed = max(1, round(threshold * FULL_SCORE))
         opened = np.sort(queries * len(self._terms) + lists)
         queries, lists = np.divmod(opened[run_starts(opened)], max(len(self._terms), 1))
@@ -97,7 +100,8 @@ class InvertedIndex:
 
         on_pivot = np.repeat(promising, sizes) & (self._entries[at] == lead_pivots)
         scores = np.add.reduceat(np.where(on_pivot, self._impacts[at], 0), starts)
-        found, shares = starts[scores >= needed], np.minimum(scores[scores >= needed] / FULL_SCORE, 1)
+        found = starts[scores >= needed]
+        shares = np.minimum(scores[scores >= needed] * self._bars[lead_pivots[found]] / FULL_SCORE, 1)
         hits.extend(zip(lead_queries[found].tolist(), lead_pivots[found].tolist(), shares.tolist(), strict=True))
 
         next_cursor = np.minimum.reduceat(np.where(leading, self._end, self._entries[cursors]), run_starts(queries))

@@ -57,6 +57,36 @@ def test_leaks_are_found_wherever_and_however_they_stand(spark):
     assert dict(rows_of(sharded, "doc_id", "matches")) == found
 
 
+def leaked_items(spark, excerpts, items):
+    rows = [(n, f"{prose(700 + n, 11 * n)} before {text} after {prose(800, 40)}") for n, text in enumerate(excerpts)]
+    found = contamination(documents(spark, rows), frame(spark, items, ITEMS))
+    return [ids for _, ids in rows_of(found, "doc_id", "matches.item_id")]
+
+
+def test_an_answer_is_found_without_its_question(spark):
+    sizes = [(14, 8), (16, 8), (40, 19), (60, 8), (125, 9), (700, 12)]
+    items = [(n, prose(n, asked), prose(50 + n, answered)) for n, (asked, answered) in enumerate(sizes)]
+
+    assert leaked_items(spark, [answer for *_, answer in items], items) == [[n] for n in range(len(items))]
+
+
+def test_half_a_question_is_found_however_common_its_words_are(spark):
+    shared = prose(1, 12)
+    items = [(n, f"{shared} {prose(10 + n, 12)}", prose(50 + n, 5)) for n in range(20)]
+
+    assert leaked_items(spark, [shared, prose(1, 11)], items) == [list(range(20)), []]
+
+
+def test_a_long_exact_run_is_a_leak_whatever_its_share(spark):
+    words = prose(1, 1000).split()
+    items = [(1, " ".join(words[:667]), " ".join(words[667:]))]
+    runs = [words[100:400], *(words[start : start + 32] for start in range(0, 968, 13))]
+
+    found = leaked_items(spark, map(" ".join, [words[100:131], *runs]), items)
+
+    assert found == [[], *[[1]] * len(runs)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("search", [Search(), Search(shard_words=20)], ids=["whole", "sharded"])
 def test_odd_rows(spark, search):
