@@ -32,21 +32,20 @@ _SCORES = "doc_id BIGINT, n_words BIGINT, log10_score DOUBLE, n_by_order ARRAY<B
 _NGRAMS = "partition BIGINT, block BIGINT, size BIGINT, ngrams BINARY"
 _TOTALS = "partition BIGINT, block BIGINT, size BIGINT, counts BINARY"
 _CODEC = "zstd"
+_KEY_BITS = 64
 
 
 @dataclass(frozen=True)
 class Model:
     """N-grams of up to ``order`` words, and the factor ``backoff`` for each word of history given up.
 
-    An n-gram is known by a hash that is just wide enough, up to 64 bits, for an unseen one to be taken for a
-    seen one with probability ``false_match_rate``. A task needs about 150 bytes for each of ``block_words``, or
+    An n-gram is known by its 64-bit hash. A task needs about 150 bytes for each of ``block_words``, or
     60 for each of ``partition_ngrams``; the larger both are, the fewer rows are shuffled. A block or relay
     sends ``max_fan_out`` rows at most. These three change only the plan.
     """
 
     order: int = 3
     backoff: float = 0.4
-    false_match_rate: float = 2**-25
     block_words: int = 1_000_000
     partition_ngrams: int = 3_000_000
     max_fan_out: int = 8192
@@ -71,14 +70,14 @@ def score(documents: DataFrame, model: Model = Model(), training: DataFrame | No
     counted = scored if training is None else _stored_blocks(training, model.block_words, parity=1)
     counted_words = _count_words(counted)
     all_words = counted_words if training is None else counted_words + _count_words(scored)
-    bits = min(64, math.ceil(math.log2(max(model.order * counted_words, 1) / model.false_match_rate)))
-    widths = _range_widths(bits, math.ceil(max(model.order * all_words, 1) / model.partition_ngrams), model.max_fan_out)
+    partitions = math.ceil(max(model.order * all_words, 1) / model.partition_ngrams)
+    widths = _range_widths(_KEY_BITS, partitions, model.max_fan_out)
 
     def exploded(blocks: DataFrame, weight: int) -> DataFrame:
-        return blocks.mapInArrow(partial(_explode, model.order, bits, widths[0], weight), _NGRAMS)
+        return blocks.mapInArrow(partial(_explode, model.order, widths[0], weight), _NGRAMS)
 
     def score_block(block: pa.Table, found: pa.Table) -> pa.Table:
-        return _score_block(model, bits, counted_words, own_weight, block, found)
+        return _score_block(model, counted_words, own_weight, block, found)
 
     own_weight = int(training is None)
     ngrams = exploded(scored, 1) if training is None else exploded(scored, 0).union(exploded(counted, 1))
@@ -130,14 +129,12 @@ def _blocks(block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield _pack_documents(pending, n_words)
 
 
-def _explode(
-    order: int, bits: int, width: int, weight: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _explode(order: int, width: int, weight: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's distinct n-grams and their counts. With a ``weight`` of 0 they only probe the table."""
     for batch in batches:
         for block, packed in zip(batch["block"], batch["documents"], strict=True):
             words = Words.between_spaces(_unpack_documents(packed)["text"])
-            keys, counts = _distinct([keys for keys, _ in _ngrams(words, order, bits)])
+            keys, counts = _distinct([keys for keys, _ in _ngrams(words, order)])
             counts *= weight
             yield _cut_into_ranges(block, keys, counts, width)
 
@@ -207,16 +204,14 @@ def _in_key_order(found: pa.Table) -> np.ndarray:
     return np.concatenate([np.empty(0, np.uint64), *parts])
 
 
-def _score_block(
-    model: Model, bits: int, counted_words: int, own_weight: int, block: pa.Table, found: pa.Table
-) -> pa.Table:
+def _score_block(model: Model, counted_words: int, own_weight: int, block: pa.Table, found: pa.Table) -> pa.Table:
     documents = _unpack_documents(block["documents"][0])
     words = Words.between_spaces(documents["text"])
     text = owners(words.offsets)
     # The empty history is as frequent as the other documents have words.
     history = np.maximum(counted_words - own_weight * words.counts, 1)[text]
     ratio, matched = 1 / history, np.zeros(len(words), np.int8)
-    for length, counts in enumerate(_counts_elsewhere(words, text, model.order, bits, own_weight, found), start=1):
+    for length, counts in enumerate(_counts_elsewhere(words, text, model.order, own_weight, found), start=1):
         seen = np.flatnonzero((counts > 0) & (history > 0))
         ratio[seen], matched[seen] = counts[seen] / history[seen], length
         history = np.roll(counts, 1)
@@ -235,10 +230,10 @@ def _score_block(
 
 
 def _counts_elsewhere(
-    words: Words, text: np.ndarray, order: int, bits: int, own_weight: int, found: pa.Table
+    words: Words, text: np.ndarray, order: int, own_weight: int, found: pa.Table
 ) -> Iterator[np.ndarray]:
     """For each length, how often the other documents have the n-gram that ends at each word."""
-    ngrams = list(_ngrams(words, order, bits))
+    ngrams = list(_ngrams(words, order))
     sent, _ = _distinct([keys for keys, _ in ngrams])
     totals = _in_key_order(found).view(np.int64)
     for keys, last_words in ngrams:
@@ -252,14 +247,14 @@ def _counts_elsewhere(
         yield counts
 
 
-def _ngrams(words: Words, order: int, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _ngrams(words: Words, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, the key and the last word of every n-gram that lies in one text."""
     hashes = rolling = words.hashes()
     for length in range(1, order + 1):
         if length > 1:
             rolling = pair_hash(rolling[:-1], hashes[length - 1 :])
         _, first = words.windows(length)
-        yield rolling[first] >> (64 - bits), (first + length - 1).astype(np.int32)
+        yield rolling[first], (first + length - 1).astype(np.int32)
 
 
 def _distinct(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -5,11 +5,14 @@ import random
 from collections import Counter
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 
 from skyledger.llm import language_model
 from skyledger.llm.language_model import Model, score
+from skyledger.llm.words import Words
 from tests.llm.support import ODD_ROWS, documents, in_order, prose
 from tests.support import plan_of, rows_of
 
@@ -79,6 +82,17 @@ def test_counts_from_other_documents(spark, model):
     assert [row[2] for row in found] == pytest.approx([row[2] for row in expected])
 
 
+def test_words_whose_hashes_start_alike_are_counted_apart(spark):
+    words = [f"w{number}" for number in range(500_000)]
+    leading = Words.between_spaces(pa.array(words)).hashes() >> 32
+    order = np.argsort(leading)
+    twin = np.flatnonzero(np.diff(leading[order]) == 0)[0]
+
+    scores = score(documents(spark, [(1, words[order[twin]]), (2, words[order[twin + 1]])]))
+
+    assert rows_of(scores, "doc_id", "n_by_order") == [(1, [1, 0, 0, 0]), (2, [1, 0, 0, 0])]
+
+
 def test_nothing_to_learn_from(spark):
     scores = score(documents(spark, [(1, "one two"), (2, "one two")]), training=documents(spark, []))
 
