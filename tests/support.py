@@ -8,7 +8,9 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 from typing import Any
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -117,6 +119,22 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def shuffles(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """After the block, ``rows`` tells how many records this thread's jobs wrote to shuffles."""
+    context, tag, totals = spark.sparkContext, uuid4().hex, SimpleNamespace()
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = engine.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
+    totals.rows = sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")
