@@ -90,3 +90,16 @@ def test_a_merge_keeps_copies_and_null_keys_even_if_every_row_seems_near(spark,
 
     assert rows_of(table.read().where("label IS DISTINCT FROM 'new'")) == kept
     assert table.read().count() == 50_001 + len(kept)
+
+
+@pytest.mark.usefixtures("merged_at_once", "packed")
+def test_a_replay_meets_newer_rows_without_shuffling_them_one_by_one(spark, tmp_path):
+    table = Table(spark, str(tmp_path), READINGS)
+    table.overwrite(readings(spark, 90, F.col("id") % 3, "old"))
+
+    with shuffles(spark) as shuffled:
+        written = table.upsert(readings(spark, 90, 1, "again"))
+
+    assert shuffled.rows < 3000
+    assert (written.lost, written.read().count()) == (3000, 6000)
+    assert rows_of(table.read().groupBy("seq", "label").count()) == [(1, "again", 6000), (2, "old", 3000)]
