@@ -103,3 +103,17 @@ def test_a_replay_meets_newer_rows_without_shuffling_them_one_by_one(spark, tmp_
     assert shuffled.rows < 3000
     assert (written.lost, written.read().count()) == (3000, 6000)
     assert rows_of(table.read().groupBy("seq", "label").count()) == [(1, "again", 6000), (2, "old", 3000)]
+
+
+def test_batches_whose_patches_add_up_leave_the_other_rows_unshuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_PATCH_ROWS", 250)
+    table = Table(spark, str(tmp_path), READINGS)
+    table.overwrite(readings(spark, 200, 1, "old"))
+
+    with shuffles(spark) as shuffled:
+        table.upsert(readings(spark, 2, 2, "first"))
+        table.upsert(readings(spark, 1, 3, "second"))
+
+    assert shuffled.rows < 3000
+    assert len(table.folders()) == 2
+    assert rows_of(table.read().groupBy("label").count()) == [("first", 100), ("old", 19_800), ("second", 100)]
