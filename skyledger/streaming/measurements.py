@@ -9,7 +9,7 @@ from skyledger.functions.numbers import is_finite
 from skyledger.operators import stats
 from skyledger.operators.measurements import drop_missing
 from skyledger.operators.ordering import latest_per_key
-from skyledger.operators.skew import broadcast_if_small
+from skyledger.operators.skew import candidates
 from skyledger.operators.star import Star
 from skyledger.schemas import MEASUREMENT, PLACE, SERIES
 from skyledger.scratch import new_folder
@@ -90,6 +90,7 @@ class LiveCityStatistics(CurrentValues):
 
     A correction may take an extreme away, so statistics cannot be adjusted by differences. The months
     that a batch touches in each city are tallied again, and those cities' statistics are merged from the tallies.
+    They are found by hash, without a shuffle, so a few others may be redone with the same result.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 1):
@@ -100,13 +101,13 @@ class LiveCityStatistics(CurrentValues):
     def process(self, batch: DataFrame) -> None:
         partitions = self._merge(batch.where(is_finite(F.col("value"))))
         tallies = (
-            self.current.scan(partitions, matching=_city_months(batch))
+            candidates(self.current.scan(partitions), _city_months(batch))
             .groupBy("city", "variable_code", F.trunc("date", "month").alias("month"))
             .agg(*stats.tally(), F.max("date").alias("last_date"))
         )
         buckets = self.tallies.upsert(tallies).partitions
         statistics = (
-            self.tallies.scan(buckets, matching=broadcast_if_small(batch.select("city").distinct()))
+            candidates(self.tallies.scan(buckets), batch.select("city"))
             .groupBy("city", "variable_code")
             .agg(*stats.merge_tallies(), F.max("last_date").alias("last_date"))
             .select("city", "variable_code", *stats.tally_statistics(), "last_date")
@@ -163,7 +164,7 @@ def stream_record_alerts(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def _city_months(batch: DataFrame) -> DataFrame:
-    return broadcast_if_small(batch.select("city", _month_id().alias("month_id")).distinct())
+    return batch.select("city", _month_id().alias("month_id"))
 
 
 def _records(star: Star) -> DataFrame:

@@ -117,3 +117,14 @@ def test_batches_whose_patches_add_up_leave_the_other_rows_unshuffled(spark, tmp
     assert shuffled.rows < 3000
     assert len(table.folders()) == 2
     assert rows_of(table.read().groupBy("label").count()) == [("first", 100), ("old", 19_800), ("second", 100)]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_statistics_of_many_cities_need_no_shuffled_join(spark, tmp_path, monkeypatch, written_plans):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    job = LiveCityStatistics(spark, str(tmp_path))
+
+    job.process(frame(spark, [write(1, "A", DAY, RAIN, 1.0), write(2, "B", DAY, RAIN, 2.0)], job.input_schema))
+
+    assert "SortMergeJoin" not in written_plans["monthly_tallies"] + written_plans["city_statistics"]
+    assert rows_of(job.statistics.read(), "city", "max_value") == [("A", 1.0), ("B", 2.0)]
