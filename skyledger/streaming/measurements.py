@@ -9,7 +9,7 @@ from skyledger.functions.numbers import is_finite
 from skyledger.operators import stats
 from skyledger.operators.measurements import drop_missing
 from skyledger.operators.ordering import latest_per_key
-from skyledger.operators.skew import candidates
+from skyledger.operators.skew import candidates, flag_candidates
 from skyledger.operators.star import Star
 from skyledger.schemas import MEASUREMENT, PLACE, SERIES
 from skyledger.scratch import new_folder
@@ -120,6 +120,7 @@ class RecordAlerts(CurrentValues):
 
     The records are taken from ``star`` when the job is first created, and then stay fixed. A city's alerts
     in the touched months are derived anew, which withdraws those that a correction took back.
+    The months are found by hash, without a shuffle, so a few others may be redone with the same result.
     """
 
     def __init__(self, star: Star, folder: str, buckets: int = 1):
@@ -133,8 +134,8 @@ class RecordAlerts(CurrentValues):
         partitions = self._merge(batch.where(is_finite(F.col("value"))))
         touched = _city_months(batch)
         records = self.records.read({(bucket,) for _, bucket in partitions})
-        fresh = _beyond_records(self.current.scan(partitions, matching=touched), records)
-        kept = self.alerts.scan(partitions).join(touched, touched.columns, "left_anti")
+        fresh = _beyond_records(candidates(self.current.scan(partitions), touched), records)
+        kept = flag_candidates(self.alerts.scan(partitions), touched, "redone").where(~F.col("redone")).drop("redone")
         self.alerts.overwrite(kept.unionByName(fresh.select(*kept.columns)), partitions)
 
 

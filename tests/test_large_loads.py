@@ -128,3 +128,16 @@ def test_statistics_of_many_cities_need_no_shuffled_join(spark, tmp_path, monkey
 
     assert "SortMergeJoin" not in written_plans["monthly_tallies"] + written_plans["city_statistics"]
     assert rows_of(job.statistics.read(), "city", "max_value") == [("A", 1.0), ("B", 2.0)]
+
+
+def test_alerts_of_many_cities_need_no_shuffled_join_and_none_doubles(spark, tmp_path, monkeypatch, written_plans):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "_FILTER_WORDS", 1)
+    job = RecordAlerts(year_of_rain(spark, 2), str(tmp_path))
+
+    for places in ([0], range(1, 1000)):
+        batch = [write(place, f"City {place}", DAY, RAIN, 99.0) for place in places]
+        job.process(frame(spark, batch, job.input_schema))
+
+    assert "SortMergeJoin" not in written_plans["open_alerts"]
+    assert rows_of(job.alerts.read(), "location_id", "kind") == [(0, "high"), (1, "high")]
