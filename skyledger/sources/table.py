@@ -185,6 +185,12 @@ class Table:
         base = self._latest()
         self._commit(base, _within(base.folders, partitions), self._write(rows, base), properties)
 
+    def copy_from(self, stored: DataFrame, **properties: Any) -> None:
+        """Like ``overwrite``, for rows that are cheap to read twice. Counting them first makes the shuffle smaller."""
+        base = self._latest()
+        rows = self._laid_out(stored, base)
+        self._commit(base, base.folders, self._save(self._arranged(rows, self._sizes(rows)), base), properties)
+
     def update(
         self, change: Callable[[DataFrame], DataFrame | None], partitions: Collection[Partition] | None = None
     ) -> None:

@@ -116,7 +116,7 @@ class Warehouse:
             warehouse.variables.overwrite(star.variables)
         facts = star.facts.withColumns({name: F.lit(None) for name in FACTS.version if name not in star.facts.columns})
         highest_ids = dict(zip(schemas.SERIES, highest, strict=True))
-        warehouse.facts.overwrite(facts, highest_ids=highest_ids, loads=star.load_order.loads)
+        warehouse.facts.copy_from(facts, highest_ids=highest_ids, loads=star.load_order.loads)
         return warehouse
 
     @property

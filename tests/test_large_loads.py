@@ -141,3 +141,14 @@ def test_alerts_of_many_cities_need_no_shuffled_join_and_none_doubles(spark, tmp
 
     assert "SortMergeJoin" not in written_plans["open_alerts"]
     assert rows_of(job.alerts.read(), "location_id", "kind") == [(0, "high"), (1, "high")]
+
+
+@pytest.mark.usefixtures("packed")
+def test_a_warehouse_is_copied_in_packs(spark, tmp_path):
+    star = year_of_rain(spark, 20)
+
+    with shuffles(spark) as shuffled:
+        warehouse = Warehouse.take_over(star, str(tmp_path), buckets=2)
+
+    assert shuffled.rows < 1000
+    assert rows_of(warehouse.facts.read(), *star.facts.columns) == rows_of(star.facts)
