@@ -152,3 +152,21 @@ def test_a_warehouse_is_copied_in_packs(spark, tmp_path):
 
     assert shuffled.rows < 1000
     assert rows_of(warehouse.facts.read(), *star.facts.columns) == rows_of(star.facts)
+
+
+@pytest.mark.usefixtures("merged_at_once")
+def test_a_merge_that_breaks_off_is_completed_without_shuffling_the_table(spark, tmp_path):
+    def refuse_merges(guarded):
+        if len(guarded.folders()) > 2:
+            raise RuntimeError("power cut")
+
+    table = Table(spark, str(tmp_path), READINGS)
+    table.overwrite(readings(spark, 200, 1, "old"))
+    with pytest.raises(RuntimeError, match="power cut"):
+        Table(spark, str(tmp_path), READINGS, before_commit=refuse_merges).upsert(readings(spark, 2, 2, "first"))
+
+    with shuffles(spark) as shuffled:
+        table.upsert(readings(spark, 1, 3, "second"))
+
+    assert shuffled.rows < 3000
+    assert rows_of(table.read().groupBy("label").count()) == [("first", 100), ("old", 19_800), ("second", 100)]
