@@ -7,8 +7,7 @@ from skyledger import schemas
 from skyledger.functions.dates import date_id, month_partition
 from skyledger.functions.numbers import is_finite
 from skyledger.operators import stats
-from skyledger.operators.measurements import drop_missing
-from skyledger.operators.ordering import latest_per_key
+from skyledger.operators.measurements import drop_missing, last_writes
 from skyledger.operators.skew import candidates, flag_candidates
 from skyledger.operators.star import Star
 from skyledger.schemas import MEASUREMENT, PLACE, SERIES
@@ -33,6 +32,7 @@ CURRENT_VALUES = TableSpec(
     version=["seq"],
     partition_by={"month_id": _month_id},
     bucket_by=["city", "variable_code"],
+    cluster_by=PLACE,
 )
 
 MONTHLY_TALLIES = TableSpec(
@@ -82,7 +82,7 @@ class CurrentValues(StreamJob):
         self._merge(drop_missing(batch))
 
     def _merge(self, writes: DataFrame) -> set[Partition]:
-        return self.current.upsert(latest_per_key(writes.drop("batch_id"), MEASUREMENT, "seq")).partitions
+        return self.current.upsert(last_writes(writes.drop("batch_id"))).partitions
 
 
 class LiveCityStatistics(CurrentValues):

@@ -170,3 +170,16 @@ def test_a_merge_that_breaks_off_is_completed_without_shuffling_the_table(spark,
 
     assert shuffled.rows < 3000
     assert rows_of(table.read().groupBy("label").count()) == [("first", 100), ("old", 19_800), ("second", 100)]
+
+
+@pytest.mark.usefixtures("merged_at_once", "packed")
+def test_large_batches_of_measurements_travel_in_packs(spark, tmp_path):
+    job = CurrentValues(spark, str(tmp_path))
+    log = [write(seq, f"City {seq % 5}", DAY, f"code {seq % 3000}", float(seq)) for seq in range(6000)]
+
+    with shuffles(spark) as shuffled:
+        for batch in (log[4000:], log[:4000]):
+            job.process(frame(spark, batch, job.input_schema))
+
+    assert shuffled.rows < 1000
+    assert rows_of(job.current.read(), "seq", "value") == [(seq, float(seq)) for seq in range(3000, 6000)]
