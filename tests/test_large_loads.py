@@ -183,3 +183,18 @@ def test_large_batches_of_measurements_travel_in_packs(spark, tmp_path):
 
     assert shuffled.rows < 1000
     assert rows_of(job.current.read(), "seq", "value") == [(seq, float(seq)) for seq in range(3000, 6000)]
+
+
+def test_refreshing_many_groups_shuffles_no_facts_of_other_locations(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse.take_over(year_of_rain(spark, 30), str(tmp_path))
+    rebuild_summary(warehouse)
+    load = load_measurements(warehouse, frame(spark, [write(1, "City 3", DAY, RAIN, 99.0)], schemas.MEASUREMENT_LOG))
+    warehouse.facts.compact()
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+
+    with shuffles(spark) as shuffled:
+        refresh_summary(warehouse, load, NOON)
+
+    refreshed = warehouse.monthly_summary.read().where(F.col("refreshed_at") == NOON)
+    assert shuffled.rows < 100
+    assert rows_of(refreshed, "location_id", "max_value", "row_count") == [(3, 99.0, 31)]
