@@ -198,3 +198,15 @@ def test_refreshing_many_groups_shuffles_no_facts_of_other_locations(spark, tmp_
     refreshed = warehouse.monthly_summary.read().where(F.col("refreshed_at") == NOON)
     assert shuffled.rows < 100
     assert rows_of(refreshed, "location_id", "max_value", "row_count") == [(3, 99.0, 31)]
+
+
+@pytest.mark.usefixtures("packed")
+def test_the_last_writes_of_a_large_log_are_found_in_one_packed_shuffle(spark):
+    odd = [write(9000, "", date(1, 1, 1), "é", None), write(9001, None, None, None, float("inf"))]
+    log = [write(seq, f"City {seq % 5}", YEAR[seq % 300], f"code {seq % 7}", float(seq)) for seq in range(6300)]
+
+    with shuffles(spark) as shuffled:
+        last = measurements.last_writes(frame(spark, [*odd, *reversed(log), *odd], schemas.MEASUREMENT_LOG)).toArrow()
+
+    assert shuffled.rows < 100
+    assert [tuple(row.values()) for row in last.sort_by("seq").to_pylist()] == log[-2100:] + odd
