@@ -6,6 +6,7 @@ Each operator shuffles once, by series. The calendar bounds a series' length, so
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.packing import tasks_for
 from skyledger.operators.star import Star
 from skyledger.schemas import SERIES
 
@@ -33,7 +34,8 @@ def rolling(star: Star) -> DataFrame:
 def downsample(star: Star, buckets: int) -> DataFrame:
     """Cut each series into equally full buckets and keep their extremes, plus the series' two ends.
 
-    Among equal values the earliest is a bucket's lowest and the latest its highest.
+    Among equal values the earliest is a bucket's lowest and the latest its highest. The number of tasks follows
+    the number of facts, so that a task's two sorts stay small.
     """
     series = Window.partitionBy(*SERIES)
     by_value = Window.partitionBy(*SERIES, "bucket").orderBy("value", "date")
@@ -41,6 +43,8 @@ def downsample(star: Star, buckets: int) -> DataFrame:
     is_extreme = F.lag("date").over(by_value).isNull() | F.lead("date").over(by_value).isNull()
     return (
         star.readings()
+        .drop("month")
+        .repartition(tasks_for(star.facts, star.facts.count()), *SERIES)
         .withColumns({"index": F.row_number().over(series.orderBy("date")) - 1, "count": F.count("*").over(series)})
         .withColumn("bucket", F.floor(index.cast("long") * buckets / count).cast("int"))
         .withColumn("kept", is_extreme | (index == 0) | (index == count - 1))

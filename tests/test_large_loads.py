@@ -210,3 +210,15 @@ def test_the_last_writes_of_a_large_log_are_found_in_one_packed_shuffle(spark):
 
     assert shuffled.rows < 100
     assert [tuple(row.values()) for row in last.sort_by("seq").to_pylist()] == log[-2100:] + odd
+
+
+def test_thinning_takes_more_tasks_for_more_facts(spark, monkeypatch):
+    star = year_of_rain(spark, 37)
+    expected = rows_of(smoothing.downsample(star, 10))
+    monkeypatch.setattr(packing, "ROWS_PER_TASK", len(YEAR))
+
+    thinned = smoothing.downsample(star, 10)
+
+    assert f", {max(37, spark.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM" in plan_of(thinned)
+    assert plan_of(thinned).count("hashpartitioning") == 1
+    assert rows_of(thinned) == expected
