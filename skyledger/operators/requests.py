@@ -1,4 +1,4 @@
-"""Answering a whole table of dashboard requests in one pass over the facts.
+"""Answering a whole table of dashboard requests at once.
 
 Four things keep this cheap when many requests ask for the same few cities:
 
@@ -8,7 +8,8 @@ Four things keep this cheap when many requests ask for the same few cities:
 - Facts are tallied per series and month before they are shuffled. Single days travel only for daily series, and
   for the months that some range cuts through.
 - Requests meet tallies by location, variable and year, which spreads a popular city over many tasks. Both
-  sides of that join come straight from a shuffle, so adaptive execution can split it further.
+  sides of that join come straight from a shuffle, so adaptive execution can split it further. Neither is
+  ever broadcast: in memory they take many times the size of their files, by which Spark would judge them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -159,19 +160,19 @@ def _with_variables(bundles: DataFrame, known: Dimensions) -> DataFrame:
 
 def _selected_tallies(selected: DataFrame, star: Star) -> DataFrame:
     """Each selection with the tallies that it is made of: whole months (``day`` is null) and single days."""
-    month, day, no_day = F.col("month"), F.col("day"), F.lit(None).cast("date")
-    grains = F.when(F.array_contains("cut_months", month), F.array(no_day, "date")).otherwise(F.array(no_day))
-    tallies = (
-        _wanted_facts(selected, star)
-        .withColumn("day", F.explode(grains))
-        .groupBy(*SERIES, "month", "day")
-        .agg(*stats.tally())
-        .withColumn("period", F.when(day.isNull(), F.year(month)).otherwise(_month_number(month)))
+    month, day, value = F.col("month"), F.col("day"), F.col("value")
+    facts = _wanted_facts(selected, star)
+    months = facts.groupBy(*SERIES, "month").agg(*stats.tally())
+    # A day has one fact, so aggregating days would fill a task's memory and save nothing.
+    days = facts.where(F.array_contains("cut_months", month)).select(
+        *SERIES, "month", F.col("date").alias("day"), *stats.tally_of_one(value)
     )
+    period = F.when(day.isNull(), F.year(month)).otherwise(_month_number(month))
+    tallies = months.unionByName(days, allowMissingColumns=True).withColumn("period", period)
     periods = F.concat(_years(), F.transform(_cut_months(), _month_number))
     return (
         selected.withColumn("period", F.explode(periods))
-        .join(tallies, [*SERIES, "period"])
+        .join(tallies.hint("merge"), [*SERIES, "period"])
         .where(F.col("first_day") <= F.coalesce(day, month))
         .where(F.coalesce(day, F.last_day(month)) <= F.col("last_day"))
     )

@@ -24,6 +24,12 @@ def tally() -> list[Column]:
     ]
 
 
+def tally_of_one(value: Column) -> list[Column]:
+    """The tally of a single row."""
+    values = [value.alias(name) for name in ("min_value", "max_value", "sum_value")]
+    return [*values, value.isNotNull().cast("long").alias("value_count"), F.lit(1).cast("long").alias("row_count")]
+
+
 def merge_tallies() -> list[Column]:
     """Aggregates that merge tallies into the tally of a larger group."""
     sums = [F.sum(name).alias(name) for name in ("sum_value", "value_count", "row_count")]

@@ -222,3 +222,13 @@ def test_thinning_takes_more_tasks_for_more_facts(spark, monkeypatch):
     assert f", {max(37, spark.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM" in plan_of(thinned)
     assert plan_of(thinned).count("hashpartitioning") == 1
     assert rows_of(thinned) == expected
+
+
+def test_single_days_are_not_aggregated_and_selections_are_not_broadcast(spark):
+    asked = frame(spark, [(1, NOON, ["City 1"], [RAIN], DAY, date(2024, 3, 2), None)], schemas.DASHBOARD_REQUESTS)
+
+    answers = requests.statistics_answers(asked, year_of_rain(spark, 2))
+
+    assert "SortMergeJoin" in plan_of(answers)
+    assert not [line for line in plan_of(answers).splitlines() if line.startswith("Keys") and " day#" in line]
+    assert rows_of(answers, "min_value", "max_value", "row_count") == [(1.0, 31.0, 22 + 29 + 2)]
