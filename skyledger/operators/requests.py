@@ -186,7 +186,7 @@ def _selected_points(selected: DataFrame, star: Star) -> DataFrame:
     days_in_range = F.filter("data", lambda point: point["date"].between(first_day, last_day))
     return (
         selected.withColumn("year", F.explode(_years()))
-        .join(blocks.withColumn("year", F.year(month)), [*SERIES, "year"])
+        .join(blocks.withColumn("year", F.year(month)).hint("merge"), [*SERIES, "year"])
         .where((month <= last_day) & (F.last_day(month) >= first_day))
         .withColumn("data", F.when(whole_month, F.col("data")).otherwise(days_in_range))
         .where(F.size("data") > 0)

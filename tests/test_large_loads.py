@@ -232,3 +232,14 @@ def test_single_days_are_not_aggregated_and_selections_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan_of(answers)
     assert not [line for line in plan_of(answers).splitlines() if line.startswith("Keys") and " day#" in line]
     assert rows_of(answers, "min_value", "max_value", "row_count") == [(1.0, 31.0, 22 + 29 + 2)]
+
+
+def test_packed_points_are_not_broadcast(spark):
+    asked = frame(spark, [(1, NOON, ["City 1"], [RAIN], DAY, DAY, "daily")], schemas.DASHBOARD_REQUESTS)
+    star = year_of_rain(spark, 2)
+
+    pieces = requests.series_pieces(asked, star)
+
+    (join,) = [node for node in plan_of(pieces).split("\n\n") if "Left keys" in node and " year#" in node]
+    assert "SortMergeJoin" in join
+    assert rows_of(requests.flat_answers(pieces, star), "date", "value") == [(DAY, 10.0)]
