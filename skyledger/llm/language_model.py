@@ -87,9 +87,12 @@ def score(documents: DataFrame, model: Model = Model(), training: DataFrame | No
 
 
 def _stored_blocks(documents: DataFrame, block_words: int, parity: int) -> DataFrame:
-    """Blocks to be scored have even numbers, and those that are only counted have odd ones."""
+    """Blocks to be scored have even numbers, and those that are only counted have odd ones.
+
+    They are stored in buckets, so that their counts come to them and the text itself is never shuffled.
+    """
     packed = texts_of(documents).mapInArrow(partial(_blocks, block_words), "n_words BIGINT, documents BINARY")
-    return materialize(packed.withColumn("block", 2 * F.monotonically_increasing_id() + parity))
+    return materialize(packed.withColumn("block", 2 * F.monotonically_increasing_id() + parity), bucket_by="block")
 
 
 def _count_words(blocks: DataFrame) -> int:
@@ -265,9 +268,12 @@ def _distinct(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pack(*columns: np.ndarray) -> bytes:
-    """Compress integers byte plane by byte plane, so that their leading zeros cost nothing."""
+    """Compress integers byte plane by byte plane, so that their leading zeros cost nothing.
+
+    Each plane is a frame of its own, or the random low bytes would spoil the entropy code of the high ones.
+    """
     planes = np.concatenate([column.astype("<u8").view(np.uint8).reshape(-1, 8).T for column in columns])
-    return pa.compress(planes.tobytes(), _CODEC, asbytes=True)
+    return b"".join(pa.compress(plane.tobytes(), _CODEC, asbytes=True) for plane in planes)
 
 
 def _unpack(packed: pa.Scalar, columns: int, size: int) -> np.ndarray:

@@ -15,6 +15,7 @@ from skyledger.filesystem import FileSystem
 logger = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_BUCKET_LIMITS = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
 
 _CLEANUP: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -48,15 +49,16 @@ def run_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, bucket_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into a table in scratch space.
 
     This cuts the lineage, freezes whatever a retried task might compute differently, and tells the
     optimizer the true size of the result. The table stays, unless it is made while ``cleaning_up``.
+    Grouping it by the column ``bucket_by`` needs no shuffle.
     """
     if (cleanup := _CLEANUP.get()) is not None:
-        return cleanup.enter_context(staged(rows))
-    return write_and_read(rows, new_folder(rows.sparkSession, "stage"))
+        return cleanup.enter_context(staged(rows, bucket_by))
+    return write_and_read(rows, new_folder(rows.sparkSession, "stage"), bucket_by)
 
 
 @contextmanager
@@ -67,15 +69,26 @@ def cleaning_up() -> Iterator[None]:
         yield
 
 
-def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+def write_and_read(rows: DataFrame, folder: str, bucket_by: str | None = None) -> DataFrame:
     """Write ``rows`` to a folder that must not exist yet, and return them as stored."""
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    if bucket_by is None:
+        rows.write.parquet(folder)
+        return spark.read.schema(rows.schema).parquet(folder)
+    # Spark learns of buckets only from its catalog. The entry is external, so dropping it leaves the files.
+    name = f"skyledger_{uuid4().hex}"
+    buckets = min(int(spark.conf.get(setting)) for setting in _BUCKET_LIMITS)
+    path = FileSystem(spark, folder).qualified(folder)
+    rows.write.bucketBy(buckets, bucket_by).saveAsTable(name, format="parquet", path=path)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, bucket_by: str | None = None) -> Iterator[DataFrame]:
     """Like ``materialize`` for the length of a block, so that a long-running job leaves nothing behind."""
     prefix = f"{scratch_root(rows.sparkSession)}/skyledger/stage"
     with FileSystem(rows.sparkSession, prefix).temporary_path(prefix) as folder:
-        yield write_and_read(rows, folder)
+        yield write_and_read(rows, folder, bucket_by)

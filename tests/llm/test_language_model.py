@@ -93,6 +93,23 @@ def test_words_whose_hashes_start_alike_are_counted_apart(spark):
     assert rows_of(scores, "doc_id", "n_by_order") == [(1, [1, 0, 0, 0]), (2, [1, 0, 0, 0])]
 
 
+def test_only_ngrams_and_their_counts_are_shuffled(spark):
+    plan = plan_of(score(documents(spark, [(1, "one two"), (2, "one two")])))
+
+    exchanges = [node for node in plan.split("\n\n") if "hashpartitioning" in node]
+    assert len(exchanges) == 2
+    assert not any("documents#" in node for node in exchanges)
+
+
+def test_packed_keys_keep_every_bit_and_waste_few():
+    gaps = np.random.default_rng(1).exponential(2**43, 14_000).astype(np.uint64)
+
+    packed = language_model._pack(gaps, np.ones_like(gaps))
+
+    assert language_model._unpack(pa.scalar(packed), 2, len(gaps)).tolist() == [gaps.tolist(), [1] * len(gaps)]
+    assert 8 * len(packed) / len(gaps) < 43 + math.log2(math.e) + 0.5
+
+
 def test_nothing_to_learn_from(spark):
     scores = score(documents(spark, [(1, "one two"), (2, "one two")]), training=documents(spark, []))
 
