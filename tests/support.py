@@ -121,7 +121,7 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
 
 @contextmanager
 def shuffles(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """After the block, ``rows`` tells how many records this thread's jobs wrote to shuffles."""
+    """After the block, ``rows`` and ``bytes`` tell how much this thread's jobs wrote to shuffles."""
     context, tag, totals = spark.sparkContext, uuid4().hex, SimpleNamespace()
     context.addJobTag(tag)
     try:
@@ -133,6 +133,7 @@ def shuffles(spark: SparkSession) -> Iterator[SimpleNamespace]:
     jobs = engine.statusTracker().getJobIdsForTag(tag)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
     totals.rows = sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    totals.bytes = sum(engine.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
 
 
 def plan_of(result: DataFrame) -> str:
