@@ -1,13 +1,34 @@
 """What a load and the reading of its result send through shuffles. All rows are made up."""
 
 from collections import Counter
+from datetime import date
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.operators import loads, packing
-from tests.support import frame, location, payload, settings, shuffles
+from skyledger.operators import loads, packing, skew
+from skyledger.plans import ingestion
+from tests.support import (
+    days_from,
+    fact,
+    frame,
+    location,
+    make_star,
+    payload,
+    plan_of,
+    rows_of,
+    settings,
+    shuffles,
+)
+
+YEAR = days_from(date(2024, 1, 1), 366)
+RAIN = "rain_sum"
+PLACES = range(37)
+LOCATIONS = [location(place, f"City {place}") for place in PLACES]
+FACTS = [fact(place, day, RAIN, float(day.day)) for place in PLACES for day in YEAR]
+NAMED = sorted((f"City {place}", "Arvo", day, RAIN, float(day.day)) for place in PLACES for day in YEAR)
 
 
 def test_packs_stay_full_however_many_slices_there_are(spark, monkeypatch):
@@ -36,3 +57,26 @@ def test_only_the_bodies_of_repeated_payloads_are_shuffled(spark):
 
     assert shuffled.bytes < 200_000
     assert Counter(map(tuple, found)) == Counter((own[0], own[-2], 7) for own in sent)
+
+
+def test_facts_get_their_names_without_being_shuffled(spark):
+    without_facts = [location(place, f"Village {place}") for place in range(100, 5000)]
+    star = make_star(spark, LOCATIONS + without_facts, [*FACTS, fact(99, YEAR[0], RAIN, 1.0)])
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}), shuffles(spark) as shuffled:
+        named = rows_of(ingestion.named_facts(star, star.dated_facts(), "value"))
+
+    assert shuffled.rows < 100
+    assert named == NAMED
+
+
+def test_facts_meet_too_many_names_in_tasks_of_a_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(packing, "ROWS_PER_TASK", len(YEAR))
+    star = make_star(spark, LOCATIONS, FACTS)
+
+    named = ingestion.named_facts(star, star.dated_facts(), "value")
+
+    assert f", {max(len(PLACES), spark.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM" in plan_of(named)
+    assert plan_of(named).count("hashpartitioning") == 2
+    assert rows_of(named) == NAMED
