@@ -1,7 +1,7 @@
 """What a load and the reading of its result send through shuffles. All rows are made up."""
 
 from collections import Counter
-from datetime import date
+from datetime import UTC, date, datetime
 from random import Random
 
 import pytest
@@ -11,7 +11,10 @@ from skyledger import schemas
 from skyledger.operators import loads, packing, skew
 from skyledger.plans import ingestion
 from tests.support import (
+    VARIABLES,
+    body,
     days_from,
+    entry,
     fact,
     frame,
     location,
@@ -21,6 +24,7 @@ from tests.support import (
     rows_of,
     settings,
     shuffles,
+    write_data_dir,
 )
 
 YEAR = days_from(date(2024, 1, 1), 366)
@@ -80,3 +84,20 @@ def test_facts_meet_too_many_names_in_tasks_of_a_bounded_size(spark, monkeypatch
     assert f", {max(len(PLACES), spark.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM" in plan_of(named)
     assert plan_of(named).count("hashpartitioning") == 2
     assert rows_of(named) == NAMED
+
+
+def test_values_at_the_stop_are_found_without_shuffling_the_warehouse(spark, tmp_path):
+    late, new_day = datetime(2025, 1, 9, tzinfo=UTC), date(2025, 1, 1)
+    payloads = [
+        payload(1, "City 3", body(YEAR[:1], None, rain_sum=[50.0])),
+        payload(2, "City 3", body([YEAR[0], YEAR[40], new_day], None, rain_sum=[60.0, 70.0, 80.0]), fetched_at=late),
+    ]
+    stored = {"dim_location": LOCATIONS, "dim_variable": VARIABLES, "fact_weather_daily": FACTS}
+    data_dir = write_data_dir(tmp_path, **stored, location_list=[entry(1, "City 3")], weather_payloads=payloads)
+    result = ingestion.ingest_resume_after_stop(spark, data_dir)
+
+    with shuffles(spark) as shuffled:
+        found = rows_of(result, "date", "value_at_stop", "value")
+
+    assert shuffled.rows < 200
+    assert found == [(YEAR[0], 50.0, 60.0), (YEAR[40], 10.0, 70.0), (new_day, None, 80.0)]
